@@ -7,10 +7,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+from medsift.jobs import case_table, monthly_archive, signal_refresh
 from medsift.jobs.batch import run_batch
 from medsift.jobs.chunks import CHUNK_SIZE, deliver_chunks, split_exports
 from medsift.jobs.full_run import run_everything
-from medsift.jobs.ingest import QUARANTINE, load_strictly, load_tolerantly
+from medsift.jobs.ingest import QUARANTINE, load_by_header, load_strictly, load_tolerantly
 from medsift.jobs.published import indicator_listing
 from medsift.operators.csv_checks import check_headers
 from medsift.operators.indicators import BATCH_INDICATORS
@@ -18,8 +19,10 @@ from medsift.plans import all_queries
 from medsift.session import build_session
 from medsift.sources.csv_records import read_records
 from medsift.sources.store import ConnectorStore, FolderStore, Store
+from medsift.sources.tables import feed, feed_stream, history
 from medsift.streaming.indicators import watch_folder
-from medsift.streaming.runner import LIVE, StreamSettings
+from medsift.streaming.monitors import MONITORS
+from medsift.streaming.runner import LIVE, StreamSettings, wait_for
 
 _OPTIONS = {
     "--input": {"required": True, "help": "a headered CSV file or a folder of them"},
@@ -38,11 +41,24 @@ _OPTIONS = {
         "metavar": "KEY=VALUE",
         "help": "a connector option; {name} stands for the collection",
     },
-    "--strict": {"action": "store_true", "help": "quarantine faulty records"},
+    "--mode": {
+        "choices": ["tolerant", "by-header", "strict"],
+        "default": "tolerant",
+        "help": "read columns by position, by name, or by position with a quarantine for faults",
+    },
+    "--load": {"required": True, "help": "a name for this feed, by which a repeat is recognised"},
+    "--superseded": {"action": "store_true", "help": "print the folders that are no longer used"},
     "--rows": {"type": int, "default": 20, "help": "how many rows to print"},
     "--data": {"required": True, "help": "the folder with the Parquet tables"},
     "collection": {"help": "the collection's name"},
-    "query": {"choices": sorted(all_queries()), "metavar": "QUERY", "help": "one of %(choices)s"},
+    "table": {"choices": ["cases", "scores", "archive"], "help": "what to merge the feed into"},
+    "monitors": {
+        "nargs": "+",
+        "choices": sorted(MONITORS),
+        "metavar": "MONITOR",
+        "help": "any of %(choices)s",
+    },
+    "query": {"choices": sorted(all_queries()), "metavar": "QUERY", "help": "see `queries`"},
 }
 
 
@@ -53,9 +69,37 @@ def batch(spark: SparkSession, args: Namespace) -> bool:
 
 def stream(spark: SparkSession, args: Namespace) -> bool:
     """Watch a folder and keep the four running indicators current."""
-    settings = StreamSettings(interval=None if args.catch_up else args.interval)
     store = _store(spark, args)
-    watch_folder(args.watched, store, settings, args.files_per_batch, not args.keep_going)
+    watch_folder(args.watched, store, _settings(args), args.files_per_batch, not args.keep_going)
+    return True
+
+
+def monitor(spark: SparkSession, args: Namespace) -> bool:
+    """Run alerts, archives and other streaming jobs on a growing feed table."""
+    store = FolderStore(spark, args.store)
+    inputs = history(spark, args.data), feed_stream(spark, args.data)
+    started = (MONITORS[name].start(*inputs, store, _settings(args)) for name in args.monitors)
+    wait_for(*(each for running in started for each in running))
+    return True
+
+
+def merge(spark: SparkSession, args: Namespace) -> bool:
+    """Merge the feed into a stored table, which the first run starts from the history."""
+    store = FolderStore(spark, args.store)
+    on_record, delivered = history(spark, args.data), feed(spark, args.data)
+    if args.table == "cases":
+        if case_table.CASE_VERSIONS not in store:
+            case_table.load_cases(on_record, store)
+        case_table.merge_cases(delivered, store)
+    elif args.table == "scores":
+        if signal_refresh.PAIR_SCORES not in store:
+            signal_refresh.start_scores(on_record, store)
+        signal_refresh.merge_load(delivered, store, args.load)
+    else:
+        archive = f"{store.root}/monthly_archive"
+        if not monthly_archive.archive_exists(spark, archive):
+            monthly_archive.create_archive(on_record, archive)
+        monthly_archive.backfill(delivered, archive, args.load)
     return True
 
 
@@ -83,9 +127,11 @@ def run_all(spark: SparkSession, args: Namespace) -> bool:
 def ingest(spark: SparkSession, args: Namespace) -> bool:
     """Load CSV exports into a typed table."""
     store = FolderStore(spark, args.store)
-    if args.strict:
+    if args.mode == "strict":
         load_strictly(read_records(spark, args.input), store)
         store.load(QUARANTINE).groupBy("reason").count().show()
+    elif args.mode == "by-header":
+        load_by_header(read_records(spark, args.input), store)
     else:
         load_tolerantly(args.input, store)
     return True
@@ -100,20 +146,35 @@ def headers(spark: SparkSession, args: Namespace) -> bool:
 
 def collections(spark: SparkSession, args: Namespace) -> bool:
     """List the collections in a store."""
-    for name in FolderStore(spark, args.store).names():
-        print(name)
+    store = FolderStore(spark, args.store)
+    for name in store.names():
+        for line in store.superseded(name) if args.superseded else [name]:
+            print(line)
     return True
 
 
 def show(spark: SparkSession, args: Namespace) -> bool:
-    """Print a collection, an indicator in its order of rank."""
-    rows = _store(spark, args).load(args.collection)
-    if args.collection in BATCH_INDICATORS:
-        rows = BATCH_INDICATORS[args.collection].in_order(rows)
+    """Print a collection, an indicator in its order of rank, or a monitor's result."""
+    store, name = _store(spark, args), args.collection
+    if name in MONITORS:
+        rows = MONITORS[name].result(store)
+    elif name in BATCH_INDICATORS:
+        rows = BATCH_INDICATORS[name].in_order(store.load(name))
+    elif name == "current_cases":
+        rows = case_table.current_cases(store)
+    else:
+        rows = store.load(name)
     rows.show(args.rows, truncate=60)
     return True
 
 
+def queries(spark: SparkSession, args: Namespace) -> bool:
+    """List the named queries and what each returns."""
+    for name, function in sorted(all_queries().items()):
+        print(f"{name}: {function.__doc__}")
+    return True
+
+
 def query(spark: SparkSession, args: Namespace) -> bool:
     """Run a named query over Parquet tables and save it as a collection of that name."""
     _store(spark, args).save(args.query, all_queries()[args.query](spark, args.data))
@@ -125,13 +186,16 @@ _PACE = ("--interval", "--files-per-batch", "--catch-up", "--keep-going")
 _COMMANDS = {
     batch: ("--input", *_ANY_STORE),
     stream: ("--watched", *_ANY_STORE, *_PACE),
+    monitor: ("monitors", "--data", "--store", "--interval", "--catch-up"),
+    merge: ("table", "--data", "--store", "--load"),
     split: ("--input", "--staging", "--chunk-size"),
     deliver: ("--staging", "--watched", "--chunks"),
     run_all: ("--input", "--staging", "--watched", "--store", "--chunk-size"),
-    ingest: ("--input", "--store", "--strict"),
+    ingest: ("--input", "--store", "--mode"),
     headers: ("--input", "--rows"),
-    collections: ("--store",),
+    collections: ("--store", "--superseded"),
     show: ("collection", *_ANY_STORE, "--rows"),
+    queries: (),
     query: ("query", "--data", *_ANY_STORE),
 }
 
@@ -153,6 +217,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0 if args.command(spark, args) else 1
 
 
+def _settings(args: Namespace) -> StreamSettings:
+    return StreamSettings(interval=None if args.catch_up else args.interval)
+
+
 def _store(spark: SparkSession, args: Namespace) -> Store:
     if args.connector is None:
         return FolderStore(spark, args.store)

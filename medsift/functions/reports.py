@@ -22,6 +22,11 @@ def all_present(*names: str) -> Column:
     return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in names))
 
 
+def folded(name: str) -> Column:
+    """Text without regard to case or outer spaces; null if nothing is left of it."""
+    return F.nullif(F.upper(F.trim(name)), F.lit(""))
+
+
 def valid_date(name: str) -> Column:
     """The date in a text column if it is a real day written exactly YYYY-MM-DD, else null."""
     text = F.col(name)

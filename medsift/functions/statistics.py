@@ -10,6 +10,7 @@ RANKING_DECIMALS = 8
 
 
 def for_ranking(score: str | Column) -> Column:
+    """A score rounded to the precision at which it is compared with others."""
     return F.round(score, RANKING_DECIMALS)
 
 
@@ -25,17 +26,3 @@ def wilson_limits(hits: Column, trials: Column) -> tuple[Column, Column]:
 def exact_product(left: str, right: str) -> str:
     """SQL for the product of two counts, which may not fit 64 bits."""
     return f"(CAST({left} AS decimal(38, 0)) * ({right}))"
-
-
-def wide_product(left: str, right: str) -> str:
-    """SQL for the product of two whole numbers from 0 to 10**36, as a value that compares exactly.
-
-    Such a product is too long for a decimal, so it is written as three digits in base 10**18.
-    """
-    base = f"{10**18}BD"
-    left_high, left_low = f"({left} DIV {base})", f"({left} % {base})"
-    right_high, right_low = f"({right} DIV {base})", f"({right} % {base})"
-    low = f"({left_low} * {right_low})"
-    middle = f"({left_high} * {right_low} + {left_low} * {right_high} + {low} DIV {base})"
-    high = f"{exact_product(left_high, right_high)} + {middle} DIV {base}"
-    return f"array({high}, {middle} % {base}, {low} % {base})"

@@ -1,44 +1,29 @@
 """The batch job: compute the eleven drug, event and month indicators and publish them."""
 
 import logging
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from medsift.jobs.published import Publication, publish
 from medsift.operators.frame import to_frame
 from medsift.operators.indicators import BATCH_INDICATORS
 from medsift.sources.csv_reports import read_reports
-from medsift.sources.store import SaveOutcome, Store, save_all
-from medsift.workspace import materialize
+from medsift.sources.store import Store
 
 log = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class BatchRun:
-    """What one run loaded and how each of its saves ended."""
-
-    rows_loaded: int
-    saves: list[SaveOutcome]
-
-    @property
-    def failed(self) -> list[str]:
-        """The collections that could not be saved. Running the job again repairs them."""
-        return [outcome.collection for outcome in self.saves if not outcome.saved]
-
-
-def run_batch(input_folder: str, store: Store) -> BatchRun:
+def run_batch(input_folder: str, store: Store) -> Publication:
     """Replace the eleven collections with the indicators of a folder of CSV exports."""
     log.info("reading reports from %s", input_folder)
     return publish_indicators(read_reports(store.spark, input_folder), store)
 
 
-def publish_indicators(reports: DataFrame, store: Store) -> BatchRun:
+def publish_indicators(reports: DataFrame, store: Store) -> Publication:
     """Replace the eleven collections, reading the reports once. Without reports, write nothing."""
-    tallies = materialize(BATCH_INDICATORS.tallies(to_frame(reports)))
-    rows_loaded = BATCH_INDICATORS.num_rows(tallies)
-    log.info("loaded %d reports", rows_loaded)
-    if not rows_loaded:
+    tallies = BATCH_INDICATORS.tallies(to_frame(reports))
+    run = publish(BATCH_INDICATORS, tallies, store, "batch run")
+    log.info("loaded %d reports", run.rows_loaded)
+    if not run.rows_loaded:
         log.warning("no reports found; the saved collections stay as they are")
-        return BatchRun(0, [])
-    return BatchRun(rows_loaded, save_all(store, BATCH_INDICATORS.results(tallies), "batch run"))
+    return run

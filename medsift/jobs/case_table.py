@@ -1,4 +1,12 @@
-"""A table that holds the current version of every case."""
+"""A table that holds the current version of every case.
+
+A merge appends only the versions that win, each naming the merge whose version it replaces, and
+:func:`current_cases` leaves the replaced ones out. A small feed therefore never rewrites a large
+table; that happens only once replaced versions make up ``MAX_REPLACED_SHARE`` of it.
+"""
+
+import logging
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,51 +14,84 @@ from pyspark.sql import functions as F
 from medsift.functions.reports import seriousness_score, valid_date
 from medsift.operators.versions import latest_versions
 from medsift.schema import REPORT_COLUMNS
+from medsift.session import run_together
 from medsift.sources.store import FolderStore
-from medsift.workspace import materialize_with
 
-CURRENT_CASES = "current_cases"
+log = logging.getLogger(__name__)
+
+CASE_VERSIONS = "case_versions"
 UNIDENTIFIED = "reports_without_id"
 
+MAX_REPLACED_SHARE = 0.1
+
 # The version that is greatest in these columns wins. Null is lowest, so a valid date beats an
 # invalid one and a delivered row beats one from the history, which has no arrival_id.
 PRECEDENCE = ("received_on", "arrival_id", "seriousness_score", "suspect_drug", "primary_reaction")
 
+_REPLACES_NOTHING = "int(NULL) AS replaces"
+
 
 def load_cases(history: DataFrame, store: FolderStore) -> None:
     """Start the table from the history. Rows without an id go to ``UNIDENTIFIED``."""
     versions = _versions(history, F.lit(None).cast("bigint"))
-    store.save(UNIDENTIFIED, versions.where("report_id IS NULL"))
-    store.save(CURRENT_CASES, latest_versions(versions, PRECEDENCE))
+    cases = latest_versions(versions, PRECEDENCE)
+    cases = cases.selectExpr("*", "0 AS merge_no", _REPLACES_NOTHING)
+    saves = [
+        partial(store.save, CASE_VERSIONS, cases, {"merge_no": 0}),
+        partial(store.save, UNIDENTIFIED, versions.where("report_id IS NULL")),
+    ]
+    run_together(store.spark, saves)
 
 
 def merge_cases(feed: DataFrame, store: FolderStore) -> int:
     """Insert new cases and replace outdated ones; return how many. Safe to repeat.
 
-    The stored rows are not shuffled unless the changed ids are too many to broadcast, and they are
-    not rewritten unless one of them is replaced.
+    Of the stored rows only the id and the ``PRECEDENCE`` columns are read.
     """
     versions = _versions(feed, F.col("arrival_id"))
     already_aside = store.load(UNIDENTIFIED).select("arrival_id")
     unidentified = versions.where("report_id IS NULL").join(already_aside, "arrival_id", "anti")
-    store.append(UNIDENTIFIED, unidentified.select(*versions.columns))
 
-    stored = store.load(CURRENT_CASES)
-    standing = stored.select("report_id", F.struct(*PRECEDENCE).alias("standing"))
-    changes, found = materialize_with(
+    merge_no = store.note(CASE_VERSIONS)["merge_no"] + 1
+    standing = _unreplaced(store).select(
+        "report_id", F.struct(*PRECEDENCE).alias("standing"), F.col("merge_no").alias("replaces")
+    )
+    winners = (
         latest_versions(versions, PRECEDENCE)
         .join(standing, "report_id", "left")
-        .where(F.col("standing").isNull() | (F.struct(*PRECEDENCE) > F.col("standing"))),
-        changed=F.count("*"),
-        replaced=F.count("standing"),
+        .where(F.col("standing").isNull() | (F.struct(*PRECEDENCE) > F.col("standing")))
+        .select(*versions.columns, F.lit(merge_no).alias("merge_no"), "replaces")
     )
-    changes = changes.select(*stored.columns)
-    if found["replaced"]:
-        unchanged = stored.join(changes.select("report_id"), "report_id", "anti")
-        store.save(CURRENT_CASES, unchanged.unionByName(changes))
-    elif found["changed"]:
-        store.append(CURRENT_CASES, changes)
-    return found["changed"]
+    appends = [
+        partial(store.append, CASE_VERSIONS, winners, {"merge_no": merge_no}),
+        partial(store.append, UNIDENTIFIED, unidentified.select(*versions.columns)),
+    ]
+    run_together(store.spark, appends)
+
+    counts = ("count(*)", "count(replaces)", f"count_if(merge_no = {merge_no})")
+    stored, replaced, changed = store.load(CASE_VERSIONS).selectExpr(*counts).first()
+    log.info("merge %d changed %d cases", merge_no, changed)
+    if replaced > MAX_REPLACED_SHARE * stored:
+        compact_cases(store)
+    return changed
+
+
+def current_cases(store: FolderStore) -> DataFrame:
+    """One row per case: its report columns, valid date, seriousness score and arrival id."""
+    return _unreplaced(store).drop("merge_no")
+
+
+def compact_cases(store: FolderStore) -> None:
+    """Rewrite the table without its replaced versions."""
+    cases = _unreplaced(store).selectExpr("*", _REPLACES_NOTHING)
+    store.save(CASE_VERSIONS, cases, store.note(CASE_VERSIONS))
+
+
+def _unreplaced(store: FolderStore) -> DataFrame:
+    stored = store.load(CASE_VERSIONS)
+    replaced = stored.where("replaces IS NOT NULL").selectExpr("report_id", "replaces AS merge_no")
+    kept = stored.join(replaced, ["report_id", "merge_no"], "anti")
+    return kept.select(*stored.columns).drop("replaces")
 
 
 def _versions(reports: DataFrame, arrival_id: Column) -> DataFrame:

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from medsift.functions.csv_text import first_field, header_line, self_contained
 from medsift.operators.skew import banded_rank, id_bands
-from medsift.sources.csv_records import data_records, read_records
+from medsift.session import task_slots
+from medsift.sources.csv_records import data_records, file_headers, read_records
 from medsift.sources.files import Files
 from medsift.sources.store import FolderStore
 
@@ -87,7 +88,9 @@ def staged_chunks(spark: SparkSession, staging: str) -> DataFrame:
     return _manifests(spark, staging).load("chunks")
 
 
-def deliver_chunks(spark: SparkSession, staging: str, watched: str, limit: int | None = None) -> int:
+def deliver_chunks(
+    spark: SparkSession, staging: str, watched: str, limit: int | None = None
+) -> int:
     """Move all staged chunks, or the next ``limit``, to the watched folder; return how many.
 
     A move shows the stream a whole file or none, and leaves nothing to deliver a second time.
@@ -114,7 +117,7 @@ def deliver_chunks(spark: SparkSession, staging: str, watched: str, limit: int |
             yield batch
 
     chunks = staged_chunks(spark, staging).select("file_name", "chunk_no", "path")
-    chunks = chunks.repartition(spark.sparkContext.defaultParallelism, "path")
+    chunks = chunks.repartition(task_slots(spark), "path")
     due = chunks.mapInArrow(still_staged, chunks.schema)
     if limit is not None:
         due = due.orderBy("file_name", "chunk_no").limit(limit)
@@ -134,7 +137,7 @@ def _assign_chunks(records: DataFrame, chunk_size: int) -> DataFrame:
     ranked = banded_rank(records, "rank", F.col("record_id"), id_bands("record_id"), ["file_name"])
     # The header has rank 1, so the first data record has rank 2.
     opens_chunk = F.expr(f"(rank - 2) % {chunk_size} = 0")
-    return data_records(ranked).select(
+    return data_records(ranked, file_headers(records)).select(
         "file_name",
         F.expr(f"(rank - 2) DIV {chunk_size} + 1").alias("chunk_no"),
         "record_id",

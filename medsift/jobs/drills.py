@@ -10,17 +10,17 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from medsift.jobs.batch import BatchRun, publish_indicators
+from medsift.jobs.batch import publish_indicators
 from medsift.jobs.published import read_indicator
 from medsift.operators.frame import FRAME_INPUTS
 from medsift.operators.indicators import RUNNING_INDICATORS
 from medsift.operators.skew import banded_rank, id_bands
 from medsift.sources.files import Files
-from medsift.sources.store import FolderStore
+from medsift.sources.store import FolderStore, SaveOutcome, temporary_store
 from medsift.streaming.indicators import start_indicators
 from medsift.streaming.replay import Replay
 from medsift.streaming.runner import CATCH_UP, wait_for
-from medsift.workspace import materialize, work_folder
+from medsift.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -40,16 +40,21 @@ def blocked_collection_drill(reports: DataFrame, collection: str) -> DataFrame:
     Returns how each save of both runs ended, and how many rows could be read back after it.
     """
     spark = reports.sparkSession
-    store = FolderStore(spark, work_folder(spark, "store"))
+    store = temporary_store(spark)
     files, obstacle = Files(spark, store.root), f"{store.root}/{collection}"
     files.write_text(obstacle, "This file stands where the collection's folder belongs.")
-    outcomes = _read_back(store, publish_indicators(reports, store), run_no=1)
+    outcomes = [_read_back(store, save, 1) for save in publish_indicators(reports, store).saves]
     files.remove(obstacle)
-    outcomes += _read_back(store, publish_indicators(reports, store), run_no=2)
+    outcomes += [_read_back(store, save, 2) for save in publish_indicators(reports, store).saves]
     if not outcomes:
         schema = "run_no int, collection string, saved boolean, num_rows bigint, error_text string"
         return spark.createDataFrame([], schema)
-    return reduce(DataFrame.union, outcomes)
+    return (
+        reduce(DataFrame.union, outcomes)
+        .groupBy("run_no", "collection", "saved", "error_text")
+        .agg(F.sum("num_rows").alias("num_rows"))
+        .select("run_no", "collection", "saved", "num_rows", "error_text")
+    )
 
 
 def stream_restart_drill(feed: DataFrame) -> DataFrame:
@@ -64,8 +69,8 @@ def stream_restart_drill(feed: DataFrame) -> DataFrame:
 
     replay.deliver(first_half)
     replay.catch_up(job)
-    at_stop = read_indicator(replay.store, risk)
-    at_stop = materialize(at_stop.selectExpr("manufacturer AS maker", "num_reports AS reports_at_stop"))
+    at_stop = read_indicator(replay.store, risk).select("manufacturer", "num_reports")
+    at_stop = materialize(at_stop.toDF("maker", "reports_at_stop"))
 
     replay.deliver(~first_half)
     try:
@@ -80,18 +85,18 @@ def stream_restart_drill(feed: DataFrame) -> DataFrame:
     return final.join(at_stop, F.expr("manufacturer <=> maker"), "left").drop("maker")
 
 
-def _read_back(store: FolderStore, run: BatchRun, run_no: int) -> list[DataFrame]:
-    unread = store.spark.sql("SELECT bigint(NULL) AS count")
-    return [
-        (store.load(outcome.collection).groupBy().count() if outcome.saved else unread).select(
-            F.lit(run_no).alias("run_no"),
-            F.lit(outcome.collection).alias("collection"),
-            F.lit(outcome.saved).alias("saved"),
-            F.col("count").alias("num_rows"),
-            F.lit(outcome.error).cast("string").alias("error_text"),
-        )
-        for outcome in run.saves
-    ]
+def _read_back(store: FolderStore, save: SaveOutcome, run_no: int) -> DataFrame:
+    """A save's outcome on rows whose ``num_rows`` add up to the size of the stored collection."""
+    rows = store.spark.sql(f"SELECT bigint({0 if save.saved else 'NULL'}) AS num_rows")
+    if save.saved:
+        rows = rows.union(store.load(save.collection).selectExpr("1L"))
+    return rows.select(
+        F.lit(run_no).alias("run_no"),
+        F.lit(save.collection).alias("collection"),
+        F.lit(save.saved).alias("saved"),
+        F.lit(save.error).cast("string").alias("error_text"),
+        "num_rows",
+    )
 
 
 def _middle_chunk(feed: DataFrame) -> int | None:

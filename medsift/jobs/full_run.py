@@ -2,8 +2,12 @@
 
 import math
 
-from medsift.jobs.batch import BatchRun, run_batch
-from medsift.jobs.chunks import CHUNK_SIZE, deliver_chunks, require_apart, split_exports
+from pyspark.sql import DataFrame
+
+from medsift.jobs.batch import run_batch
+from medsift.jobs.chunks import CHUNK_SIZE, deliver_chunks, require_apart, write_chunks
+from medsift.jobs.published import Publication
+from medsift.sources.csv_records import read_records
 from medsift.sources.store import Store
 from medsift.streaming.indicators import watch_folder
 from medsift.streaming.runner import CATCH_UP
@@ -12,11 +16,17 @@ CATCH_UP_BATCHES = 2
 
 
 def run_everything(
-    input_folder: str, staging: str, watched: str, store: Store, chunk_size: int = CHUNK_SIZE
-) -> BatchRun:
+    input_folder: str,
+    staging: str,
+    watched: str,
+    store: Store,
+    chunk_size: int = CHUNK_SIZE,
+    records: DataFrame | None = None,
+) -> Publication:
     """Fill a store with all fifteen collections from a folder of CSV exports, then return.
 
-    The stream starts only after every batch collection is saved.
+    The stream starts only after every batch collection is saved. If the exports are also at hand
+    as a table of ``records``, the chunks are cut from that instead of reading the folder again.
     """
     spark = store.spark
     require_apart(spark, staging, watched)
@@ -24,7 +34,9 @@ def run_everything(
     if run.failed:
         raise RuntimeError(f"The stream was not started; not saved: {', '.join(run.failed)}")
     if run.rows_loaded:
-        split_exports(spark, input_folder, staging, chunk_size)
+        if records is None:
+            records = read_records(spark, input_folder)
+        write_chunks(records, staging, chunk_size)
         delivered = deliver_chunks(spark, staging, watched)
         watch_folder(watched, store, CATCH_UP, catch_up_pace(delivered))
     return run

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from medsift.operators.csv_checks import judge_records
 from medsift.schema import REPORT_COLUMNS
 from medsift.session import run_together
-from medsift.sources.csv_reports import read_reports
+from medsift.sources.csv_reports import parse_reports_by_header, read_reports
 from medsift.sources.store import FolderStore, Store
 from medsift.workspace import cached
 
@@ -22,11 +22,13 @@ QUARANTINE = "quarantine"
 
 def load_tolerantly(input_folder: str, store: FolderStore) -> int:
     """Replace ``REPORTS`` with every record, unfit values as nulls; return the number of rows."""
-    loaded = Observation()
-    reports = read_reports(store.spark, input_folder)
-    store.save(REPORTS, reports.observe(loaded, F.count("*").alias("rows")))
-    log.info("loaded %d reports from %s", loaded.get["rows"], input_folder)
-    return loaded.get["rows"]
+    log.info("reading reports from %s", input_folder)
+    return _save_reports(read_reports(store.spark, input_folder), store)
+
+
+def load_by_header(records: DataFrame, store: FolderStore) -> int:
+    """A tolerant load that finds each column by its name in the file's header, not by position."""
+    return _save_reports(parse_reports_by_header(records), store)
 
 
 def load_strictly(records: DataFrame, store: Store) -> None:
@@ -36,3 +38,10 @@ def load_strictly(records: DataFrame, store: Store) -> None:
         faulty = judged.where("reason IS NOT NULL").drop(*REPORT_COLUMNS)
         saves = partial(store.save, SOUND_REPORTS, sound), partial(store.save, QUARANTINE, faulty)
         run_together(store.spark, saves)
+
+
+def _save_reports(reports: DataFrame, store: FolderStore) -> int:
+    loaded = Observation()
+    store.save(REPORTS, reports.observe(loaded, F.count("*").alias("rows")))
+    log.info("loaded %d reports", loaded.get["rows"])
+    return loaded.get["rows"]

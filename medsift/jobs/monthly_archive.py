@@ -1,20 +1,28 @@
 """A Parquet archive of reports with a folder per month of receipt, and in it one per load."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from medsift.functions.fingerprints import report_digest
+from medsift.functions.fingerprints import fingerprint
 from medsift.functions.reports import valid_date
 from medsift.operators.frame import to_frame
 from medsift.operators.tallies import counted
 from medsift.schema import REPORT_COLUMNS, REPORT_SCHEMA
+from medsift.sources.files import Files
 
 INITIAL_LOAD = "initial"
 
 
+def archive_exists(spark: SparkSession, archive: str) -> bool:
+    """True if the folder holds any month."""
+    return bool(Files(spark, archive).names(archive))
+
+
 def create_archive(history: DataFrame, archive: str) -> None:
     """Write every row of the history, repeats included, to an archive that does not exist yet."""
-    _write(_with_month(history), archive, INITIAL_LOAD, mode="errorifexists")
+    if archive_exists(history.sparkSession, archive):
+        raise FileExistsError(archive)
+    _write(_with_month(history), archive, INITIAL_LOAD)
 
 
 def backfill(reports: DataFrame, archive: str, load: str) -> None:
@@ -28,12 +36,15 @@ def backfill(reports: DataFrame, archive: str, load: str) -> None:
     # Four-digit years have 120,000 months at most.
     months = offered.agg(F.collect_set("archive_month")).first()[0]
     held = read_archive(reports.sparkSession, archive).where(F.col("archive_month").isin(months))
+    copy_no = F.row_number().over(Window.partitionBy("fingerprint").orderBy("archive_month"))
     missing = (
-        offered.distinct()
-        .withColumn("digest", report_digest())
-        .join(held.select(report_digest().alias("digest")).distinct(), "digest", "anti")
+        offered.select("*", fingerprint())
+        # Spark drops each task's extra copies before the shuffle, which the join then reuses.
+        .withColumn("copy_no", copy_no)
+        .where("copy_no = 1")
+        .join(held.select(fingerprint()).distinct(), "fingerprint", "anti")
     )
-    _write(missing.drop("digest"), archive, load, mode="append")
+    _write(missing.select(*offered.columns), archive, load)
 
 
 def read_archive(spark: SparkSession, archive: str) -> DataFrame:
@@ -60,7 +71,7 @@ def _with_month(reports: DataFrame) -> DataFrame:
     return reports.select(*REPORT_COLUMNS, month.otherwise("unknown").alias("archive_month"))
 
 
-def _write(rows: DataFrame, archive: str, load: str, mode: str) -> None:
+def _write(rows: DataFrame, archive: str, load: str) -> None:
     """Rebalancing gives a small month one file and splits a huge month over many tasks."""
     by_month = rows.withColumn("load", F.lit(load)).hint("rebalance", "archive_month")
-    by_month.write.mode(mode).partitionBy("archive_month", "load").parquet(archive)
+    by_month.write.mode("append").partitionBy("archive_month", "load").parquet(archive)

@@ -1,13 +1,61 @@
-"""Read published indicator collections back: one at a time, stacked, or as a listing."""
+"""Indicators as collections in a store: saving them together and reading them back."""
 
-from collections.abc import Iterable
+import math
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from medsift.operators.indicators import BATCH_INDICATORS, RUNNING_INDICATORS, Indicator
-from medsift.sources.store import FolderStore
+from medsift.operators.indicators import (
+    BATCH_INDICATORS,
+    RUNNING_INDICATORS,
+    Indicator,
+    IndicatorSet,
+)
+from medsift.sources.store import FolderStore, SaveOutcome, Store, save_all
+from medsift.workspace import cached
+
+ROWS_PER_FILE = 250_000
+
+# For each column of a stacked table: the collection's column that fills it, and its type.
+_Layout = Mapping[str, tuple[str | None, str]]
+
+
+@dataclass(frozen=True)
+class Publication:
+    """How many report rows stand behind a set of indicators, and how each save ended."""
+
+    rows_loaded: int
+    saves: list[SaveOutcome]
+
+    @property
+    def failed(self) -> list[str]:
+        """The collections that could not be saved. Running the job again repairs them."""
+        return [outcome.collection for outcome in self.saves if not outcome.saved]
+
+
+def publish(
+    indicators: IndicatorSet, tallies: DataFrame, store: Store, occasion: str
+) -> Publication:
+    """Replace each indicator's collection from the set's tallies; save nothing if there are none.
+
+    A collection is written by as many tasks as its size calls for, so that a ten-row result does
+    not become a thousand files on a large cluster.
+    """
+    # Sorting lets each save skip the cached blocks of the other groupings.
+    with cached(tallies.sortWithinPartitions("grouped_by")) as tallies:
+        sizes = tallies.groupBy("grouped_by").agg(F.count("*"), F.sum("num_rows")).collect()
+        if not sizes:
+            return Publication(0, [])
+        num_files = {name: math.ceil(groups / ROWS_PER_FILE) for name, groups, _ in sizes}
+        results = {
+            name: rows.coalesce(num_files[indicators[name].grouped_by])
+            for name, rows in indicators.results(tallies).items()
+        }
+        _, _, rows_loaded = sizes[0]
+        return Publication(rows_loaded, save_all(store, results, occasion))
 
 
 def read_indicator(store: FolderStore, indicator: Indicator) -> DataFrame:
@@ -21,7 +69,7 @@ def read_indicator(store: FolderStore, indicator: Indicator) -> DataFrame:
 def stacked_batch_indicators(store: FolderStore) -> DataFrame:
     """The eleven batch collections in one table of common columns."""
 
-    def common(indicator: Indicator) -> dict[str, tuple[str | None, str]]:
+    def layout(indicator: Indicator) -> _Layout:
         figures = [name for name, kind in indicator.types.items() if kind == "double"]
         return {
             "key1": (indicator.keys[0], "string"),
@@ -31,13 +79,13 @@ def stacked_batch_indicators(store: FolderStore) -> DataFrame:
             "score_or_rate": (figures[-1] if figures else None, "double"),
         }
 
-    return _union(_reshaped(store, each, common(each)) for each in BATCH_INDICATORS)
+    return _union(_reshaped(store, each, layout(each)) for each in BATCH_INDICATORS)
 
 
 def stacked_running_indicators(store: FolderStore) -> DataFrame:
     """The four streaming collections in one table of common columns."""
 
-    def common(indicator: Indicator) -> dict[str, tuple[str | None, str]]:
+    def layout(indicator: Indicator) -> _Layout:
         return {
             "group_key": (indicator.keys[0], "string"),
             "num_reports": ("num_reports", "bigint"),
@@ -45,33 +93,33 @@ def stacked_running_indicators(store: FolderStore) -> DataFrame:
             "risk_score": ("risk_score", "double"),
         }
 
-    return _union(_reshaped(store, each, common(each)) for each in RUNNING_INDICATORS)
+    return _union(_reshaped(store, each, layout(each)) for each in RUNNING_INDICATORS)
 
 
 def indicator_listing(store: FolderStore) -> DataFrame:
     """Each saved indicator with the job that writes it, its rows and the sum of its counts."""
 
-    def summary(indicator: Indicator, written_by: str) -> DataFrame:
-        total = f"ifnull(sum({indicator.count_column}), 0)" if indicator.count_column else "NULL"
-        return read_indicator(store, indicator).selectExpr(
-            f"'{indicator.name}' AS collection",
-            f"'{written_by}' AS written_by",
-            "count(*) AS num_rows",
-            f"bigint({total}) AS total_count",
-        )
+    def summands(indicator: Indicator, written_by: str) -> DataFrame:
+        label = f"'{indicator.name}' AS collection", f"'{written_by}' AS written_by"
+        count, zero = (indicator.count_column, "0L") if indicator.count_column else ("NULL", "NULL")
+        # A row of zeros keeps an empty collection in the listing.
+        zeros = store.spark.sql(f"SELECT {', '.join(label)}, 0L AS num_rows, {zero} AS total_count")
+        return zeros.union(read_indicator(store, indicator).selectExpr(*label, "1L", count))
 
     writers = {"batch": BATCH_INDICATORS, "stream": RUNNING_INDICATORS}
-    listing = _union(summary(each, job) for job, indicators in writers.items() for each in indicators)
-    return listing.where(F.col("collection").isin(store.names()))
+    return (
+        _union(summands(each, job) for job, indicators in writers.items() for each in indicators)
+        .where(F.col("collection").isin(store.names()))
+        .groupBy("collection", "written_by")
+        .agg(F.sum("num_rows").alias("num_rows"), F.sum("total_count").alias("total_count"))
+    )
 
 
-def _reshaped(
-    store: FolderStore, indicator: Indicator, columns: dict[str, tuple[str | None, str]]
-) -> DataFrame:
+def _reshaped(store: FolderStore, indicator: Indicator, layout: _Layout) -> DataFrame:
     """A collection under its name, each column taken from a source column or else left null."""
     taken = (
         f"CAST({source if source in indicator.types else 'NULL'} AS {kind}) AS {name}"
-        for name, (source, kind) in columns.items()
+        for name, (source, kind) in layout.items()
     )
     return read_indicator(store, indicator).selectExpr(f"'{indicator.name}' AS collection", *taken)
 

@@ -12,7 +12,9 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from medsift.functions.fingerprints import fingerprint
 from medsift.functions.reports import (
+    folded,
     plausible_age,
     plausible_weight,
     reaction_terms,
@@ -20,7 +22,7 @@ from medsift.functions.reports import (
     valid_date,
 )
 from medsift.operators.blocking import block_rules, candidate_pairs
-from medsift.operators.drug_names import clean_name
+from medsift.operators.skew import lookup
 from medsift.workspace import materialize, materialize_with
 
 log = logging.getLogger(__name__)
@@ -38,13 +40,16 @@ class Comparison:
     near: tuple[str, ...] = ()
     share: str | None = None
 
-    @property
-    def num_levels(self) -> int:
-        return len(self.near) + 2
+    def first_guess(self) -> tuple[np.ndarray, np.ndarray]:
+        """The m and u that learning starts from: duplicates mostly agree, strangers mostly not."""
+        agreeing = len(self.near) + 1
+        m, u = (np.append(np.full(agreeing, share / agreeing), 1 - share) for share in (0.95, 0.05))
+        return m, u
 
     def level(self) -> str:
         """SQL for the level of agreement: 0 is equal, higher is further apart, -1 is unknown."""
-        tests = [f"l.{self.field} = r.{self.field}", *self.near, f"l.{self.field} != r.{self.field}"]
+        equal = f"l.{self.field} = r.{self.field}"
+        tests = [equal, *self.near, f"NOT {equal}"]
         branches = " ".join(f"WHEN {test} THEN {level}" for level, test in enumerate(tests))
         return f"CASE {branches} ELSE -1 END"
 
@@ -73,7 +78,6 @@ ROUTES = (
     (("drug", "age", "country"), ("sex", "num_drugs"), ("weight", _PERIODS[1]), ("seriousness",)),
     (("event", "age", "sex"), ("country", "num_drugs"), ("weight", _PERIODS[0]), ("drug",)),
 )
-_ROUTES_TO_SINGLE_PROFILES = [(*route, ("profile",)) for route in ROUTES]
 
 MIN_PROBABILITY = 0.5
 _EM_ITERATIONS = 60
@@ -86,7 +90,7 @@ def match_cases(
 
     Reports that agree in every field are merged into one profile first. Its ids are each linked to
     its lowest id, which also stands for it towards other profiles, so a flood of copies yields one
-    link per copy. :func:`~medsift.operators.components.connected_components` turns links into cases.
+    link per copy. The links' ``connected_components`` are the cases.
     """
     sightings = materialize(_sightings(history, feed))
     profiles, found = materialize_with(_profiles(sightings), profiles=F.count("*"))
@@ -100,11 +104,11 @@ def match_cases(
 
 
 def _sightings(history: DataFrame, feed: DataFrame) -> DataFrame:
-    """The distinct combinations of report id and cleaned fields, with a digest of the fields."""
+    """Each report's id and cleaned fields, with a fingerprint of the fields as its ``profile``."""
     other_events = F.array_except(reaction_terms(), F.array(F.trim("primary_reaction")))
     fields = {
-        "drug": F.nullif(clean_name("suspect_drug"), F.lit("")),
-        "event": F.nullif(clean_name("primary_reaction"), F.lit("")),
+        "drug": folded("suspect_drug"),
+        "event": folded("primary_reaction"),
         "other_events": F.nullif(F.sort_array(other_events), F.array()),
         "day": F.unix_date(valid_date("receive_date")),
         "age": plausible_age(),
@@ -116,9 +120,7 @@ def _sightings(history: DataFrame, feed: DataFrame) -> DataFrame:
         history.unionByName(feed.select(*history.columns))
         .where("report_id IS NOT NULL")
         .withColumns(fields)
-        .select("report_id", *FIELDS)
-        .distinct()
-        .withColumn("profile", F.unhex(F.md5(F.to_json(F.struct(*FIELDS)))))
+        .select("report_id", *FIELDS, fingerprint(FIELDS).alias("profile"))
     )
 
 
@@ -131,22 +133,25 @@ def _profiles(sightings: DataFrame) -> DataFrame:
         (of_drug / pairs.agg(F.sum("count")).scalar()).alias("drug_share"),
         (F.col("count") / of_drug).alias("event_share"),
     )
-    return (
-        sightings.groupBy("profile", *FIELDS)
-        .agg(F.min("report_id").alias("lowest_id"), F.count("*").alias("num_ids"))
+    profiles = (
+        sightings.groupBy("profile")
+        .agg(
+            *(F.first(field).alias(field) for field in FIELDS),
+            F.min("report_id").alias("lowest_id"),
+            (F.min("report_id") != F.max("report_id")).alias("is_shared"),
+        )
         .withColumn("pair", F.struct("drug", "event"))
-        .join(materialize(shares), "pair")
-        .drop("pair")
     )
+    return lookup(profiles, shares, ["pair"], spread_by="profile").drop("pair")
 
 
 def _compare(profiles: DataFrame) -> DataFrame:
     """Candidate pairs with their levels of agreement. A shared profile is paired with itself."""
     candidates = (
-        candidate_pairs(profiles, "profile", _ROUTES_TO_SINGLE_PROFILES)
+        candidate_pairs(profiles, "profile", ROUTES)
         .groupBy("left", "right")
         .agg(F.expr("bit_or(shiftleft(1L, rule)) AS rules"))
-        .union(profiles.where("num_ids > 1").selectExpr("profile", "profile", "0L"))
+        .union(profiles.where("is_shared").selectExpr("profile", "profile", "0L"))
     )
     return (
         candidates.join(profiles.alias("l"), F.col("left") == F.col("l.profile"))
@@ -169,7 +174,7 @@ def _learn_weight(compared: DataFrame) -> str:
     Spark counts the pairs per rule and pattern of levels; the number of patterns is fixed by
     ``COMPARISONS``. Fields in a rule's key agree by construction, so there they count as unknown.
     """
-    rules = block_rules(_ROUTES_TO_SINGLE_PROFILES)
+    rules = block_rules(ROUTES)
     patterns = (
         compared.groupBy("rules", *FIELDS)
         .count()
@@ -202,12 +207,11 @@ def learn_agreement(
     """Each field's m and u from counted patterns. Every rule has its own share of duplicates."""
 
     def shares(level: np.ndarray, weight: np.ndarray, guess: np.ndarray) -> np.ndarray:
+        """The weighted share of each known level; the guess counts as one more pair."""
         found = np.bincount(level + 1, weight, len(guess) + 1)[1:] + guess
         return found / found.sum()
 
-    # At the start duplicates mostly agree and strangers mostly differ; this also smooths each step.
-    guesses = [np.append(np.full(c.num_levels - 1, 0.95 / (c.num_levels - 1)), 0.05) for c in COMPARISONS]
-    guesses = [(m, np.append(m[:-1] / 19, 0.95)) for m in guesses]
+    guesses = [comparison.first_guess() for comparison in COMPARISONS]
     learned, prior = guesses, np.full(len(rule), 0.1)
     for _ in range(_EM_ITERATIONS):
         odds = prior / (1 - prior)

@@ -14,6 +14,7 @@ from medsift.models.gamma_mixture import GammaMixture, describe, fit_prior, post
 from medsift.operators.disproportionality import pair_counts, strata_of_pairs
 from medsift.operators.rankings import rank_by_score
 from medsift.operators.tallies import PAIR
+from medsift.session import task_slots
 from medsift.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -36,13 +37,13 @@ def shrunk_ratios(frame: DataFrame, *strata: str) -> DataFrame:
 
     def shrink(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            ratios = posterior(prior, batch.num_reports.to_numpy(), batch.expected_reports.to_numpy())
-            ebgm, eb05, eb95 = describe(ratios, [0.05, 0.95])
+            observed, expected = batch.num_reports.to_numpy(), batch.expected_reports.to_numpy()
+            ebgm, eb05, eb95 = describe(posterior(prior, observed, expected), [0.05, 0.95])
             yield batch.assign(ebgm=ebgm, eb05=eb05, eb95=eb95)
 
     schema = f"{pairs.schema.toDDL()}, ebgm double, eb05 double, eb95 double"
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    scored = materialize(pairs.repartition(cores, *PAIR).mapInPandas(shrink, schema))
+    spread = pairs.repartition(task_slots(frame.sparkSession), *PAIR)
+    scored = materialize(spread.mapInPandas(shrink, schema))
     return rank_by_score(scored, "ebgm", "signal_rank").selectExpr(
         "signal_rank",
         *pairs.columns,
@@ -71,7 +72,7 @@ def learn_prior(pairs: DataFrame) -> GammaMixture:
     The bins number some ten thousands at the very most, however many pairs there are.
     """
     bins = (
-        pairs.groupBy(F.expr("floor(10 * ln(num_reports))"), F.expr("floor(5 * ln(expected_reports))"))
+        pairs.groupBy(F.floor(10 * F.ln("num_reports")), F.floor(5 * F.ln("expected_reports")))
         .agg(
             F.avg("num_reports").alias("observed"),
             F.avg("expected_reports").alias("expected"),

@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from medsift.functions.reports import all_present, plausible_age
+from medsift.operators.skew import lookup, measured
 from medsift.operators.tallies import MIN_REPORTS, summed
-from medsift.workspace import materialize, materialize_with
+from medsift.workspace import materialize_with
 
 COVARIATES = (
     "1D",
@@ -64,11 +65,13 @@ def _fit(groups: DataFrame, drugs: DataFrame, rate: float) -> DataFrame:
         f"ln((num_fatal + 1) / (num_reports * {rate}D + 1))"
         f" - ln((num_reports - num_fatal + 1) / (num_reports * {1 - rate}D + 1))"
     )
-    effects = materialize(drugs.withColumn("effect", F.expr(f"if({_HAS_EFFECT}, {crude}, 0)")))
+    effects, size = measured(drugs.withColumn("effect", F.expr(f"if({_HAS_EFFECT}, {crude}, 0)")))
     shared = np.array([math.log(rate / (1 - rate)), 0.0, 0.0, 0.0])
     best_loss = math.inf
     for _ in range(MAX_PASSES):
-        per_drug, sums = _derivatives(groups, effects, shared)
+        effects = effects.select("drug_name", "effect")
+        with_effects = lookup(groups, effects, ["drug_name"], spread_by="x1", size=size)
+        per_drug, sums = _derivatives(with_effects, shared)
         loss = sums["loss"] + shared @ RIDGE @ shared / 2
         if loss <= best_loss * (1 + 1e-12):
             best_loss, origin, origin_drugs, length = loss, shared, per_drug, 1.0
@@ -87,13 +90,12 @@ def _fit(groups: DataFrame, drugs: DataFrame, rate: float) -> DataFrame:
     raise RuntimeError(f"The fatality model did not converge in {MAX_PASSES} passes.")
 
 
-def _derivatives(groups: DataFrame, effects: DataFrame, shared: np.ndarray) -> tuple[DataFrame, dict]:
+def _derivatives(groups: DataFrame, shared: np.ndarray) -> tuple[DataFrame, dict]:
     """Each drug's gradient ``g`` and Hessian ``h``, and their sums with the effects eliminated."""
     log_odds = "effect + " + " + ".join(f"x{i} * ({float(shared[i])}D)" for i in _TERMS)
     loss = "num_reports * (greatest(z, 0) + log1p(exp(-abs(z)))) - num_fatal * z"
     per_drug = (
-        groups.join(effects.select("drug_name", "effect"), "drug_name")
-        .withColumn("z", F.expr(log_odds))
+        groups.withColumn("z", F.expr(log_odds))
         .withColumn("p", F.expr("1 / (1 + exp(-z))"))
         .groupBy("drug_name", "effect")
         .agg(

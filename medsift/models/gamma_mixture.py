@@ -39,7 +39,9 @@ def posterior(prior: GammaMixture, observed: np.ndarray, expected: np.ndarray) -
     return GammaMixture(prior.shape + observed[:, None], prior.rate + expected[:, None], weight)
 
 
-def describe(mixtures: GammaMixture, levels: Sequence[float], points: int = 128) -> list[np.ndarray]:
+def describe(
+    mixtures: GammaMixture, levels: Sequence[float], points: int = 128
+) -> list[np.ndarray]:
     """The geometric mean of each mixture, then its quantiles, to within about half a percent.
 
     The density of the logarithm is integrated over a grid that has ``points`` per component.
@@ -77,7 +79,8 @@ def fit_prior(observed: np.ndarray, expected: np.ndarray, num_pairs: np.ndarray)
     def loss(point: np.ndarray) -> float:
         prior = unpack(point)
         seen = -np.expm1(-prior.shape * np.log1p(expected[:, None] / prior.rate)) @ prior.weight
-        likelihood = np.logaddexp.reduce(log_joint(prior, observed, expected), axis=1) - np.log(seen)
+        joint = log_joint(prior, observed, expected)
+        likelihood = np.logaddexp.reduce(joint, axis=1) - np.log(seen)
         return (np.sum((point - start) ** 2) / 2 - num_pairs @ likelihood) / (num_pairs.sum() + 1)
 
     return unpack(_minimize(loss, start))

@@ -11,14 +11,14 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from medsift.functions.reports import plausible_age
-from medsift.operators.drug_names import clean_name
+from medsift.functions.reports import folded, plausible_age
 from medsift.workspace import materialize_with
 
 HASHED_FEATURES = 2**16
 # The pull of every coefficient towards zero, against the summed log-loss of all reports.
 RIDGE = 2.0
-MAX_ITERATIONS = 40
+# Each iteration is a pass over the examples, and held-out accuracy is flat after about a dozen.
+MAX_ITERATIONS = 15
 
 
 def train_triage(history: DataFrame, model_folder: str) -> None:
@@ -35,7 +35,9 @@ def train_triage(history: DataFrame, model_folder: str) -> None:
     examples, found = materialize_with(
         examples.unionByName(prior, allowMissingColumns=True), reports=F.sum("weight")
     )
-    hasher = FeatureHasher(inputCols=list(inputs), outputCol="features", numFeatures=HASHED_FEATURES)
+    hasher = FeatureHasher(
+        inputCols=list(inputs), outputCol="features", numFeatures=HASHED_FEATURES
+    )
     regression = LogisticRegression(
         family="binomial",
         weightCol="weight",
@@ -50,8 +52,10 @@ def train_triage(history: DataFrame, model_folder: str) -> None:
 def score_reports(reports: DataFrame, model_folder: str, *keep: str) -> DataFrame:
     """The ``keep`` columns, the known label and the predicted chance, for a table or a stream."""
     inputs = (value.alias(name) for name, value in _inputs().items())
-    scored = PipelineModel.load(model_folder).transform(reports.select(*keep, _is_serious(), *inputs))
-    return scored.select(*keep, "is_serious", vector_to_array("probability")[1].alias("probability"))
+    model = PipelineModel.load(model_folder)
+    scored = model.transform(reports.select(*keep, _is_serious(), *inputs))
+    chance = vector_to_array("probability")[1]
+    return scored.select(*keep, "is_serious", chance.alias("probability"))
 
 
 def _is_serious() -> Column:
@@ -59,10 +63,10 @@ def _is_serious() -> Column:
 
 
 def _inputs() -> dict[str, Column]:
-    """What is known before anyone has judged the report. Outcome fields would give the label away."""
+    """What is known before anyone has judged the report; outcomes would give the label away."""
     return {
-        "drug": clean_name("suspect_drug"),
-        "reaction": clean_name("primary_reaction"),
+        "drug": folded("suspect_drug"),
+        "reaction": folded("primary_reaction"),
         "sex": F.col("patient_sex"),
         "origin": F.col("country"),
         "age": (F.floor(plausible_age() / 5) - 10) / 4,

@@ -6,6 +6,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from medsift.operators.skew import salted_lookup
 from medsift.workspace import materialize
 
 BLOCK_SIZE = 12
@@ -26,26 +27,45 @@ def candidate_pairs(
 
     This is dynamic blocking (McNeill et al., 2012). On each route a record falls into the block of
     its first key. A block of more than ``block_size`` records is neither paired up nor dropped but
-    split by the next key, so a rare drug is searched loosely and a common one precisely. The last
-    step of a route must tell all records apart.
+    split by the next key, so a rare drug is searched loosely and a common one precisely. In a
+    block that is still crowded after the last step, every record is paired with the lowest id.
     """
-    keys = []
-    for route in routes:
-        parent = "CAST(NULL AS bigint)"
-        for key in accumulate(route):
-            block = f"xxhash64({len(keys)}, {', '.join(key)})"
-            keys.append(f"named_struct('rule', {len(keys)}, 'block', {block}, 'parent', {parent})")
-            parent = block
-    members = records.selectExpr(f"{id_column} AS id", f"inline(array({', '.join(keys)}))")
+    members = _memberships(records, id_column, routes)
     blocks = materialize(members.groupBy("rule", "block", "parent").count().where("count > 1"))
-    crowded = blocks.where(F.col("count") > block_size).selectExpr("block AS parent")
-    small = blocks.where(F.col("count") <= block_size)
-    chosen = small.where("parent IS NULL").unionByName(small.join(crowded, "parent", "semi"))
-    return (
-        members.join(materialize(chosen.select("block")), "block", "semi")
+    is_crowded = F.col("count") > block_size
+    last_rules = [end - 1 for end in accumulate(map(len, routes))]
+    split = blocks.where(is_crowded).selectExpr("block AS parent")
+    final = blocks.where(~is_crowded | F.col("rule").isin(last_rules))
+    chosen = final.where("parent IS NULL").unionByName(final.join(split, "parent", "semi"))
+    # Nothing follows this join in its stage, which leaves Spark free to split a dominant block.
+    placed = materialize(members.join(materialize(chosen.select("block", "count")), "block"))
+
+    among_few = (
+        placed.where(~is_crowded)
         .groupBy("rule", "block")
         .agg(F.collect_list("id").alias("ids"))
         .withColumn("left", F.explode("ids"))
         .select("left", F.explode("ids").alias("right"), "rule")
-        .where(F.col("left") < F.col("right"))
+    )
+    crowds = placed.where(is_crowded)
+    lowest = crowds.groupBy("block").agg(F.min("id").alias("left"))
+    with_lowest = salted_lookup(crowds, lowest, ["block"], spread_by="id")
+    pairs = among_few.union(with_lowest.select("left", "id", "rule"))
+    return pairs.where(F.col("left") < F.col("right"))
+
+
+def _memberships(records: DataFrame, id_column: str, routes: Sequence[Route]) -> DataFrame:
+    """Each ``id`` with its ``block`` under every ``rule``, and the block one step before that."""
+    blocks, first_rules = [], []
+    for route in routes:
+        first_rules.append(len(blocks))
+        block = str(len(blocks))
+        for step in route:
+            block = f"xxhash64({block}, {', '.join(step)})"
+            blocks.append(block)
+    parent = F.when(~F.col("rule").isin(first_rules), F.expr("blocks[rule - 1]"))
+    return (
+        records.selectExpr(f"{id_column} AS id", f"array({', '.join(blocks)}) AS blocks")
+        .selectExpr("id", "blocks", "posexplode(blocks) AS (rule, block)")
+        .select("id", "rule", "block", parent.alias("parent"))
     )

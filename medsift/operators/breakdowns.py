@@ -47,7 +47,7 @@ def class_rollup(frame: DataFrame) -> DataFrame:
 
 
 def cube(frame: DataFrame, *dimensions: str) -> DataFrame:
-    """Volume, seriousness and recovery by every subset of ``dimensions``. Only tallies are cubed."""
+    """Volume, seriousness and recovery by each subset of ``dimensions``, cubed from tallies."""
     used = F.concat_ws(",", *(F.when(F.grouping(name) == 0, name) for name in dimensions))
     return (
         tally(frame, *dimensions)

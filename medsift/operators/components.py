@@ -30,13 +30,15 @@ def connected_components(links: DataFrame) -> DataFrame:
         later = roots.toDF("into", "root")
         roots = merge.join(later, "into", "left").selectExpr("node", "ifnull(root, into) AS into")
         roots = materialize(roots)
-    components = roots.groupBy("into").agg(F.min("node").alias("smallest"), F.count("*").alias("size"))
+    components = roots.groupBy("into").agg(
+        F.min("node").alias("smallest"), F.count("*").alias("size")
+    )
     return roots.join(materialize(components), "into").select("node", "smallest", "size")
 
 
 def _first_neighbours(edges: DataFrame, step: int) -> DataFrame:
     both_ways = edges.selectExpr("stack(2, node, other, other, node) AS (node, other)")
-    ranked = [f"named_struct('order', xxhash64({end}, {step}), 'name', {end})" for end in edges.columns]
+    ranked = [f"struct(xxhash64({end}, {step}) AS place, {end} AS name)" for end in edges.columns]
     return both_ways.groupBy("node").agg(F.expr(f"min(least({', '.join(ranked)})).name AS into"))
 
 

@@ -5,24 +5,24 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from medsift.functions.csv_text import by_position, is_well_quoted, split_fields, typed_report
+from medsift.functions.csv_text import header_names, is_well_quoted, report_fields, typed_report
 from medsift.schema import REPORT_COLUMNS, REPORT_TYPES
 from medsift.sources.csv_records import data_records, file_headers
 
 
 def check_headers(records: DataFrame) -> DataFrame:
     """For each file, the first position at which its header departs from the report columns."""
-    header = F.regexp_replace("header", r"\A\x{FEFF}", "")
-    found = F.when(is_well_quoted(header), split_fields(header)).otherwise(F.array(header))
     agrees = F.zip_with(
         "found",
         "expected",
         lambda name, wanted: F.translate(name, ascii_uppercase, ascii_lowercase).eqNullSafe(wanted),
     )
+    first_mismatch = F.nullif(F.array_position(agrees, False), F.lit(0)).cast("int")
     return (
         file_headers(records)
-        .withColumns({"found": found, "expected": F.lit(list(REPORT_COLUMNS))})
-        .withColumn("first_mismatch", F.nullif(F.array_position(agrees, False), F.lit(0)).cast("int"))
+        .withColumn("found", header_names(F.col("header")))
+        .withColumn("expected", F.lit(list(REPORT_COLUMNS)))
+        .withColumn("first_mismatch", first_mismatch)
         .selectExpr(
             "file_name",
             "num_records",
@@ -41,23 +41,22 @@ def judge_records(records: DataFrame) -> DataFrame:
     The reason is null for a sound record. For reason 'type', ``bad_column`` names the column.
     """
     text = F.col("record_text")
-    fields = by_position("fields")
     unfit = " ".join(
-        f"WHEN {name} IS NULL AND {field} != '' THEN '{name}'"
-        for field, (name, kind) in zip(fields, REPORT_TYPES.items())
+        f"WHEN {name} IS NULL AND fields.{name} IS NOT NULL THEN '{name}'"
+        for name, kind in REPORT_TYPES.items()
         if kind != "string"
     )
     reason = (
         F.when(~is_well_quoted(text), "quoting")
         .when(text == F.col("header"), "repeated_header")
-        .when(F.size("fields") != len(REPORT_COLUMNS), "field_count")
+        .when((text == "") | F.col("fields.ragged_record").isNotNull(), "field_count")
         .when(F.col("first_unfit").isNotNull(), "type")
         .when(F.col("report_id").isNull(), "missing_id")
     )
     return (
         data_records(records)
-        .withColumn("fields", split_fields(text))
-        .selectExpr("*", *typed_report(fields))
+        .withColumn("fields", report_fields(text))
+        .selectExpr("*", *typed_report("fields."))
         .withColumn("first_unfit", F.expr(f"CASE {unfit} END"))
         .withColumn("reason", reason)
         .withColumn("bad_column", F.expr("if(reason = 'type', first_unfit, NULL)"))

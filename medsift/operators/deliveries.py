@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from medsift.functions.fingerprints import multiset_digest, report_digest
+from medsift.functions.fingerprints import fingerprint, multiset_fingerprint
 from medsift.operators.skew import salted_lookup
 from medsift.workspace import materialize
 
@@ -11,14 +11,15 @@ from medsift.workspace import materialize
 def reconcile(history: DataFrame, feed: DataFrame) -> DataFrame:
     """Label each delivered report 'no_id', 'new', 'unchanged' or 'changed' against the history.
 
-    Rows are reduced to their id and digest before any shuffle, and the history to one row per key.
+    Rows are reduced to their id and fingerprint before any shuffle, and the history to one row
+    per key.
     """
-    delivered = materialize(feed.select("arrival_id", "report_id", report_digest().alias("digest")))
+    delivered = materialize(feed.select("arrival_id", "report_id", fingerprint()))
     on_record = history.where("report_id IS NOT NULL")
     cases = on_record.groupBy("report_id").agg(F.count("*").alias("history_rows"))
-    versions = on_record.select(report_digest().alias("digest"), F.lit(True).alias("is_known"))
+    versions = on_record.select(fingerprint()).distinct().withColumn("is_known", F.lit(True))
     matched = salted_lookup(delivered, cases, ["report_id"], spread_by="arrival_id")
-    matched = salted_lookup(matched, versions.distinct(), ["digest"], spread_by="arrival_id")
+    matched = salted_lookup(matched, versions, ["fingerprint"], spread_by="arrival_id")
     status = (
         F.when(F.col("report_id").isNull(), "no_id")
         .when(F.col("history_rows").isNull(), "new")
@@ -32,9 +33,9 @@ def reconcile(history: DataFrame, feed: DataFrame) -> DataFrame:
 def find_resent_chunks(feed: DataFrame) -> DataFrame:
     """For each chunk, the first chunk that held the same rows equally often, in any order."""
     chunks = materialize(
-        feed.select("chunk_id", report_digest().alias("digest"))
+        feed.select("chunk_id", fingerprint())
         .groupBy("chunk_id")
-        .agg(F.count("*").alias("num_rows"), multiset_digest("digest").alias("content"))
+        .agg(F.count("*").alias("num_rows"), multiset_fingerprint().alias("content"))
     )
     originals = chunks.groupBy("content").agg(F.min("chunk_id").alias("original_chunk_id"))
     return salted_lookup(chunks, originals, ["content"], spread_by="chunk_id").selectExpr(

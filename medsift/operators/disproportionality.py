@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from medsift.functions.reports import all_present, valid_date
-from medsift.functions.statistics import Z_95, exact_product, wide_product
+from medsift.functions.statistics import Z_95, exact_product
+from medsift.operators.skew import lookup
 from medsift.operators.tallies import PAIR
 from medsift.workspace import materialize, materialize_with
 
@@ -23,13 +24,12 @@ MIN_CHI_SQUARE = 4
 
 MAX_UNMASKING_PASSES = 5
 
-_PRR = "try_divide(a / (a + b), try_divide(c, c + d))"
 _ODDS_RATIO = "try_divide(double(a) * d, double(b) * c)"
-_IMBALANCE = f"abs({exact_product('a', 'd')} - {exact_product('b', 'c')})"
-_CHI_SQUARE = (
-    f"try_divide((a + b + c + d) * pow({_IMBALANCE}, 2),"
-    " double(a + b) * (c + d) * (a + c) * (b + d))"
-)
+_IMBALANCE = f"({exact_product('a', 'd')} - {exact_product('b', 'c')})"
+_MARGINS = "double(a + b) * (c + d) * (a + c) * (b + d)"
+_CHI_SQUARE = f"try_divide((a + b + c + d) * pow({_IMBALANCE}, 2), {_MARGINS})"
+# The lower 95% credible limit of the information component, for ``e`` expected reports.
+_IC_LOWER = "log2((a + 0.5D) / (e + 0.5D)) - 3.3D * pow(a + 0.5D, -0.5) - 2 * pow(a + 0.5D, -1.5)"
 
 
 def pair_counts(frame: DataFrame, *within: str | Column) -> DataFrame:
@@ -38,34 +38,50 @@ def pair_counts(frame: DataFrame, *within: str | Column) -> DataFrame:
     return usable.groupBy(*PAIR, *within).agg(F.count("*").alias("a"))
 
 
-def two_by_two(counts: DataFrame) -> DataFrame:
-    """Complete one count ``a`` per pair to its table ``a``, ``b``, ``c``, ``d``."""
+def two_by_two(counts: DataFrame, total: int | None = None) -> DataFrame:
+    """Complete one count ``a`` per pair to its table ``a``, ``b``, ``c``, ``d``.
+
+    A caller that has materialized the counts passes their ``total``. Drug names are free text, so
+    a common event has too many pairs for one window, and its total is looked up instead.
+    """
     a = F.col("a")
-    of_drug, of_event = (F.sum(a).over(Window.partitionBy(key)) for key in PAIR)
-    total = counts.agg(F.sum(a)).scalar()
-    return counts.select(*PAIR, a, (of_drug - a).alias("b"), (of_event - a).alias("c")).withColumn(
-        "d", total - F.expr("a + b + c")
+    if total is None:
+        counts, found = materialize_with(counts, total=F.sum(a))
+        total = found["total"] or 0
+    events = _total(counts, ["adverse_event"], "of_event")
+    of_drug = F.sum(a).over(Window.partitionBy("drug_name"))
+    return (
+        lookup(counts, events, ["adverse_event"], spread_by="drug_name")
+        .select(*PAIR, a, (of_drug - a).alias("b"), (F.col("of_event") - a).alias("c"))
+        .withColumn("d", total - F.expr("a + b + c"))
     )
 
 
 def is_signal() -> Column:
     """The screening rule on a two-by-two table, exact for up to a trillion reports.
 
-    Floating point decides the chi-square test unless it comes too close to call.
+    Floating point decides the chi-square test unless it comes too close to call. The test is
+    ``n * imbalance**2 >= limit * by_drug * by_event``, whose sides can exceed 38 digits. Near a
+    tie they fit once the whole multiples of ``n`` in ``by_drug`` are moved to the left.
     """
-    prr_holds = f"{exact_product('a', 'c + d')} >= {MIN_PRR} * {exact_product('c', 'a + b')}"
-    observed = wide_product(f"({_IMBALANCE} * (a + b + c + d))", _IMBALANCE)
-    required = wide_product(
-        f"({MIN_CHI_SQUARE} * {exact_product('a + b', 'c + d')})", exact_product("a + c", "b + d")
-    )
+    prr_holds = f"{exact_product('a', 'c + d')} >= {exact_product(f'{MIN_PRR} * c', 'a + b')}"
+    n, by_drug = "(a + b + c + d)", exact_product("a + b", "c + d")
+    scaled = exact_product(f"{MIN_CHI_SQUARE} * (a + c)", "b + d")
+    left = f"({_IMBALANCE} * {_IMBALANCE} - ({by_drug} DIV {n}) * {scaled}) * {n}"
+    right = f"({by_drug} % {n}) * {scaled}"
+    estimate = f"{n} * pow(double(a) * d - double(b) * c, 2) / ({_MARGINS})"
     return F.expr(
         f"""CASE WHEN a < {MIN_PAIR_REPORTS} OR c = 0 OR NOT {prr_holds} THEN false
-                 WHEN abs({_CHI_SQUARE} - {MIN_CHI_SQUARE}) > 1e-9
-                     THEN {_CHI_SQUARE} > {MIN_CHI_SQUARE}
-                 ELSE {observed} >= {required} END"""
+                 WHEN abs({estimate} - {MIN_CHI_SQUARE}) > 1e-12 THEN {estimate} > {MIN_CHI_SQUARE}
+                 ELSE {left} >= {right} END"""
     )
 
 
+def reporting_ratio() -> Column:
+    """The proportional reporting ratio of a two-by-two table; null if ``c`` is 0."""
+    return F.expr("try_divide(a / (a + b), try_divide(c, c + d))")
+
+
 def screen(counts: DataFrame) -> DataFrame:
     """Reporting ratio, odds ratio with 95% limits, chi-square and verdict of each pair."""
     odds_ratio = F.expr(f"if(d > 0, {_ODDS_RATIO}, NULL)")
@@ -76,7 +92,7 @@ def screen(counts: DataFrame) -> DataFrame:
         .select(
             *PAIR,
             F.col("a").alias("num_reports"),
-            F.expr(_PRR).alias("prr"),
+            reporting_ratio().alias("prr"),
             odds_ratio.alias("ror"),
             (odds_ratio * F.exp(-margin)).alias("ror_lower"),
             (odds_ratio * F.exp(margin)).alias("ror_upper"),
@@ -91,13 +107,14 @@ def unmask(counts: DataFrame, max_passes: int = MAX_UNMASKING_PASSES) -> DataFra
 
     A strong signal inflates its event's background rate and so hides weaker ones.
     """
-    found = []
+    found, total = [], None
     for number in range(1, max_passes + 1):
         screened, outcome = materialize_with(
-            two_by_two(counts).select(
-                *PAIR, "a", F.expr(_PRR).alias("prr"), is_signal().alias("flagged")
+            two_by_two(counts, total).select(
+                *PAIR, "a", reporting_ratio().alias("prr"), is_signal().alias("flagged")
             ),
             flagged=F.count_if("flagged"),
+            remaining=F.expr("sum(if(flagged, 0, a))"),
         )
         found.append(
             screened.where("flagged").selectExpr(
@@ -106,7 +123,7 @@ def unmask(counts: DataFrame, max_passes: int = MAX_UNMASKING_PASSES) -> DataFra
         )
         if not outcome["flagged"]:
             break
-        counts = screened.where("NOT flagged")
+        counts, total = screened.where("NOT flagged"), outcome["remaining"]
     return reduce(DataFrame.union, found)
 
 
@@ -116,17 +133,19 @@ def strata_of_pairs(pairs: DataFrame, cells: DataFrame) -> DataFrame:
     ``cells`` are :func:`pair_counts` within a struct column ``stratum``. The rows say how many
     reports the drug (``of_drug``), the event (``of_event``) and all drugs (``n``) have there.
     """
+    of_drug = _total(cells, ["drug_name", "stratum"], "of_drug")
     of_event = _total(cells, ["adverse_event", "stratum"], "of_event").withColumn(
         "n", F.sum("of_event").over(Window.partitionBy("stratum"))
     )
-    of_drug = _total(cells, ["drug_name", "stratum"], "of_drug")
-    return pairs.join(of_drug, "drug_name").join(of_event, ["adverse_event", "stratum"])
+    in_strata = pairs.join(of_drug, "drug_name")
+    found = lookup(in_strata, of_event, ["adverse_event", "stratum"], spread_by="drug_name")
+    return found.where("of_event IS NOT NULL")
 
 
 def adjusted_odds_ratios(frame: DataFrame, *strata: str) -> DataFrame:
     """Each pair's crude odds ratio and its Mantel-Haenszel ratio over the ``strata`` columns."""
     cells = materialize(pair_counts(frame, F.struct(*strata).alias("stratum")))
-    counts = _total(cells, PAIR, "a")
+    counts, found = materialize_with(_total(cells, PAIR, "a"), total=F.sum("a"))
     enough = F.col("a") >= MIN_PAIR_REPORTS
     adjusted = (
         strata_of_pairs(counts.where(enough).select(*PAIR), cells)
@@ -137,11 +156,44 @@ def adjusted_odds_ratios(frame: DataFrame, *strata: str) -> DataFrame:
         .groupBy(*PAIR)
         .agg(F.expr("try_divide(sum(double(a) * d / n), sum(double(b) * c / n)) AS adjusted_ror"))
     )
-    crude = two_by_two(counts).where(enough)
+    crude = two_by_two(counts, found["total"]).where(enough)
     crude = crude.selectExpr(*PAIR, "a AS num_reports", f"{_ODDS_RATIO} AS crude_ror")
     return crude.join(adjusted, list(PAIR))
 
 
+def screen_subgroups(frame: DataFrame, *dimensions: str) -> DataFrame:
+    """Pairs that are a signal within one value of a dimension, but not over all reports.
+
+    A risk that concerns only children, say, is diluted by the adults who take the drug. Each
+    subgroup is screened against its own background; rows with a null value belong to none.
+    """
+    scopes = [f"'{name}', {name}" for name in dimensions] + ["'all', 'all'"]
+    scope = ["dimension", "subgroup"]
+    cells = materialize(
+        pair_counts(frame, *dimensions)
+        .selectExpr(*PAIR, "a", f"stack({len(scopes)}, {', '.join(scopes)}) ({', '.join(scope)})")
+        .groupBy(*PAIR, *scope)
+        .agg(F.sum("a").alias("a"))
+    )
+    events = _total(cells, ["adverse_event", *scope], "of_event").withColumn(
+        "n", F.sum("of_event").over(Window.partitionBy(*scope))
+    )
+    of_drug = F.sum("a").over(Window.partitionBy("drug_name", *scope))
+    screened = materialize(
+        lookup(cells, events, ["adverse_event", *scope], spread_by="drug_name")
+        .withColumns({"b": of_drug - F.col("a"), "c": F.expr("of_event - a")})
+        .withColumn("d", F.expr("n - a - b - c"))
+        .where(F.col("a") >= MIN_PAIR_REPORTS)
+        .select(*PAIR, *scope, "a", reporting_ratio().alias("prr"), is_signal().alias("flagged"))
+    )
+    unremarkable = screened.where("dimension = 'all' AND NOT flagged")
+    return (
+        screened.where("flagged")
+        .join(unremarkable.selectExpr(*PAIR, "prr AS overall_prr"), list(PAIR))
+        .selectExpr(*PAIR, *scope, "a AS num_reports", "prr", "overall_prr")
+    )
+
+
 def first_detection(frame: DataFrame) -> DataFrame:
     """The first quarter at whose end a pair stood out, judged on the reports known by then.
 
@@ -150,24 +202,23 @@ def first_detection(frame: DataFrame) -> DataFrame:
     """
     day = valid_date("report_date")
     quarter = (F.year(day) * 4 + F.quarter(day) - 1).alias("quarter")
-    cells = pair_counts(frame, quarter).where(all_present("quarter"))
+    cells = materialize(pair_counts(frame, quarter)).where(all_present("quarter"))
 
     def to_date(keys: Sequence[str], name: str) -> DataFrame:
         so_far = Window.partitionBy(*keys).orderBy("quarter")
         return _total(cells, [*keys, "quarter"], name).withColumn(name, F.sum(name).over(so_far))
 
     in_order = Window.partitionBy(*PAIR).orderBy("quarter")
-    ic_lower = "log2((a + 0.5D) / (e + 0.5D)) - 3.3D * pow(a + 0.5D, -0.5) - 2 * pow(a + 0.5D, -1.5)"
+    # With fewer than three reports the limit is negative even if none are expected.
+    steps = cells.withColumn("a", F.sum("a").over(in_order)).where("a >= 3")
+    events = to_date(["adverse_event"], "of_event")
     return (
-        cells.withColumn("a", F.sum("a").over(in_order))
-        # With fewer than three reports the limit is negative even if none are expected.
-        .where("a >= 3")
+        lookup(steps, events, ["adverse_event", "quarter"], spread_by="drug_name")
         .join(to_date(["drug_name"], "of_drug"), ["drug_name", "quarter"])
-        .join(to_date(["adverse_event"], "of_event"), ["adverse_event", "quarter"])
         # Four-digit years have 40,000 quarters at most.
         .join(F.broadcast(to_date([], "n")), "quarter")
         .withColumn("e", F.expr("double(of_drug) * of_event / n"))
-        .withColumn("ic_lower", F.expr(ic_lower))
+        .withColumn("ic_lower", F.expr(_IC_LOWER))
         .where("ic_lower > 0")
         .withColumn("position", F.row_number().over(in_order))
         .where("position = 1")

@@ -11,7 +11,8 @@ DOMINANCE = 5
 
 def clean_name(name: str | Column) -> Column:
     """A name with a-z in upper case and single spaces between words; nothing else changes."""
-    return F.translate(F.regexp_replace(F.trim(name), " {2,}", " "), ascii_lowercase, ascii_uppercase)
+    single_spaced = F.regexp_replace(F.trim(name), " {2,}", " ")
+    return F.translate(single_spaced, ascii_lowercase, ascii_uppercase)
 
 
 def preferred_names(frame: DataFrame) -> DataFrame:
@@ -42,5 +43,5 @@ def preferred_names(frame: DataFrame) -> DataFrame:
         .agg(F.min("neighbour")["clean_name"].alias("preferred_name"))
     )
     return spellings.join(preferred, "clean_name", "left").selectExpr(
-        "drug_name", "num_rows", "clean_name", "ifnull(preferred_name, clean_name) AS preferred_name"
+        *spellings.columns, "ifnull(preferred_name, clean_name) AS preferred_name"
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from medsift.functions.reports import all_present, valid_date
 from medsift.operators.components import connected_components
+from medsift.session import task_slots
 from medsift.workspace import materialize
 
 CASE_FIELDS = (
@@ -53,7 +54,7 @@ def matching_pairs(reports: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
             .withColumn(f"{other}_tile", F.expr(f"explode(sequence(0L, {other}.tiles - 1))"))
             .select(*tile_pair, F.col("report_id").alias(f"{own}_id"))
             # A fixed width, because these rows are few and yet their join can be large.
-            .repartition(reports.sparkSession.sparkContext.defaultParallelism, *tile_pair)
+            .repartition(task_slots(reports.sparkSession), *tile_pair)
         )
 
     return (
@@ -82,7 +83,8 @@ def case_clusters(reports: DataFrame) -> DataFrame:
         .agg(F.min("report_id").alias("lowest"), F.max("report_id").alias("highest"))
         .withColumn("gap", F.col("day") - F.lag("day").over(in_order))
         .withColumn("run", F.count_if(F.col("gap") > MAX_DAYS_APART).over(in_order))
-        .withColumns({"anchor": F.min("lowest").over(of_run), "last": F.max("highest").over(of_run)})
+        .withColumn("anchor", F.min("lowest").over(of_run))
+        .withColumn("last", F.max("highest").over(of_run))
         .where("anchor != last")
         .select(*CASE_FIELDS, "day", "anchor")
     )

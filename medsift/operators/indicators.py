@@ -1,12 +1,13 @@
 """The fifteen safety indicators, declared once for tables and streams."""
 
+import re
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from medsift.operators.tallies import MEASURES, MIN_REPORTS, PAIR, counted, summed, tally
+from medsift.operators.tallies import MEASURES, MIN_REPORTS, PAIR, TALLIES, counted, tally
 
 
 @dataclass(frozen=True)
@@ -34,8 +35,20 @@ class Indicator:
 
     @property
     def count_column(self) -> str | None:
+        """The column that holds a count, if there is one."""
         return next((name for name, kind in self.types.items() if kind == "bigint"), None)
 
+    @property
+    def grouped_by(self) -> str:
+        """The name of this indicator's grouping among the tallies of an :class:`IndicatorSet`."""
+        return ",".join(sorted(self.keys))
+
+    @property
+    def needed_tallies(self) -> set[str]:
+        """The tallies that its columns and its choice of groups are computed from."""
+        sql = " ".join([self._condition(), *self._figures()])
+        return TALLIES.keys() & re.findall(r"\w+", sql)
+
     def compute(self, frame: DataFrame) -> DataFrame:
         """This indicator alone, from report frame rows, in its order of display."""
         if self.severe_only:
@@ -44,12 +57,7 @@ class Indicator:
 
     def from_tallies(self, tallies: DataFrame) -> DataFrame:
         """This indicator from one row of tallies per group."""
-        if self.severe_only:
-            tallies = tallies.where("num_severe_rows > 0")
-        if self.supported_only:
-            tallies = tallies.where(f"num_reports > {MIN_REPORTS}")
-        shown = (f"{MEASURES.get(what, what)} AS {name}" for name, what in self.columns.items())
-        return tallies.selectExpr(*self.keys, *shown)
+        return tallies.where(self._condition()).selectExpr(*self.keys, *self._figures())
 
     def in_order(self, rows: DataFrame) -> DataFrame:
         """Sort for display: upwards by a key, downwards by a figure."""
@@ -57,6 +65,14 @@ class Indicator:
             return rows
         return rows.orderBy(self.sorted_by, ascending=self.sorted_by in self.keys)
 
+    def _condition(self) -> str:
+        severe = ["num_severe_rows > 0"] if self.severe_only else []
+        supported = [f"num_reports > {MIN_REPORTS}"] if self.supported_only else []
+        return " AND ".join(severe + supported) or "true"
+
+    def _figures(self) -> list[str]:
+        return [f"{MEASURES.get(what, what)} AS {name}" for name, what in self.columns.items()]
+
 
 class IndicatorSet:
     """Indicators that are computed together from one scan and one shuffle of the reports."""
@@ -64,11 +80,6 @@ class IndicatorSet:
     def __init__(self, name: str, *indicators: Indicator):
         self.name = name
         self._indicators = {indicator.name: indicator for indicator in indicators}
-        groupings = list(dict.fromkeys(indicator.keys for indicator in indicators))
-        self._grains = [
-            keys for keys in groupings if not any(set(keys) < set(other) for other in groupings)
-        ]
-        self._keys = list(dict.fromkeys(key for grain in self._grains for key in grain))
 
     def __iter__(self) -> Iterator[Indicator]:
         return iter(self._indicators.values())
@@ -84,29 +95,23 @@ class IndicatorSet:
         return IndicatorSet(name, self[name])
 
     def tallies(self, frame: DataFrame) -> DataFrame:
-        """Tallies at the finest groupings that the indicators need; ``grain`` names the keys."""
-        grouped_keys = (F.when(F.grouping(key) == 0, key) for key in self._keys)
+        """The tallies of every grouping that an indicator has, told apart by ``grouped_by``."""
+        groupings = list(dict.fromkeys(each.keys for each in self))
+        keys = sorted(set().union(*groupings))
+        needed = {"num_rows"}.union(*(each.needed_tallies for each in self))
+        grouped_keys = (F.when(F.grouping(key) == 0, key) for key in keys)
         return (
             _with_month(frame)
-            .groupingSets([list(grain) for grain in self._grains], *self._keys)
-            .agg(F.concat_ws(",", *grouped_keys).alias("grain"), *counted())
+            .groupingSets([list(grouping) for grouping in groupings], *keys)
+            .agg(F.concat_ws(",", *grouped_keys).alias("grouped_by"), *counted(*sorted(needed)))
         )
 
-    def num_rows(self, tallies: DataFrame) -> int:
-        """How many frame rows went into the tallies."""
-        return self._at(tallies, self._grains[0]).agg(F.sum("num_rows")).first()[0] or 0
-
     def results(self, tallies: DataFrame) -> dict[str, DataFrame]:
         """Every indicator by name, unsorted, from the output of :meth:`tallies`."""
-        by_keys = {}
-        for keys in dict.fromkeys(indicator.keys for indicator in self):
-            grain = next(grain for grain in self._grains if set(keys) <= set(grain))
-            rows = self._at(tallies, grain)
-            by_keys[keys] = rows if keys == grain else rows.groupBy(*keys).agg(*summed())
-        return {each.name: each.from_tallies(by_keys[each.keys]) for each in self}
-
-    def _at(self, tallies: DataFrame, grain: tuple[str, ...]) -> DataFrame:
-        return tallies.where(F.col("grain") == ",".join(key for key in self._keys if key in grain))
+        return {
+            each.name: each.from_tallies(tallies.where(F.col("grouped_by") == each.grouped_by))
+            for each in self
+        }
 
 
 def _with_month(frame: DataFrame) -> DataFrame:

@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from medsift.functions.fingerprints import comparable_text
 from medsift.functions.reports import (
     listed_reactions,
     plausible_age,
@@ -16,7 +15,7 @@ from medsift.schema import REPORT_COLUMNS, REPORT_TYPES
 
 def profile_columns(reports: DataFrame) -> DataFrame:
     """Nulls, exact distinct values, top frequency and longest text of each column, in one scan."""
-    values = f"posexplode(array({', '.join(map(comparable_text, REPORT_COLUMNS))}))"
+    values = f"posexplode(array({', '.join(map(_comparable_text, REPORT_COLUMNS))}))"
     figures = (
         reports.selectExpr(f"{values} AS (position, value)")
         .groupBy("position", "value")
@@ -63,3 +62,9 @@ def count_inconsistencies(reports: DataFrame) -> DataFrame:
     ids = reports.where("report_id IS NOT NULL").groupBy("report_id").agg(F.count("*").alias("n"))
     repeated = ids.where("n > 1").selectExpr("'repeated_id'", "ifnull(sum(n), 0)")
     return failures.unpivot([], list(checks), "check_name", "num_failed").union(repeated)
+
+
+def _comparable_text(name: str) -> str:
+    """SQL for a report column as text that is equal exactly when the values are equal."""
+    # Adding zero turns -0.0 into 0.0 and leaves every other double alone.
+    return f"string({name} + 0D)" if REPORT_TYPES[name] == "double" else f"string({name})"

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from medsift.functions.reports import MAX_SERIOUSNESS, all_present
 from medsift.functions.statistics import for_ranking
-from medsift.operators.skew import banded_rank
+from medsift.operators.skew import lookup, rows_before
 from medsift.operators.tallies import MIN_REPORTS, PAIR, RISK_WEIGHTS, measures, tally
 from medsift.workspace import materialize_with
 
@@ -14,10 +14,17 @@ _BANDS_PER_E_FOLD = 1000
 
 
 def rank_by_score(rows: DataFrame, score: str, name: str) -> DataFrame:
-    """Add the overall rank by a non-negative score, highest first; equal scores share a rank."""
-    rounded = for_ranking(score)
-    band = F.floor(-F.log(rounded + 1e-9) * _BANDS_PER_E_FOLD)
-    return banded_rank(rows, name, -rounded, [band])
+    """Add the overall rank by a non-negative score, highest first; equal scores share a rank.
+
+    Only the distinct scores are put in order, band by band, so neither the whole table nor a
+    large tie is sorted by one task. The rows need a ``drug_name``.
+    """
+    scored = rows.withColumn("order", -for_ranking(score))
+    band = F.floor(-F.log(1e-9 - F.col("order")) * _BANDS_PER_E_FOLD).alias("band")
+    ties = scored.groupBy(band, "order").agg(F.count("*").alias("size"))
+    ranks = rows_before(ties, ["band", "order"], levels=2)
+    ranks = ranks.selectExpr("order", f"rows_before + 1 AS {name}")
+    return lookup(scored, ranks, ["order"], spread_by="drug_name").select(*rows.columns, name)
 
 
 def normalized_risk(frame: DataFrame) -> DataFrame:
@@ -37,9 +44,8 @@ def normalized_risk(frame: DataFrame) -> DataFrame:
         volume_weight * F.col("num_reports") / F.lit(found["most_reports"]).cast("bigint")
         + severity_weight * F.col("mean_severity") / MAX_SERIOUSNESS,
     )
-    by_raw = rank_by_score(drugs, "risk_score", "raw_rank")
-    by_normalized = rank_by_score(drugs, "normalized_score", "normalized_rank")
-    return by_raw.join(by_normalized.select("drug_name", "normalized_rank"), "drug_name")
+    ranked = rank_by_score(drugs, "risk_score", "raw_rank")
+    return rank_by_score(ranked, "normalized_score", "normalized_rank")
 
 
 def leading_events(frame: DataFrame, per_drug: int = 5) -> DataFrame:

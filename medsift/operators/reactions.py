@@ -52,9 +52,10 @@ def cooccurrence(reports: DataFrame, long_list: int = LONG_LIST) -> DataFrame:
     than ``long_list`` terms first loses those too rare to qualify, and its combinations are then
     spread over the cluster term by term.
     """
+    terms = F.sort_array(reaction_terms()).alias("terms")
     lists, seen = materialize_with(
         reports.where(all_present("report_id", "suspect_drug", "reactions"))
-        .groupBy(F.col("suspect_drug").alias("drug_name"), F.sort_array(reaction_terms()).alias("terms"))
+        .groupBy(F.col("suspect_drug").alias("drug_name"), terms)
         .agg(F.count("*").alias("weight")),
         longest=F.max(F.size("terms")),
     )
@@ -82,13 +83,13 @@ def cooccurrence(reports: DataFrame, long_list: int = LONG_LIST) -> DataFrame:
         return common_terms.toDF("drug_name", f"reaction_{side}", f"num_{side}")
 
     return (
-        starts.selectExpr("drug_name", "term AS reaction_a", "explode(terms) AS reaction_b", "weight")
+        starts.withColumnRenamed("term", "reaction_a")
+        .withColumn("reaction_b", F.explode("terms"))
         .groupBy("drug_name", "reaction_a", "reaction_b")
         .agg(F.sum("weight").alias("num_both"))
         .where(F.col("num_both") >= MIN_TOGETHER)
-        .join(counts_as("a"), ["drug_name", "reaction_a"])
+        .join(counts_as("a").join(drugs, "drug_name"), ["drug_name", "reaction_a"])
         .join(counts_as("b"), ["drug_name", "reaction_b"])
-        .join(drugs, "drug_name")
         .selectExpr(
             "drug_name",
             "reaction_a",
@@ -117,23 +118,20 @@ def syndromes(reports: DataFrame, max_size: int = MAX_SYNDROME_SIZE) -> DataFram
     frequent = F.expr(
         f"num_cases > {MIN_REPORTS} AND num_cases * {SYNDROME_ONE_CASE_IN} >= {num_cases}"
     )
-    terms = materialize(case_terms.groupBy("term").agg(F.count("*").alias("num_cases")).where(frequent))
+    terms = case_terms.groupBy("term").agg(F.count("*").alias("num_cases")).where(frequent)
     # The support threshold bounds how many terms are frequent, and with it the size of these lists.
     baskets = (
-        case_terms.join(terms, "term", "semi")
+        case_terms.join(materialize(terms), "term", "semi")
         .groupBy("report_id")
         .agg(F.sort_array(F.collect_list("term")).alias("terms"))
-        .select(F.lit(None).cast("string").alias("stem"), "terms")
+        .selectExpr("string(NULL) AS stem", "terms", "1L AS weight")
     )
     found = []
     for size in range(2, max_size + 1):
         merged = baskets.where("size(terms) > 1").groupBy("stem", "terms")
-        weight = F.sum("weight") if "weight" in baskets.columns else F.count("*")
-        extensions = _extensions(materialize(merged.agg(weight.alias("weight"))))
-        sets, outcome = materialize_with(
-            extensions.groupBy("stem", "term").agg(F.sum("weight").alias("num_cases")).where(frequent),
-            count=F.count("*"),
-        )
+        extensions = _extensions(materialize(merged.agg(F.sum("weight").alias("weight"))))
+        sets = extensions.groupBy("stem", "term").agg(F.sum("weight").alias("num_cases"))
+        sets, outcome = materialize_with(sets.where(frequent), count=F.count("*"))
         found.append(
             sets.select(
                 F.concat_ws("; ", "stem", "term").alias("reaction_set"),

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from medsift.functions.statistics import RANKING_DECIMALS, for_ranking
+from medsift.operators.skew import lookup
 from medsift.operators.tallies import MIN_REPORTS
+from medsift.session import task_slots
 from medsift.workspace import materialize_with
 
 DRUGS_PER_BLOCK = 1024
@@ -37,13 +39,14 @@ def nearest_drugs(
     )
     num_blocks = math.ceil(round(found["drugs"] or 1) / drugs_per_block)
     profiles = profiles.withColumn("block", F.pmod(F.xxhash64("drug_name"), F.lit(num_blocks)))
-    holders = profiles.select("adverse_event", F.col("block").alias("other")).distinct()
-    cores = counts.sparkSession.sparkContext.defaultParallelism
+    holders = profiles.groupBy("adverse_event").agg(F.collect_set("block").alias("holders"))
+    num_tasks = min(math.comb(num_blocks + 1, 2), 4 * task_slots(counts.sparkSession))
     candidates = (
-        profiles.join(holders, "adverse_event")
+        lookup(profiles, holders, ["adverse_event"], spread_by="drug_name")
+        .withColumn("other", F.explode("holders"))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .drop("total", "other")
-        .repartition(min(num_blocks**2, 4 * cores), "low", "high")
+        .drop("total", "holders", "other")
+        .repartition(num_tasks, "low", "high")
         .groupBy("low", "high")
         .applyInPandas(
             _best_between_blocks(neighbours),

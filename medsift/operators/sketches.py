@@ -27,8 +27,9 @@ def case_sketches(reports: DataFrame) -> DataFrame:
 
 def estimate_cases(sketches: DataFrame) -> DataFrame:
     """Distinct cases per drug, by year and overall, from the sketches of any number of loads."""
+    by_year, overall = ["drug_name", "report_year"], ["drug_name"]
     return (
-        sketches.groupingSets([["drug_name", "report_year"], ["drug_name"]], "drug_name", "report_year")
+        sketches.groupingSets([by_year, overall], *by_year)
         .agg(
             F.expr("if(grouping(report_year) = 0, 'year', 'all') AS level"),
             F.sum("num_reports").alias("num_reports"),

@@ -4,9 +4,47 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
+from medsift.workspace import materialize_with
+
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 SALTS = 1024
 
+# What a value takes in memory apart from its text, rounded up generously.
+_BYTES_PER_VALUE = 24
+
+
+def spread_out(scan: DataFrame) -> DataFrame:
+    """Give every core a share of a scan that has too few splits, ahead of costly work per row."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 <= cores else scan
+
+
+def measured(table: DataFrame) -> tuple[DataFrame, int]:
+    """Materialize a table, and say about how many bytes its rows take in memory."""
+    texts = (field.name for field in table.schema if not isinstance(field.dataType, NumericType))
+    lengths = (f"ifnull(octet_length(string({name})), 0)" for name in texts)
+    row_bytes = " + ".join([f"{_BYTES_PER_VALUE * len(table.columns)}L", *lengths])
+    table, found = materialize_with(table, size=F.expr(f"ifnull(sum({row_bytes}), 0)"))
+    return table, found["size"]
+
+
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, size: int | None = None
+) -> DataFrame:
+    """Left-join a table that has one row per key to rows among which one key may dominate.
+
+    The table is :func:`measured` first, unless the caller knows its ``size`` in bytes. Up to
+    ``MAX_BROADCAST_BYTES`` it is broadcast, so that ``rows`` stay where they are; a larger one is
+    joined by :func:`salted_lookup`.
+    """
+    if size is None:
+        table, size = measured(table)
+    if size <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(table), list(keys), "left")
+    return salted_lookup(rows, table, keys, spread_by)
+
 
 def salted_lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str
@@ -28,7 +66,7 @@ def banded_rank(
 
     ``bands`` cut the order into ranges, from coarse to fine, and must never fall as ``order``
     rises. Rows are ranked inside their finest band and moved up by the sizes of the bands before
-    it. Neither bands nor groups may be null.
+    it. Neither bands nor groups may be null. Where many rows may tie, use :func:`rows_before`.
     """
     band_names = [f"{name}_band_{level}" for level in range(len(bands))]
     keys = [*groups, *band_names]
@@ -37,7 +75,7 @@ def banded_rank(
     within_band = F.rank().over(Window.partitionBy(*keys).orderBy(order))
     return (
         banded.withColumn(name, within_band)
-        .join(_rows_before(sizes, keys, len(bands)), keys)
+        .join(rows_before(sizes, keys, len(bands)), keys)
         .withColumn(name, F.col("rows_before") + F.col(name))
         .select(*rows.columns, name)
     )
@@ -48,8 +86,12 @@ def id_bands(name: str) -> list[Column]:
     return [F.shiftright(name, 40), F.shiftright(name, 16)]
 
 
-def _rows_before(sizes: DataFrame, keys: list[str], levels: int) -> DataFrame:
-    """For each band, the total size of the earlier bands of its group."""
+def rows_before(sizes: DataFrame, keys: Sequence[str], levels: int) -> DataFrame:
+    """For each row of ``sizes``, the total ``size`` of the earlier rows of its group.
+
+    The last ``levels`` keys give the order, from coarse to fine; any others name the group. Each
+    window holds only the rows that share all coarser keys.
+    """
     parent = keys[:-1]
     siblings = Window.partitionBy(*parent).orderBy(keys[-1])
     earlier = (F.sum("size").over(siblings) - F.col("size")).alias("in_parent")
@@ -57,6 +99,6 @@ def _rows_before(sizes: DataFrame, keys: list[str], levels: int) -> DataFrame:
     if levels == 1:
         return placed.withColumnRenamed("in_parent", "rows_before")
     parent_sizes = sizes.groupBy(*parent).agg(F.sum("size").alias("size"))
-    return placed.join(_rows_before(parent_sizes, parent, levels - 1), parent).select(
+    return placed.join(rows_before(parent_sizes, parent, levels - 1), parent).select(
         *keys, (F.col("rows_before") + F.col("in_parent")).alias("rows_before")
     )

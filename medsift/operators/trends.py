@@ -69,7 +69,8 @@ def spikes(counts: DataFrame) -> DataFrame:
         .where(f"month - first_month >= {YEAR} AND num_reports > {MIN_REPORTS}")
         .withColumn("excess", F.expr(f"{YEAR} * num_reports - total"))
         .withColumn("spread", F.expr(f"{YEAR} * squares - {exact_product('total', 'total')}"))
-        .where(f"excess > 0 AND {exact_product('excess', 'excess')} > {SPIKE_DEVIATIONS**2} * spread")
+        .where("excess > 0")
+        .where(f"{exact_product('excess', 'excess')} > {SPIKE_DEVIATIONS**2} * spread")
         .select(
             "drug_name",
             month_label(F.col("month")).alias("report_month"),

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from medsift.operators import breakdowns, rankings, sketches, trends
 from medsift.operators.frame import to_frame
-from medsift.sources.store import FolderStore
+from medsift.sources.store import temporary_store
 from medsift.sources.tables import history
-from medsift.workspace import work_folder
 
 
 def drug_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +61,7 @@ def reporting_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct cases per drug, by year and overall, from stored sketches."""
-    store = FolderStore(spark, work_folder(spark, "store"))
+    store = temporary_store(spark)
     store.save("case_sketches", sketches.case_sketches(history(spark, data_dir)))
     return sketches.estimate_cases(store.load("case_sketches"))
 

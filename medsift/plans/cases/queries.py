@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from medsift.models.case_matching import match_cases
 from medsift.operators.duplicates import case_clusters, matching_pairs
+from medsift.operators.follow_ups import escalations, timeliness
 from medsift.operators.frame import to_frame
 from medsift.operators.sampling import sample_cases
 from medsift.operators.versions import risk_by_case
@@ -33,3 +34,13 @@ def probabilistic_case_matching(spark: SparkSession, data_dir: str) -> DataFrame
 def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable random sample of twenty cases per drug and severity, with weights."""
     return sample_cases(to_frame(history(spark, data_dir)))
+
+
+def reporting_timeliness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each manufacturer takes to deliver, and its severe reports over 15 days late."""
+    return timeliness(feed(spark, data_dir))
+
+
+def case_escalations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Known cases that a follow-up newly marks fatal, life-threatening, in hospital or disabled."""
+    return escalations(history(spark, data_dir), feed(spark, data_dir))

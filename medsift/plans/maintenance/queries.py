@@ -2,20 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from medsift.jobs.case_table import CURRENT_CASES, load_cases, merge_cases
+from medsift.jobs.case_table import current_cases, load_cases, merge_cases
 from medsift.jobs.monthly_archive import archive_summary, backfill, create_archive
 from medsift.jobs.signal_refresh import PAIR_SCORES, merge_load, start_scores
-from medsift.sources.store import FolderStore
+from medsift.sources.store import temporary_store
 from medsift.sources.tables import feed, history
 from medsift.workspace import work_folder
 
 
 def report_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current version of every case."""
-    store = FolderStore(spark, work_folder(spark, "store"))
+    store = temporary_store(spark)
     load_cases(history(spark, data_dir), store)
     merge_cases(feed(spark, data_dir), store)
-    return store.load(CURRENT_CASES).selectExpr(
+    return current_cases(store).selectExpr(
         "report_id",
         "received_on",
         "suspect_drug AS drug_name",
@@ -27,7 +27,7 @@ def report_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_signal_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved pair scores after the feed was submitted twice, which must count once."""
-    store = FolderStore(spark, work_folder(spark, "store"))
+    store = temporary_store(spark)
     start_scores(history(spark, data_dir), store)
     for _ in range(2):
         merge_load(feed(spark, data_dir), store, load_id="report_feed")

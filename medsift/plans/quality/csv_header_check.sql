@@ -14,5 +14,6 @@ WITH headers AS (
     FROM headers
 )
 SELECT file_name, num_records, len(found)::INT AS num_columns, first_mismatch IS NULL AS conforms,
-       first_mismatch, expected[first_mismatch] AS expected_name, found[first_mismatch] AS found_name
+       first_mismatch, expected[first_mismatch] AS expected_name,
+       found[first_mismatch] AS found_name
 FROM compared

@@ -8,9 +8,9 @@ from medsift.operators.deliveries import find_resent_chunks, reconcile
 from medsift.operators.drug_names import preferred_names
 from medsift.operators.frame import to_frame
 from medsift.operators.quality import count_inconsistencies, profile_columns
-from medsift.sources.store import FolderStore
+from medsift.operators.skew import spread_out
+from medsift.sources.store import temporary_store
 from medsift.sources.tables import export_records, feed, history
-from medsift.workspace import work_folder
 
 
 def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,8 +20,8 @@ def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export records that a strict load puts in quarantine, and why."""
-    store = FolderStore(spark, work_folder(spark, "store"))
-    load_strictly(export_records(spark, data_dir), store)
+    store = temporary_store(spark)
+    load_strictly(spread_out(export_records(spark, data_dir)), store)
     return store.load(QUARANTINE).drop("record_text")
 
 

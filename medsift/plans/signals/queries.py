@@ -28,6 +28,12 @@ def stratified_odds_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     return disproportionality.adjusted_odds_ratios(frame, *PATIENT_STRATA)
 
 
+def subgroup_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs that stand out within one age group or sex although they do not overall."""
+    frame = to_frame(history(spark, data_dir), "patient_sex")
+    return disproportionality.screen_subgroups(frame, *PATIENT_STRATA)
+
+
 def signal_first_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarter in which each pair first stood out."""
     return disproportionality.first_detection(to_frame(history(spark, data_dir)))

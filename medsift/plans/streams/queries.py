@@ -1,4 +1,8 @@
-"""Each query replays the whole feed to a streaming job and returns what that job has saved."""
+"""Each query streams the whole feed through a job and returns what that job has saved.
+
+Most jobs read the feed's files where they lie. Those that keep a record which must survive a
+restart get the feed in ordered deliveries instead, and are stopped and restarted in between.
+"""
 
 from functools import partial
 
@@ -8,12 +12,12 @@ from medsift.jobs.published import read_indicator, stacked_batch_indicators
 from medsift.operators.frame import FRAME_INPUTS
 from medsift.operators.indicators import BATCH_INDICATORS, RUNNING_INDICATORS
 from medsift.schema import ARRIVAL_COLUMNS
-from medsift.sources.tables import feed, history
+from medsift.sources.tables import feed, feed_stream, history
 from medsift.streaming import alerts, archive, intake
-from medsift.streaming.current_cases import CURRENT_RISK, start_current_risk
+from medsift.streaming.current_cases import current_risk, start_current_risk
 from medsift.streaming.frequent_pairs import FREQUENT_PAIRS, start_frequent_pairs
 from medsift.streaming.indicators import start_indicators
-from medsift.streaming.replay import replay
+from medsift.streaming.replay import catch_up, replay
 
 
 def population_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,30 +55,29 @@ def stream_report_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_age_group_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each age group's running figures stood after every chunk."""
     store = replay(_recorded(spark, data_dir), archive.start_age_group_history)
-    return store.load(archive.AGE_GROUP_HISTORY).drop("num_rows", "score_sum")
+    return archive.age_group_history(store)
 
 
 def stream_current_version_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Manufacturer risk with each case counted once, in the version that arrived last."""
-    store = replay(_recorded(spark, data_dir), start_current_risk)
-    return store.load(CURRENT_RISK).drop("score_sum")
+    return current_risk(replay(_recorded(spark, data_dir), start_current_risk))
 
 
 def stream_manufacturer_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each manufacturer's intake over sliding seven-day windows."""
-    store = replay(_recorded(spark, data_dir), intake.start_daily_intake)
+    store = catch_up(feed_stream(spark, data_dir), intake.start_daily_intake)
     return intake.manufacturer_windows(store)
 
 
 def stream_weekly_drug_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reports per drug and week of receipt, with those over 30 days late counted apart."""
-    return intake.weekly_counts(replay(feed(spark, data_dir), intake.start_weekly_counts))
+    return intake.weekly_counts(catch_up(feed_stream(spark, data_dir), intake.start_weekly_counts))
 
 
 def stream_new_pair_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert for each arriving drug and event pair that the history has never seen."""
     job = partial(alerts.start_new_pair_alerts, history(spark, data_dir))
-    return replay(_recorded(spark, data_dir), job).load(alerts.NEW_PAIR_ALERTS)
+    return catch_up(feed_stream(spark, data_dir), job).load(alerts.NEW_PAIR_ALERTS)
 
 
 def stream_support_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +89,7 @@ def stream_support_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_frequent_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most frequent pairs of the stream, tracked with a fixed number of counters."""
-    return replay(_recorded(spark, data_dir), start_frequent_pairs).load(FREQUENT_PAIRS)
+    return catch_up(feed_stream(spark, data_dir), start_frequent_pairs).load(FREQUENT_PAIRS)
 
 
 def _recorded(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,4 +99,4 @@ def _recorded(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _running_indicator(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     job = partial(start_indicators, indicators=RUNNING_INDICATORS.only(name))
-    return read_indicator(replay(_recorded(spark, data_dir), job), RUNNING_INDICATORS[name])
+    return read_indicator(catch_up(feed_stream(spark, data_dir), job), RUNNING_INDICATORS[name])

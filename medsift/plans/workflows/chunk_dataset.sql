@@ -1,7 +1,8 @@
 -- Each file's data records in runs of 5,000.
 WITH numbered AS (
     SELECT file_name, record_id, nullif(fields[1], '') AS report_id,
-           (row_number() OVER (PARTITION BY file_name ORDER BY record_id) + 4999) // 5000 AS chunk_no
+           (row_number() OVER (PARTITION BY file_name ORDER BY record_id) + 4999) // 5000
+               AS chunk_no
     FROM (${export_fields})
     WHERE NOT is_header
 )

@@ -6,13 +6,14 @@ from medsift.jobs import drills, published
 from medsift.jobs.batch import run_batch
 from medsift.jobs.chunks import write_chunks
 from medsift.jobs.full_run import catch_up_pace, run_everything
-from medsift.jobs.ingest import REPORTS, load_tolerantly
+from medsift.jobs.ingest import REPORTS, load_by_header, load_tolerantly
 from medsift.operators.frame import to_frame
 from medsift.operators.indicators import BATCH_INDICATORS
+from medsift.operators.skew import spread_out
 from medsift.operators.tallies import tally
 from medsift.sources.csv_records import restore_files
 from medsift.sources.csv_reports import export_chunks, export_reports, read_reports
-from medsift.sources.store import FolderStore
+from medsift.sources.store import temporary_store
 from medsift.sources.tables import export_records, feed, history
 from medsift.streaming.indicators import watch_folder
 from medsift.streaming.runner import CATCH_UP
@@ -21,14 +22,14 @@ from medsift.workspace import work_folder
 
 def batch_indicators_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eleven collections that the batch job saves from the CSV exports, in one table."""
-    store = _new_store(spark)
+    store = temporary_store(spark)
     run_batch(_export_folder(spark, data_dir), store)
     return published.stacked_batch_indicators(store)
 
 
 def streaming_indicators_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four collections that the streaming job keeps from the feed's CSV chunks."""
-    store, watched = _new_store(spark), work_folder(spark, "watched")
+    store, watched = temporary_store(spark), work_folder(spark, "watched")
     delivered = feed(spark, data_dir)
     export_chunks(delivered, watched)
     pace = catch_up_pace(delivered.select("chunk_id").distinct().count())
@@ -43,27 +44,35 @@ def chunk_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_then_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifteen collections in the store after the batch job, splitting and the stream."""
-    store, chunks = _new_store(spark), work_folder(spark, "chunks")
-    run_everything(_export_folder(spark, data_dir), f"{chunks}/staging", f"{chunks}/watched", store)
+    store, records = temporary_store(spark), export_records(spark, data_dir)
+    staging, watched = work_folder(spark, "staging"), work_folder(spark, "watched")
+    run_everything(_export_folder(spark, data_dir), staging, watched, store, records=records)
     return published.indicator_listing(store)
 
 
 def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed reports in the CSV exports."""
-    store = _new_store(spark)
+    store = temporary_store(spark)
     load_tolerantly(_export_folder(spark, data_dir), store)
     return store.load(REPORTS)
 
 
+def csv_ingest_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed reports in the CSV exports, with columns found by name so that swaps are undone."""
+    store = temporary_store(spark)
+    load_by_header(spread_out(export_records(spark, data_dir)), store)
+    return store.load(REPORTS)
+
+
 def csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history after it was exported to CSV and read again."""
-    folder = export_reports(history(spark, data_dir), work_folder(spark, "export"))
+    folder = export_reports(spread_out(history(spark, data_dir)), work_folder(spark, "export"))
     return read_reports(spark, folder)
 
 
 def collection_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """A collection that held the history's pair scores and was replaced with the feed's."""
-    store, scores = _new_store(spark), BATCH_INDICATORS["signal_detection"]
+    store, scores = temporary_store(spark), BATCH_INDICATORS["signal_detection"]
     for reports in (history(spark, data_dir), feed(spark, data_dir)):
         store.save(scores.name, scores.from_tallies(tally(to_frame(reports), *scores.keys)))
     (name,) = store.names()
@@ -80,9 +89,5 @@ def streaming_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return drills.stream_restart_drill(feed(spark, data_dir))
 
 
-def _new_store(spark: SparkSession) -> FolderStore:
-    return FolderStore(spark, work_folder(spark, "store"))
-
-
 def _export_folder(spark: SparkSession, data_dir: str) -> str:
     return restore_files(export_records(spark, data_dir), f"{work_folder(spark, 'exports')}/csv")

@@ -17,6 +17,22 @@ def build_session(
     return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """True if the session runs on this machine alone."""
+    return spark.sparkContext.master.startswith("local")
+
+
+def task_slots(spark: SparkSession) -> int:
+    """How many tasks to spread work over where adaptive execution cannot choose the number.
+
+    A cluster may not have started its executors yet, so there the shuffle width is the minimum.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if is_local(spark):
+        return cores
+    return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block and put the earlier values back."""

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from medsift.session import run_together
 from medsift.sources.files import Files
+from medsift.workspace import work_folder
 
 log = logging.getLogger(__name__)
 
@@ -43,8 +44,8 @@ class FolderStore:
     ):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._format = file_format
-        self._options = dict(options or {})
+        self.file_format = file_format
+        self.options = dict(options or {})
         self._files = Files(spark, root)
         self._own_versions: dict[str, list[_Version]] = {}
         self._own_parts: set[str] = set()
@@ -65,15 +66,23 @@ class FolderStore:
         """Add rows to a collection without rewriting those it has."""
         self._publish(name, rows, note, keep_earlier=True)
 
+    def stream_folder(self, name: str, schema: StructType) -> str:
+        """The folder for a collection that Spark's file sink fills and keeps its own log of."""
+        if name not in self:
+            self._make_current(name, _Version(1, ["stream"], schema.jsonValue()))
+        return f"{self._folder(name)}/stream"
+
     def load(self, name: str, last_part_only: bool = False) -> DataFrame:
         """Read a collection, or only the rows that its latest save or append brought."""
         version = self._current(name)
         if not version.number:
             raise KeyError(f"No collection {name!r} in {self.root}")
         parts = version.parts[-1:] if last_part_only else version.parts
-        reader = self.spark.read.format(self._format).options(**self._options)
-        reader = reader.schema(StructType.fromJson(version.schema))
-        return reader.load([f"{self._folder(name)}/{part}" for part in parts])
+        schema = StructType.fromJson(version.schema)
+        reader = self.spark.read.format(self.file_format).options(**self.options).schema(schema)
+        rows = reader.load([f"{self._folder(name)}/{part}" for part in parts])
+        # Spark moves partition columns to the end.
+        return rows if rows.columns == schema.names else rows.select(*schema.names)
 
     def note(self, name: str) -> dict:
         """The note published with the current rows; empty for a collection not yet saved."""
@@ -83,6 +92,15 @@ class FolderStore:
         """The folders that hold a collection now, for tools that read its files directly."""
         return [f"{self._folder(name)}/{part}" for part in self._current(name).parts]
 
+    def superseded(self, name: str) -> list[str]:
+        """The folders of a collection that are no longer part of it.
+
+        A run never removes what another run wrote, so these are left to the owner's retention job.
+        While a save is under way, its folder is listed too.
+        """
+        folder, current = self._folder(name), {"versions", *self._current(name).parts}
+        return [f"{folder}/{part}" for part in self._files.names(folder) if part not in current]
+
     def checkpoint(self, job: str) -> str:
         """Where a stream keeps its progress: with its results, so the two cannot drift apart."""
         return f"{self.root}/_checkpoints/{job}"
@@ -102,13 +120,18 @@ class FolderStore:
             return _Version()
         return _Version(**json.loads(self._files.read_text(f"{folder}/{published[-1]}")))
 
+    def _make_current(self, name: str, version: _Version) -> None:
+        text = json.dumps(asdict(version))
+        self._files.write_text(self._version_file(name, version.number), text)
+
     def _publish(self, name: str, rows: DataFrame, note: dict | None, keep_earlier: bool) -> None:
         earlier = self._current(name)
         part = f"part-{uuid4().hex}"
-        rows.write.format(self._format).options(**self._options).save(f"{self._folder(name)}/{part}")
+        writer = rows.write.format(self.file_format).options(**self.options)
+        writer.save(f"{self._folder(name)}/{part}")
         parts = [*earlier.parts, part] if keep_earlier else [part]
         version = _Version(earlier.number + 1, parts, rows.schema.jsonValue(), note or {})
-        self._files.write_text(self._version_file(name, version.number), json.dumps(asdict(version)))
+        self._make_current(name, version)
         self._own_parts.add(part)
         self._own_versions.setdefault(name, []).append(version)
         self._retire(name)
@@ -124,6 +147,11 @@ class FolderStore:
                 self._own_parts.remove(part)
 
 
+def temporary_store(spark: SparkSession) -> FolderStore:
+    """An empty store on shared storage that lasts until the application ends."""
+    return FolderStore(spark, work_folder(spark, "store"))
+
+
 class ConnectorStore:
     """Collections in an outside system, such as a document database, through its Spark connector.
 
@@ -142,12 +170,15 @@ class ConnectorStore:
         self._checkpoint_root = checkpoint_root.rstrip("/")
 
     def save(self, name: str, rows: DataFrame) -> None:
+        """Replace a collection. Whether readers can see it half written is up to the connector."""
         rows.write.format(self._connector).options(**self._target(name)).mode("overwrite").save()
 
     def load(self, name: str) -> DataFrame:
+        """Read a collection."""
         return self.spark.read.format(self._connector).options(**self._target(name)).load()
 
     def checkpoint(self, job: str) -> str:
+        """Where a stream keeps its progress."""
         return f"{self._checkpoint_root}/{job}"
 
     def _target(self, name: str) -> dict[str, str]:

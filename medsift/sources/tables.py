@@ -3,6 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from medsift.schema import FEED_SCHEMA, RECORD_SCHEMA, REPORT_SCHEMA
+from medsift.session import task_slots
+
+BYTES_PER_TASK_AND_BATCH = 256 * 1024 * 1024
 
 
 def history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,6 +18,14 @@ def feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(FEED_SCHEMA).parquet(f"{data_dir}/report_feed.parquet")
 
 
+def feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed as a stream of its files, present and future, in micro-batches of bounded size."""
+    batch_bytes = BYTES_PER_TASK_AND_BATCH * task_slots(spark)
+    reader = spark.readStream.schema(FEED_SCHEMA).option("maxBytesPerTrigger", batch_bytes)
+    # As a pattern the path may be a single file too; Spark takes a plain one only for a folder.
+    return reader.parquet(f"{data_dir}/{{report_feed.parquet}}")
+
+
 def export_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """CSV exports archived as unparsed records."""
     return spark.read.schema(RECORD_SCHEMA).parquet(f"{data_dir}/export_records.parquet")

@@ -1,7 +1,8 @@
 """Alerts on drug and event pairs, judged against the history.
 
 The history is reduced to one row per pair when a job first starts and is not read again. Each
-micro-batch is reduced per pair before it meets that table, so a dominant pair skews no join.
+micro-batch is reduced per pair before it meets that table, so a dominant pair skews no join, and
+the table is first cut down to the pairs of the batch, so a small batch does not shuffle it.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -44,13 +45,10 @@ def start_new_pair_alerts(
             F.min("first_arrival_id").alias("first_arrival_id"),
             F.min_by("first_report_id", "first_arrival_id").alias("first_report_id"),
         )
-        arrived = (
-            frame.withColumns({"first_arrival_id": frame.arrival_id, "first_report_id": frame.report_id})
-            .groupBy(*PAIR)
-            .agg(*earliest, *counted(*counts))
-            .join(store.load(_KNOWN_PAIRS), list(PAIR), "anti")
-        )
-        alerts = with_stored(store, NEW_PAIR_ALERTS, arrived)
+        firsts = {"first_arrival_id": frame.arrival_id, "first_report_id": frame.report_id}
+        arrived = frame.withColumns(firsts).groupBy(*PAIR).agg(*earliest, *counted(*counts))
+        unseen = arrived.join(_for_pairs_of(frame, store.load(_KNOWN_PAIRS)), list(PAIR), "anti")
+        alerts = with_stored(store, NEW_PAIR_ALERTS, unseen)
         alerts = alerts.groupBy(*PAIR).agg(*earliest, *summed(*counts))
         store.save(NEW_PAIR_ALERTS, alerts, {"batch_id": batch_id})
 
@@ -90,7 +88,10 @@ def start_support_alerts(
                 )
             )
             added = counting.selectExpr(
-                *PAIR, "0L AS history_reports", "1L AS num_reports", "seriousness_score AS score_sum"
+                *PAIR,
+                "0L AS history_reports",
+                "1L AS num_reports",
+                "seriousness_score AS score_sum",
             )
             # Alerts go first: if the job dies between the two, the repeated batch finds the same.
             append_once(store, SUPPORT_ALERTS, alerts, batch_id)
@@ -101,16 +102,21 @@ def start_support_alerts(
     return start(frame.writeStream.foreachBatch(update), store, SUPPORT_ALERTS, settings)
 
 
+def _for_pairs_of(frame: DataFrame, stored: DataFrame) -> DataFrame:
+    return stored.join(frame.select(*PAIR).distinct(), list(PAIR), "semi")
+
+
 def _up_to_threshold(frame: DataFrame, support: DataFrame) -> DataFrame:
     """Arriving rows with their pair's running totals, up to the row that crosses the threshold."""
     threshold = MIN_REPORTS + 1
     in_order = Window.partitionBy(*PAIR).orderBy("arrival_id")
     remembered = ["history_reports", "num_reports", "score_sum"]
+    standing = _for_pairs_of(frame, support).groupBy(*PAIR).agg(*summed(*remembered))
     return (
         frame.withColumn("position", F.row_number().over(in_order))
         # No later row can be the one; Spark applies this in each task, before the shuffle.
         .where(F.col("position") <= threshold)
-        .join(support.groupBy(*PAIR).agg(*summed(*remembered)), list(PAIR), "left")
+        .join(standing, list(PAIR), "left")
         .fillna(0, remembered)
         .withColumn("num_reports", F.col("num_reports") + F.col("position"))
         .withColumn("score_sum", F.col("score_sum") + F.sum("seriousness_score").over(in_order))

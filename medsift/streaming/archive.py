@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from medsift.operators.frame import to_frame
 from medsift.operators.tallies import SCORE_TALLIES, counted, measures
 from medsift.sources.store import FolderStore
-from medsift.streaming.runner import LIVE, StreamSettings, append_once, is_applied, start
+from medsift.streaming.runner import LIVE, StreamSettings, is_applied, start, start_appending
 from medsift.workspace import cached
 
 REPORT_ARCHIVE = "report_archive"
@@ -17,12 +17,12 @@ AGE_GROUP_HISTORY = "age_group_history"
 def start_report_archive(
     arrivals: DataFrame, store: FolderStore, settings: StreamSettings = LIVE
 ) -> StreamingQuery:
-    """Append each arriving report to ``REPORT_ARCHIVE`` as a report frame row, exactly once."""
+    """Append each arriving report to ``REPORT_ARCHIVE`` as a report frame row, exactly once.
+
+    The archive has a folder per day of arrival.
+    """
     frame = to_frame(arrivals, "arrival_id", F.col("arrived_at").cast("date").alias("arrival_date"))
-    writer = frame.writeStream.foreachBatch(
-        lambda rows, batch_id: append_once(store, REPORT_ARCHIVE, rows, batch_id)
-    )
-    return start(writer, store, REPORT_ARCHIVE, settings)
+    return start_appending(frame, store, REPORT_ARCHIVE, settings, "arrival_date")
 
 
 def start_age_group_history(
@@ -58,6 +58,11 @@ def start_age_group_history(
     return start(frame.writeStream.foreachBatch(record), store, AGE_GROUP_HISTORY, settings)
 
 
+def age_group_history(store: FolderStore) -> DataFrame:
+    """The snapshots that :func:`start_age_group_history` has recorded so far."""
+    return store.load(AGE_GROUP_HISTORY).drop("num_rows", "score_sum")
+
+
 def age_group_snapshots(steps: DataFrame) -> DataFrame:
     """Running totals from per-chunk tallies, carried through the chunks that lack a group.
 

@@ -63,6 +63,11 @@ def start_current_risk(
     return start(writer, store, CURRENT_RISK, settings)
 
 
+def current_risk(store: FolderStore) -> DataFrame:
+    """The risk per manufacturer that :func:`start_current_risk` last published."""
+    return store.load(CURRENT_RISK).drop("score_sum")
+
+
 def _changes_to_totals(versions: DataFrame) -> DataFrame:
     """What a stream of case versions adds to, and takes from, each manufacturer's totals."""
 
@@ -71,7 +76,9 @@ def _changes_to_totals(versions: DataFrame) -> DataFrame:
         for batch in batches:
             yield batch.sort_values("arrival_id").drop_duplicates("report_id", keep="last")
 
-    def revise(_: tuple, batches: Iterator[pd.DataFrame], page: GroupState) -> Iterator[pd.DataFrame]:
+    def revise(
+        _: tuple, batches: Iterator[pd.DataFrame], page: GroupState
+    ) -> Iterator[pd.DataFrame]:
         cases = {version[0]: version for version in zip(*page.get)} if page.exists else {}
         counts, scores = Counter(), Counter()
 

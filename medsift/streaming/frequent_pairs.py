@@ -43,7 +43,7 @@ def start_frequent_pairs(
             store.save(PAIR_COUNTERS, counters, {"batch_id": batch_id, "total_reports": total})
         total = store.note(PAIR_COUNTERS)["total_reports"]
         frequent = store.load(PAIR_COUNTERS).where(F.col("approx_reports") >= tolerance * total)
-        store.save(FREQUENT_PAIRS, frequent.withColumn("total_reports", F.lit(total).cast("bigint")))
+        store.save(FREQUENT_PAIRS, frequent.selectExpr("*", f"{total}L AS total_reports"))
 
     pairs = to_frame(arrivals).where(all_present("report_id", *PAIR)).select(*PAIR)
     return start(pairs.writeStream.foreachBatch(update), store, FREQUENT_PAIRS, settings)

@@ -5,12 +5,12 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from medsift.jobs.published import publish
 from medsift.operators.frame import to_frame
 from medsift.operators.indicators import RUNNING_INDICATORS, IndicatorSet
 from medsift.sources.csv_reports import stream_reports
-from medsift.sources.store import Store, save_all
+from medsift.sources.store import Store
 from medsift.streaming.runner import LIVE, StreamSettings, start, wait_for
-from medsift.workspace import cached
 
 log = logging.getLogger(__name__)
 
@@ -45,16 +45,14 @@ def start_indicators(
     good. With ``stop_on_failed_save=False`` that collection is stale until the next batch instead.
     """
 
-    def publish(tallies: DataFrame, batch_id: int) -> None:
-        with cached(tallies):
-            if not tallies.count():
-                log.info("batch %d: nothing to save yet", batch_id)
-                return
-            outcomes = save_all(store, indicators.results(tallies), f"batch {batch_id}")
-        failures = [f"{each.collection} ({each.error})" for each in outcomes if not each.saved]
+    def refresh(tallies: DataFrame, batch_id: int) -> None:
+        saves = publish(indicators, tallies, store, f"batch {batch_id}").saves
+        if not saves:
+            log.info("batch %d: nothing to save yet", batch_id)
+        failures = [f"{each.collection} ({each.error})" for each in saves if not each.saved]
         if failures and stop_on_failed_save:
             raise RuntimeError(f"batch {batch_id}: could not save {', '.join(failures)}")
 
     totals = indicators.tallies(to_frame(arrivals))
-    writer = totals.writeStream.outputMode("complete").foreachBatch(publish)
+    writer = totals.writeStream.outputMode("complete").foreachBatch(refresh)
     return start(writer, store, indicators.name, settings)

@@ -16,10 +16,10 @@ from medsift.sources.store import FolderStore
 from medsift.streaming.runner import (
     LIVE,
     StreamSettings,
-    append_once,
     change_log,
     current_rows,
     start,
+    start_appending,
 )
 
 DAILY_INTAKE = "manufacturer_daily_intake"
@@ -89,12 +89,9 @@ def start_weekly_counts(
         .writeStream.outputMode("update")
         .foreachBatch(change_log(store, WEEKLY_COUNTS, _WEEK_KEYS))
     )
-    set_aside = judged.where(~on_time).writeStream.foreachBatch(
-        lambda rows, batch_id: append_once(store, SET_ASIDE, rows, batch_id)
-    )
     return [
         start(counts, store, WEEKLY_COUNTS, settings),
-        start(set_aside, store, SET_ASIDE, settings),
+        start_appending(judged.where(~on_time), store, SET_ASIDE, settings),
     ]
 
 

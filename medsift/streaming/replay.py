@@ -1,12 +1,13 @@
 """Run a streaming job over a recorded feed, to rebuild its results or to try out a change."""
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from medsift.sources.store import FolderStore
+from medsift.sources.store import FolderStore, temporary_store
 from medsift.streaming.runner import CATCH_UP, StreamSettings, wait_for
 from medsift.workspace import work_folder
 
@@ -14,36 +15,55 @@ StreamJob = Callable[
     [DataFrame, FolderStore, StreamSettings], StreamingQuery | Sequence[StreamingQuery]
 ]
 
+MIN_DELIVERIES = 2
+ROWS_PER_DELIVERY = 500_000_000
+
+
+def catch_up(arrivals: DataFrame, job: StreamJob, store: FolderStore | None = None) -> FolderStore:
+    """Start or resume a job, let it process what has arrived, stop it and return its store."""
+    store = store or temporary_store(arrivals.sparkSession)
+    started = job(arrivals, store, CATCH_UP)
+    wait_for(*(started if isinstance(started, Sequence) else [started]))
+    return store
+
 
 class Replay:
     """A watched folder that is filled from a recorded feed, and a store for a job's results."""
 
-    def __init__(self, feed: DataFrame):
+    def __init__(self, feed: DataFrame, store: FolderStore | None = None):
         spark = feed.sparkSession
         self._feed = feed
         self._watched = work_folder(spark, "arrivals")
         self.arrivals = spark.readStream.schema(feed.schema).parquet(self._watched)
-        self.store = FolderStore(spark, work_folder(spark, "store"))
+        self.store = store or temporary_store(spark)
 
     def deliver(self, rows: Column) -> None:
         """Let the recorded rows that meet a condition arrive."""
         self._feed.where(rows).write.mode("append").parquet(self._watched)
 
     def catch_up(self, job: StreamJob) -> None:
-        """Start or resume a job, let it process what has arrived, and stop it."""
-        started = job(self.arrivals, self.store, CATCH_UP)
-        wait_for(*(started if isinstance(started, Sequence) else [started]))
+        """Let a job process what has been delivered."""
+        catch_up(self.arrivals, job, self.store)
 
 
 def replay(
-    feed: DataFrame, job: StreamJob, order_by: str = "chunk_id", deliveries: int = 2
+    feed: DataFrame,
+    job: StreamJob,
+    order_by: str = "chunk_id",
+    deliveries: int | None = None,
+    store: FolderStore | None = None,
 ) -> FolderStore:
-    """Play the whole feed to a job in ``deliveries`` ordered ranges, restarting it for each."""
-    session = Replay(feed)
-    position = F.col(order_by)
+    """Play the whole feed to a job in ordered ranges, restarting it for each; return its store.
+
+    This is for jobs that depend on the order of arrival, which a table's files do not keep. By
+    default a range, and with it a micro-batch, has about ``ROWS_PER_DELIVERY`` rows at most.
+    """
+    session = Replay(feed, store)
+    deliveries = deliveries or max(MIN_DELIVERIES, math.ceil(feed.count() / ROWS_PER_DELIVERY))
     shares = [step / deliveries for step in range(1, deliveries)]
-    not_yet_delivered = F.lit(True)
-    for cut in sorted({int(value) for value in feed.approxQuantile(order_by, shares, 0.01)}):
+    cuts = feed.approxQuantile(order_by, shares, 0.02 / deliveries)
+    position, not_yet_delivered = F.col(order_by), F.lit(True)
+    for cut in sorted(set(map(int, cuts))):
         session.deliver(not_yet_delivered & (position <= cut))
         session.catch_up(job)
         not_yet_delivered = position > cut

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from medsift.session import overridden
+from medsift.session import overridden, task_slots
 from medsift.sources.store import FolderStore, Store
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -28,7 +28,7 @@ class StreamSettings:
 
     ``interval`` is the time between micro-batches; with ``None`` the stream processes what has
     arrived and ends. ``partitions`` is the width of its shuffles and state, by default the number
-    of cores. The first start fixes it for the life of the checkpoint.
+    of task slots. The first start fixes it for the life of the checkpoint.
     """
 
     interval: str | None = "30 seconds"
@@ -48,11 +48,20 @@ def start(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=settings.interval)
-    partitions = settings.partitions or spark.sparkContext.defaultParallelism
+    partitions = settings.partitions or task_slots(spark)
     with overridden(spark, {"spark.sql.shuffle.partitions": str(partitions), **_STATE_ON_DISK}):
         return writer.option("checkpointLocation", store.checkpoint(job)).start()
 
 
+def start_appending(
+    rows: DataFrame, store: FolderStore, name: str, settings: StreamSettings, *partition_by: str
+) -> StreamingQuery:
+    """Append a stream's rows to a collection exactly once, through Spark's own file sink."""
+    writer = rows.writeStream.format(store.file_format).options(**store.options)
+    writer = writer.option("path", store.stream_folder(name, rows.schema))
+    return start(writer.partitionBy(*partition_by), store, name, settings)
+
+
 def wait_for(*queries: StreamingQuery) -> None:
     """Wait until all queries have ended. If one fails, stop the others and raise its error."""
     try:

@@ -33,7 +33,8 @@ def store(spark, tmp_path):
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory):
     """Data folders by name: two given ones and three that the tests build."""
-    folders = {name: os.path.join(os.environ["TEST_DATA_DIR"], name) for name in ("sf0.001", "sf0.01")}
+    given = os.environ["TEST_DATA_DIR"]
+    folders = {name: os.path.join(given, name) for name in ("sf0.001", "sf0.01")}
     writers = {"odd": write_odd_tables, "blank": write_blank_tables, "empty": write_empty_tables}
     for name, write in writers.items():
         folder = tmp_path_factory.mktemp(name)

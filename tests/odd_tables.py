@@ -15,14 +15,18 @@ NAN, INFINITY = float("nan"), float("inf")
 # U+FF21 sorts before U+1D400 by code point, but after it in UTF-16.
 ODD_TEXT = [None, "", " ", " a ", "None", 'say "hi", ok', "two\nlines", "tail\\", "#1", "\uff21"]
 ODD_TEXT += ["\U0001d400", "\u00e9", "e\u0301", '"', ",", "\ta", "a\u00a0"]
-DRUGS = ["ALFA", "alfa", " ALFA", "ALFAS", "ALF", "ALF\U0001d400", "AL  FA", "AL FA", "BETA", "BETO"]
-DRUGS += ["GAMMA", "DELTA", "OMEGA", "SIGMA"]
-EVENTS = ["ache", "rash", "rash, recurrent", "Rash", "cough", "fever", "chill", "\uff21", "\U0001d400"]
-ODD_DATES = [None, "", "n/a", "20200105", "2020-01", "2020-02-30", "2020-1-5", "2020-01-05 00:00:00"]
-ODD_DATES += [" 2020-01-05", "2020-01-05\n", "0000-01-01", "2020-02-29", "\u0662\u0660\u0662\u0660-01-05"]
-BADLY_TYPED = ["3.0", " 7", "+7", "-0", "007", "2147483647", "2147483648", "None", "Yes", "1", "TRUE"]
-BADLY_TYPED += ["true ", "t", "72,5", " 2.5 ", "1e3", ".5", "5.", "NaN", "nan", " NaN", "Inf", "1.5f"]
-BADLY_TYPED += ["0x10", "\u0667", "7\n", "1_0"]
+DRUGS = ["ALFA", "alfa", " ALFA", "ALFAS", "ALF", "ALF\U0001d400", "AL  FA", "AL FA", "BETA"]
+DRUGS += ["BETO", "GAMMA", "DELTA", "OMEGA", "SIGMA"]
+EVENTS = ["ache", "rash", "rash, recurrent", "Rash", "cough", "fever", "chill"]
+EVENTS += ["\uff21", "\U0001d400"]
+ODD_DATES = [None, "", "n/a", "20200105", "2020-01", "2020-02-30", "2020-1-5"]
+ODD_DATES += ["2020-01-05 00:00:00", " 2020-01-05", "2020-01-05\n", "0000-01-01", "2020-02-29"]
+ODD_DATES += ["\u0662\u0660\u0662\u0660-01-05"]
+ODD_AGES = [None, NAN, -0.0, 0.0, -1.0, 120.0]
+OUTCOMES = ["Fatal", "Unknown", ""]
+BADLY_TYPED = ["3.0", " 7", "+7", "-0", "007", "2147483647", "2147483648", "None", "Yes", "1"]
+BADLY_TYPED += ["TRUE", "true ", "t", "72,5", " 2.5 ", "1e3", ".5", "5.", "NaN", "nan", " NaN"]
+BADLY_TYPED += ["Inf", "1.5f", "0x10", "\u0667", "7\n", "1_0"]
 
 
 def write_odd_tables(folder: Path) -> None:
@@ -51,7 +55,11 @@ def _report(chance: random.Random, number: int) -> dict:
     def mostly(usual: object, odd: list) -> object:
         return chance.choice(odd) if chance.random() < 0.12 else usual
 
-    by_type = {"string": ODD_TEXT, "int": [None, 0, 1, 2, 3, 2020], "boolean": [None, True, False, False]}
+    by_type = {
+        "string": ODD_TEXT,
+        "int": [None, 0, 1, 2, 3, 2020],
+        "boolean": [None, True, False, False],
+    }
     row = {name: chance.choice(by_type.get(kind, [None])) for name, kind in REPORT_TYPES.items()}
     drug = "ALFA" if chance.random() < 0.33 else chance.choice(DRUGS)
     terms = chance.choices(EVENTS, k=chance.choice([1, 1, 2, 3, 7]))
@@ -60,7 +68,8 @@ def _report(chance: random.Random, number: int) -> dict:
     if chance.random() < 0.004:
         terms += [f"term {index}" for index in range(40)]
     in_burst = chance.random() < 0.1
-    day = date(2020, 1, 1) + timedelta(chance.randrange(610, 630) if in_burst else chance.randrange(900))
+    offset = chance.randrange(610, 630) if in_burst else chance.randrange(900)
+    day = date(2020, 1, 1) + timedelta(offset)
     return row | {
         "report_id": mostly(str(number), [None, None, "", "7", "7", "007", "A-1", "\U0001d400"]),
         "receive_date": mostly(day.isoformat(), ODD_DATES),
@@ -68,18 +77,19 @@ def _report(chance: random.Random, number: int) -> dict:
         "suspect_drug": mostly(drug, ODD_TEXT),
         "primary_reaction": mostly(terms[0], ODD_TEXT + [f" {terms[0]} "]),
         "reactions": mostly(chance.choice(["; ", ";", " ;; "]).join(terms), ODD_TEXT + [" ; "]),
-        "reaction_outcomes": mostly("; ".join(chance.choices(["Fatal", "Unknown", ""], k=2)), [None]),
+        "reaction_outcomes": mostly("; ".join(chance.choices(OUTCOMES, k=2)), [None]),
         "manufacturer": mostly(chance.choice(["North", "South", "West"]), ODD_TEXT),
         "age_group": mostly(chance.choice(["Adult", "Child"]), ODD_TEXT),
         "patient_sex": mostly(chance.choice(["Female", "Male"]), [None, "Unknown"]),
         "country": mostly("XA", [None, "XB", ""]),
-        "patient_age_years": mostly(chance.choice([30.0, 70.0]), [None, NAN, -0.0, 0.0, -1.0, 120.0]),
+        "patient_age_years": mostly(chance.choice([30.0, 70.0]), ODD_AGES),
         "patient_weight_kg": mostly(chance.choice([60.0, 80.5]), [None, NAN, INFINITY, 0.0, 400.0]),
     }
 
 
 def _with_repeats(chance: random.Random, rows: list[dict]) -> list[dict]:
-    follow_ups = [row | {"is_fatal": True, "manufacturer": "East"} for row in chance.sample(rows, 60)]
+    news = {"is_fatal": True, "manufacturer": "East"}
+    follow_ups = [row | news for row in chance.sample(rows, 60)]
     return rows + chance.choices(rows, k=60) + follow_ups
 
 
@@ -96,8 +106,8 @@ def _feed(chance: random.Random, history: list[dict]) -> list[dict]:
     for chunk_id, chunk in zip(chunk_ids, chunks):
         midnight = datetime(2021, 9, chance.randint(1, 30))
         arrived_at = midnight - timedelta(microseconds=chance.randint(0, 1))
-        for row in chunk:
-            feed.append(row | {"arrival_id": next(arrival_ids), "chunk_id": chunk_id, "arrived_at": arrived_at})
+        arrival = {"chunk_id": chunk_id, "arrived_at": arrived_at}
+        feed += [row | arrival | {"arrival_id": next(arrival_ids)} for row in chunk]
     return feed
 
 

@@ -35,7 +35,9 @@ TABLE_SCHEMAS = {
 HEADER = ",".join(REPORT_COLUMNS)
 
 
-def report(report_id: object = "1", drug: str | None = "A", event: str | None = "x", **fields) -> dict:
+def report(
+    report_id: object = "1", drug: str | None = "A", event: str | None = "x", **fields
+) -> dict:
     """A report with the given fields; all others are null."""
     identity = None if report_id is None else str(report_id)
     return {"report_id": identity, "suspect_drug": drug, "primary_reaction": event, **fields}

@@ -7,7 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from medsift.functions.csv_text import is_well_quoted, split_fields
-from medsift.jobs.ingest import QUARANTINE, REPORTS, SOUND_REPORTS, load_strictly, load_tolerantly
+from medsift.jobs.ingest import (
+    QUARANTINE,
+    REPORTS,
+    SOUND_REPORTS,
+    load_by_header,
+    load_strictly,
+    load_tolerantly,
+)
 from medsift.session import overridden
 from medsift.sources import csv_records
 from medsift.sources.csv_records import read_records, restore_files
@@ -109,7 +116,8 @@ def test_a_very_long_field_is_checked_and_split_whole(spark):
     note = 'a "quoted" word, ' * 50_000
     record = F.col("record_text")
     found = records_of(spark, {"a": [csv_record(["1", note])]})
-    assert tuples(found.select(is_well_quoted(record), split_fields(record))) == [(True, ["1", note])]
+    found = found.select(is_well_quoted(record), split_fields(record))
+    assert tuples(found) == [(True, ["1", note])]
 
 
 def test_restored_parts_hold_the_archived_reports(spark, data_dirs, tmp_path, monkeypatch):
@@ -139,6 +147,17 @@ def test_a_tolerant_load_reports_its_rows(store, tmp_path):
     assert load_tolerantly(str(tmp_path / "in"), store) == store.load(REPORTS).count() == 3
 
 
+def test_a_load_by_header_follows_moved_columns_and_keeps_renamed_ones_in_place(spark, store):
+    files = {
+        "swapped.csv": ["\ufeffREPORT_ID,receive_date,month, year", "1,d,5,2020"],
+        "renamed.csv": ["case_no,receive_date,year,month", "2,d,2020,5"],
+        "wide.csv": ["report_id,month" + ",other" * 40 + ",year", "3,5" + "," * 41 + "2020"],
+    }
+    assert load_by_header(records_of(spark, files), store) == 3
+    found = store.load(REPORTS).select("report_id", "receive_date", "year", "month")
+    assert_rows(found, [("1", "d", 2020, 5), ("2", "d", 2020, 5), ("3", None, 2020, 5)])
+
+
 def test_a_strict_load_stores_or_quarantines_each_record_once(spark, store):
     faulty = {text: ("quoting", None) for text in BROKEN} | {
         HEADER: ("repeated_header", None),

@@ -38,7 +38,8 @@ def test_sketches_of_overlapping_loads_combine(spark):
         return case_sketches(load.selectExpr("string(id) report_id", "'A' suspect_drug", "1 year"))
 
     combined = estimate_cases(sketch_of(0, 200_000).union(sketch_of(100_000, 300_000)))
-    assert [row.approx_cases for row in combined.collect()] == [pytest.approx(300_000, rel=0.03)] * 2
+    estimates = [row.approx_cases for row in combined.collect()]
+    assert estimates == [pytest.approx(300_000, rel=0.03)] * 2
 
 
 @pytest.mark.parametrize("tables", TABLES)

@@ -53,7 +53,8 @@ def test_the_null_event_counts_zero_overall_but_truly_among_severe_reports(indic
 
 
 def test_months_are_cut_from_the_date_text_and_sorted_with_null_first(indicator):
-    rows = [report(receive_date=text) for text in ("n/a", "20200105", "2020-01-05", None, "2020-01")]
+    dates = ("n/a", "20200105", "2020-01-05", None, "2020-01")
+    rows = [report(receive_date=text) for text in dates]
     months = [(None, 1), ("2020-01", 2), ("2020010", 1), ("n/a", 1)]
     assert tuples(indicator("monthly_reports", rows)) == months
 

@@ -59,7 +59,8 @@ def test_the_batch_job_warns_and_writes_nothing_without_reports(store, tmp_path,
 
 def test_a_blocked_collection_fails_alone_and_the_next_run_repairs_it(spark, data_dirs):
     statements, folder = sql_statements(), data_dirs["odd"]
-    sizes = {each.name: run_sql(statements[each.name], folder).num_rows for each in BATCH_INDICATORS}
+    names = [each.name for each in BATCH_INDICATORS]
+    sizes = {name: run_sql(statements[name], folder).num_rows for name in names}
     expected = {(run, name): (True, size, False) for run in (1, 2) for name, size in sizes.items()}
     expected[1, "adverse_events"] = (False, None, True)
     outcomes = batch_failed_save(spark, folder)
@@ -137,7 +138,9 @@ def test_the_command_line_runs_each_step(store, folders, capsys):
         ["split", "--input", source, "--staging", staging, "--chunk-size", "3"],
         ["deliver", "--staging", staging, "--watched", watched, "--chunks", "2"],
         ["stream", "--watched", watched, "--catch-up", *to_store],
-        ["ingest", "--input", source, "--strict", *to_store],
+        ["ingest", "--input", source, "--mode", "strict", *to_store],
+        ["ingest", "--input", source, "--mode", "by-header", *to_store],
+        ["queries"],
         ["collections", *to_store],
         ["show", "top_drugs", *to_store],
     ]
@@ -156,6 +159,27 @@ def test_the_command_line_fails_when_a_save_or_a_header_does(store, folders):
 
 
 def test_the_command_line_saves_a_query_through_a_connector(spark, data_dirs, tmp_path):
-    target = ["--store", str(tmp_path), "--connector", "orc", "--option", f"path={tmp_path}/{{name}}"]
+    option = f"path={tmp_path}/{{name}}"
+    target = ["--store", str(tmp_path), "--connector", "orc", "--option", option]
     assert main(["query", "monthly_reports", "--data", data_dirs["blank"], *target]) == 0
     assert_rows(spark.read.orc(str(tmp_path / "monthly_reports")), [(None, 0)])
+
+
+def test_the_command_line_runs_several_monitors_on_one_store(data_dirs, store, capsys):
+    folder, to_store = data_dirs["odd"], ["--store", store.root]
+    monitors = ["support_alerts", "weekly_drug_counts"]
+    for _ in range(2):
+        assert main(["monitor", *monitors, "--data", folder, "--catch-up", *to_store]) == 0
+    expected = run_sql(sql_statements()["stream_support_alerts"], folder)
+    assert_rows(store.load("support_alerts"), tuples(expected))
+    assert main(["show", "weekly_drug_counts", *to_store]) == 0
+    assert "num_late" in capsys.readouterr().out
+
+
+def test_the_command_line_merges_a_feed_once_however_often_it_is_run(spark, data_dirs, store):
+    arguments = ["--data", data_dirs["blank"], "--store", store.root, "--load", "monday"]
+    for table in ["cases", "scores", "archive"] * 2:
+        assert main(["merge", table, *arguments]) == 0
+    assert store.load("reports_without_id").count() == 13
+    assert_rows(store.load("pair_scores").select("num_rows"), [(13,)])
+    assert spark.read.parquet(f"{store.root}/monthly_archive").count() == 12

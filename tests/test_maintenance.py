@@ -2,7 +2,15 @@
 
 from pathlib import Path
 
-from medsift.jobs.case_table import CURRENT_CASES, UNIDENTIFIED, load_cases, merge_cases
+import pytest
+
+from medsift.jobs.case_table import (
+    CASE_VERSIONS,
+    UNIDENTIFIED,
+    current_cases,
+    load_cases,
+    merge_cases,
+)
 from medsift.jobs.monthly_archive import archive_summary, backfill, create_archive
 from medsift.jobs.signal_refresh import PAIR_SCORES, merge_load, start_scores
 from medsift.schema import REPORT_COLUMNS
@@ -15,7 +23,7 @@ def test_only_a_newer_version_replaces_a_case_and_a_second_merge_changes_nothing
     delivered = feed_of(spark, [report(key, "new", receive_date=day) for key, day in days.items()])
     load_cases(reports(spark, on_record), store)
     assert [merge_cases(delivered, store) for _ in range(2)] == [2, 0]
-    cases = store.load(CURRENT_CASES)
+    cases = current_cases(store)
     assert set(REPORT_COLUMNS) < set(cases.columns)
     expected = [("1", "new"), ("2", "old"), ("3", "old"), ("4", "new")]
     assert_rows(cases.select("report_id", "suspect_drug"), expected)
@@ -24,10 +32,21 @@ def test_only_a_newer_version_replaces_a_case_and_a_second_merge_changes_nothing
 
 def test_a_feed_of_new_cases_leaves_the_stored_files_alone(spark, store):
     load_cases(reports(spark, [report(1)]), store)
-    before = store.locations(CURRENT_CASES)
+    before = store.locations(CASE_VERSIONS)
     merge_cases(feed_of(spark, [report(2)]), store)
-    assert store.locations(CURRENT_CASES)[:1] == before
-    assert store.load(CURRENT_CASES).count() == 2
+    assert store.locations(CASE_VERSIONS)[:1] == before
+    assert current_cases(store).count() == 2
+
+
+def test_replaced_versions_are_hidden_until_enough_have_piled_up_to_rewrite(spark, store):
+    load_cases(reports(spark, [report(number, "v0") for number in range(20)]), store)
+    stored_rows = []
+    for version in range(1, 5):
+        merge_cases(feed_of(spark, [report(0, f"v{version}", arrival_id=version)]), store)
+        stored_rows.append(store.load(CASE_VERSIONS).count())
+        found = current_cases(store).groupBy("suspect_drug").count()
+        assert_rows(found, [("v0", 19), (f"v{version}", 1)])
+    assert stored_rows == [21, 22, 20, 21]
 
 
 def test_each_load_counts_once_whenever_it_is_sent_again(spark, store):
@@ -46,7 +65,10 @@ def test_a_backfill_adds_files_only_to_the_months_that_change(spark, tmp_path):
 
     archive = str(tmp_path / "archive")
     january = report(1, receive_date="2020-01-31", patient_age_years=float("nan"))
-    create_archive(reports(spark, [january, january, report(2, receive_date="2020-02-01")]), archive)
+    on_record = reports(spark, [january, january, report(2, receive_date="2020-02-01")])
+    create_archive(on_record, archive)
+    with pytest.raises(FileExistsError):
+        create_archive(on_record, archive)
     at_start = data_files()
     late = [january, report(3, receive_date="2020-02-02"), report(4), report(4)]
     backfill(reports(spark, late), archive, "late")

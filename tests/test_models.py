@@ -72,8 +72,9 @@ def dense_odds_ratios(rows: pd.DataFrame) -> pd.DataFrame:
     rows = rows[rows.patient_age_years.between(0, 120) & (rows.num_drugs >= 1)]
     drugs = rows.astype({"is_fatal": int}).groupby("suspect_drug").is_fatal.agg(["size", "sum"])
     drugs = drugs[drugs["size"] > 10]
-    shared = [(rows.patient_age_years - 50) / 10, np.log(rows.num_drugs), rows.patient_sex == "Male"]
-    x = np.column_stack([np.ones(len(rows)), *shared, *(rows.suspect_drug == d for d in drugs.index)])
+    age, male = (rows.patient_age_years - 50) / 10, rows.patient_sex == "Male"
+    indicators = (rows.suspect_drug == drug for drug in drugs.index)
+    x = np.column_stack([np.ones(len(rows)), age, np.log(rows.num_drugs), male, *indicators])
     ridge, beta = np.diag([0.0] + [1.0] * (x.shape[1] - 1)), np.zeros(x.shape[1])
     for _ in range(60):
         p = 1 / (1 + np.exp(-x @ beta))
@@ -165,8 +166,10 @@ def test_the_prior_is_recovered_from_counts_drawn_under_it():
     chance = np.random.default_rng(0)
     component = chance.choice(2, 400_000, p=PRIOR.weight)
     expected = chance.choice([0.2, 1.0, 5.0, 25.0], len(component))
-    observed = chance.poisson(expected * chance.gamma(PRIOR.shape[component], 1 / PRIOR.rate[component]))
-    seen, count = np.unique(np.stack([observed, expected])[:, observed > 0], axis=1, return_counts=True)
+    ratio = chance.gamma(PRIOR.shape[component], 1 / PRIOR.rate[component])
+    observed = chance.poisson(expected * ratio)
+    reported = np.stack([observed, expected])[:, observed > 0]
+    seen, count = np.unique(reported, axis=1, return_counts=True)
     np.testing.assert_allclose(fit_prior(*seen, count), PRIOR, rtol=0.08)
 
 
@@ -184,7 +187,8 @@ def test_posterior_summaries_agree_with_simulation():
 def test_every_pair_is_ranked_against_its_stratified_expectation(spark, data_dirs, tables):
     rows = table(data_dirs[tables]).dropna(subset=["report_id", "suspect_drug", "primary_reaction"])
     stratum = rows.groupby(["age_group", "patient_sex"], dropna=False).ngroup()
-    of_drug, of_event = (pd.crosstab(rows[key], stratum) for key in ("suspect_drug", "primary_reaction"))
+    of_drug = pd.crosstab(rows.suspect_drug, stratum)
+    of_event = pd.crosstab(rows.primary_reaction, stratum)
     expected = (of_drug / of_drug.sum()) @ of_event.T
     observed = rows.groupby(["suspect_drug", "primary_reaction"]).size()
     found = as_pandas(empirical_bayes_signals(spark, data_dirs[tables]))
@@ -204,6 +208,12 @@ def test_a_crowded_block_is_split_instead_of_paired_up(spark):
     assert_rows(found, [*twins, (200, 201, 0), (200, 202, 0), (201, 202, 0)])
 
 
+def test_a_block_that_no_key_can_split_is_paired_with_its_lowest_id(spark):
+    records = spark.range(5, 105).selectExpr("id", "'same' AS drug", "string(NULL) AS event")
+    found = candidate_pairs(records, "id", [[("drug",), ("event",)]], block_size=3)
+    assert_rows(found, [(5, number, 1) for number in range(6, 105)])
+
+
 def invented_case(chance: random.Random, number: int) -> dict:
     """A patient and an event, made up for the test."""
     events = [f"event {chance.randrange(40)}" for _ in range(chance.randint(1, 3))]
@@ -234,7 +244,8 @@ def retold(chance: random.Random, case: dict) -> dict:
         {"primary_reaction": None, "reactions": None},
         {"suspect_drug": case["suspect_drug"].lower() + "e"},
     ]
-    return case | {"report_id": f"re{case['report_id']}", "receive_date": str(later)} | chance.choice(slips)
+    renumbered = {"report_id": f"re{case['report_id']}", "receive_date": str(later)}
+    return case | renumbered | chance.choice(slips)
 
 
 def test_planted_duplicates_are_found_without_labels(spark):
@@ -242,7 +253,8 @@ def test_planted_duplicates_are_found_without_labels(spark):
     cases = [invented_case(chance, number) for number in range(4000)]
     again = [retold(chance, case) for case in cases[:300]]
     flood = [cases[-1] | {"report_id": f"copy-{number}"} for number in range(2000)]
-    links = match_cases(reports(spark, cases + again[:150] + cases[:50]), feed_of(spark, again[150:], flood))
+    on_record = reports(spark, cases + again[:150] + cases[:50])
+    links = match_cases(on_record, feed_of(spark, again[150:], flood))
     found = {row[:2] for row in tuples(links)}
     copies = {(cases[-1]["report_id"], copy["report_id"]) for copy in flood}
     planted = {(case["report_id"], copy["report_id"]) for case, copy in zip(cases, again)}

@@ -3,17 +3,18 @@
 import random
 from collections import Counter
 from datetime import date, timedelta
-from itertools import combinations
+from itertools import combinations, product
 
 import pytest
 from pyspark.sql import functions as F
 
-from medsift.functions.fingerprints import report_digest
+from medsift.functions.fingerprints import fingerprint
 from medsift.operators.components import connected_components
 from medsift.operators.disproportionality import is_signal, pair_counts
 from medsift.operators.drug_names import preferred_names
 from medsift.operators.duplicates import case_clusters, matching_pairs
 from medsift.operators.frame import to_frame
+from medsift.operators.rankings import rank_by_score
 from medsift.operators.reactions import cooccurrence, syndromes
 from medsift.operators.similarity import nearest_drugs
 from medsift.operators.skew import banded_rank, id_bands, salted_lookup
@@ -38,6 +39,13 @@ def test_banded_ranks_equal_plain_ranks(spark):
     assert_rows(banded_rank(table, "rank", F.col("value"), id_bands("value"), ["team"]), expected)
 
 
+def test_scores_that_tie_share_a_rank_and_push_the_next_one_down(spark):
+    scores = {"A": 1e9, "B": 2.0, "C": 2.0 + 1e-12, "D": 1.9999999, "E": 0.0, "F": 0.0}
+    rows = spark.createDataFrame(list(scores.items()), "drug_name string, score double")
+    found = rank_by_score(rows, "score", "place").drop("score")
+    assert_rows(found, zip(scores, [1, 2, 2, 4, 5, 5]))
+
+
 def test_a_salted_lookup_equals_a_left_join(spark):
     keys = ["hot"] * 50 + ["rare", "absent", None]
     rows = spark.createDataFrame(list(enumerate(keys)), "id bigint, key string")
@@ -47,11 +55,13 @@ def test_a_salted_lookup_equals_a_left_join(spark):
     assert_rows(found, enumerate(map(answers.get, keys)))
 
 
-def test_digests_tell_apart_exactly_the_rows_that_differ(spark):
+def test_fingerprints_tell_apart_exactly_the_rows_that_differ(spark):
     different = [report("a", "b"), report("ab", ""), report("ab", None), report(None, "ab")]
     different += [report("1:a", "-1"), {"year": 1}, {"month": 1}, {"patient_age_years": 0.0}, {}]
-    digests = tuples(reports(spark, [*different, {"patient_age_years": -0.0}]).select(report_digest()))
-    assert len(set(digests)) == len(different) and digests[-1] == digests[-3]
+    rows = reports(spark, [*different, {"patient_age_years": -0.0}])
+    found = tuples(rows.select(fingerprint()).select("fingerprint.*"))
+    assert found[-1] == found[-3]
+    assert [len(set(half)) for half in zip(*found)] == [len(different)] * 2
 
 
 def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
@@ -70,13 +80,14 @@ def test_weekly_retellings_form_one_cluster_until_a_longer_gap(spark):
         report(12 - number, receive_date=str(date(2020, 1, 1) + timedelta(day)), **PATIENT)
         for number, day in enumerate(days)
     ]
-    expected = [(name, "10", 4) for name in ("12", "11", "10", "9")] + [("8", "7", 2), ("7", "7", 2)]
+    expected = [(name, "10", 4) for name in ("12", "11", "10", "9")]
+    expected += [("8", "7", 2), ("7", "7", 2)]
     assert_rows(case_clusters(reports(spark, rows)), expected)
 
 
 def test_tiling_crowded_days_changes_no_duplicate_pair(spark):
     days = {f"{number:02d}": number % 3 * 5 + 1 for number in range(24)}
-    rows = [report(name, receive_date=f"2020-01-{day:02d}", **PATIENT) for name, day in days.items()]
+    rows = [report(key, receive_date=f"2020-01-{day:02d}", **PATIENT) for key, day in days.items()]
     gaps = [(a, b, abs(days[a] - days[b])) for a, b in combinations(days, 2)]
     found = matching_pairs(reports(spark, rows * 2), tile_size=3)
     assert_rows(found, [pair for pair in gaps if pair[2] <= 7])
@@ -90,8 +101,8 @@ def test_nearest_drugs_do_not_depend_on_the_blocks(spark, data_dirs, tables, dru
 
 
 def test_equally_near_drugs_are_ordered_by_name_over_any_number_of_events(spark):
-    counts = spark.sql(
-        "SELECT 'D' || id % 8 AS drug_name, string(id DIV 8) AS adverse_event, 1L AS a FROM range(20000)"
+    counts = spark.range(20_000).selectExpr(
+        "'D' || id % 8 AS drug_name", "string(id DIV 8) AS adverse_event", "1L AS a"
     )
     found = nearest_drugs(counts, neighbours=2, drugs_per_block=3).where("drug_name = 'D1'")
     assert_rows(found, [("D1", 1, "D0", 1.0, 2500), ("D1", 2, "D2", 1.0, 2500)])
@@ -105,7 +116,8 @@ def test_pruning_long_lists_changes_no_cooccurrence(spark, data_dirs):
 def test_syndromes_equal_a_count_of_all_subsets(spark):
     chance = random.Random(2)
     cases = [sorted(chance.sample("abcdefgh", chance.randint(1, 7))) for _ in range(110)]
-    rows = [report(n, reactions=";".join(half)) for n, c in enumerate(cases) for half in (c[:2], c[1:])]
+    halves = [(number, half) for number, case in enumerate(cases) for half in (case[:2], case[1:])]
+    rows = [report(number, reactions=";".join(half)) for number, half in halves]
     subsets = Counter(s for case in cases for size in range(2, 6) for s in combinations(case, size))
     expected = [("; ".join(s), len(s), n, n / 110) for s, n in subsets.items() if n > 10]
     assert any(size == 5 for _, size, _, _ in expected) and len(expected) < len(subsets)
@@ -113,7 +125,8 @@ def test_syndromes_equal_a_count_of_all_subsets(spark):
 
 
 def test_a_typo_maps_once_to_its_heaviest_dominant_neighbour(spark):
-    weights = {"ABCD": 25, " abc": 5, "AB": 1, "ABDC": 1, "XBCD": 25, "BCD": 5, "ABCE": 6, "A": 5, "": 1}
+    weights = {"ABCD": 25, " abc": 5, "AB": 1, "ABDC": 1, "XBCD": 25, "BCD": 5, "ABCE": 6}
+    weights |= {"A": 5, "": 1}
     frame = to_frame(reports(spark, [report(drug=name) for name in Counter(weights).elements()]))
     moved = {" abc": "ABCD", "AB": "A", "ABDC": "ABC", "BCD": "ABCD", "": "A"}
     found = preferred_names(frame).select("drug_name", "preferred_name")
@@ -122,19 +135,22 @@ def test_a_typo_maps_once_to_its_heaviest_dominant_neighbour(spark):
 
 def test_the_signal_rule_is_exact_at_its_thresholds_for_huge_counts(spark):
     def holds(a, b, c, d):
-        chi_holds = (a + b + c + d) * (a * d - b * c) ** 2 >= 4 * (a + b) * (c + d) * (a + c) * (b + d)
+        margins = (a + b) * (c + d) * (a + c) * (b + d)
+        chi_holds = (a + b + c + d) * (a * d - b * c) ** 2 >= 4 * margins
         return a >= 3 and c > 0 and a * (c + d) >= 2 * c * (a + b) and chi_holds
 
-    tables = [(3, 0, 0, 5), (3, 0, 1, 0), (2, 0, 1, 99), (3, 0, 3, 6), (10**11, 10**11, 10**11, 3 * 10**11)]
+    tables = [(3, 0, 0, 5), (3, 0, 1, 0), (2, 0, 1, 99), (3, 0, 3, 6)]
+    tables += [(10**11, 10**11, 10**11, 3 * 10**11)]
     tables += [(10**11, 10**11, 10**11, 3 * 10**11 - 1)]
+    tables += product(range(3, 9), range(9), range(1, 9), range(13))
     for b, c in [(700_001, 900_007), (10**6, 10**6), (40, 55)]:
         low, high = 0, 10**12
         while high - low > 1:
             middle = (low + high) // 2
             low, high = (low, middle) if holds(3, b, c, middle) else (middle, high)
         tables += [(3, b, c, low), (3, b, c, high)]
-    judged = spark.createDataFrame(tables, "a long, b long, c long, d long").select("*", is_signal())
-    assert_rows(judged, [(*table, holds(*table)) for table in tables])
+    judged = spark.createDataFrame(tables, "a long, b long, c long, d long")
+    assert_rows(judged.select("*", is_signal()), [(*table, holds(*table)) for table in tables])
 
 
 def test_a_spike_must_lie_strictly_above_three_deviations_for_huge_counts(spark):

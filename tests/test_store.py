@@ -56,6 +56,8 @@ def test_a_run_removes_nothing_that_an_earlier_run_wrote(spark, store):
         later_run.save("numbers", spark.range(5))
     assert earlier < parts(store, "numbers")
     assert store.load("numbers").count() == 5
+    unused = parts(store, "numbers") - set(store.locations("numbers"))
+    assert earlier < unused == set(store.superseded("numbers"))
 
 
 def test_appended_parts_all_stay(spark, store):

@@ -5,56 +5,38 @@ import random
 from collections import Counter
 from datetime import date
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from medsift.jobs.drills import OfflineStore
-from medsift.jobs.published import stacked_batch_indicators, stacked_running_indicators
-from medsift.operators.indicators import BATCH_INDICATORS
 from medsift.plans import sql_statements
 from medsift.plans.streams.queries import approx_frequent_pairs
 from medsift.sources.csv_reports import stream_reports
 from medsift.sources.store import FolderStore
-from medsift.sources.tables import feed, history
+from medsift.sources.tables import feed, feed_stream, history
 from medsift.streaming import alerts, archive, intake, runner
 from medsift.streaming.current_cases import CURRENT_RISK, start_current_risk
 from medsift.streaming.frequent_pairs import FREQUENT_PAIRS, PAIR_COUNTERS, start_frequent_pairs
 from medsift.streaming.indicators import start_indicators, watch_folder
-from medsift.streaming.replay import Replay, replay
+from medsift.streaming.monitors import MONITORS
+from medsift.streaming.replay import Replay, catch_up, replay
 from medsift.streaming.runner import CATCH_UP, StreamSettings
 from tests.support import assert_rows, feed_of, report, run_sql, tuples, write_csv
 
-# For each SQL statement: the job that maintains its result, and how to read that from the store.
-JOBS = {
-    "stacked_running_indicators": (start_indicators, stacked_running_indicators),
-    "stream_batch_indicators": (
-        partial(start_indicators, indicators=BATCH_INDICATORS),
-        stacked_batch_indicators,
-    ),
-    "stream_report_archive": (
-        archive.start_report_archive,
-        lambda store: store.load(archive.REPORT_ARCHIVE),
-    ),
-    "stream_age_group_history": (
-        archive.start_age_group_history,
-        lambda store: store.load(archive.AGE_GROUP_HISTORY).drop("num_rows", "score_sum"),
-    ),
-    "stream_current_version_risk": (
-        start_current_risk,
-        lambda store: store.load(CURRENT_RISK).drop("score_sum"),
-    ),
-    "stream_manufacturer_windows": (intake.start_daily_intake, intake.manufacturer_windows),
-    "stream_weekly_drug_counts": (intake.start_weekly_counts, intake.weekly_counts),
-    "stream_new_pair_alerts": (
-        alerts.start_new_pair_alerts,
-        lambda store: store.load(alerts.NEW_PAIR_ALERTS),
-    ),
-    "stream_support_alerts": (
-        alerts.start_support_alerts,
-        lambda store: store.load(alerts.SUPPORT_ALERTS),
-    ),
+# The SQL statement of each monitor's result.
+STATEMENTS = {
+    "running_indicators": "stacked_running_indicators",
+    "batch_indicators": "stream_batch_indicators",
+    "report_archive": "stream_report_archive",
+    "age_group_history": "stream_age_group_history",
+    "current_risk": "stream_current_version_risk",
+    "manufacturer_windows": "stream_manufacturer_windows",
+    "weekly_drug_counts": "stream_weekly_drug_counts",
+    "new_pair_alerts": "stream_new_pair_alerts",
+    "support_alerts": "stream_support_alerts",
 }
 
 
@@ -66,29 +48,54 @@ class CrashingStore(FolderStore):
         raise OSError("crashed after publishing")
 
 
-@pytest.mark.parametrize("name", JOBS)
+def crash_before_commit(run, job):
+    """Run a job on what has arrived, such that its batch is saved but not marked as done."""
+    crashing = CrashingStore(run.store.spark, run.store.root)
+    with pytest.raises(StreamingQueryException, match="crashed after publishing"):
+        catch_up(run.arrivals, job, crashing)
+
+
+def lose_the_commit(run, job):
+    """The same for Spark's own file sink, which cannot be made to fail at that point."""
+    earlier = set(Path(run.store.root).glob("_checkpoints/*/commits/*"))
+    run.catch_up(job)
+    written = set(Path(run.store.root).glob("_checkpoints/*/commits/*")) - earlier
+    assert written
+    for commit in written:
+        commit.unlink()
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
 def test_a_crash_between_saving_and_committing_loses_and_doubles_nothing(spark, data_dirs, name):
-    folder = data_dirs["odd"]
-    job, result = JOBS[name]
-    if name.endswith("alerts"):
-        job = partial(job, history(spark, folder))
-    by_arrival = name == "stream_support_alerts"
+    folder, monitor = data_dirs["odd"], MONITORS[name]
+    job = partial(monitor.start, history(spark, folder))
+    crash = lose_the_commit if name == "report_archive" else crash_before_commit
+    by_arrival = name == "support_alerts"
     position = F.col("arrival_id" if by_arrival else "chunk_id")
     early, late = (3 * 10**11, 7 * 10**11) if by_arrival else (0, 9)
     run = Replay(feed(spark, folder))
-    sound_store = run.store
 
     run.deliver(position <= early)
     run.catch_up(job)
     run.deliver((position > early) & (position <= late))
-    run.store = CrashingStore(spark, sound_store.root)
-    with pytest.raises(StreamingQueryException, match="crashed after publishing"):
-        run.catch_up(job)
+    crash(run, job)
     run.deliver(position > late)
-    run.store = sound_store
     run.catch_up(job)
 
-    assert_rows(result(sound_store), tuples(run_sql(sql_statements()[name], folder)))
+    expected = run_sql(sql_statements()[STATEMENTS[name]], folder)
+    assert_rows(monitor.result(run.store), tuples(expected))
+
+
+def test_a_feed_table_is_streamed_in_bounded_batches_as_it_grows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("medsift.sources.tables.BYTES_PER_TASK_AND_BATCH", 1)
+    chunk = feed_of(spark, [report(1), report(2)]).coalesce(1).write.mode("append")
+    store = None
+    for _ in range(2):
+        chunk.parquet(str(tmp_path / "report_feed.parquet"))
+        chunk.parquet(str(tmp_path / "report_feed.parquet"))
+        store = catch_up(feed_stream(spark, str(tmp_path)), start_frequent_pairs, store)
+    assert store.note(PAIR_COUNTERS)["batch_id"] == 3
+    assert_rows(store.load(FREQUENT_PAIRS), [("A", "x", 8, 8)])
 
 
 def test_a_live_stream_refreshes_its_collections_file_by_file(spark, store, tmp_path):
@@ -169,7 +176,8 @@ def assert_within_tolerance(listed, rows, tolerance):
     true = Counter(row[:2] for row in tuples(usable))
     slack = tolerance * true.total()
     listed = tuples(listed)
-    assert {pair for pair, count in true.items() if count > 2 * slack} <= {row[:2] for row in listed}
+    required = {pair for pair, count in true.items() if count > 2 * slack}
+    assert required <= {row[:2] for row in listed}
     for drug, event, estimate, total in listed:
         assert total == true.total() and true[drug, event] >= slack
         assert estimate >= 1 and abs(estimate - true[drug, event]) <= slack
