@@ -61,6 +61,10 @@ _OPTIONS = {
     "query": {"choices": sorted(all_queries()), "metavar": "QUERY", "help": "see `queries`"},
 }
 
+# Results that are put together from what is stored when they are read.
+_VIEWS = {name: each.result for name, each in MONITORS.items()}
+_VIEWS["current_cases"] = case_table.current_cases
+
 
 def batch(spark: SparkSession, args: Namespace) -> bool:
     """Compute and save the eleven batch indicators."""
@@ -156,12 +160,10 @@ def collections(spark: SparkSession, args: Namespace) -> bool:
 def show(spark: SparkSession, args: Namespace) -> bool:
     """Print a collection, an indicator in its order of rank, or a monitor's result."""
     store, name = _store(spark, args), args.collection
-    if name in MONITORS:
-        rows = MONITORS[name].result(store)
-    elif name in BATCH_INDICATORS:
+    if name in BATCH_INDICATORS:
         rows = BATCH_INDICATORS[name].in_order(store.load(name))
-    elif name == "current_cases":
-        rows = case_table.current_cases(store)
+    elif name in _VIEWS and isinstance(store, FolderStore):
+        rows = _VIEWS[name](store)
     else:
         rows = store.load(name)
     rows.show(args.rows, truncate=60)

@@ -6,6 +6,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from medsift.functions.reports import all_present
 from medsift.operators.skew import salted_lookup
 from medsift.workspace import materialize
 
@@ -26,9 +27,10 @@ def candidate_pairs(
     """Pairs ``left`` < ``right`` of ids that share a block, once for each ``rule`` that joins them.
 
     This is dynamic blocking (McNeill et al., 2012). On each route a record falls into the block of
-    its first key. A block of more than ``block_size`` records is neither paired up nor dropped but
-    split by the next key, so a rare drug is searched loosely and a common one precisely. In a
-    block that is still crowded after the last step, every record is paired with the lowest id.
+    its first key, if it has all parts of that key. A block of more than ``block_size`` records is
+    neither paired up nor dropped but split by the next key, so a rare drug is searched loosely and
+    a common one precisely. In a block that is still crowded after the last step, every record is
+    paired with the lowest id.
     """
     members = _memberships(records, id_column, routes)
     blocks = materialize(members.groupBy("rule", "block", "parent").count().where("count > 1"))
@@ -62,10 +64,11 @@ def _memberships(records: DataFrame, id_column: str, routes: Sequence[Route]) ->
         block = str(len(blocks))
         for step in route:
             block = f"xxhash64({block}, {', '.join(step)})"
-            blocks.append(block)
+            blocks.append(F.when(all_present(*route[0]), F.expr(block)))
     parent = F.when(~F.col("rule").isin(first_rules), F.expr("blocks[rule - 1]"))
     return (
-        records.selectExpr(f"{id_column} AS id", f"array({', '.join(blocks)}) AS blocks")
+        records.select(F.col(id_column).alias("id"), F.array(*blocks).alias("blocks"))
         .selectExpr("id", "blocks", "posexplode(blocks) AS (rule, block)")
+        .where("block IS NOT NULL")
         .select("id", "rule", "block", parent.alias("parent"))
     )

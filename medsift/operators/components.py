@@ -38,7 +38,9 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _first_neighbours(edges: DataFrame, step: int) -> DataFrame:
     both_ways = edges.selectExpr("stack(2, node, other, other, node) AS (node, other)")
-    ranked = [f"struct(xxhash64({end}, {step}) AS place, {end} AS name)" for end in edges.columns]
+    # The first step goes by name, which at once collapses every star around its smallest node.
+    places = {end: f"xxhash64({end}, {step})" if step else "0" for end in edges.columns}
+    ranked = [f"struct({place} AS place, {end} AS name)" for end, place in places.items()]
     return both_ways.groupBy("node").agg(F.expr(f"min(least({', '.join(ranked)})).name AS into"))
 
 

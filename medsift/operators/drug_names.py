@@ -5,6 +5,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from medsift.functions.fingerprints import fingerprint
+
 # A name counts as a typo of one that is at least this many times as common.
 DOMINANCE = 5
 
@@ -29,15 +31,16 @@ def preferred_names(frame: DataFrame) -> DataFrame:
         .withColumn("clean_name", clean_name("drug_name"))
     )
     names = spellings.groupBy("clean_name").agg(F.sum("num_rows").alias("weight"))
-    # A digest stands in for the text around the cut, which would be quadratic in a name's length.
-    remainder = "unhex(sha2(left(clean_name, at) || substring(clean_name, at + left_out + 1), 256))"
     heaviest = F.min(F.struct((-F.col("weight")).alias("order"), "clean_name", "weight"))
     preferred = (
         names.withColumn("at", F.explode(F.sequence(F.lit(0), F.length("clean_name"))))
         .withColumn("left_out", F.explode(F.array(F.lit(0), F.lit(1))))
         .where("at + left_out <= length(clean_name)")
-        .withColumn("remainder", F.expr(remainder))
-        .withColumn("neighbour", heaviest.over(Window.partitionBy("at", "remainder")))
+        .withColumn("head", F.expr("left(clean_name, at)"))
+        .withColumn("tail", F.expr("substring(clean_name, at + left_out + 1)"))
+        # The text around every cut would be quadratic in a name's length, so it is not shuffled.
+        .select("clean_name", "weight", fingerprint(["head", "tail"]).alias("cut"))
+        .withColumn("neighbour", heaviest.over(Window.partitionBy("cut")))
         .where(f"neighbour.weight >= {DOMINANCE} * weight")
         .groupBy("clean_name")
         .agg(F.min("neighbour")["clean_name"].alias("preferred_name"))

@@ -28,6 +28,7 @@ SUPPORT_ALERTS = "support_alerts"
 
 _KNOWN_PAIRS = "known_pairs"
 _PAIR_SUPPORT = "pair_support"
+_SUPPORT_TALLIES = ("history_reports", "num_reports", "score_sum")
 
 
 def start_new_pair_alerts(
@@ -95,7 +96,7 @@ def start_support_alerts(
             )
             # Alerts go first: if the job dies between the two, the repeated batch finds the same.
             append_once(store, SUPPORT_ALERTS, alerts, batch_id)
-            append_once(store, _PAIR_SUPPORT, added, batch_id)
+            append_once(store, _PAIR_SUPPORT, added, batch_id, squeeze=_per_pair)
 
     frame = to_frame(arrivals, "arrival_id").where(usable)
     frame = frame.select(*PAIR, "arrival_id", "report_id", "seriousness_score")
@@ -106,18 +107,21 @@ def _for_pairs_of(frame: DataFrame, stored: DataFrame) -> DataFrame:
     return stored.join(frame.select(*PAIR).distinct(), list(PAIR), "semi")
 
 
+def _per_pair(support: DataFrame) -> DataFrame:
+    return support.groupBy(*PAIR).agg(*summed(*_SUPPORT_TALLIES))
+
+
 def _up_to_threshold(frame: DataFrame, support: DataFrame) -> DataFrame:
     """Arriving rows with their pair's running totals, up to the row that crosses the threshold."""
     threshold = MIN_REPORTS + 1
     in_order = Window.partitionBy(*PAIR).orderBy("arrival_id")
-    remembered = ["history_reports", "num_reports", "score_sum"]
-    standing = _for_pairs_of(frame, support).groupBy(*PAIR).agg(*summed(*remembered))
+    standing = _per_pair(_for_pairs_of(frame, support))
     return (
         frame.withColumn("position", F.row_number().over(in_order))
         # No later row can be the one; Spark applies this in each task, before the shuffle.
         .where(F.col("position") <= threshold)
         .join(standing, list(PAIR), "left")
-        .fillna(0, remembered)
+        .fillna(0, _SUPPORT_TALLIES)
         .withColumn("num_reports", F.col("num_reports") + F.col("position"))
         .withColumn("score_sum", F.col("score_sum") + F.sum("seriousness_score").over(in_order))
         .where(F.col("num_reports") <= threshold)

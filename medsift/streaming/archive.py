@@ -7,7 +7,14 @@ from pyspark.sql.streaming import StreamingQuery
 from medsift.operators.frame import to_frame
 from medsift.operators.tallies import SCORE_TALLIES, counted, measures
 from medsift.sources.store import FolderStore
-from medsift.streaming.runner import LIVE, StreamSettings, is_applied, start, start_appending
+from medsift.streaming.runner import (
+    LIVE,
+    StreamSettings,
+    append_once,
+    is_applied,
+    start,
+    start_appending,
+)
 from medsift.workspace import cached
 
 REPORT_ARCHIVE = "report_archive"
@@ -51,7 +58,7 @@ def start_age_group_history(
                 snapshots = snapshots.where(F.col("chunk_id") > recorded_up_to)
             else:
                 raise ValueError(f"Chunk {first} arrived after chunk {recorded_up_to}.")
-            store.append(AGE_GROUP_HISTORY, snapshots, {"batch_id": batch_id, "chunk_id": last})
+            append_once(store, AGE_GROUP_HISTORY, snapshots, batch_id, chunk_id=last)
 
     frame = to_frame(arrivals, "chunk_id")
     frame = frame.select("chunk_id", "age_group", "report_id", "seriousness_score")

@@ -60,10 +60,11 @@ def replay(
     """
     session = Replay(feed, store)
     deliveries = deliveries or max(MIN_DELIVERIES, math.ceil(feed.count() / ROWS_PER_DELIVERY))
-    shares = [step / deliveries for step in range(1, deliveries)]
-    cuts = feed.approxQuantile(order_by, shares, 0.02 / deliveries)
+    shares = [step / deliveries for step in range(1, deliveries + 1)]
+    (cuts,) = feed.agg(F.percentile_approx(order_by, shares)).first()
     position, not_yet_delivered = F.col(order_by), F.lit(True)
-    for cut in sorted(set(map(int, cuts))):
+    # The last range is left open, so that every row arrives however rough the cuts are.
+    for cut in sorted(set(cuts[:-1])) if cuts else []:
         session.deliver(not_yet_delivered & (position <= cut))
         session.catch_up(job)
         not_yet_delivered = position > cut

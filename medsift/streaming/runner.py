@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -78,10 +79,27 @@ def is_applied(store: FolderStore, name: str, batch_id: int) -> bool:
     return store.note(name).get("batch_id", -1) >= batch_id
 
 
-def append_once(store: FolderStore, name: str, rows: DataFrame, batch_id: int) -> None:
-    """Add a micro-batch's rows to a collection unless they are in it."""
-    if not is_applied(store, name, batch_id):
-        store.append(name, rows, {"batch_id": batch_id})
+def append_once(
+    store: FolderStore,
+    name: str,
+    rows: DataFrame,
+    batch_id: int,
+    squeeze: Callable[[DataFrame], DataFrame] | None = None,
+    **note: object,
+) -> None:
+    """Add a micro-batch's rows to a collection unless they are in it.
+
+    Every ``COMPACT_EVERY`` batches the collection is rewritten as one part, so that its parts do
+    not pile up. ``squeeze`` may then reduce the rows to fewer that say the same.
+    """
+    if is_applied(store, name, batch_id):
+        return
+    note["batch_id"] = batch_id
+    if (batch_id + 1) % COMPACT_EVERY:
+        store.append(name, rows, note)
+    else:
+        everything = with_stored(store, name, rows)
+        store.save(name, squeeze(everything) if squeeze else everything, note)
 
 
 def with_stored(store: FolderStore, name: str, rows: DataFrame) -> DataFrame:
@@ -97,19 +115,15 @@ def advance_state(batch: DataFrame) -> None:
 def change_log(store: FolderStore, name: str, keys: Sequence[str]) -> BatchHandler:
     """A sink for an update-mode aggregation that writes only the groups a micro-batch changed.
 
-    Superseded rows are squeezed out every ``COMPACT_EVERY`` batches. Read the collection with
-    :func:`current_rows`.
+    Read the collection with :func:`current_rows`.
     """
 
     def publish(changes: DataFrame, batch_id: int) -> None:
         stamped = changes.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         if is_applied(store, name, batch_id):
             advance_state(changes)
-        elif (batch_id + 1) % COMPACT_EVERY:
-            store.append(name, stamped, {"batch_id": batch_id})
         else:
-            compacted = _latest(with_stored(store, name, stamped), keys)
-            store.save(name, compacted, {"batch_id": batch_id})
+            append_once(store, name, stamped, batch_id, squeeze=partial(_latest, keys=keys))
 
     return publish
 

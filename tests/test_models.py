@@ -214,6 +214,11 @@ def test_a_block_that_no_key_can_split_is_paired_with_its_lowest_id(spark):
     assert_rows(found, [(5, number, 1) for number in range(6, 105)])
 
 
+def test_a_missing_first_key_brings_no_records_together(spark):
+    records = spark.range(4).selectExpr("id", "if(id < 2, NULL, 'A') AS drug")
+    assert_rows(candidate_pairs(records, "id", [[("drug",)]]), [(2, 3, 0)])
+
+
 def invented_case(chance: random.Random, number: int) -> dict:
     """A patient and an event, made up for the test."""
     events = [f"event {chance.randrange(40)}" for _ in range(chance.randint(1, 3))]

@@ -162,13 +162,16 @@ def test_late_and_rejected_rows_are_set_aside_with_their_reason(spark):
     assert_rows(intake.weekly_counts(store), [(date(2025, 12, 1), "A", 1, 0, 1)])
 
 
-def test_compacting_a_change_log_keeps_the_latest_rows(spark, data_dirs, monkeypatch):
+@pytest.mark.parametrize("name", ["weekly_drug_counts", "age_group_history", "support_alerts"])
+def test_compacting_an_appended_collection_keeps_its_result(spark, data_dirs, monkeypatch, name):
     monkeypatch.setattr(runner, "COMPACT_EVERY", 3)
-    folder = data_dirs["sf0.001"]
-    store = replay(feed(spark, folder), intake.start_weekly_counts, deliveries=4)
-    assert len(store.locations(intake.WEEKLY_COUNTS)) == 2
-    expected = run_sql(sql_statements()["stream_weekly_drug_counts"], folder)
-    assert_rows(intake.weekly_counts(store), tuples(expected))
+    folder, monitor = data_dirs["sf0.001"], MONITORS[name]
+    job = partial(monitor.start, history(spark, folder))
+    order = "arrival_id" if name == "support_alerts" else "chunk_id"
+    store = replay(feed(spark, folder), job, order, deliveries=4)
+    assert len(store.locations(name)) == 2
+    expected = run_sql(sql_statements()[STATEMENTS[name]], folder)
+    assert_rows(monitor.result(store), tuples(expected))
 
 
 def assert_within_tolerance(listed, rows, tolerance):
