@@ -5,6 +5,7 @@ import logging
 from argparse import Namespace
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from medsift.jobs import case_table, monthly_archive, signal_refresh
@@ -18,12 +19,14 @@ from medsift.operators.indicators import BATCH_INDICATORS
 from medsift.plans import all_queries
 from medsift.session import build_session
 from medsift.sources.csv_records import read_records
-from medsift.sources.store import ConnectorStore, FolderStore, Store
+from medsift.sources.store import ConnectorStore, FolderStore, Store, UnknownCollection
 from medsift.sources.tables import feed, feed_stream, history
 from medsift.streaming.indicators import watch_folder
 from medsift.streaming.monitors import MONITORS
 from medsift.streaming.runner import LIVE, StreamSettings, wait_for
 
+log = logging.getLogger(__name__)
+
 _OPTIONS = {
     "--input": {"required": True, "help": "a headered CSV file or a folder of them"},
     "--store": {"required": True, "help": "the folder for collections and stream checkpoints"},
@@ -216,7 +219,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("medsift").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(f"medsift-{args.command.__name__}")
-    return 0 if args.command(spark, args) else 1
+    try:
+        return 0 if args.command(spark, args) else 1
+    except (AnalysisException, UnknownCollection) as error:
+        log.error("%s", error)
+        return 1
 
 
 def _settings(args: Namespace) -> StreamSettings:

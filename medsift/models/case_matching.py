@@ -248,11 +248,12 @@ def _links_between_ids(matches: DataFrame, sightings: DataFrame) -> DataFrame:
         f" {fields_where('< 0')} AS missing_fields) AS evidence"
     )
     between = matches.where("left_id != right_id").select("left_id", "right_id", evidence)
+    shared = matches.where("left_id = right_id").select("profile", "left_id", evidence)
+    ids = sightings.select("profile", "report_id").distinct()
     within = (
-        matches.where("left_id = right_id")
-        .join(sightings.select("profile", "report_id"), "profile")
+        lookup(ids, shared, ["profile"], spread_by="report_id")
         .where("left_id != report_id")
-        .select("left_id", "report_id", evidence)
+        .select("left_id", "report_id", "evidence")
     )
     return (
         between.union(within)

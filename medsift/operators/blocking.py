@@ -1,6 +1,7 @@
 """Candidate pairs for record matching, in a number that grows only linearly with the records."""
 
 from collections.abc import Sequence
+from functools import reduce
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
@@ -32,10 +33,14 @@ def candidate_pairs(
     a common one precisely. In a block that is still crowded after the last step, every record is
     paired with the lowest id.
     """
-    members = _memberships(records, id_column, routes)
+    starts = list(accumulate(map(len, routes), initial=0))
+    members = reduce(
+        DataFrame.union,
+        (_memberships(records, id_column, route, start) for route, start in zip(routes, starts)),
+    )
     blocks = materialize(members.groupBy("rule", "block", "parent").count().where("count > 1"))
     is_crowded = F.col("count") > block_size
-    last_rules = [end - 1 for end in accumulate(map(len, routes))]
+    last_rules = [start - 1 for start in starts[1:]]
     split = blocks.where(is_crowded).selectExpr("block AS parent")
     final = blocks.where(~is_crowded | F.col("rule").isin(last_rules))
     chosen = final.where("parent IS NULL").unionByName(final.join(split, "parent", "semi"))
@@ -56,19 +61,13 @@ def candidate_pairs(
     return pairs.where(F.col("left") < F.col("right"))
 
 
-def _memberships(records: DataFrame, id_column: str, routes: Sequence[Route]) -> DataFrame:
-    """Each ``id`` with its ``block`` under every ``rule``, and the block one step before that."""
-    blocks, first_rules = [], []
-    for route in routes:
-        first_rules.append(len(blocks))
-        block = str(len(blocks))
-        for step in route:
-            block = f"xxhash64({block}, {', '.join(step)})"
-            blocks.append(F.when(all_present(*route[0]), F.expr(block)))
-    parent = F.when(~F.col("rule").isin(first_rules), F.expr("blocks[rule - 1]"))
-    return (
-        records.select(F.col(id_column).alias("id"), F.array(*blocks).alias("blocks"))
-        .selectExpr("id", "blocks", "posexplode(blocks) AS (rule, block)")
-        .where("block IS NOT NULL")
-        .select("id", "rule", "block", parent.alias("parent"))
+def _memberships(records: DataFrame, id_column: str, route: Route, first_rule: int) -> DataFrame:
+    """Each ``id`` with its ``block`` under every ``rule`` of a route, and the block before that."""
+    steps, parent = [], "bigint(NULL)"
+    for rule, key in enumerate(accumulate(route), first_rule):
+        block = f"xxhash64({rule}, {', '.join(key)})"
+        steps.append(f"{rule}, {block}, {parent}")
+        parent = block
+    return records.where(all_present(*route[0])).selectExpr(
+        f"{id_column} AS id", f"stack({len(steps)}, {', '.join(steps)}) AS (rule, block, parent)"
     )

@@ -5,7 +5,8 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from medsift.workspace import materialize, materialize_with
+from medsift.operators.skew import lookup, measured
+from medsift.workspace import materialize_with
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -14,7 +15,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     Randomised contraction (Bögeholz et al., 2020): every node merges into the first of itself and
     its neighbours in a hashed order that changes with each step. The graph shrinks by a constant
     share per step whatever its shape, so a long chain takes a logarithmic number of steps. Only
-    minima are aggregated, and every join is between written tables, which Spark splits at a hub.
+    minima are aggregated and every join is a :func:`lookup`, so a hub overloads no task.
     """
     edges = links.toDF("node", "other").where("node != other")
     merges = []
@@ -22,18 +23,18 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges, left = materialize_with(edges, edges=F.count("*"))
         if merges and not left["edges"]:
             break
-        merges.append(materialize(_first_neighbours(edges, step)))
-        edges = _contract(edges, merges[-1])
+        merge, size = measured(_first_neighbours(edges, step))
+        merges.append(merge)
+        edges = _contract(edges, merge, size)
 
     roots = merges.pop()
     for merge in reversed(merges):
-        later = roots.toDF("into", "root")
-        roots = merge.join(later, "into", "left").selectExpr("node", "ifnull(root, into) AS into")
-        roots = materialize(roots)
+        merged_on = lookup(merge, roots.toDF("into", "root"), ["into"], spread_by="node")
+        roots = merged_on.selectExpr("node", "ifnull(root, into) AS into")
     components = roots.groupBy("into").agg(
         F.min("node").alias("smallest"), F.count("*").alias("size")
     )
-    return roots.join(materialize(components), "into").select("node", "smallest", "size")
+    return lookup(roots, components, ["into"], spread_by="node").drop("into")
 
 
 def _first_neighbours(edges: DataFrame, step: int) -> DataFrame:
@@ -44,10 +45,10 @@ def _first_neighbours(edges: DataFrame, step: int) -> DataFrame:
     return both_ways.groupBy("node").agg(F.expr(f"min(least({', '.join(ranked)})).name AS into"))
 
 
-def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
+def _contract(edges: DataFrame, merge: DataFrame, size: int) -> DataFrame:
+    half_moved = lookup(edges, merge.toDF("node", "one"), ["node"], "other", size)
     return (
-        edges.join(merge.toDF("node", "one"), "node")
-        .join(merge.toDF("other", "two"), "other")
+        lookup(half_moved, merge.toDF("other", "two"), ["other"], "node", size)
         .where("one != two")
         .selectExpr("least(one, two) AS node", "greatest(one, two) AS other")
         .distinct()

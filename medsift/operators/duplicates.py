@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from medsift.functions.reports import all_present, valid_date
 from medsift.operators.components import connected_components
+from medsift.operators.skew import lookup
 from medsift.session import task_slots
 from medsift.workspace import materialize
 
@@ -88,8 +89,8 @@ def case_clusters(reports: DataFrame) -> DataFrame:
         .where("anchor != last")
         .select(*CASE_FIELDS, "day", "anchor")
     )
-    links = sightings.join(materialize(shared_days), [*CASE_FIELDS, "day"])
-    clusters = connected_components(links.select("report_id", "anchor"))
+    links = lookup(sightings, shared_days, [*CASE_FIELDS, "day"], spread_by="report_id")
+    clusters = connected_components(links.select("report_id", "anchor").dropna())
     ids = reports.select("report_id").dropna().distinct()
     return ids.join(clusters, ids.report_id == clusters.node, "left").selectExpr(
         "report_id", "ifnull(smallest, report_id) AS cluster_id", "ifnull(size, 1) AS cluster_size"

@@ -18,8 +18,14 @@ from medsift.workspace import work_folder
 log = logging.getLogger(__name__)
 
 
+class UnknownCollection(KeyError):
+    """The store has no collection of that name."""
+
+
 @dataclass(frozen=True)
 class _Version:
+    """The part folders that make up a collection at one time."""
+
     number: int = 0
     parts: list[str] = field(default_factory=list)
     schema: dict = field(default_factory=dict)
@@ -76,7 +82,7 @@ class FolderStore:
         """Read a collection, or only the rows that its latest save or append brought."""
         version = self._current(name)
         if not version.number:
-            raise KeyError(f"No collection {name!r} in {self.root}")
+            raise UnknownCollection(f"No collection {name!r} in {self.root}")
         parts = version.parts[-1:] if last_part_only else version.parts
         schema = StructType.fromJson(version.schema)
         reader = self.spark.read.format(self.file_format).options(**self.options).schema(schema)

@@ -2,11 +2,12 @@
 
 import csv
 import random
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
-from medsift.functions.csv_text import is_well_quoted, split_fields
+from medsift.functions.csv_text import ends_in_quotes, is_well_quoted, split_fields
 from medsift.jobs.ingest import (
     QUARANTINE,
     REPORTS,
@@ -41,13 +42,16 @@ def awkward_texts(count: int) -> list[str]:
     return ["".join(chance.choices(pieces, k=chance.randint(1, 7))) for _ in range(count)]
 
 
-@pytest.fixture(params=["whole files", "block by block"])
+@pytest.fixture(params=["whole files", "split files", "block by block"])
 def read(request, spark):
     if request.param == "whole files":
         yield lambda path: read_reports(spark, str(path))
-    else:
+    elif request.param == "split files":
         with overridden(spark, TINY_BLOCKS):
             yield lambda path: read_reports(spark, str(path), max_whole_file_bytes=0)
+    else:
+        with overridden(spark, TINY_BLOCKS):
+            yield lambda path: parse_reports(read_records(spark, str(path)))
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
@@ -85,6 +89,36 @@ def test_a_stray_quote_does_not_swallow_later_records(read, tmp_path):
     assert_rows(read(tmp_path).select("report_id", "receive_date"), expected)
 
 
+@pytest.mark.parametrize(
+    "record, report_id, is_read_directly",
+    [
+        ('"a, ""b""",x', 'a, "b"', True),
+        ('"a\nb",x', "a\nb", False),
+        ('"a\rb",x', "a\rb", False),
+        (" \t", " \t", False),
+    ],
+)
+def test_a_large_file_is_read_directly_only_if_its_lines_are_its_records(
+    spark, tmp_path, record, report_id, is_read_directly
+):
+    write_csv(tmp_path / "a.csv", ["1", record, "  ", "2"], line_end="\r\n")
+    found = read_reports(spark, str(tmp_path), max_whole_file_bytes=0).select("report_id")
+    assert all(name.endswith(".csv") for name in found.inputFiles()) == is_read_directly
+    assert_rows(found, [("1",), (report_id,), ("2",)])
+
+
+@pytest.mark.parametrize("starts_in_quotes", [False, True])
+def test_a_line_is_left_open_exactly_when_a_csv_reader_reads_on(spark, starts_in_quotes):
+    def reads_on(line: str) -> bool:
+        opening = '"x' if starts_in_quotes else ""
+        return len(list(csv.reader([opening + line + "\n", "next\n"]))) == 1
+
+    lines = ["".join(chars) for length in range(8) for chars in product('",a', repeat=length)]
+    line = F.col("record_text")
+    found = records_of(spark, {"a": lines}).select(line, ends_in_quotes(line, starts_in_quotes))
+    assert_rows(found, [(text, reads_on(text)) for text in lines])
+
+
 def test_small_and_large_files_in_one_folder_are_each_read_once(spark, tmp_path):
     write_csv(tmp_path / "small.csv", [report(0)])
     write_csv(tmp_path / "nested" / "large.csv", [report(number) for number in range(1, 50)])

@@ -158,6 +158,12 @@ def test_the_command_line_fails_when_a_save_or_a_header_does(store, folders):
     assert main(["headers", "--input", folders[0]]) == 1
 
 
+def test_the_command_line_names_a_missing_input_or_collection(store, tmp_path, caplog):
+    assert main(["batch", "--input", str(tmp_path / "absent"), "--store", store.root]) == 1
+    assert main(["show", "unsaved", "--store", store.root]) == 1
+    assert "absent" in caplog.text and "unsaved" in caplog.text
+
+
 def test_the_command_line_saves_a_query_through_a_connector(spark, data_dirs, tmp_path):
     option = f"path={tmp_path}/{{name}}"
     target = ["--store", str(tmp_path), "--connector", "orc", "--option", option]

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from medsift.functions.fingerprints import fingerprint
+from medsift.operators import skew
 from medsift.operators.components import connected_components
 from medsift.operators.disproportionality import is_signal, pair_counts
 from medsift.operators.drug_names import preferred_names
@@ -64,7 +65,9 @@ def test_fingerprints_tell_apart_exactly_the_rows_that_differ(spark):
     assert [len(set(half)) for half in zip(*found)] == [len(different)] * 2
 
 
-def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
+@pytest.mark.parametrize("broadcast_bytes", [0, skew.MAX_BROADCAST_BYTES])
+def test_components_of_a_long_chain_a_hub_and_a_ring(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", broadcast_bytes)
     chain = [(f"c{n:03d}", f"c{n + 1:03d}") for n in range(150)]
     hub = [("h999", f"h{n:03d}") for n in range(60)]
     ring = [("r1", "r2"), ("r2", "r3"), ("r3", "r1"), ("r2", "r1"), ("r2", "r2")]
