@@ -7,6 +7,7 @@ file systems. The functions they run are nested, which ships them with the task.
 import logging
 import re
 from collections.abc import Iterator
+from hashlib import sha256
 from urllib.parse import quote
 from uuid import uuid4
 
@@ -15,10 +16,10 @@ from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medsift.functions.csv_text import first_field, header_line, self_contained
+from medsift.functions.csv_text import first_field, self_contained
 from medsift.operators.skew import banded_rank, id_bands
 from medsift.session import task_slots
-from medsift.sources.csv_records import data_records, file_headers, read_records
+from medsift.sources.csv_records import data_records, read_records, writable_headers
 from medsift.sources.files import Files
 from medsift.sources.store import FolderStore
 
@@ -26,6 +27,9 @@ log = logging.getLogger(__name__)
 
 CHUNK_SIZE = 5000
 
+# A longer source name is cut and given a hash, to fit the 255 bytes that file systems allow.
+_MAX_NAME_LENGTH = 180
+
 
 def split_exports(
     spark: SparkSession, input_path: str, staging: str, chunk_size: int = CHUNK_SIZE
@@ -44,11 +48,17 @@ def write_chunks(records: DataFrame, staging: str, chunk_size: int = CHUNK_SIZE)
     spark = records.sparkSession
     staging_uri = _arrow_uri(spark, staging)
 
+    def source_folder(file_name: str) -> str:
+        name = quote(file_name, safe="")
+        if len(name) > _MAX_NAME_LENGTH:
+            name = f"{name[:_MAX_NAME_LENGTH]}-{sha256(name.encode()).hexdigest()}"
+        return f"source={name}"
+
     def write_chunk(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("record_id")
         texts = rows["record_text"].to_pylist()
         chunk = rows.slice(0, 1).select(["file_name", "chunk_no"]).to_pylist()[0]
-        source = f"source={quote(chunk['file_name'], safe='')}"
+        source = source_folder(chunk["file_name"])
         chunk_name = f"chunk_{chunk['chunk_no']:04d}.csv"
         system, root = FileSystem.from_uri(staging_uri)
         system.create_dir(f"{root}/{source}")
@@ -137,12 +147,12 @@ def _assign_chunks(records: DataFrame, chunk_size: int) -> DataFrame:
     ranked = banded_rank(records, "rank", F.col("record_id"), id_bands("record_id"), ["file_name"])
     # The header has rank 1, so the first data record has rank 2.
     opens_chunk = F.expr(f"(rank - 2) % {chunk_size} = 0")
-    return data_records(ranked, file_headers(records)).select(
+    return data_records(ranked, writable_headers(records)).select(
         "file_name",
         F.expr(f"(rank - 2) DIV {chunk_size} + 1").alias("chunk_no"),
         "record_id",
         self_contained(F.col("record_text")).alias("record_text"),
-        F.when(opens_chunk, header_line(F.col("header"))).alias("header"),
+        F.when(opens_chunk, F.col("header")).alias("header"),
     )
 
 

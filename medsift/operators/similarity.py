@@ -1,9 +1,11 @@
 """Drugs with a similar profile of adverse events."""
 
 import math
+from collections.abc import Callable
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -48,7 +50,7 @@ def nearest_drugs(
         .drop("total", "holders", "other")
         .repartition(num_tasks, "low", "high")
         .groupBy("low", "high")
-        .applyInPandas(
+        .applyInArrow(
             _best_between_blocks(neighbours),
             "drug_name string, similar_drug string, similarity double, shared_events bigint",
         )
@@ -61,46 +63,58 @@ def nearest_drugs(
     )
 
 
-def _best_between_blocks(neighbours: int):
-    """The task function; nested, so that it ships with the task."""
+def _best_between_blocks(neighbours: int) -> Callable[[pa.Table], pa.Table]:
+    """The task function. Everything it needs is nested, so that it ships with the task."""
 
-    def slab(side: pd.DataFrame, start: int) -> np.ndarray:
-        inside = side[side.event.between(start, start + EVENTS_PER_SLAB - 1)]
-        matrix = np.zeros((side.drug.max() + 1, EVENTS_PER_SLAB))
-        matrix[inside.drug, inside.event - start] = inside.a
-        return matrix
+    class Block:
+        """The profiles of one block as a sparse matrix, with its drugs in order of name."""
 
-    def best(drugs: pd.Index, others: pd.Index, cosine: np.ndarray, shared: np.ndarray):
+        def __init__(self, rows: pa.Table, events: pa.Array):
+            self.names = rows["drug_name"].unique().sort()
+            self.drug = pc.index_in(rows["drug_name"], self.names).to_numpy()
+            self.event = pc.index_in(rows["adverse_event"], events).to_numpy()
+            self.count = rows["a"].to_numpy()
+            self.squared_norm = np.zeros(len(self.names))
+            self.squared_norm[self.drug] = rows["squared_norm"].to_numpy()
+
+        def slab(self, start: int) -> np.ndarray:
+            """The dense counts of ``EVENTS_PER_SLAB`` events, from ``start`` on."""
+            inside = (self.event >= start) & (self.event < start + EVENTS_PER_SLAB)
+            matrix = np.zeros((len(self.names), EVENTS_PER_SLAB))
+            matrix[self.drug[inside], self.event[inside] - start] = self.count[inside]
+            return matrix
+
+    def best(ours: Block, theirs: Block, cosine: np.ndarray, shared: np.ndarray) -> pa.Table:
         # Names are sorted, so a stable sort breaks ties by name.
         order = np.argsort(-cosine.round(RANKING_DECIMALS), axis=1, kind="stable")[:, :neighbours]
-        row, column = np.repeat(np.arange(len(drugs)), order.shape[1]), order.ravel()
+        row, column = np.repeat(np.arange(len(order)), order.shape[1]), order.ravel()
         found = {
-            "drug_name": drugs[row],
-            "similar_drug": others[column],
+            "drug_name": ours.names.take(row),
+            "similar_drug": theirs.names.take(column),
             "similarity": cosine[row, column],
             "shared_events": shared[row, column].astype("int64"),
         }
-        return pd.DataFrame(found)[found["shared_events"] > 0]
+        return pa.table(found).filter(found["shared_events"] > 0)
 
-    def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.assign(event=pd.factorize(rows.adverse_event)[0])
-        left, right = (
-            side.assign(drug=pd.factorize(side.drug_name, sort=True)[0])
-            for side in (rows[rows.block == rows.low], rows[rows.block == rows.high])
+    def compare(rows: pa.Table) -> pa.Table:
+        events = rows["adverse_event"].unique()
+        low, high = (
+            Block(rows.filter(pc.equal(rows["block"], rows[side])), events)
+            for side in ("low", "high")
         )
         dot = shared = 0
-        for start in range(0, rows.event.max() + 1, EVENTS_PER_SLAB):
-            ours, theirs = slab(left, start), slab(right, start)
-            dot += ours @ theirs.T
-            shared += (ours > 0).astype("float32") @ (theirs > 0).astype("float32").T
-        same_block = rows.low.iloc[0] == rows.high.iloc[0]
+        for start in range(0, len(events), EVENTS_PER_SLAB):
+            left, right = low.slab(start), high.slab(start)
+            dot += left @ right.T
+            shared += (left > 0).astype("float32") @ (right > 0).astype("float32").T
+        same_block = rows["low"][0] == rows["high"][0]
         if same_block:
             np.fill_diagonal(shared, 0)
-        ours, theirs = (side.groupby("drug_name").squared_norm.first() for side in (left, right))
-        cosine = np.where(shared > 0, np.minimum(dot / np.sqrt(np.outer(ours, theirs)), 1), -1)
-        forward = best(ours.index, theirs.index, cosine, shared)
+        norms = np.sqrt(np.outer(low.squared_norm, high.squared_norm))
+        cosine = np.where(shared > 0, np.minimum(dot / norms, 1), -1)
+        forward = best(low, high, cosine, shared)
         if same_block:
             return forward
-        return pd.concat([forward, best(theirs.index, ours.index, cosine.T, shared.T)])
+        return pa.concat_tables([forward, best(high, low, cosine.T, shared.T)])
 
     return compare

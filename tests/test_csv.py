@@ -38,7 +38,7 @@ BROKEN = ['7,"never closed', "8,bare\nbreak", '9,5" tablet,x', '10,"closed"early
 
 def awkward_texts(count: int) -> list[str]:
     chance = random.Random(3)
-    pieces = ['"', '""', ",", "\n", "\n\n", "\\", " ", "a", "é", "#", ',"', '",', "\t"]
+    pieces = ['"', '""', ",", "\n", "\n\n", "\\", " ", "a", "é", "#", ',"', '",', "\t", "\uffff"]
     return ["".join(chance.choices(pieces, k=chance.randint(1, 7))) for _ in range(count)]
 
 
@@ -77,12 +77,18 @@ def test_unfit_values_become_null_and_their_rows_stay(read, tmp_path):
 
 
 def test_fields_go_by_position_and_only_blank_lines_are_skipped(read, tmp_path):
-    write_csv(tmp_path / "a.csv", ["1,short", "", "   ", '"  "', "2,None" + ",5" * 40, HEADER])
+    write_csv(tmp_path / "a.csv", ["1,short", "", "   ", '"  "', "2,None" + ",5" * 30_000, HEADER])
     expected = [("1", "short", None), ("  ", None, None), ("2", "None", 5)]
     expected += [("report_id", "receive_date", None)]
     assert_rows(read(tmp_path).select("report_id", "receive_date", "report_age_days"), expected)
 
 
+def test_a_unicode_noncharacter_ends_no_record(read, tmp_path):
+    rows = [("1", "a\uffffb"), ("\uffff", "c"), ("3", "d")]
+    write_csv(tmp_path / "a.csv", [report(*row) for row in rows])
+    assert_rows(read(tmp_path).select("report_id", "suspect_drug"), rows)
+
+
 def test_a_stray_quote_does_not_swallow_later_records(read, tmp_path):
     write_csv(tmp_path / "a.csv", ['1,5" tablet', '2,"two\nlines"', '3,2" patch', "4,plain"])
     expected = [("1", '5" tablet'), ("2", "two\nlines"), ("3", '2" patch'), ("4", "plain")]
@@ -169,6 +175,13 @@ def test_a_broken_record_stays_one_row_and_harms_no_neighbour(spark, tmp_path):
     assert len(rows) == len(texts) and rows.count(("sound", "2020")) == len(BROKEN)
 
 
+def test_any_archived_file_name_and_header_can_be_restored(spark, tmp_path):
+    headers = {"\u6f22" * 200: HEADER, "": '"a\r\nb",c', "c:/*?": HEADER + "\r"}
+    records = records_of(spark, {name: [header, "1", "2"] for name, header in headers.items()})
+    found = read_reports(spark, restore_files(records, str(tmp_path / "csv")))
+    assert_rows(found.select("report_id"), [("1",), ("2",)] * 3)
+
+
 def test_an_export_replaces_the_one_before_and_loses_nothing(spark, read, tmp_path):
     texts = [*awkward_texts(120), "carriage\rreturn", "both\r\nkinds"]
     rows = reports(spark, [report(text, text, patient_age_years=1e-7) for text in texts] + [{}])

@@ -99,6 +99,12 @@ def test_chunks_do_not_depend_on_gaps_between_record_ids(spark, tmp_path, step):
     ]
 
 
+def test_sources_with_very_long_names_each_get_a_folder(spark, tmp_path):
+    files = {"\u6f22" * 80 + ending: ["id", ending] for ending in "ab"}
+    write_chunks(records_of(spark, files), str(tmp_path))
+    assert sorted(chunk_files(str(tmp_path)).values()) == ["id\na\n", "id\nb\n"]
+
+
 def test_chunks_are_delivered_in_order_and_once(spark, folders):
     source, staging, watched = folders
     split_exports(spark, source, staging, chunk_size=2)

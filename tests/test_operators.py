@@ -111,6 +111,12 @@ def test_equally_near_drugs_are_ordered_by_name_over_any_number_of_events(spark)
     assert_rows(found, [("D1", 1, "D0", 1.0, 2500), ("D1", 2, "D2", 1.0, 2500)])
 
 
+def test_names_that_differ_only_after_a_nul_character_stay_apart(spark):
+    rows = [("A\x00a", "x\x00a", 11), ("A\x00b", "x\x00b", 11), ("B", "x\x00b", 11)]
+    counts = spark.createDataFrame(rows, "drug_name string, adverse_event string, a bigint")
+    assert_rows(nearest_drugs(counts), [("A\x00b", 1, "B", 1.0, 1), ("B", 1, "A\x00b", 1.0, 1)])
+
+
 def test_pruning_long_lists_changes_no_cooccurrence(spark, data_dirs):
     found = cooccurrence(history(spark, data_dirs["odd"]), long_list=2)
     assert_rows(found, expected_by_sql("reaction_cooccurrence", data_dirs["odd"]))
