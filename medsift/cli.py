@@ -19,6 +19,7 @@ from medsift.operators.indicators import BATCH_INDICATORS
 from medsift.plans import all_queries
 from medsift.session import build_session
 from medsift.sources.csv_records import read_records
+from medsift.sources.csv_reports import export_reports
 from medsift.sources.store import ConnectorStore, FolderStore, Store, UnknownCollection
 from medsift.sources.tables import feed, feed_stream, history
 from medsift.streaming.indicators import watch_folder
@@ -144,6 +145,12 @@ def ingest(spark: SparkSession, args: Namespace) -> bool:
     return True
 
 
+def export(spark: SparkSession, args: Namespace) -> bool:
+    """Replace the store's CSV export of the history and print the folder that holds it."""
+    print(export_reports(history(spark, args.data), f"{args.store}/exports"))
+    return True
+
+
 def headers(spark: SparkSession, args: Namespace) -> bool:
     """Print the files whose header departs from the schema, and fail if there is one."""
     departing = check_headers(read_records(spark, args.input)).where("NOT conforms")
@@ -197,6 +204,7 @@ _COMMANDS = {
     deliver: ("--staging", "--watched", "--chunks"),
     run_all: ("--input", "--staging", "--watched", "--store", "--chunk-size"),
     ingest: ("--input", "--store", "--mode"),
+    export: ("--data", "--store"),
     headers: ("--input", "--rows"),
     collections: ("--store", "--superseded"),
     show: ("collection", *_ANY_STORE, "--rows"),

@@ -1,23 +1,21 @@
 """Load CSV exports into typed tables, tolerantly or strictly, so that they are parsed only once."""
 
 import logging
-from functools import partial
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from medsift.operators.csv_checks import judge_records
 from medsift.schema import REPORT_COLUMNS
-from medsift.session import run_together
 from medsift.sources.csv_reports import parse_reports_by_header, read_reports
-from medsift.sources.store import FolderStore, Store
-from medsift.workspace import cached
+from medsift.sources.store import FolderStore
 
 log = logging.getLogger(__name__)
 
 REPORTS = "reports"
 SOUND_REPORTS = "sound_reports"
 QUARANTINE = "quarantine"
+QUARANTINE_COLUMNS = ("record_id", "file_name", "reason", "bad_column", "record_text")
 
 
 def load_tolerantly(input_folder: str, store: FolderStore) -> int:
@@ -31,13 +29,19 @@ def load_by_header(records: DataFrame, store: FolderStore) -> int:
     return _save_reports(parse_reports_by_header(records), store)
 
 
-def load_strictly(records: DataFrame, store: Store) -> None:
-    """Replace ``SOUND_REPORTS`` and ``QUARANTINE``. Each data record ends up in exactly one."""
-    with cached(judge_records(records)) as judged:
-        sound = judged.where("reason IS NULL").select(*REPORT_COLUMNS)
-        faulty = judged.where("reason IS NOT NULL").drop(*REPORT_COLUMNS)
-        saves = partial(store.save, SOUND_REPORTS, sound), partial(store.save, QUARANTINE, faulty)
-        run_together(store.spark, saves)
+def load_strictly(records: DataFrame, store: FolderStore) -> None:
+    """Replace ``SOUND_REPORTS`` and ``QUARANTINE``. Each data record ends up in exactly one.
+
+    Records are parsed once and go straight to their output, so nothing is cached or shuffled.
+    """
+    is_faulty = F.col("reason").isNotNull()
+    routed = judge_records(records).select(
+        F.when(is_faulty, QUARANTINE).otherwise(SOUND_REPORTS).alias("collection"),
+        *(F.when(is_faulty, F.col(name)).alias(name) for name in QUARANTINE_COLUMNS),
+        *REPORT_COLUMNS,
+    )
+    columns = {SOUND_REPORTS: REPORT_COLUMNS, QUARANTINE: QUARANTINE_COLUMNS}
+    store.save_split(routed, "collection", columns)
 
 
 def _save_reports(reports: DataFrame, store: FolderStore) -> int:

@@ -46,6 +46,7 @@ def publish(
     """
     # Sorting lets each save skip the cached blocks of the other groupings.
     with cached(tallies.sortWithinPartitions("grouped_by")) as tallies:
+        # One row for each grouping of the set.
         sizes = tallies.groupBy("grouped_by").agg(F.count("*"), F.sum("num_rows")).collect()
         if not sizes:
             return Publication(0, [])

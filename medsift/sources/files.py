@@ -4,6 +4,9 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# A moved file keeps its time stamp, and by default a stream ignores one that is a week old.
+FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
+
 
 class Files:
     """Small-file access to the file system that holds ``location``, with Spark's own settings."""
@@ -18,6 +21,7 @@ class Files:
         return self._system.makeQualified(self._path(path)).toUri().toString()
 
     def is_folder(self, path: str) -> bool:
+        """True if the path exists and is a folder."""
         return self._system.isDirectory(self._path(path))
 
     def names(self, folder: str) -> list[str]:
@@ -28,6 +32,7 @@ class Files:
         return sorted(name for name in found if not name.startswith((".", "_")))
 
     def make_folder(self, folder: str) -> None:
+        """Make a folder and its parents, unless they exist."""
         self._system.mkdirs(self._path(folder))
 
     def make_temporary_folder(self, folder: str) -> None:
@@ -38,6 +43,7 @@ class Files:
         self._system.deleteOnExit(self._path(folder))
 
     def read_text(self, path: str) -> str:
+        """The content of a small UTF-8 file."""
         stream = self._system.open(self._path(path))
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -56,6 +62,13 @@ class Files:
         if self._system.exists(target) or not self._system.rename(draft, target):
             raise FileExistsError(path)
 
+    def move(self, source: str, target: str) -> None:
+        """Give a file or folder a path that is not yet taken."""
+        path = self._path(target)
+        self._system.mkdirs(path.getParent())
+        if self._system.exists(path) or not self._system.rename(self._path(source), path):
+            raise OSError(f"Could not move {source} to {target}.")
+
     def remove(self, path: str) -> None:
         """Remove a file or folder. Callers pass only what they made themselves in this run."""
         self._system.delete(self._path(path), True)

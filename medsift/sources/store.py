@@ -3,7 +3,7 @@
 import json
 import logging
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import partial
 from uuid import uuid4
@@ -66,11 +66,26 @@ class FolderStore:
 
     def save(self, name: str, rows: DataFrame, note: dict | None = None) -> None:
         """Replace a collection. ``note`` is small JSON data that is published with the rows."""
-        self._publish(name, rows, note, keep_earlier=False)
+        self._publish(name, self._write_part(name, rows), rows.schema, note)
 
     def append(self, name: str, rows: DataFrame, note: dict | None = None) -> None:
         """Add rows to a collection without rewriting those it has."""
-        self._publish(name, rows, note, keep_earlier=True)
+        self._publish(name, self._write_part(name, rows), rows.schema, note, keep_earlier=True)
+
+    def save_split(self, rows: DataFrame, by: str, columns: Mapping[str, Sequence[str]]) -> None:
+        """Replace several collections in one pass. The column ``by`` names each row's collection.
+
+        ``columns`` says which columns each collection shows.
+        """
+        draft = f"{self.root}/_draft-{uuid4().hex}"
+        rows.write.format(self.file_format).options(**self.options).partitionBy(by).save(draft)
+        for name, shown in columns.items():
+            written, part = f"{draft}/{by}={name}", _new_part()
+            # Spark makes no folder for a collection without rows.
+            self._files.make_folder(written)
+            self._files.move(written, f"{self._folder(name)}/{part}")
+            self._publish(name, part, rows.select(*shown).schema)
+        self._files.remove(draft)
 
     def stream_folder(self, name: str, schema: StructType) -> str:
         """The folder for a collection that Spark's file sink fills and keeps its own log of."""
@@ -130,13 +145,23 @@ class FolderStore:
         text = json.dumps(asdict(version))
         self._files.write_text(self._version_file(name, version.number), text)
 
-    def _publish(self, name: str, rows: DataFrame, note: dict | None, keep_earlier: bool) -> None:
-        earlier = self._current(name)
-        part = f"part-{uuid4().hex}"
+    def _write_part(self, name: str, rows: DataFrame) -> str:
+        part = _new_part()
         writer = rows.write.format(self.file_format).options(**self.options)
         writer.save(f"{self._folder(name)}/{part}")
+        return part
+
+    def _publish(
+        self,
+        name: str,
+        part: str,
+        schema: StructType,
+        note: dict | None = None,
+        keep_earlier: bool = False,
+    ) -> None:
+        earlier = self._current(name)
         parts = [*earlier.parts, part] if keep_earlier else [part]
-        version = _Version(earlier.number + 1, parts, rows.schema.jsonValue(), note or {})
+        version = _Version(earlier.number + 1, parts, schema.jsonValue(), note or {})
         self._make_current(name, version)
         self._own_parts.add(part)
         self._own_versions.setdefault(name, []).append(version)
@@ -153,6 +178,10 @@ class FolderStore:
                 self._own_parts.remove(part)
 
 
+def _new_part() -> str:
+    return f"part-{uuid4().hex}"
+
+
 def temporary_store(spark: SparkSession) -> FolderStore:
     """An empty store on shared storage that lasts until the application ends."""
     return FolderStore(spark, work_folder(spark, "store"))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from medsift.schema import FEED_SCHEMA, RECORD_SCHEMA, REPORT_SCHEMA
 from medsift.session import task_slots
+from medsift.sources.files import FILES_OF_ANY_AGE
 
 BYTES_PER_TASK_AND_BATCH = 256 * 1024 * 1024
 
@@ -23,7 +24,7 @@ def feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     batch_bytes = BYTES_PER_TASK_AND_BATCH * task_slots(spark)
     reader = spark.readStream.schema(FEED_SCHEMA).option("maxBytesPerTrigger", batch_bytes)
     # As a pattern the path may be a single file too; Spark takes a plain one only for a folder.
-    return reader.parquet(f"{data_dir}/{{report_feed.parquet}}")
+    return reader.options(**FILES_OF_ANY_AGE).parquet(f"{data_dir}/{{report_feed.parquet}}")
 
 
 def export_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -195,3 +195,10 @@ def test_the_command_line_merges_a_feed_once_however_often_it_is_run(spark, data
     assert store.load("reports_without_id").count() == 13
     assert_rows(store.load("pair_scores").select("num_rows"), [(13,)])
     assert spark.read.parquet(f"{store.root}/monthly_archive").count() == 12
+
+
+def test_the_batch_job_can_read_what_the_command_line_exports(data_dirs, store, capsys):
+    assert main(["export", "--data", data_dirs["sf0.001"], "--store", store.root]) == 0
+    run_batch(capsys.readouterr().out.strip(), store)
+    expected = run_sql(sql_statements()["risk_score"], data_dirs["sf0.001"])
+    assert_rows(store.load("risk_score"), tuples(expected))

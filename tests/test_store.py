@@ -60,6 +60,16 @@ def test_a_run_removes_nothing_that_an_earlier_run_wrote(spark, store):
     assert earlier < unused == set(store.superseded("numbers"))
 
 
+def test_a_split_save_replaces_each_collection_even_with_nothing(spark, store):
+    store.save("none", spark.range(1))
+    rows = spark.range(3).selectExpr("id", "-id AS minus", "if(id = 1, 'odd', 'even') AS kind")
+    store.save_split(rows, "kind", {"odd": ["minus"], "even": ["id"], "none": ["id"]})
+    assert_rows(store.load("odd"), [(-1,)])
+    assert_rows(store.load("even"), [(0,), (2,)])
+    assert store.load("none").isEmpty()
+    assert sorted(path.name for path in Path(store.root).iterdir()) == ["even", "none", "odd"]
+
+
 def test_appended_parts_all_stay(spark, store):
     for number in range(4):
         store.append("log", spark.range(number, number + 1), {"last": number})

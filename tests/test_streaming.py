@@ -17,7 +17,7 @@ from medsift.plans.streams.queries import approx_frequent_pairs
 from medsift.sources.csv_reports import stream_reports
 from medsift.sources.store import FolderStore
 from medsift.sources.tables import feed, feed_stream, history
-from medsift.streaming import alerts, archive, intake, runner
+from medsift.streaming import archive, intake, runner
 from medsift.streaming.current_cases import CURRENT_RISK, start_current_risk
 from medsift.streaming.frequent_pairs import FREQUENT_PAIRS, PAIR_COUNTERS, start_frequent_pairs
 from medsift.streaming.indicators import start_indicators, watch_folder
