@@ -4,14 +4,15 @@ Spark's state store remembers every case. A newer version takes the older one ou
 manufacturer's totals and adds itself, so the work of a micro-batch follows its own size and not
 the number of cases on record.
 
-Cases are kept in pages of ids that differ only in their last three characters. A page cannot
-outgrow that (1,000 numeric ids), and consecutive ids share one state access and one Python call.
+Cases are kept in pages of ids that differ only in their last four characters. A page cannot
+outgrow that (10,000 numeric ids), and consecutive ids share one state access and one Python call.
 """
 
-from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -31,10 +32,16 @@ from medsift.streaming.runner import (
 
 CURRENT_RISK = "current_risk_by_manufacturer"
 
-_VERSION = ["report_id", "arrival_id", "manufacturer", "seriousness_score"]
-_PAGE_SCHEMA = (
-    "report_ids array<string>, arrival_ids array<bigint>, manufacturers array<string>,"
-    " scores array<double>"
+PAGE_SUFFIX_LENGTH = 4
+
+# A page is stored as an Arrow table of these columns.
+_VERSION = pa.schema(
+    {
+        "report_id": pa.string(),
+        "arrival_id": pa.int64(),
+        "manufacturer": pa.string(),
+        "seriousness_score": pa.float64(),
+    }
 )
 _CHANGE_SCHEMA = "manufacturer string, num_reports bigint, score_sum double"
 
@@ -58,7 +65,8 @@ def start_current_risk(
         )
         store.save(CURRENT_RISK, totals, {"batch_id": batch_id})
 
-    versions = to_frame(arrivals, "arrival_id").where("report_id IS NOT NULL").select(*_VERSION)
+    frame = to_frame(arrivals, "arrival_id")
+    versions = frame.where("report_id IS NOT NULL").select(*_VERSION.names)
     writer = _changes_to_totals(versions).writeStream.outputMode("append").foreachBatch(apply)
     return start(writer, store, CURRENT_RISK, settings)
 
@@ -69,43 +77,55 @@ def current_risk(store: FolderStore) -> DataFrame:
 
 
 def _changes_to_totals(versions: DataFrame) -> DataFrame:
-    """What a stream of case versions adds to, and takes from, each manufacturer's totals."""
+    """What a stream of case versions adds to, and takes from, each manufacturer's totals.
+
+    The functions that tasks run are nested, which ships them with the task.
+    """
+
+    def newest(versions: pa.Table) -> pa.Table:
+        in_order = versions.sort_by([("arrival_id", "descending")])
+        ids = in_order["report_id"]
+        return in_order.take(pc.index_in(ids.unique(), ids))
 
-    def newest_only(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Thin out versions before the shuffle, so that one much-repeated id floods no task."""
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Drop outdated versions before the shuffle, so that a much-repeated id floods no task."""
         for batch in batches:
-            yield batch.sort_values("arrival_id").drop_duplicates("report_id", keep="last")
+            yield from newest(pa.Table.from_batches([batch])).to_batches()
+
+    def totals(cases: pa.Table, sign: int) -> pa.Table:
+        sums = cases.group_by("manufacturer").aggregate(
+            [("report_id", "count"), ("seriousness_score", "sum")]
+        )
+        return pa.table(
+            {
+                "manufacturer": sums["manufacturer"],
+                "num_reports": pc.multiply(sums["report_id_count"], sign),
+                "score_sum": pc.multiply(sums["seriousness_score_sum"], sign),
+            }
+        )
 
     def revise(
         _: tuple, batches: Iterator[pd.DataFrame], page: GroupState
     ) -> Iterator[pd.DataFrame]:
-        cases = {version[0]: version for version in zip(*page.get)} if page.exists else {}
-        counts, scores = Counter(), Counter()
-
-        def book(version: tuple, sign: int) -> None:
-            *_, manufacturer, score = version
-            counts[manufacturer] += sign
-            scores[manufacturer] += sign * score
-
+        before = _VERSION.empty_table()
+        if page.exists:
+            before = pa.ipc.open_stream(bytes(page.get[0])).read_all()
+        after = before
         for batch in batches:
-            for version in zip(*(batch[name].tolist() for name in _VERSION)):
-                report_id, arrival_id, *_ = version
-                known = cases.get(report_id)
-                if known and known[1] >= arrival_id:
-                    continue
-                if known:
-                    book(known, -1)
-                book(version, +1)
-                cases[report_id] = version
-        page.update(tuple(map(list, zip(*cases.values()))))
-        changes = [(name, count, scores[name]) for name, count in counts.items()]
-        yield pd.DataFrame(changes, columns=["manufacturer", "num_reports", "score_sum"])
-
+            arrived = pa.Table.from_pydict({name: batch[name] for name in _VERSION.names}, _VERSION)
+            after = newest(pa.concat_tables([after, arrived]))
+        stored = pa.BufferOutputStream()
+        with pa.ipc.new_stream(stored, _VERSION) as writer:
+            writer.write_table(after)
+        page.update((stored.getvalue().to_pybytes(),))
+        yield pa.concat_tables([totals(before, -1), totals(after, +1)]).to_pandas()
+
+    page = F.expr(f"left(report_id, length(report_id) - {PAGE_SUFFIX_LENGTH})")
     return (
-        versions.mapInPandas(newest_only, versions.schema)
-        .withColumn("page", F.expr("left(report_id, length(report_id) - 3)"))
+        versions.mapInArrow(thin_out, versions.schema)
+        .withColumn("page", page)
         .groupBy("page")
         .applyInPandasWithState(
-            revise, _CHANGE_SCHEMA, _PAGE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+            revise, _CHANGE_SCHEMA, "cases binary", "append", GroupStateTimeout.NoTimeout
         )
     )
