@@ -6,6 +6,7 @@ without labels. A pair's match weight is the sum of log2(m/u), in which a missin
 """
 
 import logging
+import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -70,12 +71,14 @@ FIELDS = tuple(comparison.field for comparison in COMPARISONS)
 
 # Two staggered calendars: reports up to 16 days apart share a period in at least one.
 _PERIODS = ("floor(day / 32)", "floor((day + 16) / 32)")
+# Where the age is missing, the weight tells patients apart instead.
+_BODY = "ifnull(age, -weight)"
 
 # Each route finds the duplicates that agree on its keys, whatever happened to the other fields.
 ROUTES = (
     (("drug", "event", _PERIODS[0]), ("sex", "country"), ("num_drugs", "seriousness"), ("age",)),
     (("drug", "event", _PERIODS[1]), ("num_drugs", "seriousness"), ("sex", "country"), ("weight",)),
-    (("drug", "age", "country"), ("sex", "num_drugs"), ("weight", _PERIODS[1]), ("seriousness",)),
+    (("drug", _BODY, "country"), ("sex", "num_drugs"), ("weight", _PERIODS[1]), ("seriousness",)),
     (("event", "age", "sex"), ("country", "num_drugs"), ("weight", _PERIODS[0]), ("drug",)),
 )
 
@@ -186,7 +189,7 @@ def _learn_weight(compared: DataFrame) -> str:
         .sort_by([(name, "ascending") for name in ("rule", *FIELDS)])
     )
     rule, count = patterns["rule"].to_numpy(), patterns["count"].to_numpy()
-    keyed = [{"day" if part in _PERIODS else part for part in key} for key in rules]
+    keyed = [re.findall(r"\w+", " ".join(key)) for key in rules]
     levels = [
         np.where(np.array([field in key for key in keyed])[rule], -1, patterns[field].to_numpy())
         for field in FIELDS
