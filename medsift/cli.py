@@ -96,7 +96,7 @@ def merge(spark: SparkSession, args: Namespace) -> bool:
     store = FolderStore(spark, args.store)
     on_record, delivered = history(spark, args.data), feed(spark, args.data)
     if args.table == "cases":
-        if case_table.CASE_VERSIONS not in store:
+        if not case_table.has_cases(store):
             case_table.load_cases(on_record, store)
         case_table.merge_cases(delivered, store)
     elif args.table == "scores":

@@ -31,6 +31,11 @@ PRECEDENCE = ("received_on", "arrival_id", "seriousness_score", "suspect_drug",
 _REPLACES_NOTHING = "int(NULL) AS replaces"
 
 
+def has_cases(store: FolderStore) -> bool:
+    """True once :func:`load_cases` has run to its end."""
+    return CASE_VERSIONS in store and UNIDENTIFIED in store
+
+
 def load_cases(history: DataFrame, store: FolderStore) -> None:
     """Start the table from the history. Rows without an id go to ``UNIDENTIFIED``."""
     versions = _versions(history, F.lit(None).cast("bigint"))

@@ -16,6 +16,8 @@ BLOCK_SIZE = 12
 # A route is a series of steps, each naming the SQL expressions that it adds to the block key.
 Route = Sequence[tuple[str, ...]]
 
+_BLOCK = ["rule", "block", "parent"]
+
 
 def block_rules(routes: Sequence[Route]) -> list[tuple[str, ...]]:
     """The whole key after each step of each route. A pair's ``rule`` is a position in this list."""
@@ -38,14 +40,15 @@ def candidate_pairs(
         DataFrame.union,
         (_memberships(records, id_column, route, start) for route, start in zip(routes, starts)),
     )
-    blocks = materialize(members.groupBy("rule", "block", "parent").count().where("count > 1"))
+    blocks = materialize(members.groupBy(*_BLOCK).count().where("count > 1"))
     is_crowded = F.col("count") > block_size
     last_rules = [start - 1 for start in starts[1:]]
     split = blocks.where(is_crowded).selectExpr("block AS parent")
     final = blocks.where(~is_crowded | F.col("rule").isin(last_rules))
-    chosen = final.where("parent IS NULL").unionByName(final.join(split, "parent", "semi"))
+    outermost = final.where(F.col("rule").isin(starts))
+    chosen = outermost.unionByName(final.join(split, "parent", "semi"))
     # Nothing follows this join in its stage, which leaves Spark free to split a dominant block.
-    placed = materialize(members.join(materialize(chosen.select("block", "count")), "block"))
+    placed = materialize(members.join(materialize(chosen), _BLOCK))
 
     among_few = (
         placed.where(~is_crowded)
@@ -63,7 +66,7 @@ def candidate_pairs(
 
 def _memberships(records: DataFrame, id_column: str, route: Route, first_rule: int) -> DataFrame:
     """Each ``id`` with its ``block`` under every ``rule`` of a route, and the block before that."""
-    steps, parent = [], "bigint(NULL)"
+    steps, parent = [], "0L"
     for rule, key in enumerate(accumulate(route), first_rule):
         block = f"xxhash64({rule}, {', '.join(key)})"
         steps.append(f"{rule}, {block}, {parent}")

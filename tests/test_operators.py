@@ -152,7 +152,10 @@ def test_the_signal_rule_is_exact_at_its_thresholds_for_huge_counts(spark):
     tables += [(10**11, 10**11, 10**11, 3 * 10**11)]
     tables += [(10**11, 10**11, 10**11, 3 * 10**11 - 1)]
     tables += product(range(3, 9), range(9), range(1, 9), range(13))
-    for b, c in [(700_001, 900_007), (10**6, 10**6), (40, 55)]:
+    # Among so many borderline tables, some lie closer to the limit than floating point can tell.
+    near_ties = [(900_000 + step, 10**6) for step in range(100)]
+    near_ties += [(4 * 10**10 + step, 20) for step in range(100)]
+    for b, c in [(700_001, 900_007), (10**6, 10**6), (40, 55), *near_ties]:
         low, high = 0, 10**12
         while high - low > 1:
             middle = (low + high) // 2
