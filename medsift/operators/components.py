@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from medsift.operators.skew import lookup, measured
-from medsift.workspace import materialize_with
+from medsift.workspace import materialize, materialize_with, release
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -17,24 +17,28 @@ def connected_components(links: DataFrame) -> DataFrame:
     share per step whatever its shape, so a long chain takes a logarithmic number of steps. Only
     minima are aggregated and every join is a :func:`lookup`, so a hub overloads no task.
     """
-    edges = links.toDF("node", "other").where("node != other")
+    edges = materialize(links.toDF("node", "other").where("node != other"))
     merges = []
     for step in count():
-        edges, left = materialize_with(edges, edges=F.count("*"))
-        if merges and not left["edges"]:
+        merges.append(measured(_first_neighbours(edges, step)))
+        spent = edges
+        edges, left = materialize_with(_contract(edges, *merges[-1]), edges=F.count("*"))
+        release(spent)
+        if not left["edges"]:
             break
-        merge, size = measured(_first_neighbours(edges, step))
-        merges.append(merge)
-        edges = _contract(edges, merge, size)
-
-    roots = merges.pop()
-    for merge in reversed(merges):
-        merged_on = lookup(merge, roots.toDF("into", "root"), ["into"], spread_by="node")
-        roots = merged_on.selectExpr("node", "ifnull(root, into) AS into")
+    release(edges)
+
+    roots, size = merges.pop()
+    for merge, _ in reversed(merges):
+        spent = roots
+        merged_on = lookup(merge, roots.toDF("into", "root"), ["into"], "node", size)
+        roots, size = measured(merged_on.selectExpr("node", "ifnull(root, into) AS into"))
+        release(spent, merge)
     components = roots.groupBy("into").agg(
         F.min("node").alias("smallest"), F.count("*").alias("size")
     )
-    return lookup(roots, components, ["into"], spread_by="node").drop("into")
+    # Every component has two nodes or more, so their table is no larger than that of the nodes.
+    return lookup(roots, components, ["into"], "node", size).drop("into")
 
 
 def _first_neighbours(edges: DataFrame, step: int) -> DataFrame:

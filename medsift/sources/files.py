@@ -44,19 +44,27 @@ class Files:
 
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
+        return self.read_bytes(path).decode()
+
+    def read_bytes(self, path: str) -> bytes:
+        """The content of a small file."""
         stream = self._system.open(self._path(path))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
     def write_text(self, path: str, text: str) -> None:
+        """Write a new UTF-8 file so that it appears whole or not at all."""
+        self.write_bytes(path, text.encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
         """Write a new file so that it appears whole or not at all."""
         target = self._path(path)
         draft = self._path(target.getParent(), f".draft-{uuid4().hex}")
         stream = self._system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._system.exists(target) or not self._system.rename(draft, target):

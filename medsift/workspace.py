@@ -4,12 +4,15 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from medsift.session import is_local
 from medsift.sources.files import Files
 
+_table_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -37,9 +40,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     broadcast only if it is small, and is otherwise open to adaptive skew splitting.
     """
     spark = rows.sparkSession
-    folder = f"{work_folder(spark, 'table')}/rows"
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    folder = work_folder(spark, "table")
+    rows.write.parquet(f"{folder}/rows")
+    table = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    _table_folders[table] = folder
+    return table
 
 
 def materialize_with(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict]:
@@ -49,6 +54,13 @@ def materialize_with(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict
     return materialize(observed), observation.get
 
 
+def release(*tables: DataFrame) -> None:
+    """Remove tables that :func:`materialize` returned and that nothing will read again."""
+    for table in tables:
+        folder = _table_folders.pop(table)
+        Files(table.sparkSession, folder).remove(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached for the actions inside a block."""
