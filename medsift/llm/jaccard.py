@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from medsift.llm.arrays import changes, flat_bytes, flat_list, list_column, offsets_of, sums
 from medsift.llm.hashing import find_words, ngram_hashes, not_space
 from medsift.llm.set_filters import OrderedSets, prefix_length
-from medsift.llm.shards import Answers, ShardedJoin, store_blocks
+from medsift.llm.shards import Answers, store_blocks, with_repeat_counts
 from medsift.llm.tasks import map_slices, staged, text_hash, texts
 from medsift.operators.components import connected_components
 from medsift.operators.skew import lookup, salted_lookup
@@ -131,13 +131,14 @@ def _ordered_sets(rows: DataFrame, width: int, percent: int) -> DataFrame:
         found = [sizes, kinds, families, list_column(shared, bounds)]
         return [batch["doc_id"], batch["text_hash"], *found]
 
-    join = ShardedJoin(blocks, expected)
-    answers = join.count_repeats(lambda batch: _shingle_sets(batch, width)[0] >> cut)
+    def short_hashes(batch: pa.RecordBatch) -> np.ndarray:
+        return _shingle_sets(batch, width)[0] >> cut
+
     schema = (
         "doc_id long, text_hash long, n_shingles long, kind binary, family long, shared array<long>"
     )
-    sets = staged(join.apply(answers, order_sets, schema))
-    release(blocks.table, answers)
+    sets = with_repeat_counts(blocks, expected, short_hashes, order_sets, schema)
+    release(blocks.table)
     return sets
 
 

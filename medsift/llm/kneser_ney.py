@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from medsift.llm.arrays import changes, flat_bytes, flat_list, list_column, offsets_of, owners, sums
 from medsift.llm.hashing import ODD_MULTIPLIER, find_words, mix, not_space
-from medsift.llm.shards import Answers, ShardedJoin, store_blocks
+from medsift.llm.shards import Answers, store_blocks, with_table_values
 from medsift.llm.tasks import BATCH_BYTES, map_slices, slices, staged, staged_with
 from medsift.workspace import release
 
@@ -40,6 +40,8 @@ _BEGIN, _END, _FIRST_SHAPE, _FIRST_WORD = 1, 2, 3, 259
 _PLAIN_SHAPES = 128
 # Where too few counts leave a discount undefined, those for 1, 2 and more occurrences are these.
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
+# About how much text of a large corpus gives rise to one requested key per wave.
+_BYTES_PER_REQUEST = 32
 _STATISTICS = ("count", "total", "once", "twice", "more")
 
 
@@ -114,11 +116,10 @@ def perplexities(models: NgramModels, rows: DataFrame) -> DataFrame:
         return [*(batch[name] for name in passed.names), n_words, known]
 
     blocks = store_blocks(rows, lambda batch: _encoded(batch, vocabulary.value), BLOCK_BYTES)
-    join = ShardedJoin(blocks, models.n_ngrams + blocks.text_bytes // 16)
-    answers = join.look_up(needed_keys, models.counts)
+    expected = models.n_ngrams + blocks.text_bytes // _BYTES_PER_REQUEST
     schema = ", ".join(filter(None, [passed.toDDL(), "n_words long, perplexity double"]))
-    scored = staged(join.apply(answers, score_block, schema))
-    release(blocks.table, answers)
+    scored = with_table_values(blocks, models.counts, expected, needed_keys, score_block, schema)
+    release(blocks.table)
     return scored
 
 

@@ -35,7 +35,7 @@ from medsift.llm.arrays import (
 )
 from medsift.llm.hashing import ODD_MULTIPLIER, eight_bytes, mix
 from medsift.llm.run_index import RunLengthIndex
-from medsift.llm.shards import Answers, Blocks, ShardedJoin, map_blocks, store_blocks
+from medsift.llm.shards import Answers, Blocks, map_blocks, store_blocks, with_repeat_counts
 from medsift.llm.tasks import arrow_schema, map_slices, staged, staged_with, texts
 from medsift.operators.skew import lookup, measured
 from medsift.session import task_slots
@@ -90,11 +90,11 @@ def _possible_repeats(blocks: Blocks, length: int) -> DataFrame:
         starts, ends = starts[long], ends[long]
         return [np.repeat(answers.block, len(starts)), starts, _excerpts(data, starts, ends)]
 
-    join = ShardedJoin(blocks, expected)
-    answers = join.count_repeats(lambda batch: _probes(batch, key_bits)[1])
-    stretches = staged(join.apply(answers, between_unique_probes, f"{_PLACE}, content binary"))
-    release(answers)
-    return stretches
+    def probe_keys(batch: pa.RecordBatch) -> np.ndarray:
+        return _probes(batch, key_bits)[1]
+
+    schema = f"{_PLACE}, content binary"
+    return with_repeat_counts(blocks, expected, probe_keys, between_unique_probes, schema)
 
 
 def _probes(batch: pa.RecordBatch, key_bits: int) -> tuple[np.ndarray, np.ndarray]:

@@ -4,10 +4,11 @@ A Spark row per occurrence of an n-gram would shuffle many times the corpus, and
 occurrence of a common n-gram to one task. Here a *block* of documents names each of its keys once,
 in one packed row per *shard* of the key space. A shard answers each block with the counts that it
 needs, and the answers are grouped with their block again. However common a key is, its shard sees
-it once per block.
+it once per block. Keys are non-negative 64-bit integers.
 """
 
 from collections.abc import Callable
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -18,11 +19,17 @@ from pyspark.sql import functions as F
 
 from medsift.llm.arrays import binary_column, flat_bytes, offsets_of, owners, run_offsets
 from medsift.llm.tasks import arrow_schema, map_slices, staged, staged_with
+from medsift.workspace import release
 
 BLOCK_BYTES = 4 * 1024 * 1024
 KEYS_PER_SHARD = 1_000_000
+WAVE_BYTES = 256 * 1024 * 1024
+MAX_WAVES = 4
 
 KeysOf = Callable[[pa.RecordBatch], np.ndarray]
+WithAnswers = Callable[[pa.RecordBatch, "Answers"], list]
+
+_REQUEST = "block long, shard long, keys binary, count binary"
 
 
 class Blocks(NamedTuple):
@@ -70,75 +77,68 @@ def store_blocks(
     return Blocks(table, found["text_bytes"] or 0)
 
 
-class ShardedJoin:
-    """One exchange between blocks and shards. Keys are non-negative 64-bit integers."""
-
-    def __init__(self, blocks: Blocks, expected_keys: int):
-        self._blocks = blocks.table.select("block", "content")
-        self._spark = blocks.table.sparkSession
-        # With an odd number of shards, every bit of a key has a say in its shard.
-        self._shards = (expected_keys // KEYS_PER_SHARD + 1) | 1
-
-    def count_repeats(self, keys_of: KeysOf) -> DataFrame:
-        """Answers that give the corpus-wide ``count`` of every key that occurs more than once."""
-        schema = "block long, shard long, keys binary, count binary"
-        layout = arrow_schema(self._spark, schema)
-
-        def count_shard(requests: pa.Table) -> pa.Table:
-            keys, message = _unpack_sorted(requests["keys"])
-            codes, _ = pd.factorize(keys)
-            counts = np.bincount(codes, _unpack(requests["count"])[0]).astype(np.int64)[codes]
-            wanted = counts > 1
-            return _answers(requests, layout, message[wanted], keys[wanted], [counts[wanted]])
-
-        return staged(self._requests(keys_of).groupBy("shard").applyInArrow(count_shard, schema))
-
-    def look_up(self, keys_of: KeysOf, table: DataFrame) -> DataFrame:
-        """Answers from a table with a unique ``key`` and further non-negative integer columns."""
-        shards, columns = self._shards, [name for name in table.columns if name != "key"]
-        schema = ", ".join(["block long, shard long, keys binary", *map("{} binary".format, columns)])
-        layout = arrow_schema(self._spark, schema)
-
-        def join_shard(requests: pa.Table, entries: pa.Table) -> pa.Table:
-            keys, message = _unpack_sorted(requests["keys"])
-            found = pd.Index(entries["key"].to_numpy() // shards).get_indexer(keys)
-            wanted = found >= 0
-            values = (entries[name].to_numpy()[found[wanted]] for name in columns)
-            return _answers(requests, layout, message[wanted], keys[wanted], values)
-
-        requests = self._requests(keys_of).drop("count").groupBy("shard")
-        entries = table.withColumn("shard", F.col("key") % shards).groupBy("shard")
-        return staged(requests.cogroup(entries).applyInArrow(join_shard, schema))
-
-    def apply(
-        self, answers: DataFrame, function: Callable[[pa.RecordBatch, Answers], list], schema: str
-    ) -> DataFrame:
-        """Apply a function from a block's rows and its answers to the columns of ``schema``."""
-        shards = self._shards
-
-        def with_answers(block: int, batch: pa.RecordBatch, messages: pa.Table) -> list:
-            return function(batch, Answers(block, messages, shards))
-
-        return map_blocks(self._blocks, answers, with_answers, schema)
-
-    def _requests(self, keys_of: KeysOf) -> DataFrame:
-        shards = self._shards
-
-        def name_keys(blocks: pa.RecordBatch) -> list:
-            keys = np.sort(keys_of(_opened(blocks["content"][0])))
-            runs = run_offsets(keys)
-            quotients, shard = np.divmod(keys[runs[:-1]], shards)
-            order = np.argsort(shard.astype(np.min_scalar_type(shards)), kind="stable")
-            bounds = run_offsets(shard[order])
-            return [
-                np.repeat(blocks["block"][0].as_py(), len(bounds) - 1),
-                shard[order[bounds[:-1]]],
-                _pack_sorted(quotients[order], bounds),
-                _pack(np.diff(runs)[order], bounds),
-            ]
-
-        schema = "block long, shard long, keys binary, count binary"
-        return map_slices(self._blocks, name_keys, schema, by="content", size=1)
+def with_repeat_counts(
+    blocks: Blocks, expected_keys: int, keys_of: KeysOf, function: WithAnswers, schema: str
+) -> DataFrame:
+    """Count all blocks' keys, and store what a function makes of each block and its answers.
+
+    The answers give the corpus-wide ``count`` of every key that occurs more than once.
+    """
+    shards, layout = _shard_count(expected_keys), arrow_schema(blocks.table.sparkSession, _REQUEST)
+
+    def count_shard(requests: pa.Table) -> pa.Table:
+        keys, message = _unpack_sorted(requests["keys"])
+        codes, _ = pd.factorize(keys)
+        counts = np.bincount(codes, _unpack(requests["count"])[0]).astype(np.int64)[codes]
+        wanted = counts > 1
+        return _answers(requests, layout, message[wanted], keys[wanted], [counts[wanted]])
+
+    requests = _requests(blocks.table, keys_of, shards).groupBy("shard")
+    return _apply(blocks.table, requests.applyInArrow(count_shard, _REQUEST), shards, function, schema)
+
+
+def with_table_values(
+    blocks: Blocks,
+    table: DataFrame,
+    expected_keys: int,
+    keys_of: KeysOf,
+    function: WithAnswers,
+    schema: str,
+) -> DataFrame:
+    """The same with answers from a table of a unique ``key`` and non-negative integer columns.
+
+    The table is packed by shard once. A large corpus then asks in up to ``MAX_WAVES`` waves, so that
+    only that share of its requests and answers is on disk at a time.
+    """
+    spark, shards = table.sparkSession, _shard_count(expected_keys)
+    columns = [name for name in table.columns if name != "key"]
+    packed_schema = ", ".join(["shard long, keys binary", *map("{} binary".format, columns)])
+    answer_schema = f"block long, {packed_schema}"
+    packed_layout, layout = arrow_schema(spark, packed_schema), arrow_schema(spark, answer_schema)
+
+    def pack_shard(entries: pa.Table) -> pa.Table:
+        entries, whole = entries.sort_by("key"), np.array([0, len(entries)])
+        keys = _pack_sorted(entries["key"].to_numpy() // shards, whole)
+        values = (_pack(entries[name].to_numpy(), whole) for name in columns)
+        return pa.table([entries["shard"][:1], keys, *values], schema=packed_layout)
+
+    def join_shard(requests: pa.Table, entries: pa.Table) -> pa.Table:
+        keys, message = _unpack_sorted(requests["keys"])
+        found = pd.Index(_unpack_sorted(entries["keys"])[0]).get_indexer(keys)
+        wanted = found >= 0
+        values = (_unpack(entries[name])[0][found[wanted]] for name in columns)
+        return _answers(requests, layout, message[wanted], keys[wanted], values)
+
+    by_shard = table.withColumn("shard", F.col("key") % shards).groupBy("shard")
+    packed, results = staged(by_shard.applyInArrow(pack_shard, packed_schema)), []
+    waves = min(blocks.text_bytes // WAVE_BYTES + 1, MAX_WAVES)
+    for wave in range(waves):
+        asking = blocks.table.where(F.pmod(F.xxhash64("block"), F.lit(waves)) == wave)
+        requests = _requests(asking, keys_of, shards).drop("count").groupBy("shard")
+        answers = requests.cogroup(packed.groupBy("shard")).applyInArrow(join_shard, answer_schema)
+        results.append(_apply(asking, answers, shards, function, schema))
+    release(packed)
+    return reduce(DataFrame.union, results)
 
 
 def map_blocks(
@@ -157,6 +157,40 @@ def map_blocks(
     return blocks.groupBy("block").cogroup(notes.groupBy("block")).applyInArrow(with_notes, schema)
 
 
+def _shard_count(expected_keys: int) -> int:
+    # With an odd number of shards, every bit of a key has a say in its shard.
+    return (expected_keys // KEYS_PER_SHARD + 1) | 1
+
+
+def _requests(blocks: DataFrame, keys_of: KeysOf, shards: int) -> DataFrame:
+    def name_keys(block: pa.RecordBatch) -> list:
+        keys = np.sort(keys_of(_opened(block["content"][0])))
+        runs = run_offsets(keys)
+        quotients, shard = np.divmod(keys[runs[:-1]], shards)
+        order = np.argsort(shard.astype(np.min_scalar_type(shards)), kind="stable")
+        bounds = run_offsets(shard[order])
+        return [
+            np.repeat(block["block"][0].as_py(), len(bounds) - 1),
+            shard[order[bounds[:-1]]],
+            _pack_sorted(quotients[order], bounds),
+            _pack(np.diff(runs)[order], bounds),
+        ]
+
+    return map_slices(blocks, name_keys, _REQUEST, by="content", size=1)
+
+
+def _apply(
+    blocks: DataFrame, answers: DataFrame, shards: int, function: WithAnswers, schema: str
+) -> DataFrame:
+    def with_answers(block: int, batch: pa.RecordBatch, messages: pa.Table) -> list:
+        return function(batch, Answers(block, messages, shards))
+
+    answers = staged(answers)
+    result = staged(map_blocks(blocks, answers, with_answers, schema))
+    release(answers)
+    return result
+
+
 def _opened(content: pa.Scalar) -> pa.RecordBatch:
     options = pa.ipc.IpcReadOptions(use_threads=False)
     return pa.ipc.open_stream(content.as_py(), options=options).read_next_batch()

@@ -58,6 +58,7 @@ class TextbookModel:
 def test_perplexities_equal_the_textbook_model_across_blocks_and_shards(spark, monkeypatch):
     monkeypatch.setattr(kneser_ney, "BLOCK_BYTES", 2000)
     monkeypatch.setattr(shards, "KEYS_PER_SHARD", 1000)
+    monkeypatch.setattr(shards, "WAVE_BYTES", 20_000)
     training = {0: [prose(150, seed) for seed in range(40)], 5: [prose(30, 99), prose(1, 98)]}
     textbook = {model: TextbookModel(texts) for model, texts in training.items()}
     assert textbook[0].discounts[3] != textbook[5].discounts[3] == [0, 0.5, 1, 1.5]
