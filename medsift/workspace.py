@@ -1,17 +1,22 @@
 """Intermediate data on shared storage, where the loss of an executor cannot take it away."""
 
+import io
 import tempfile
+import zipfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 from uuid import uuid4
-from weakref import WeakKeyDictionary
+from weakref import WeakKeyDictionary, WeakSet
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from medsift.session import is_local
 from medsift.sources.files import Files
 
 _table_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_supplied: WeakSet[SparkContext] = WeakSet()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -61,6 +66,23 @@ def release(*tables: DataFrame) -> None:
         Files(table.sparkSession, folder).remove(folder)
 
 
+def supply_package(spark: SparkSession) -> None:
+    """Send this library to the executors, once per application, so they need not install it."""
+    context = spark.sparkContext
+    if context in _supplied:
+        return
+    package = Path(__file__).parent
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for source in sorted(package.rglob("*.py")):
+            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+    folder = work_folder(spark, "code")
+    path = f"{folder}/{folder.rpartition('/')[2]}.zip"
+    Files(spark, path).write_bytes(path, content.getvalue())
+    context.addPyFile(path)
+    _supplied.add(context)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached for the actions inside a block."""
