@@ -10,9 +10,9 @@ GAP = -1
 def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
     """The best local score, and the start and end of the words of ``passage`` that reach it.
 
-    The table is filled a row per item word. A cell holds its score in the high bits and the start of
-    its alignment in the low ones, so that taking maxima carries the start along. Gaps within a row
-    are a running maximum. Of equal scores the alignment that starts last wins.
+    The table is filled a row per item word. A cell holds its score in the high bits and the start
+    of its alignment in the low ones, so that taking maxima carries the start along. Gaps within a
+    row are a running maximum. Of equal scores the alignment that starts last wins.
     """
     restart = np.arange(len(passage) + 1)
     slope = restart * -GAP << 32

@@ -4,8 +4,9 @@ A *seed* is a run of three words of an item that is unlikely to come about by ch
 searched for seeds, the passages around the finds are joined to the items on those seeds, and each
 such pair is aligned once.
 
-Rarity is judged from how common a seed's single words are in the corpus, not from how often the seed
-itself occurs: an item that leaked into thousands of documents must not lose its seeds for that.
+Rarity is judged from how common a seed's single words are in the corpus, not from how often the
+seed itself occurs: an item that leaked into thousands of documents must not lose its seeds for
+that.
 """
 
 import unicodedata
@@ -31,7 +32,16 @@ from medsift.llm.arrays import (
     ranges,
 )
 from medsift.llm.hashing import Words, find_words, ngram_hashes
-from medsift.llm.tasks import BATCH_BYTES, arrow_schema, map_slices, slices, staged, staged_with, text_hash, texts
+from medsift.llm.tasks import (
+    BATCH_BYTES,
+    arrow_schema,
+    map_slices,
+    slices,
+    staged,
+    staged_with,
+    text_hash,
+    texts,
+)
 from medsift.operators.skew import lookup
 from medsift.session import task_slots
 from medsift.workspace import release
@@ -51,10 +61,10 @@ _FILTER_BITS = 27
 def find_leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = 0.4) -> DataFrame:
     """One row per document and benchmark item (``item_id``, ``text``) that aligns well with it.
 
-    Words are lower-cased runs of letters and digits. ``score`` is the best local alignment as a share
-    of a perfect one: 1 for a copy, 0.5 for half the item, about 0.55 with three words in ten
-    replaced. Returns ``doc_id``, ``text_hash``, ``item_id``, ``score``, and the aligned words of the
-    document from ``first_word`` (counted from 0) up to ``end_word``.
+    Words are lower-cased runs of letters and digits. ``score`` is the best local alignment as a
+    share of a perfect one: 1 for a copy, 0.5 for half the item, about 0.55 with three words in ten
+    replaced. Returns ``doc_id``, ``text_hash``, ``item_id``, ``score``, and the aligned words of
+    the document from ``first_word`` (counted from 0) up to ``end_word``.
 
     Null and empty texts, and items of fewer than ``SEED_WORDS`` words, match nothing. Repeated
     documents and repeated items give one row. Ids may be null. Either table may be empty.
@@ -71,9 +81,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = 0.4) ->
 
     hits = passages.select("passage", F.explode("seeds").alias("seed"))
     met = lookup(hits, seeds, ["seed"], "passage").dropna().select("passage", "item").distinct()
-    pairs = lookup(met.join(passages.drop("seeds"), "passage"), items.drop("seeds"), ["item"], "passage")
+    with_passage = met.join(passages.drop("seeds"), "passage")
+    pairs = lookup(with_passage, items.drop("seeds"), ["item"], "passage")
     spread = pairs.repartition(task_slots(docs.sparkSession), "passage", "item")
-    schema = "doc_id long, text_hash long, item_id long, score double, first_word long, end_word long"
+    schema = (
+        "doc_id long, text_hash long, item_id long, score double, first_word long, end_word long"
+    )
 
     def align_pairs(batch: pa.RecordBatch) -> list:
         found = list(_alignments(batch, min_score))
@@ -94,8 +107,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = 0.4) ->
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, min_score: float = 0.4) -> DataFrame:
     """:func:`find_leaks` per row of ``docs``.
 
-    Returns ``doc_id``, ``contaminated``, ``n_items``, the ``item_id`` and ``score`` of the best item
-    (the lowest id on a tie; null for a clean document) and ``text_hash``.
+    Returns ``doc_id``, ``contaminated``, ``n_items``, the ``item_id`` and ``score`` of the best
+    item (the lowest id on a tie; null for a clean document) and ``text_hash``.
     """
     by_document = (
         find_leaks(docs, benchmark, min_score)
@@ -164,14 +177,17 @@ def _seeded_items(benchmark: DataFrame, information: Broadcast) -> DataFrame:
         return [batch["doc_id"], list_column(words.hashes.view(np.int64), words.offsets), seeds]
 
     items = texts(benchmark.select(F.col("item_id").alias("doc_id"), "text"))
-    seeded = map_slices(items, choose_seeds, "item_id long, item_words array<long>, seeds array<long>")
+    seeded = map_slices(
+        items, choose_seeds, "item_id long, item_words array<long>, seeds array<long>"
+    )
     return seeded.withColumn("item", F.monotonically_increasing_id())
 
 
 def _seed_filter(seeds: DataFrame) -> Broadcast:
     """A bit set of fixed size that has the bit of every seed. The join weeds out its false hits."""
     bit = F.shiftrightunsigned("seed", 64 - _FILTER_BITS).alias("bit")
-    cells = seeds.select(bit).groupBy(F.shiftright("bit", 6)).agg(F.expr("bit_or(1L << int(bit & 63))"))
+    united = F.expr("bit_or(1L << int(bit & 63))")
+    cells = seeds.select(bit).groupBy(F.shiftright("bit", 6)).agg(united)
     cell, value = (column.to_numpy() for column in cells.toArrow().columns)
     bits = np.zeros(1 << _FILTER_BITS - 6, np.int64)
     bits[cell] = value
@@ -179,7 +195,7 @@ def _seed_filter(seeds: DataFrame) -> Broadcast:
 
 
 def _passages(rows: DataFrame, seed_filter: Broadcast, reach: int) -> DataFrame:
-    """The words within ``reach`` of likely seeds, with those seeds; overlapping stretches are one."""
+    """The words within ``reach`` of likely seeds, with those seeds. Overlaps are united."""
 
     def cut_passages(batch: pa.RecordBatch) -> list:
         words = _words(batch["text"])
@@ -197,7 +213,9 @@ def _passages(rows: DataFrame, seed_filter: Broadcast, reach: int) -> DataFrame:
             *batch.select(["doc_id", "text_hash"]).take(row).columns,
             low - words.offsets[row],
             list_column(passage_words, offsets_of(high - low)),
-            list_column(grams[hits].view(np.int64), np.append(np.searchsorted(hits, low), len(hits))),
+            list_column(
+                grams[hits].view(np.int64), np.append(np.searchsorted(hits, low), len(hits))
+            ),
         ]
 
     schema = "doc_id long, text_hash long, start long, words array<long>, seeds array<long>"
@@ -207,7 +225,8 @@ def _passages(rows: DataFrame, seed_filter: Broadcast, reach: int) -> DataFrame:
 
 
 def _alignments(batch: pa.RecordBatch, min_score: float) -> Iterator[tuple[int, float, int, int]]:
-    (items, item_bounds), (words, bounds) = flat_list(batch["item_words"]), flat_list(batch["words"])
+    items, item_bounds = flat_list(batch["item_words"])
+    words, bounds = flat_list(batch["words"])
     for row, start in enumerate(batch["start"].to_pylist()):
         item = items[item_bounds[row] : item_bounds[row + 1]]
         passage = words[bounds[row] : bounds[row + 1]]

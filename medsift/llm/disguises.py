@@ -1,4 +1,4 @@
-"""Transducers that undo the usual disguises of identifiers and remember where each character was."""
+"""Transducers that undo the disguises of identifiers and remember where each character was."""
 
 import re
 import unicodedata
@@ -60,7 +60,8 @@ class OffsetMap:
 class Transducer(NamedTuple):
     """A rewriting rule: each match of ``pattern`` becomes its ``output``, and the rest is copied.
 
-    With a ``context``, the rule applies only inside those of its matches that ``accepts`` lets pass.
+    With a ``context``, the rule applies only inside those of its matches that ``accepts`` lets
+    pass.
     """
 
     pattern: re.Pattern
@@ -140,14 +141,18 @@ _NUMBER_PART = rf"(?:\b(?:{DIGIT_WORDS})\b|[0-9]+(?![0-9]))"
 _SPOKEN_DOT = rf" (?:{DOT_WORDS}) "
 _NAME = r"[a-z0-9._%+-]"
 
-HOMOGLYPHS = Transducer(re.compile(r"[^\x00-\x7f\xc0-\xff]"), lambda found: _plain_character(found[0]))
+HOMOGLYPHS = Transducer(
+    re.compile(r"[^\x00-\x7f\xc0-\xff]"), lambda found: _plain_character(found[0])
+)
 BRACKETED_SIGNS = Transducer(
     re.compile(rf"(?i) ?[\[({{<] ?(?:(?P<at>@|{AT_WORDS})|\.|{DOT_WORDS}) ?[\])}}>] ?"), _sign
 )
 SPELLED_DIGITS = Transducer(
     re.compile(rf"(?i)\b(?P<digit>{DIGIT_WORDS})\b|(?P<plus>plus )|(?P<dot>{_SPOKEN_DOT})|,? "),
     _spelled,
-    re.compile(rf"(?i)(?:\bplus )?{_NUMBER_PART}(?:(?:{_SPOKEN_DOT}|[ ,.()-]{{1,2}}){_NUMBER_PART})*"),
+    re.compile(
+        rf"(?i)(?:\bplus )?{_NUMBER_PART}(?:(?:{_SPOKEN_DOT}|[ ,.()-]{{1,2}}){_NUMBER_PART})*"
+    ),
     _is_disguised_number,
 )
 SPOKEN_ADDRESSES = Transducer(

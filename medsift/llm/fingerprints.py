@@ -6,23 +6,19 @@ paragraphs', and the root that of the sections'. A section ends after a blank li
 one paragraph in eight, chosen by its digest, so an edit moves no section border but its own.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from medsift.operators.skew import rows_before
-
-_BAND_BITS = 7
-
 
 def merkle_tree(text: Column) -> Column:
     """A struct of ``root`` and ``sections``. Null is the empty text, which has no sections.
 
-    A section has a ``digest``, the number of its ``first`` paragraph (from 1) and its ``paragraphs``.
-    A paragraph has a ``digest``, ``n_chars`` and the digests of its ``sentences``.
+    A section has a ``digest``, the number of its ``first`` paragraph (from 1) and its
+    ``paragraphs``. A paragraph has a ``digest``, ``n_chars`` and the digests of its ``sentences``.
     """
     lines = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"[^\n]*+\n|[^\n]++"), 0)
     sections = _let(F.transform(lines, _paragraph), _sections)
-    return _let(sections, lambda s: F.struct(_digest("root", s["digest"]).alias("root"), s.alias("sections")))
+    return _let(sections, _rooted)
 
 
 def leaves(tree: Column) -> Column:
@@ -34,14 +30,16 @@ def leaves(tree: Column) -> Column:
 def likeness(own_leaves: Column, other_leaves: Column) -> Column:
     """Dice similarity of two trees' :func:`leaves`: 1 for equal texts, also for two empty ones."""
     shared = F.size(F.array_intersect(own_leaves, other_leaves))
-    return F.coalesce(F.try_divide(2 * shared, F.size(own_leaves) + F.size(other_leaves)), F.lit(1.0))
+    return F.coalesce(
+        F.try_divide(2 * shared, F.size(own_leaves) + F.size(other_leaves)), F.lit(1.0)
+    )
 
 
 def changed_paragraphs(tree: Column, other: Column) -> Column:
     """The numbers of the paragraphs of ``tree`` that ``other`` does not have in the same place.
 
-    The search descends only into the sections that differ, and there reports each paragraph that the
-    other tree's differing sections lack. A paragraph that moved among these is not reported.
+    The search descends only into the sections that differ, and there reports each paragraph that
+    the other tree's differing sections lack. A paragraph that moved among these is not reported.
     """
 
     def own_branches(one: Column, two: Column) -> Column:
@@ -50,7 +48,9 @@ def changed_paragraphs(tree: Column, other: Column) -> Column:
     def numbered(section: Column) -> Column:
         return F.transform(
             section["paragraphs"],
-            lambda each, place: F.struct(each["digest"].alias("digest"), (section["first"] + place).alias("number")),
+            lambda each, place: F.struct(
+                each["digest"].alias("digest"), (section["first"] + place).alias("number")
+            ),
         )
 
     theirs = F.flatten(own_branches(other, tree)["paragraphs"])["digest"]
@@ -59,9 +59,10 @@ def changed_paragraphs(tree: Column, other: Column) -> Column:
 
 
 def fingerprint(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``fingerprint`` (the root, equal exactly for equal texts) and ``tree`` of each row.
+    """Each row's ``doc_id``, ``fingerprint`` (the root, equal just for equal texts) and ``tree``.
 
-    A null text is empty. Ids are only passed through and may be null or repeat. No rows give no rows.
+    A null text is empty. Ids are only passed through and may be null or repeat. No rows give no
+    rows.
     """
     trees = _with_once(docs.select("doc_id", "text"), "tree", merkle_tree(F.col("text")))
     return trees.select("doc_id", F.col("tree.root").alias("fingerprint"), "tree")
@@ -86,39 +87,6 @@ def compare_versions(rows: DataFrame, original: str, *versions: str) -> DataFram
     return rows.withColumns(added).drop(trees, leaf_sets)
 
 
-def with_next_text(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``text`` and ``next_text``: that of the next id, or after the last of the first.
-
-    A null text is empty. Rows that share an id follow one another in the order of their texts. A row
-    without an id has no place in the order and is its own next. The texts are shuffled once, in
-    bands of neighbouring ids, and each band gets a copy of the first text of the band after it.
-    """
-    rows = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    banded = rows.where("doc_id IS NOT NULL").withColumn("band", F.shiftright("doc_id", _BAND_BITS))
-    guests = (
-        banded.groupBy("band")
-        .agg(F.min(F.struct("doc_id", "text"))["text"].alias("text"))
-        .join(_previous_bands(banded.select("band").distinct()), "band")
-        .selectExpr("previous AS band", "text")
-    )
-    in_order = Window.partitionBy("band").orderBy(F.asc_nulls_last("doc_id"), "text")
-    return (
-        banded.unionByName(guests, allowMissingColumns=True)
-        .select("doc_id", "text", F.lead("text").over(in_order).alias("next_text"))
-        .where("doc_id IS NOT NULL")
-        .union(rows.where("doc_id IS NULL").withColumn("next_text", F.col("text")))
-    )
-
-
-def _previous_bands(bands: DataFrame) -> DataFrame:
-    """Each ``band`` with the ``previous`` one that has rows; the first band follows the last."""
-    levels = {"top": F.shiftright("band", 38), "middle": F.shiftright("band", 19), "size": F.lit(1)}
-    ranked = rows_before(bands.withColumns(levels), ["top", "middle", "band"], 3)
-    last = bands.agg(F.max("band"), F.lit(0).cast("long"))
-    before = ranked.selectExpr("band AS previous", "rows_before + 1 AS rows_before").union(last)
-    return ranked.select("band", "rows_before").join(before, "rows_before").drop("rows_before")
-
-
 def _paragraph(line: Column) -> Column:
     sentences = F.regexp_extract_all(line, F.lit(r"[^.!?]*+[.!?]++\s*+|[^.!?]++"), 0)
     return _let(
@@ -134,7 +102,9 @@ def _paragraph(line: Column) -> Column:
 
 def _sections(paragraphs: Column) -> Column:
     def end_after(paragraph: Column, place: Column) -> Column:
-        closes = paragraph["blank"] | (paragraph["digest"] < "2") | (place + 1 == F.size(paragraphs))
+        closes = paragraph["blank"] | (paragraph["digest"] < "2") | (
+            place + 1 == F.size(paragraphs)
+        )
         return F.when(closes, place + 1)
 
     def cut_at(ends: Column) -> Column:
@@ -155,8 +125,12 @@ def _sections(paragraphs: Column) -> Column:
     return _let(F.filter(F.transform(paragraphs, end_after), lambda end: end.isNotNull()), cut_at)
 
 
+def _rooted(sections: Column) -> Column:
+    return F.struct(_digest("root", sections["digest"]).alias("root"), sections.alias("sections"))
+
+
 def _absent(nodes: Column, digests: Column) -> Column:
-    """The nodes whose digest is not listed. Sorting both together keeps a long text from costing n²."""
+    """The nodes whose digest is not listed. Both are sorted together, to avoid n² work."""
 
     def entry(digest: Column, place: Column) -> Column:
         return F.struct(digest.alias("digest"), place.alias("place"))
@@ -171,7 +145,9 @@ def _absent(nodes: Column, digests: Column) -> Column:
         def places(starts: Column) -> Column:
             def run(start: Column, number: Column) -> Column:
                 end = F.coalesce(F.get(starts, number + 1), F.size(entries))
-                found = F.transform(F.sequence(start, end - 1), lambda at: F.get(entries, at)["place"])
+                found = F.transform(
+                    F.sequence(start, end - 1), lambda at: F.get(entries, at)["place"]
+                )
                 return F.when(F.get(entries, start)["place"] >= 0, found).otherwise(F.array())
 
             return F.sort_array(F.flatten(F.transform(starts, run)))

@@ -44,8 +44,8 @@ def jaccard_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     """Link documents whose shingle sets have a Jaccard similarity of ``percent`` or more.
 
     Words are runs of anything but ASCII white space, with A-Z lower-cased. A document's set holds
-    its distinct runs of ``width`` words, or its whole word sequence if that is shorter. Shingles are
-    compared by a 57-bit hash.
+    its distinct runs of ``width`` words, or its whole word sequence if that is shorter. Shingles
+    are compared by a 57-bit hash.
 
     Returns per row ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that links lead
     to, its own included), ``n_links`` (the other rows it links with), ``group_key`` (names the
@@ -60,7 +60,11 @@ def jaccard_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     kinds = staged(
         sets.where("kind IS NOT NULL")
         .groupBy("kind", "n_shingles", "family")
-        .agg(F.count("*").alias("copies"), F.min("doc_id").alias("id"), F.expr("first(shared) shared"))
+        .agg(
+            F.count("*").alias("copies"),
+            F.min("doc_id").alias("id"),
+            F.expr("first(shared) shared"),
+        )
         .selectExpr("struct(id IS NULL AS without_id, id AS doc_id, kind) AS node", "*")
         .withColumn("n_shared", F.size("shared").cast("long"))
     )

@@ -111,7 +111,7 @@ def perplexities(models: NgramModels, rows: DataFrame) -> DataFrame:
         surprise = -np.log(_probabilities(distinct, ORDER, answers, sizes, discounts))
         n_words = np.diff(offsets) - 1
         perplexity = np.exp(sums(surprise[which], offsets, np.float64) / (n_words + 1))
-        (seen,) = answers.values(batch["model"].to_numpy().astype(np.int64) << _MODEL_SHIFT, "total")
+        (seen,) = answers.values(_suffix(trigrams[offsets[:-1]], 0), "total")
         known = pa.array(perplexity, mask=(n_words == 0) | (seen == 0))
         return [*(batch[name] for name in passed.names), n_words, known]
 
@@ -124,7 +124,7 @@ def perplexities(models: NgramModels, rows: DataFrame) -> DataFrame:
 
 
 def _probabilities(ngrams, order: int, answers: Answers, sizes, discounts) -> np.ndarray:
-    """Each n-gram's discounted count, plus its context's discounts spread by the next lower order."""
+    """Each n-gram's discounted count, plus its context's discounts spread by the order below."""
     model = ngrams >> _MODEL_SHIFT
     if order == 0:
         return 1 / sizes[model]

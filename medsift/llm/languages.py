@@ -40,8 +40,8 @@ def fit_languages(
 ) -> LanguageModel:
     """Learn from all of ``text`` and ``lang``. Rows in which either is null are left out.
 
-    Texts are lower-cased, and whatever is not a letter is a space. Each task adds up its own counts,
-    so what is gathered has the size of the model, which may not exceed ``MAX_MODEL_BYTES``.
+    Texts are lower-cased, and whatever is not a letter is a space. Each task adds up its own
+    counts, so what is gathered has the size of the model, which may not exceed ``MAX_MODEL_BYTES``.
     """
     rows = labelled.select("lang", F.make_valid_utf8("text").alias("text")).dropna()
     most = MAX_MODEL_BYTES // (8 << bucket_bits)
@@ -78,11 +78,11 @@ def fit_languages(
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``doc_id``, the likeliest language ``lang_pred`` of the whole text, and its posterior ``score``.
+    """``doc_id``, the whole text's likeliest language ``lang_pred``, and its posterior ``score``.
 
-    A text that is null or has no letter gets ``und`` and 0, as does every text if the model knows no
-    language. A tie goes to the first language in alphabetical order. Every row is scored on its own,
-    so ids may be null or repeat, and no rows give no rows.
+    A text that is null or has no letter gets ``und`` and 0, as does every text if the model knows
+    no language. A tie goes to the first language in alphabetical order. Every row is scored on its
+    own, so ids may be null or repeat, and no rows give no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

@@ -1,7 +1,8 @@
 """The merge rules of a byte-pair vocabulary, and the recurrence that tokenizers here build on.
 
-If a text's tokens are t1 ... tn, then the text without tn has the tokens t1 ... tn-1. So each prefix
-of a text has one valid last token, which follows from the last tokens of the shorter prefixes.
+If a text's tokens are t1 ... tn, then the text without tn has the tokens t1 ... tn-1. So each
+prefix of a text has one valid last token, which follows from the last tokens of the shorter
+prefixes.
 """
 
 import base64
@@ -64,7 +65,7 @@ class Merges:
 
     @classmethod
     def from_ranks(cls, ranks: dict[bytes, int]) -> "Merges":
-        """Recover the rules of a rank file: a token joins the two that its bytes merge into first."""
+        """Recover the rules of a rank file: a token joins the two that its bytes merge into."""
         joined = {}
         for content, token in ranks.items():
             parts = [content[place : place + 1] for place in range(len(content))]
@@ -83,7 +84,8 @@ class Merges:
 
         ``before(n)`` is the last token of the prefix that is n symbols shorter, or ``NO_TOKEN``.
         That token grew from its right part, which grew from its own, and so on. The new token joins
-        the earliest of these stages whose merge with it comes before the merge that ended the stage.
+        the earliest of these stages whose merge with it comes before the merge that ended the
+        stage.
         """
         while True:
             stage, ended, grown = before(self.lengths[token]), NO_TOKEN, token
@@ -120,7 +122,9 @@ class Merges:
 
     @cached_property
     def _arrays(self) -> tuple:
-        pairs = pd.Index([left * len(self.lengths) + right for left, right in self._joined], "int64")
+        pairs = pd.Index(
+            [left * len(self.lengths) + right for left, right in self._joined], "int64"
+        )
         results = np.array([*self._joined.values(), NO_TOKEN])
         return pairs, results, np.array(self._right_part), np.array(self.lengths)
 

@@ -68,8 +68,8 @@ _SPANS = "array<struct<kind: string, start: long, end: long, disguised: boolean>
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """``doc_id`` and the ``spans`` of each text, ordered by start and then by kind.
 
-    Spans that are not ``disguised`` are the leftmost non-overlapping matches of each kind in the text
-    as written that pass the kind's test. Disguised ones are added and never displace them.
+    Spans that are not ``disguised`` are the leftmost non-overlapping matches of each kind in the
+    text as written that pass the kind's test. Disguised ones are added and never displace them.
 
     A null text is empty and has no spans. Every row is searched on its own, so ids may be null or
     repeat, and no rows give no rows. Time is linear in the length of a text.

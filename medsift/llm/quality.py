@@ -8,7 +8,7 @@ from medsift.llm.tasks import text_hash, texts
 from medsift.operators.skew import lookup
 from medsift.workspace import release
 
-# Models come in pairs: one for null, one per language, and an untrained one for all other languages.
+# Models come in pairs: one for null, one per language, and an untrained one for all others.
 MAX_LANGUAGES = MAX_MODELS // 2 - 2
 
 # Quantiles are read off a histogram of all log-perplexities, in steps of half a percent.

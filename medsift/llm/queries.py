@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from medsift.llm import byte_pairs, tables
 from medsift.llm.decontamination import flag_contaminated
-from medsift.llm.fingerprints import compare_versions, with_next_text
 from medsift.llm.jaccard import jaccard_groups
 from medsift.llm.languages import fit_languages, identify_languages
 from medsift.llm.personal_data import KINDS, find_personal_data
@@ -28,7 +27,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses, and a digest of what it keeps, when 400-byte repeats are removed."""
+    """What each document loses, and a digest of what it keeps, without its 400-byte repeats."""
     return remove_repeats(_documents(spark, data_dir)).selectExpr(
         "doc_id",
         "n_bytes",
@@ -44,25 +43,8 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
-def edit_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's fingerprint, held against the next document and a splice of the two."""
-    quarter = "int(length(text) DIV 4)"
-    spliced = f"concat(left(text, length(text) - {quarter}), left(next_text, {quarter})) AS edited"
-    versions = with_next_text(tables.documents(spark, data_dir)).selectExpr("*", spliced)
-    return compare_versions(versions, "text", "edited", "next_text").selectExpr(
-        "doc_id",
-        "bigint(length(text)) AS n_chars",
-        "sha2(edited, 256) AS edited_sha256",
-        "text_fingerprint AS fingerprint",
-        "edited_fingerprint",
-        "edited_likeness AS near_edited",
-        "next_text_likeness AS near_next",
-        "edited_changes AS edited_paragraphs",
-    )
-
-
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's plainly written identifiers by kind, and the places of all, disguised or not."""
+    """Each document's plain identifiers by kind, and the places of all, disguised or not."""
 
     def listed(spans: str) -> str:
         return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"

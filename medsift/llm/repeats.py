@@ -55,9 +55,9 @@ def remove_repeats(docs: DataFrame, min_length: int = 400) -> DataFrame:
     """Remove each UTF-8 byte that lies in a string of ``min_length`` bytes that starts twice.
 
     Every occurrence goes, the first one too. Matches may overlap and may lie in one document, but
-    never cross from one to the next. Returns per row ``doc_id``, ``n_bytes``, ``spans`` (the maximal
-    removed runs as byte offsets, end exclusive) and ``kept`` (the other bytes; a span may end inside
-    a character, so this is binary).
+    never cross from one to the next. Returns per row ``doc_id``, ``n_bytes``, ``spans`` (the
+    maximal removed runs as byte offsets, end exclusive) and ``kept`` (the other bytes; a span may
+    end inside a character, so this is binary).
 
     A null text is empty. A repeated row repeats its text and so loses it. Ids are only passed
     through and may be null or tie. No rows give no rows.
@@ -161,7 +161,8 @@ def _cut_segments(batch: pa.RecordBatch, length: int, choices: int) -> list:
     row = np.searchsorted(offsets, starts, "right") - 1
     moved = batch["start"].to_numpy()[row] - offsets[row]
     keys = mix(minimizers[starts]).view(np.int64)
-    return [batch["block"].take(row), starts + moved, ends + moved, keys, _excerpts(data, starts, ends)]
+    places = [batch["block"].take(row), starts + moved, ends + moved]
+    return [*places, keys, _excerpts(data, starts, ends)]
 
 
 def _sliding(values: np.ndarray, covered: int, wanted: int, combine) -> np.ndarray:
@@ -177,7 +178,7 @@ def _chained(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def _long_matches(segments: DataFrame, shards: int, length: int) -> DataFrame:
-    """For each segment with one copy, its repeated ranges from ``low`` to ``high`` and an empty one."""
+    """Per segment with one copy, its repeated ranges from ``low`` to ``high`` and an empty one."""
     schema = f"{_PLACE}, low long, high long"
     layout, index_bytes = arrow_schema(segments.sparkSession, schema), INDEX_BYTES
 

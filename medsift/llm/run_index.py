@@ -69,7 +69,7 @@ class RunLengthIndex:
         return longest
 
     def long_matches(self, strings: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-        """String, start and end of the stretches that matches of at least ``length`` bytes cover."""
+        """String, start and end of the stretches in matches of at least ``length`` bytes."""
         found = np.flatnonzero(self.matching_statistics(strings) >= length)
         string = owners(self._offsets)[found]
         runs = run_offsets(string, found - np.arange(len(found)))
@@ -79,7 +79,7 @@ class RunLengthIndex:
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
-    """Sort suffixes by prefix doubling, each pass over those still tied. The last symbol is unique."""
+    """Sort suffixes by doubling the prefixes of those still tied. The last symbol is unique."""
     suffixes = np.arange(len(text))
     tied, ranks, known = suffixes.copy(), text.astype(np.int32), 1
     while len(tied):

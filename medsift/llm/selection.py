@@ -1,46 +1,51 @@
 """Applying an operator's decisions to the documents, with all of their columns."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from medsift.llm.tasks import text_hash
 from medsift.operators.skew import MAX_BROADCAST_BYTES, measured
+from medsift.workspace import materialize_with
 
 
 def without(docs: DataFrame, rejected: DataFrame, *also_by: str) -> DataFrame:
-    """The rows of ``docs`` that ``rejected`` does not name by ``doc_id``, ``text_hash`` and ``also_by``.
+    """The rows that ``rejected`` does not name by ``doc_id``, ``text_hash`` and ``also_by``.
 
     Null matches null. A short list of rejects is broadcast, so that the texts stay where they are.
     """
-    keys = ["doc_id", *also_by]
-    name = _unused_name(docs)
-    rejects, size = measured(rejected.select(F.struct(*keys, "text_hash").alias(name)))
-    if size <= MAX_BROADCAST_BYTES:
-        rejects = F.broadcast(rejects)
-    own = F.struct(F.col("doc_id").cast("long").alias("doc_id"), *also_by, text_hash())
-    return docs.join(rejects, own == F.col(name), "left_anti")
+    return _named(docs, rejected, "left_anti", *also_by)
 
 
 def one_per_group(docs: DataFrame, groups: DataFrame) -> DataFrame:
     """Of each group of :func:`~medsift.llm.jaccard.jaccard_groups`, one row with the smallest id.
 
-    Rows without links all stay. Where several rows of a group have that id, the lowest ``text_hash``
-    wins, and a row that is repeated stays once.
+    Rows without links all stay. Where several rows of a group have that id, the lowest
+    ``text_hash`` wins, and a row that is repeated stays once.
     """
-    linked = groups.where("n_links > 0").select("doc_id", "text_hash", "group_key")
-    order = F.struct(F.isnull("doc_id").alias("without_id"), "doc_id", "text_hash")
-    members = linked.groupBy("group_key", "doc_id", "text_hash").count()
-    winners = members.groupBy("group_key").agg(F.min(F.struct(order.alias("row"), "count")).alias("best"))
-    winners = winners.select("best.row.doc_id", "best.row.text_hash", "best.count")
-    losers = members.select("doc_id", "text_hash").subtract(winners.where("count = 1").drop("count"))
-    kept = without(docs, losers)
+    members = groups.where("n_links > 0").groupBy("group_key", "doc_id", "text_hash").count()
+    first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_hash", "count")).alias("first")
+    winners, found = materialize_with(
+        members.groupBy("group_key").agg(first).select("first.*"),
+        repeated=F.expr("count_if(count > 1)"),
+    )
+    unique = winners.where("count = 1").select("doc_id", "text_hash")
+    kept = without(docs, members.select("doc_id", "text_hash").subtract(unique))
+    if not found["repeated"]:
+        return kept
+    name, repeated = _unused_name(docs), _named(docs, winners.where("count > 1"), "left_semi")
+    return kept.union(repeated.withColumn(name, _identity()).dropDuplicates([name]).drop(name))
+
 
+def _named(docs: DataFrame, names: DataFrame, how: str, *also_by: str) -> DataFrame:
     name = _unused_name(docs)
-    repeated, size = measured(winners.where("count > 1").select(F.struct("doc_id", "text_hash").alias(name)))
-    if not size:
-        return kept
-    keyed = docs.withColumn(name, F.struct(F.col("doc_id").cast("long").alias("doc_id"), text_hash()))
-    return kept.unionByName(keyed.join(repeated, name, "left_semi").dropDuplicates([name]).drop(name))
+    listed, size = measured(names.select(F.struct("doc_id", *also_by, "text_hash").alias(name)))
+    if size <= MAX_BROADCAST_BYTES:
+        listed = F.broadcast(listed)
+    return docs.join(listed, _identity(*also_by) == F.col(name), how)
+
+
+def _identity(*also_by: str) -> Column:
+    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), *also_by, text_hash())
 
 
 def _unused_name(docs: DataFrame) -> str:

@@ -94,7 +94,9 @@ def with_repeat_counts(
         return _answers(requests, layout, message[wanted], keys[wanted], [counts[wanted]])
 
     requests = _requests(blocks.table, keys_of, shards).groupBy("shard")
-    return _apply(blocks.table, requests.applyInArrow(count_shard, _REQUEST), shards, function, schema)
+    return _apply(
+        blocks.table, requests.applyInArrow(count_shard, _REQUEST), shards, function, schema
+    )
 
 
 def with_table_values(
@@ -107,8 +109,8 @@ def with_table_values(
 ) -> DataFrame:
     """The same with answers from a table of a unique ``key`` and non-negative integer columns.
 
-    The table is packed by shard once. A large corpus then asks in up to ``MAX_WAVES`` waves, so that
-    only that share of its requests and answers is on disk at a time.
+    The table is packed by shard once. A large corpus then asks in up to ``MAX_WAVES`` waves, so
+    that only that share of its requests and answers is on disk at a time.
     """
     spark, shards = table.sparkSession, _shard_count(expected_keys)
     columns = [name for name in table.columns if name != "key"]

@@ -1,14 +1,9 @@
 """Running array code inside Spark tasks, on batches of bounded size."""
 
-import io
-import zipfile
 from collections.abc import Callable, Iterator
-from pathlib import Path
-from weakref import WeakSet
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -16,13 +11,11 @@ from pyspark.sql.types import StructType
 
 from medsift.llm.arrays import offsets_of, run_offsets
 from medsift.session import overridden
-from medsift.sources.files import Files
-from medsift.workspace import materialize, materialize_with, work_folder
+from medsift.workspace import materialize, materialize_with, supply_package
 
 BATCH_BYTES = 2 * 1024 * 1024
 
 _DROP_SPENT_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-_supplied: WeakSet[SparkContext] = WeakSet()
 
 
 def texts(docs: DataFrame, *more: Column | str) -> DataFrame:
@@ -87,20 +80,3 @@ def arrow_schema(spark: SparkSession, schema: str | StructType) -> pa.Schema:
     large = spark.conf.get("spark.sql.execution.arrow.useLargeVarTypes") == "true"
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     return to_arrow_schema(fields, prefers_large_types=large)
-
-
-def supply_package(spark: SparkSession) -> None:
-    """Send this library to the executors, once per application, so that they need not install it."""
-    context = spark.sparkContext
-    if context in _supplied:
-        return
-    package = Path(__file__).parents[1]
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for source in sorted(package.rglob("*.py")):
-            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    folder = work_folder(spark, "code")
-    path = f"{folder}/{folder.rpartition('/')[2]}.zip"
-    Files(spark, path).write_bytes(path, content.getvalue())
-    context.addPyFile(path)
-    _supplied.add(context)

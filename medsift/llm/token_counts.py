@@ -1,8 +1,8 @@
 """Counting tokens without making them, by a tokenizer compiled into two finite-state transducers.
 
 The first stands for the split pattern and marks where words end. The second stands for the merge
-rules: each of its transitions carries the number of tokens that it makes certain, and a text's count
-is the sum along its path. Both run over all chunks of a batch at once; see
+rules: each of its transitions carries the number of tokens that it makes certain, and a text's
+count is the sum along its path. Both run over all chunks of a batch at once; see
 :mod:`medsift.llm.transducers`.
 """
 
@@ -34,12 +34,13 @@ _MAY_COMBINE = re.compile(r"[^\x00-\u02ff]")
 def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """``doc_id``, ``n_bytes`` and ``n_tokens`` of each text, as the tokenizers library counts them.
 
-    The file must describe a word-end BPE: NFC, lower case, words by ``WORD_PATTERN`` and a suffix on
-    each word's last byte. Any other raises a ValueError. No begin or end token is added, and the
+    The file must describe a word-end BPE: NFC, lower case, words by ``WORD_PATTERN`` and a suffix
+    on each word's last byte. Any other raises a ValueError. No begin or end token is added, and the
     string of a special token counts as one token.
 
-    A null text is empty and counts 0. Every row is counted on its own, so ids may be null or repeat,
-    and no rows give no rows. Time and memory are linear in the length of a text, also of one word.
+    A null text is empty and counts 0. Every row is counted on its own, so ids may be null or
+    repeat, and no rows give no rows. Time and memory are linear in the length of a text, also of
+    one word.
     """
     file = TokenizerFile(docs.sparkSession, tokenizer_file)
     file.build(_word_end_settings)
@@ -134,7 +135,7 @@ class _WordSplitter:
         return self._kinds[characters]
 
     def _probe(self, character: str) -> str:
-        """Ask the library about a character, so that its version of Unicode is the one that holds."""
+        """Ask the library about a character, so that its version of Unicode holds."""
         if character in self._KINDS:
             return character
         if not self._split(character):
@@ -148,9 +149,9 @@ class _MergeCounter:
     """The merge rules as a deterministic weighted transducer.
 
     A state lists the places in the word at which an unfinished token may have begun. For each it
-    has the symbols since then (as a node of the vocabulary's trie), the last token before it, and how
-    many tokens up to it are not yet emitted. A transition emits the least of these numbers. Tokens
-    have bounded length, so there are finitely many states.
+    has the symbols since then (as a node of the vocabulary's trie), the last token before it, and
+    how many tokens up to it are not yet emitted. A transition emits the least of these numbers.
+    Tokens have bounded length, so there are finitely many states.
     """
 
     _ROOT = 0
@@ -200,7 +201,7 @@ class _MergeCounter:
 
 
 def _byte_letters() -> list[str]:
-    """How byte-level vocabularies spell the 256 bytes: printable ones as they are, others from U+0100."""
+    """How vocabularies spell the 256 bytes: printable ones as they are, others from U+0100 on."""
     stand_ins = map(chr, range(256, 512))
     printable = (chr(value).isprintable() and value != 0x20 for value in range(256))
     return [chr(value) if plain else next(stand_ins) for value, plain in enumerate(printable)]

@@ -26,7 +26,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from medsift.llm.arrays import binary_column, flat_bytes, flat_list, list_column, offsets_of, run_offsets
+from medsift.llm.arrays import (
+    binary_column,
+    flat_bytes,
+    flat_list,
+    list_column,
+    offsets_of,
+    run_offsets,
+)
 from medsift.llm.merges import TokenizerFile
 from medsift.llm.tasks import arrow_schema, map_slices, slices, staged, text_hash, texts
 from medsift.llm.word_memo import WordMemo
@@ -73,7 +80,9 @@ def write_token_store(
         return [binary_column(ended.view(np.uint8), (offsets + np.arange(len(offsets))) * id_bytes)]
 
     rows = texts(docs, text_hash())
-    dictionary = _trained(map_slices(_sample(rows, sample_documents), serialize, "ids binary"), level)
+    dictionary = _trained(
+        map_slices(_sample(rows, sample_documents), serialize, "ids binary"), level
+    )
     files.make_folder(f"{folder}/frames")
     files.write_bytes(f"{folder}/dictionary.zdict", dictionary)
     frames_uri, layout = files.uri(f"{folder}/frames"), arrow_schema(spark, _PLACED)
@@ -172,11 +181,13 @@ class LibraryEncoder:
         return pa.array(map(self._ids, strings.to_pylist()), pa.list_(pa.int32()))
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        """Encode many words in a call, and part their ids again by the bytes that they stand for."""
+        """Encode many words in a call, and part their ids again by their lengths in bytes."""
         strings = words.cast(pa.string()).to_pylist()
         calls = (self._ids(strings[low : low + 256]) for low in range(0, len(strings), 256))
         ids = np.fromiter(chain.from_iterable(calls), np.int32)
-        return list_column(ids, np.searchsorted(offsets_of(self._lengths[ids]), flat_bytes(words)[1]))
+        return list_column(
+            ids, np.searchsorted(offsets_of(self._lengths[ids]), flat_bytes(words)[1])
+        )
 
     def _ids(self, text: str | list[str]) -> list[int]:
         encoded = self._tokenizer.encode_batch_fast([text], isinstance(text, list), False)
@@ -205,9 +216,12 @@ def _sample(rows: DataFrame, size: int) -> DataFrame:
 
 
 def _trained(sample: DataFrame, level: int) -> bytes:
-    arrays = sorted(bytes(ids) for (ids,) in sample.select(F.substring("ids", 1, SAMPLE_BYTES)).collect())
+    openings = sample.select(F.substring("ids", 1, SAMPLE_BYTES))
+    arrays = sorted(bytes(ids) for (ids,) in openings.collect())
     try:
-        return zstandard.train_dictionary(DICTIONARY_BYTES, arrays, k=256, d=8, level=level).as_bytes()
+        return zstandard.train_dictionary(
+            DICTIONARY_BYTES, arrays, k=256, d=8, level=level
+        ).as_bytes()
     except zstandard.ZstdError:
         # Training refuses a handful of samples. They then serve as the dictionary as they are.
         return b"".join(arrays)[:DICTIONARY_BYTES]

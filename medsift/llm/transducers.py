@@ -59,7 +59,7 @@ def _run(step: Step, columns: np.ndarray, states: np.ndarray) -> tuple[np.ndarra
 
 
 def _prefix_scan(follows: np.ndarray, chunks: int) -> np.ndarray:
-    """The entries that the first one leads to. Each pass composes the state maps with themselves."""
+    """The entries that the first one leads to. Each pass composes the state maps in pairs."""
     path = np.zeros(1, np.int64)
     while len(path) < chunks:
         path, follows = np.append(path, follows[path]), follows[follows]

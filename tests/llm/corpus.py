@@ -40,7 +40,13 @@ def noise(count: int, seed: int, pieces, longest: int = 40) -> list[str]:
 def with_odd_rows(strings: list) -> list[tuple]:
     """Number the texts, and add a repeated row, a tied id, and rows without id."""
     rows = list(enumerate(strings))
-    return [*rows, rows[-1], (0, "a second text under the first id"), (None, strings[-1]), (None, None)]
+    return [
+        *rows,
+        rows[-1],
+        (0, "a second text under the first id"),
+        (None, strings[-1]),
+        (None, None),
+    ]
 
 
 def frame(spark, rows: list[tuple], *clashing: str, columns=("doc_id", "text")):

@@ -9,7 +9,15 @@ import pytest
 import tiktoken
 
 from medsift.llm import byte_pairs, queries, word_memo
-from tests.llm.corpus import AWKWARD_TEXTS, bag, frame, noise, table_rows, tokenizer_path, with_odd_rows
+from tests.llm.corpus import (
+    AWKWARD_TEXTS,
+    bag,
+    frame,
+    noise,
+    table_rows,
+    tokenizer_path,
+    with_odd_rows,
+)
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PIECES = [*"''    strevmldaaa10.-=\n\t\xa0\x85\x1cé日🙂", "the", "ing", "\N{EM SPACE}", "----"]

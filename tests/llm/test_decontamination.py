@@ -41,9 +41,14 @@ def test_leaks_equal_aligning_every_document_with_every_item(spark):
             at = chance.randrange(len(copy))
             copy[at : at + 1] = chance.choice([[], ["other"], [copy[at], "added"]])
         strings.append(" ".join(words(number * 4, 100 + number) + copy + words(30, 200 + number)))
-    strings += [items[0][1].upper().replace(" ", "’, "), f"{items[1][1]} {'far ' * 900}{items[2][1]}"]
+    strings += [
+        items[0][1].upper().replace(" ", "’, "),
+        f"{items[1][1]} {'far ' * 900}{items[2][1]}",
+    ]
     rows = with_odd_rows(AWKWARD_TEXTS + strings)
-    benchmark = frame(spark, [*items, items[0], (8, None), (9, "far far")], "seed", columns=ITEM_COLUMNS)
+    benchmark = frame(
+        spark, [*items, items[0], (8, None), (9, "far far")], "seed", columns=ITEM_COLUMNS
+    )
 
     expected = set()
     for doc_id, text in rows:
@@ -61,7 +66,9 @@ def test_an_item_in_most_documents_and_at_the_end_of_a_long_one_is_found(spark):
     item = " ".join(words(12, seed=0))
     rows = [(number, f"{item} number {number}") for number in range(200)]
     rows += [(None, "filler " * 200_000 + item), (300, " ".join(words(7, seed=0))), rows[0]]
-    flags = flag_contaminated(frame(spark, rows), frame(spark, [(None, item)], columns=ITEM_COLUMNS))
+    flags = flag_contaminated(
+        frame(spark, rows), frame(spark, [(None, item)], columns=ITEM_COLUMNS)
+    )
     assert bag(flags.select("doc_id", "contaminated")) == bag((n, n != 300) for n, _ in rows)
 
 

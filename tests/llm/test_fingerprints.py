@@ -3,9 +3,8 @@ import re
 
 import pytest
 
-from medsift.llm import queries
-from medsift.llm.fingerprints import compare_versions, fingerprint, with_next_text
-from tests.llm.corpus import AWKWARD_TEXTS, bag, frame, noise, table_rows, with_odd_rows
+from medsift.llm.fingerprints import compare_versions, fingerprint
+from tests.llm.corpus import AWKWARD_TEXTS, bag, frame, noise, with_odd_rows
 
 
 def sha256(*parts):
@@ -49,31 +48,14 @@ def test_differing_branches_lead_to_the_edited_paragraphs(spark):
         "rewritten": ([line.upper() for line in lines], list(range(1, 3001))),
     }
     rows = [(name, "".join(lines), "".join(new)) for name, (new, _) in versions.items()]
-    pairs = spark.createDataFrame([*rows, ("null", None, "")], "name string, old string, new string")
+    pairs = spark.createDataFrame(
+        [*rows, ("null", None, "")], "name string, old string, new string"
+    )
     for row in compare_versions(pairs.selectExpr("*", "0 AS new_changes"), "old", "new").collect():
         assert row.new_changes == versions.get(row.name, (None, []))[1]
         assert row.new_likeness == pytest.approx(dice(row.old, row.new))
         assert (row.old_fingerprint == row.new_fingerprint) == (row.name in ("same", "null"))
 
 
-@pytest.mark.parametrize("ids", [[], [3], [-(2**63), -129, -1, 0, 0, 1, 127, 128, 2**30, 2**63 - 1]])
-def test_the_next_text_follows_the_ids_and_wraps_around(spark, ids):
-    rows = [(doc_id, f"text {place}") for place, doc_id in enumerate(ids)]
-    rows += rows[-1:] * (len(rows) > 1)
-    expected = [(*row, following[1]) for row, following in zip(rows, rows[1:] + rows[:1])]
-    unplaced = [(None, "no id"), (None, None)] if ids else []
-    found = with_next_text(frame(spark, rows + unplaced, "band", "next_text"))
-    assert bag(found) == bag(expected + [(None, text or "", text or "") for _, text in unplaced])
-
-
-def test_the_query_equals_plain_trees_and_runs_no_python(spark, corpus_dir):
-    rows, expected = sorted(table_rows(corpus_dir, "documents", "doc_id", "text")), []
-    for (doc_id, text), (_, following) in zip(rows, rows[1:] + rows[:1]):
-        edited = text[: len(text) - len(text) // 4] + following[: len(text) // 4]
-        roots = root_of(text), root_of(edited)
-        expected.append(
-            (doc_id, len(text), sha256(edited), *roots, dice(text, edited), dice(text, following))
-        )
-    found = queries.edit_fingerprints(spark, corpus_dir)
-    assert bag(found.drop("edited_paragraphs")) == bag(expected)
-    assert not re.search("Python|Pandas|Arrow", found._jdf.queryExecution().executedPlan().toString())
+def test_no_documents_give_no_rows(spark):
+    assert fingerprint(frame(spark, [])).count() == 0

@@ -50,7 +50,8 @@ def near_copies():
     strings += [" ".join(base[:30] + words(length, seed=length)) for length in range(12)]
     # 40 of 50 shingles is exactly the threshold, and 40 of 51 just below it.
     strings += [" ".join(words(n, seed)) for n, seed in [(44, 50), (54, 50), (44, 51), (55, 51)]]
-    return strings + ["Few WORDS", "few\twords ", "few words more", "É", "é", "ha " * 50_000, "ha " * 5]
+    strings += ["Few WORDS", "few\twords ", "few words more", "É", "é"]
+    return strings + ["ha " * 50_000, "ha " * 5]
 
 
 def test_groups_and_link_counts_equal_all_pairs_across_blocks_shards_and_tiles(spark, monkeypatch):

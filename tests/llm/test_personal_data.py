@@ -63,7 +63,8 @@ def plain_spans(text):
 
 
 def test_plain_spans_equal_the_patterns_on_random_strings():
-    pieces = [*"a_@@...+- ()0é", "1.", "25", "256", "+1", "555", "4111111111111111", "b.c", " at ", "one "]
+    pieces = [*"a_@@...+- ()0é", "1.", "25", "256", "+1", "555", "4111111111111111"]
+    pieces += ["b.c", " at ", "one "]
     for text in noise(20_000, 0, pieces, longest=24):
         assert [span[:3] for span in find_spans(text) if not span.disguised] == plain_spans(text)
 
@@ -81,7 +82,9 @@ def test_ordinary_prose_has_no_spans(text):
     assert find_spans(text) == []
 
 
-@pytest.mark.parametrize("unit", ["a", "1", "1.", "1 ", "a.", "one ", "a dot ", "+1", "a at ", "[ "])
+@pytest.mark.parametrize(
+    "unit", ["a", "1", "1.", "1 ", "a.", "one ", "a dot ", "+1", "a at ", "[ "]
+)
 def test_long_runs_take_linear_time(unit):
     started = time.process_time()
     find_spans("@ 1 " + unit * 100_000)

@@ -11,7 +11,9 @@ from tests.llm.test_quality import prose
 def write_corpus(folder, rows, trusted, items):
     def write(name, **columns):
         typed = {
-            column: pa.array(values, pa.string() if column in ("text", "lang", "keep") else pa.int64())
+            column: pa.array(
+                values, pa.string() if column in ("text", "lang", "keep") else pa.int64()
+            )
             for column, values in columns.items()
         }
         pq.write_table(pa.table(typed), folder / f"{name}.parquet")
@@ -38,7 +40,13 @@ def test_each_stage_removes_or_changes_what_was_planted_for_it(spark, tmp_path):
         (54, f"{other} jo@example.org"),
     ]
     folder = write_corpus(tmp_path, [*clean.items(), *planted], list(clean), [item])
-    docs, added = tables.documents(spark, folder), [[2, None, 52, 53, 54], [53, 54], [54], [54], [54]]
+    docs, added = tables.documents(spark, folder), [
+        [2, None, 52, 53, 54],
+        [53, 54],
+        [54],
+        [54],
+        [54],
+    ]
     for (name, stage), ids in zip(corpus_pipeline.STAGES, added, strict=True):
         given, docs = docs, materialize(stage(spark, docs, folder))
         assert bag(docs.select("doc_id")) == bag((n,) for n in [*clean, *ids]), name

@@ -37,7 +37,9 @@ class TextbookModel:
             counts = Counter(gram[1:] for gram in counts)
 
     def trigrams(self, text):
-        tokens = ["<s>", "<s>", *(word if word in self.known else "<plain>" for word in text), "</s>"]
+        tokens = [
+            "<s>", "<s>", *(word if word in self.known else "<plain>" for word in text), "</s>"
+        ]
         return list(zip(tokens, tokens[1:], tokens[2:]))
 
     def probability(self, gram):
@@ -79,7 +81,9 @@ def test_perplexities_equal_the_textbook_model_across_blocks_and_shards(spark, m
 
 
 def test_junk_goes_and_odd_rows_get_their_stated_verdict(spark):
-    trusted = [(number, " ".join(prose(120, number)), "xx" if number % 3 else None) for number in range(90)]
+    trusted = [
+        (number, " ".join(prose(120, number)), "xx" if number % 3 else None) for number in range(90)
+    ]
     clean = prose(150, 500)
     # Made up for the test: clean text, and the same text spoiled in several ways.
     cases = [
@@ -95,16 +99,22 @@ def test_junk_goes_and_odd_rows_get_their_stated_verdict(spark):
         (106, None, "xx", False),
         (107, " \n", "xx", False),
     ]
-    docs = frame(spark, trusted + [c[:3] for c in cases], "model", "trusted", "keep", columns=COLUMNS)
+    docs = frame(
+        spark, trusted + [c[:3] for c in cases], "model", "trusted", "keep", columns=COLUMNS
+    )
     ids = spark.createDataFrame([(n,) for n in [*range(90), 0, None, 106]], "doc_id long")
     assert bag(judge_quality(docs, ids).select("doc_id", "lang", "keep")) == bag(
-        [(n, lang, True) for n, _, lang in trusted] + [(n, lang, keep) for n, _, lang, keep in cases]
+        [(n, lang, True) for n, _, lang in trusted] + [
+            (n, lang, keep) for n, _, lang, keep in cases
+        ]
     )
 
 
 def test_the_query_separates_documents_labelled_good_and_bad(spark, corpus_dir):
     keep = {row.doc_id: row.keep for row in queries.document_quality(spark, corpus_dir).collect()}
-    verdicts = Counter((q, keep[n]) for n, q in table_rows(corpus_dir, "labels", "doc_id", "quality"))
+    verdicts = Counter(
+        (q, keep[n]) for n, q in table_rows(corpus_dir, "labels", "doc_id", "quality")
+    )
     assert verdicts[1, False] <= 0.01 * verdicts[1, True]
     assert verdicts[0, True] <= 0.05 * verdicts[0, False]
 

@@ -6,7 +6,15 @@ from tokenizers import Tokenizer
 
 from medsift.llm import queries, transducers
 from medsift.llm.token_counts import TokenCounter, count_tokens
-from tests.llm.corpus import AWKWARD_TEXTS, bag, frame, noise, table_rows, tokenizer_path, with_odd_rows
+from tests.llm.corpus import (
+    AWKWARD_TEXTS,
+    bag,
+    frame,
+    noise,
+    table_rows,
+    tokenizer_path,
+    with_odd_rows,
+)
 
 
 @pytest.fixture(scope="module")

@@ -11,9 +11,19 @@ from tokenizers import Tokenizer
 
 from medsift.llm import queries
 from medsift.llm.token_store import LibraryEncoder, read_token_store, write_token_store
-from tests.llm.corpus import AWKWARD_TEXTS, bag, frame, noise, table_rows, tokenizer_path, with_odd_rows
-
-PHRASES = [f" the {colour} {thing} sleeps" for colour in ("red", "pale") for thing in ("fox", "owl")]
+from tests.llm.corpus import (
+    AWKWARD_TEXTS,
+    bag,
+    frame,
+    noise,
+    table_rows,
+    tokenizer_path,
+    with_odd_rows,
+)
+
+PHRASES = [
+    f" the {colour} {thing} sleeps" for colour in ("red", "pale") for thing in ("fox", "owl")
+]
 ROWS = with_odd_rows([*noise(600, 0, PHRASES, longest=12), "long text " * 40_000, *AWKWARD_TEXTS])
 
 
@@ -65,9 +75,13 @@ def test_a_foreign_dictionary_and_a_used_folder_are_refused(spark, folder, tmp_p
 
 
 @pytest.mark.parametrize("rows", [[], [(5, "one short text")]])
-def test_too_few_documents_for_a_dictionary_are_stored_all_the_same(spark, tmp_path, rows, serialized):
+def test_too_few_documents_for_a_dictionary_are_stored_all_the_same(
+    spark, tmp_path, rows, serialized
+):
     write_token_store(frame(spark, rows), str(tmp_path), queries.BYTE_TOKENIZER)
-    assert bag(read_token_store(spark, str(tmp_path))) == bag((n, 0, serialized(t)) for n, t in rows)
+    assert bag(
+        read_token_store(spark, str(tmp_path))
+    ) == bag((n, 0, serialized(t)) for n, t in rows)
 
 
 @pytest.mark.parametrize("name", [queries.BYTE_TOKENIZER, queries.WORD_TOKENIZER])
