@@ -42,3 +42,6 @@ FEED_SCHEMA = f"arrival_id bigint, chunk_id bigint, arrived_at timestamp_ntz, {R
 
 # Unparsed CSV, one row per record. record_id orders a file's records; the lowest is its header.
 RECORD_SCHEMA = "record_id bigint, file_name string, record_text string"
+
+# One row per drug that a case lists besides its suspect drug.
+OTHER_DRUG_SCHEMA = "entry_id bigint, report_id string, drug_name string"

@@ -1,8 +1,8 @@
-"""The three Parquet tables of a data folder."""
+"""The Parquet tables of a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from medsift.schema import FEED_SCHEMA, RECORD_SCHEMA, REPORT_SCHEMA
+from medsift.schema import FEED_SCHEMA, OTHER_DRUG_SCHEMA, RECORD_SCHEMA, REPORT_SCHEMA
 from medsift.session import task_slots
 from medsift.sources.files import FILES_OF_ANY_AGE
 
@@ -21,12 +21,27 @@ def feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed as a stream of its files, present and future, in micro-batches of bounded size."""
-    batch_bytes = BYTES_PER_TASK_AND_BATCH * task_slots(spark)
-    reader = spark.readStream.schema(FEED_SCHEMA).option("maxBytesPerTrigger", batch_bytes)
+    reader = spark.readStream.schema(FEED_SCHEMA).option("maxBytesPerTrigger", batch_bytes(spark))
     # As a pattern the path may be a single file too; Spark takes a plain one only for a folder.
     return reader.options(**FILES_OF_ANY_AGE).parquet(f"{data_dir}/{{report_feed.parquet}}")
 
 
+def batch_bytes(spark: SparkSession) -> int:
+    """The most that one micro-batch takes of a backlog of files."""
+    return BYTES_PER_TASK_AND_BATCH * task_slots(spark)
+
+
+def all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History and feed in one table. Rows of the history have no ``arrival_id``."""
+    delivered = feed(spark, data_dir).drop("chunk_id", "arrived_at")
+    return history(spark, data_dir).unionByName(delivered, allowMissingColumns=True)
+
+
+def other_drugs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the patient of each case took besides the suspect drug."""
+    return spark.read.schema(OTHER_DRUG_SCHEMA).parquet(f"{data_dir}/other_drugs.parquet")
+
+
 def export_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """CSV exports archived as unparsed records."""
     return spark.read.schema(RECORD_SCHEMA).parquet(f"{data_dir}/export_records.parquet")

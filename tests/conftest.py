@@ -30,11 +30,19 @@ def store(spark, tmp_path):
     return FolderStore(spark, str(tmp_path / "store"))
 
 
+class DataFolders(dict):
+    """The folders that the tests build, and any other name under ``TEST_DATA_DIR``."""
+
+    def __missing__(self, name: str) -> str:
+        if "TEST_DATA_DIR" not in os.environ:
+            pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}.", pytrace=False)
+        return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory):
-    """Data folders by name: two given ones and three that the tests build."""
-    given = os.environ["TEST_DATA_DIR"]
-    folders = {name: os.path.join(given, name) for name in ("sf0.001", "sf0.01")}
+    """Data folders by name."""
+    folders = DataFolders()
     writers = {"odd": write_odd_tables, "blank": write_blank_tables, "empty": write_empty_tables}
     for name, write in writers.items():
         folder = tmp_path_factory.mktemp(name)

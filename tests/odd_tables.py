@@ -32,18 +32,18 @@ BADLY_TYPED += ["Inf", "1.5f", "0x10", "\u0667", "7\n", "1_0"]
 def write_odd_tables(folder: Path) -> None:
     chance = random.Random(7)
     history = _with_repeats(chance, [_report(chance, number) for number in range(1400)])
-    _write(folder, history, _feed(chance, history), _export_records(chance))
+    _write(folder, history, _feed(chance, history), _export_records(chance), _others(chance))
 
 
 def write_empty_tables(folder: Path) -> None:
-    _write(folder, [], [], [])
+    _write(folder, [], [], [], [])
 
 
 def write_blank_tables(folder: Path) -> None:
     """Rows in which everything that may be null is null, and a file that has only its header."""
     arrival = {"arrival_id": 1, "chunk_id": 1, "arrived_at": datetime(2026, 1, 1)}
     header = {"record_id": 1, "file_name": "a.csv", "record_text": HEADER}
-    _write(folder, [{}] * 12, [arrival], [header])
+    _write(folder, [{}] * 12, [arrival], [header], [{"entry_id": 1}])
 
 
 def _write(folder: Path, *tables: list[dict]) -> None:
@@ -111,6 +111,15 @@ def _feed(chance: random.Random, history: list[dict]) -> list[dict]:
     return feed
 
 
+def _others(chance: random.Random) -> list[dict]:
+    ids = [*map(str, range(1800)), None, "", "007"]
+    drawn = zip(chance.choices(ids, k=2500), chance.choices(DRUGS * 3 + ODD_TEXT, k=2500))
+    return [
+        {"entry_id": number, "report_id": report_id, "drug_name": drug}
+        for number, (report_id, drug) in enumerate(drawn)
+    ]
+
+
 def _export_records(chance: random.Random) -> list[dict]:
     def record(number: int) -> str:
         row = _report(chance, number)

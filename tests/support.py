@@ -31,6 +31,9 @@ TABLE_SCHEMAS = {
     "export_records": pa.schema(
         [("record_id", pa.int64()), ("file_name", pa.string()), ("record_text", pa.string())]
     ),
+    "other_drugs": pa.schema(
+        [("entry_id", pa.int64()), ("report_id", pa.string()), ("drug_name", pa.string())]
+    ),
 }
 HEADER = ",".join(REPORT_COLUMNS)
 

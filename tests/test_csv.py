@@ -7,7 +7,7 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from medsift.functions.csv_text import ends_in_quotes, is_well_quoted, split_fields
+from medsift.functions.csv_text import ends_in_quotes, is_well_quoted, self_contained, split_fields
 from medsift.jobs.ingest import (
     QUARANTINE,
     REPORTS,
@@ -19,8 +19,10 @@ from medsift.jobs.ingest import (
 from medsift.session import overridden
 from medsift.sources import csv_records
 from medsift.sources.csv_records import read_records, restore_files
-from medsift.sources.csv_reports import export_reports, parse_reports, read_reports
+from medsift.sources.csv_reports import export_reports, parse_reports, read_reports, stream_reports
 from medsift.sources.tables import export_records
+from medsift.streaming.replay import catch_up
+from medsift.streaming.runner import start_appending
 from tests.support import (
     HEADER,
     assert_rows,
@@ -39,19 +41,25 @@ BROKEN = ['7,"never closed', "8,bare\nbreak", '9,5" tablet,x', '10,"closed"early
 def awkward_texts(count: int) -> list[str]:
     chance = random.Random(3)
     pieces = ['"', '""', ",", "\n", "\n\n", "\\", " ", "a", "é", "#", ',"', '",', "\t", "\uffff"]
+    pieces += ["\r", "\r\n"]
     return ["".join(chance.choices(pieces, k=chance.randint(1, 7))) for _ in range(count)]
 
 
-@pytest.fixture(params=["whole files", "split files", "block by block"])
+@pytest.fixture(params=["whole files", "block by block", "streamed"])
 def read(request, spark):
-    if request.param == "whole files":
-        yield lambda path: read_reports(spark, str(path))
-    elif request.param == "split files":
+    def streamed(path):
+        def job(arrivals, store, settings):
+            return start_appending(arrivals, store, "read", settings)
+
+        return catch_up(stream_reports(spark, str(path), None), job).load("read")
+
+    if request.param == "block by block":
         with overridden(spark, TINY_BLOCKS):
             yield lambda path: read_reports(spark, str(path), max_whole_file_bytes=0)
+    elif request.param == "streamed":
+        yield streamed
     else:
-        with overridden(spark, TINY_BLOCKS):
-            yield lambda path: parse_reports(read_records(spark, str(path)))
+        yield lambda path: read_reports(spark, str(path))
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
@@ -95,22 +103,44 @@ def test_a_stray_quote_does_not_swallow_later_records(read, tmp_path):
     assert_rows(read(tmp_path).select("report_id", "receive_date"), expected)
 
 
+def test_line_ends_may_be_mixed_and_stay_as_written_inside_quotes(read, tmp_path):
+    ids = ['a, "b"', "a\nb", "a\rb", "a\r\nb", " \t"]
+    records = [csv_record(report(each, report_age_days=7)) for each in ids]
+    (tmp_path / "a.csv").write_bytes((HEADER + "\r\n" + "\n".join(records)).encode())
+    (tmp_path / "b.csv").write_bytes((HEADER + "\n" + "\r\n".join([*records, "  ", ""])).encode())
+    (tmp_path / "empty.csv").touch()
+    assert_rows(read(tmp_path).select("report_id", "report_age_days"), [(i, 7) for i in ids * 2])
+
+
 @pytest.mark.parametrize(
-    "record, report_id, is_read_directly",
+    "content, message",
     [
-        ('"a, ""b""",x', 'a, "b"', True),
-        ('"a\nb",x', "a\nb", False),
-        ('"a\rb",x', "a\rb", False),
-        (" \t", " \t", False),
+        (f"{HEADER}\r1\r2\r", "a.csv: lines must end in LF or CRLF"),
+        (f'\n{HEADER}\n"a\nb"\n2\n', "a.csv: the first line is blank"),
+        (f'{HEADER}\n1,"open\n' + "2,plain\n" * 200, r"a.csv: a record after byte \d+ has over"),
     ],
+    ids=["carriage returns alone", "blank first line", "runaway quote"],
 )
-def test_a_large_file_is_read_directly_only_if_its_lines_are_its_records(
-    spark, tmp_path, record, report_id, is_read_directly
-):
-    write_csv(tmp_path / "a.csv", ["1", record, "  ", "2"], line_end="\r\n")
-    found = read_reports(spark, str(tmp_path), max_whole_file_bytes=0).select("report_id")
-    assert all(name.endswith(".csv") for name in found.inputFiles()) == is_read_directly
-    assert_rows(found, [("1",), (report_id,), ("2",)])
+def test_a_file_that_cannot_be_read_right_is_named(read, tmp_path, monkeypatch, content, message):
+    monkeypatch.setattr(csv_records, "MAX_RECORD_BYTES", 1000)
+    (tmp_path / "a.csv").write_bytes(content.encode())
+    with pytest.raises(Exception, match=message):
+        read(tmp_path).collect()
+
+
+def test_any_bytes_give_the_same_records_whole_and_block_by_block(spark, tmp_path):
+    chance = random.Random(1)
+    for number in range(12):
+        pieces = ['"', ",", ',"', "\n", "\r\n", "\r", "text", "a line\n" * number]
+        content = "\ufeffheader\n" + "".join(chance.choices(pieces, k=500))
+        (tmp_path / f"{number}.csv").write_bytes(content.encode())
+
+    def records(limit):
+        found = read_records(spark, str(tmp_path), limit).orderBy("file_name", "record_id")
+        return tuples(found.drop("record_id"))
+
+    with overridden(spark, TINY_BLOCKS | {"spark.sql.execution.arrow.maxRecordsPerBatch": "11"}):
+        assert records(0) == records(10**6)
 
 
 @pytest.mark.parametrize("starts_in_quotes", [False, True])
@@ -141,7 +171,7 @@ def test_records_keep_their_text_and_order_across_block_borders(spark, tmp_path,
     for name in names:
         write_csv(tmp_path / "in put" / name, records)
     with overridden(spark, TINY_BLOCKS):
-        found = read_records(spark, str(tmp_path / "in put")).orderBy("file_name", "record_id")
+        found = read_records(spark, str(tmp_path / "in put"), 0).orderBy("file_name", "record_id")
         expected = [(name, text) for name in names for text in [HEADER, *records]]
         assert tuples(found.select("file_name", "record_text")) == expected
 
@@ -186,7 +216,19 @@ def test_an_export_replaces_the_one_before_and_loses_nothing(spark, read, tmp_pa
     texts = [*awkward_texts(120), "carriage\rreturn", "both\r\nkinds"]
     rows = reports(spark, [report(text, text, patient_age_years=1e-7) for text in texts] + [{}])
     export_reports(reports(spark, [report("earlier")]), str(tmp_path))
-    assert_rows(read(export_reports(rows, str(tmp_path))), tuples(rows))
+    assert export_reports(rows, str(tmp_path)) == str(tmp_path / "reports")
+    assert_rows(read(tmp_path / "reports"), tuples(rows))
+
+
+def test_a_repair_touches_only_the_broken_field(spark):
+    repaired = {
+        '1,"a,b","open': '1,"a,b","open"',
+        '"a\nb",c\rd,e': '"a\nb","c\rd",e',
+        '5" x': '5" x',
+    }
+    text = F.col("record_text")
+    found = records_of(spark, {"a": list(repaired)}).select(text, self_contained(text))
+    assert_rows(found, repaired.items())
 
 
 def test_a_tolerant_load_reports_its_rows(store, tmp_path):
