@@ -14,7 +14,7 @@ from medsift.operators.indicators import (
     Indicator,
     IndicatorSet,
 )
-from medsift.sources.store import FolderStore, SaveOutcome, Store, save_all
+from medsift.sources.store import SaveOutcome, Store, save_all
 from medsift.workspace import cached
 
 ROWS_PER_FILE = 250_000
@@ -59,7 +59,7 @@ def publish(
         return Publication(rows_loaded, save_all(store, results, occasion))
 
 
-def read_indicator(store: FolderStore, indicator: Indicator) -> DataFrame:
+def read_indicator(store: Store, indicator: Indicator) -> DataFrame:
     """An indicator's saved rows. Jobs save nothing before the first report, which reads as none."""
     if indicator.name in store:
         return store.load(indicator.name)
@@ -67,11 +67,19 @@ def read_indicator(store: FolderStore, indicator: Indicator) -> DataFrame:
     return store.spark.range(0).select(*nulls)
 
 
-def stacked_batch_indicators(store: FolderStore) -> DataFrame:
+def stacked_batch_indicators(store: Store) -> DataFrame:
     """The eleven batch collections in one table of common columns."""
+    return stacked_indicators(store, BATCH_INDICATORS)
+
+
+def stacked_indicators(
+    store: Store, indicators: Iterable[Indicator] = (*BATCH_INDICATORS, *RUNNING_INDICATORS)
+) -> DataFrame:
+    """Collections of either job, by default all fifteen, in one table of common columns."""
 
     def layout(indicator: Indicator) -> _Layout:
-        figures = [name for name, kind in indicator.types.items() if kind == "double"]
+        doubles = (name for name, kind in indicator.types.items() if kind == "double")
+        figures = [name for name in doubles if name != "mean_severity"]
         return {
             "key1": (indicator.keys[0], "string"),
             "key2": (indicator.keys[1] if len(indicator.keys) > 1 else None, "string"),
@@ -80,10 +88,10 @@ def stacked_batch_indicators(store: FolderStore) -> DataFrame:
             "score_or_rate": (figures[-1] if figures else None, "double"),
         }
 
-    return _union(_reshaped(store, each, layout(each)) for each in BATCH_INDICATORS)
+    return _union(_reshaped(store, each, layout(each)) for each in indicators)
 
 
-def stacked_running_indicators(store: FolderStore) -> DataFrame:
+def stacked_running_indicators(store: Store) -> DataFrame:
     """The four streaming collections in one table of common columns."""
 
     def layout(indicator: Indicator) -> _Layout:
@@ -97,7 +105,7 @@ def stacked_running_indicators(store: FolderStore) -> DataFrame:
     return _union(_reshaped(store, each, layout(each)) for each in RUNNING_INDICATORS)
 
 
-def indicator_listing(store: FolderStore) -> DataFrame:
+def indicator_listing(store: Store) -> DataFrame:
     """Each saved indicator with the job that writes it, its rows and the sum of its counts."""
 
     def summands(indicator: Indicator, written_by: str) -> DataFrame:
@@ -116,7 +124,7 @@ def indicator_listing(store: FolderStore) -> DataFrame:
     )
 
 
-def _reshaped(store: FolderStore, indicator: Indicator, layout: _Layout) -> DataFrame:
+def _reshaped(store: Store, indicator: Indicator, layout: _Layout) -> DataFrame:
     """A collection under its name, each column taken from a source column or else left null."""
     taken = (
         f"CAST({source if source in indicator.types else 'NULL'} AS {kind}) AS {name}"

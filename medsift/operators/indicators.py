@@ -186,3 +186,5 @@ RUNNING_INDICATORS = IndicatorSet(
         _as_named("num_reports", "mean_severity", "risk_score"),
     ),
 )
+
+INDICATOR_NAMES = tuple(each.name for each in (*BATCH_INDICATORS, *RUNNING_INDICATORS))

@@ -3,20 +3,26 @@
 import json
 import logging
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import partial
+from itertools import compress
 from uuid import uuid4
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from medsift.operators.indicators import INDICATOR_NAMES
 from medsift.session import run_together
 from medsift.sources.files import Files
 from medsift.workspace import work_folder
 
 log = logging.getLogger(__name__)
 
+# How Spark says that a connector's target does not exist.
+_ABSENT = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA", "TABLE_OR_VIEW_NOT_FOUND")
+
 
 class UnknownCollection(KeyError):
     """The store has no collection of that name."""
@@ -68,9 +74,13 @@ class FolderStore:
         """Replace a collection. ``note`` is small JSON data that is published with the rows."""
         self._publish(name, self._write_part(name, rows), rows.schema, note)
 
-    def append(self, name: str, rows: DataFrame, note: dict | None = None) -> None:
-        """Add rows to a collection without rewriting those it has."""
-        self._publish(name, self._write_part(name, rows), rows.schema, note, keep_earlier=True)
+    def append(
+        self, name: str, rows: DataFrame, note: dict | None = None, replacing: int = 0
+    ) -> None:
+        """Add rows to a collection as a new part, in place of its last ``replacing`` parts."""
+        parts = self._current(name).parts
+        kept = parts[: max(len(parts) - replacing, 0)]
+        self._publish(name, self._write_part(name, rows), rows.schema, note, kept)
 
     def save_split(self, rows: DataFrame, by: str, columns: Mapping[str, Sequence[str]]) -> None:
         """Replace several collections in one pass. The column ``by`` names each row's collection.
@@ -93,12 +103,12 @@ class FolderStore:
             self._make_current(name, _Version(1, ["stream"], schema.jsonValue()))
         return f"{self._folder(name)}/stream"
 
-    def load(self, name: str, last_part_only: bool = False) -> DataFrame:
-        """Read a collection, or only the rows that its latest save or append brought."""
+    def load(self, name: str, last_parts: int | None = None) -> DataFrame:
+        """Read a collection, or only what its ``last_parts`` saves and appends brought."""
         version = self._current(name)
         if not version.number:
             raise UnknownCollection(f"No collection {name!r} in {self.root}")
-        parts = version.parts[-1:] if last_part_only else version.parts
+        parts = version.parts[-last_parts:] if last_parts else version.parts
         schema = StructType.fromJson(version.schema)
         reader = self.spark.read.format(self.file_format).options(**self.options).schema(schema)
         rows = reader.load([f"{self._folder(name)}/{part}" for part in parts])
@@ -157,11 +167,10 @@ class FolderStore:
         part: str,
         schema: StructType,
         note: dict | None = None,
-        keep_earlier: bool = False,
+        kept: Sequence[str] = (),
     ) -> None:
-        earlier = self._current(name)
-        parts = [*earlier.parts, part] if keep_earlier else [part]
-        version = _Version(earlier.number + 1, parts, schema.jsonValue(), note or {})
+        number = self._current(name).number + 1
+        version = _Version(number, [*kept, part], schema.jsonValue(), note or {})
         self._make_current(name, version)
         self._own_parts.add(part)
         self._own_versions.setdefault(name, []).append(version)
@@ -204,6 +213,23 @@ class ConnectorStore:
         self._options = dict(options)
         self._checkpoint_root = checkpoint_root.rstrip("/")
 
+    def names(self, candidates: Iterable[str] = INDICATOR_NAMES) -> list[str]:
+        """Those candidates that the outside system holds, whoever wrote them.
+
+        Spark's connectors cannot list what they reach, so each name is asked for.
+        """
+        asked = sorted(set(candidates))
+        held = run_together(self.spark, [partial(self.__contains__, name) for name in asked])
+        return list(compress(asked, held))
+
+    def __contains__(self, name: str) -> bool:
+        try:
+            return bool(self.load(name).columns)
+        except AnalysisException as error:
+            if error.getCondition() not in _ABSENT:
+                raise
+            return False
+
     def save(self, name: str, rows: DataFrame) -> None:
         """Replace a collection. Whether readers can see it half written is up to the connector."""
         rows.write.format(self._connector).options(**self._target(name)).mode("overwrite").save()

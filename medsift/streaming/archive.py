@@ -52,7 +52,7 @@ def start_age_group_history(
             elif first is None:
                 return
             elif first > recorded_up_to:
-                latest = store.load(AGE_GROUP_HISTORY, last_part_only=True)
+                latest = store.load(AGE_GROUP_HISTORY, last_parts=1)
                 opening = latest.where(F.col("chunk_id") == recorded_up_to).select(*steps.columns)
                 snapshots = age_group_snapshots(steps.union(opening))
                 snapshots = snapshots.where(F.col("chunk_id") > recorded_up_to)

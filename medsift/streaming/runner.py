@@ -89,17 +89,32 @@ def append_once(
 ) -> None:
     """Add a micro-batch's rows to a collection unless they are in it.
 
-    Every ``COMPACT_EVERY`` batches the collection is rewritten as one part, so that its parts do
-    not pile up. ``squeeze`` may then reduce the rows to fewer that say the same.
+    Every ``COMPACT_EVERY`` parts are merged into one, as are that many of the merged ones, and so
+    on. Parts do not pile up, and a row is rewritten only a few times in its life. ``squeeze`` may
+    reduce the rows of consecutive parts to fewer that say the same.
     """
     if is_applied(store, name, batch_id):
         return
     note["batch_id"] = batch_id
-    if (batch_id + 1) % COMPACT_EVERY:
-        store.append(name, rows, note)
-    else:
-        everything = with_stored(store, name, rows)
-        store.save(name, squeeze(everything) if squeeze else everything, note)
+    merged, batches = 0, batch_id + 1
+    while batches % COMPACT_EVERY == 0:
+        merged, batches = merged + COMPACT_EVERY - 1, batches // COMPACT_EVERY
+    if merged and name in store:
+        rows = rows.unionByName(store.load(name, last_parts=merged))
+        rows = squeeze(rows) if squeeze else rows
+    store.append(name, rows, note, replacing=merged)
+
+
+def last_arrival(store: FolderStore, name: str, arrived: DataFrame) -> int | None:
+    """The highest ``arrival_id`` so far, to note with a collection that needs its rows in order.
+
+    Raises a ValueError if a row is not newer than all that the collection has taken in.
+    """
+    seen = store.note(name).get("arrival_id")
+    first, last = arrived.agg(F.min("arrival_id"), F.max("arrival_id")).first()
+    if first is not None and seen is not None and first <= seen:
+        raise ValueError(f"Arrival {first} came after arrival {seen}; replay the feed in order.")
+    return seen if last is None else last
 
 
 def with_stored(store: FolderStore, name: str, rows: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from medsift.sources.store import ConnectorStore, FolderStore, save_all
-from medsift.workspace import materialize, shared_folder
+from medsift.workspace import materialize, release, shared_folder
 from tests.support import assert_rows
 
 
@@ -74,7 +74,7 @@ def test_appended_parts_all_stay(spark, store):
     for number in range(4):
         store.append("log", spark.range(number, number + 1), {"last": number})
     assert_rows(store.load("log"), [(0,), (1,), (2,), (3,)])
-    assert_rows(store.load("log", last_part_only=True), [(3,)])
+    assert_rows(store.load("log", last_parts=1), [(3,)])
     assert store.note("log") == {"last": 3}
 
 
@@ -89,6 +89,7 @@ def test_a_connector_gets_one_target_per_collection(spark, tmp_path):
     save_all(store, {"one": spark.range(5), "two": spark.range(2)}, "test")
     store.save("one", spark.range(1))
     assert (store.load("one").count(), store.load("two").count()) == (1, 2)
+    assert store.names(["one", "two", "three"]) == ["one", "two"]
     with pytest.raises(ValueError):
         ConnectorStore(spark, "json", {"path": str(tmp_path)}, str(tmp_path))
 
@@ -99,6 +100,15 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert files and all(folder in file for file in files)
 
 
+def test_only_a_table_made_here_can_be_released(spark):
+    table = materialize(spark.range(3))
+    written = [Path(name.removeprefix("file://")) for name in table.inputFiles()]
+    with pytest.raises(KeyError):
+        release(spark.read.parquet(str(written[0].parent)))
+    release(table)
+    assert not any(path.exists() for path in written)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
