@@ -13,15 +13,16 @@ from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem, FileType
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from medsift.functions.csv_text import first_field, self_contained
-from medsift.operators.skew import banded_rank, id_bands
+from medsift.functions.csv_text import first_field, header_line, needs_repair, self_contained
+from medsift.operators.skew import lookup, rows_before
 from medsift.session import task_slots
-from medsift.sources.csv_records import data_records, read_records, writable_headers
+from medsift.sources.csv_records import HEADER_ID, read_records
 from medsift.sources.files import Files
 from medsift.sources.store import FolderStore
+from medsift.workspace import materialize, release
 
 log = logging.getLogger(__name__)
 
@@ -41,7 +42,9 @@ def split_exports(
 def write_chunks(records: DataFrame, staging: str, chunk_size: int = CHUNK_SIZE) -> DataFrame:
     """Write ``<staging>/source=<file>/chunk_0001.csv`` and so on, and return their manifest.
 
-    A chunk holds its file's header and the next ``chunk_size`` records, in order and as text.
+    A chunk holds its file's header and the next ``chunk_size`` records, in order and as text. The
+    manifest has a row per chunk; ``num_repaired`` counts its records in which a broken field had to
+    be closed. A staging folder with undelivered chunks that would not be replaced is refused.
     """
     if chunk_size < 1:
         raise ValueError(f"A chunk holds at least one record, not {chunk_size}.")
@@ -68,15 +71,18 @@ def write_chunks(records: DataFrame, staging: str, chunk_size: int = CHUNK_SIZE)
             stream.write("\n".join([rows["header"][0].as_py(), *texts, ""]).encode())
         system.move(draft, f"{root}/{source}/{chunk_name}")
         chunk.update(chunk_name=chunk_name, num_records=len(texts), first=texts[0], last=texts[-1])
+        chunk.update(num_repaired=sum(rows["is_repaired"].to_pylist()))
         return pa.Table.from_pylist([{**chunk, "path": f"{source}/{chunk_name}"}])
 
+    bands = _bands(records, chunk_size)
+    _require_nothing_left_over(bands, staging)
     written = (
-        _assign_chunks(records, chunk_size)
+        _assign_chunks(records, bands, chunk_size)
         .groupBy("file_name", "chunk_no")
         .applyInArrow(
             write_chunk,
             "file_name string, chunk_no bigint, chunk_name string, num_records bigint,"
-            " first string, last string, path string",
+            " first string, last string, num_repaired bigint, path string",
         )
         .select(
             "file_name",
@@ -85,12 +91,15 @@ def write_chunks(records: DataFrame, staging: str, chunk_size: int = CHUNK_SIZE)
             "num_records",
             first_field(F.col("first")).alias("first_report_id"),
             first_field(F.col("last")).alias("last_report_id"),
+            "num_repaired",
             "path",
         )
     )
     _manifests(spark, staging).save("chunks", written)
-    log.info("wrote chunks of %d records to %s", chunk_size, staging)
-    return staged_chunks(spark, staging)
+    release(bands)
+    manifest = staged_chunks(spark, staging)
+    log.info("wrote %d chunks of up to %d records to %s", manifest.count(), chunk_size, staging)
+    return manifest
 
 
 def staged_chunks(spark: SparkSession, staging: str) -> DataFrame:
@@ -98,22 +107,57 @@ def staged_chunks(spark: SparkSession, staging: str) -> DataFrame:
     return _manifests(spark, staging).load("chunks")
 
 
+def read_chunks(spark: SparkSession, staging: str) -> DataFrame:
+    """The data records in the staged chunks, with their source, chunk and number in the chunk."""
+    chunks = staged_chunks(spark, staging).select(
+        "path",
+        "file_name",
+        "chunk_no",
+        F.count("*").over(Window.partitionBy("file_name")).alias("num_chunks"),
+    )
+    records = read_records(spark, staging).withColumnRenamed("file_name", "path")
+    in_order = Window.partitionBy("path").orderBy("record_id")
+    numbered = records.where(F.col("record_id") != HEADER_ID).withColumn(
+        "record_no", F.row_number().over(in_order)
+    )
+    return numbered.join(chunks, "path").select(
+        "file_name", "chunk_no", "record_no", "num_chunks", "record_text"
+    )
+
+
 def deliver_chunks(
     spark: SparkSession, staging: str, watched: str, limit: int | None = None
 ) -> int:
     """Move all staged chunks, or the next ``limit``, to the watched folder; return how many.
 
-    A move shows the stream a whole file or none, and leaves nothing to deliver a second time.
-    Both folders must be on one file system.
+    A move shows the stream a whole file or none. A stream reads each path once, so a chunk that is
+    there already is passed over, and nothing is moved if the watched folder holds a different cut
+    of the same export. Both folders must be on one file system.
     """
     staging_uri, watched_uri = _arrow_uri(spark, staging), _arrow_uri(spark, watched)
     require_apart(spark, staging, watched)
 
-    def still_staged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = FileSystem.from_uri(staging_uri)
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, origin = FileSystem.from_uri(staging_uri)
+        target = FileSystem.from_uri(watched_uri)[1]
+
+        def content(path: str) -> bytes | None:
+            if system.get_file_info(path).type != FileType.File:
+                return None
+            with system.open_input_stream(path) as stream:
+                return stream.readall()
+
+        def state(path: str, chunk_no: int, is_last: bool) -> str:
+            following = f"{target}/{path.rpartition('/')[0]}/chunk_{chunk_no + 1:04d}.csv"
+            if is_last and content(following) is not None:
+                return "conflict"
+            if (delivered := content(f"{target}/{path}")) is None:
+                return "due"
+            return "delivered" if delivered == content(f"{origin}/{path}") else "conflict"
+
         for batch in batches:
-            found = system.get_file_info([f"{root}/{path}" for path in batch["path"].to_pylist()])
-            yield batch.filter(pa.array([info.type == FileType.File for info in found], pa.bool_()))
+            chunks = batch.select(["path", "chunk_no", "is_last"]).to_pylist()
+            yield batch.append_column("state", pa.array([state(**c) for c in chunks], pa.string()))
 
     def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, origin = FileSystem.from_uri(staging_uri)
@@ -126,12 +170,19 @@ def deliver_chunks(
                     system.move(f"{origin}/{path}", f"{target}/{path}")
             yield batch
 
-    chunks = staged_chunks(spark, staging).select("file_name", "chunk_no", "path")
-    chunks = chunks.repartition(task_slots(spark), "path")
-    due = chunks.mapInArrow(still_staged, chunks.schema)
+    waiting = _still_staged(spark, staging)
+    chunks = materialize(waiting.mapInArrow(compare, f"{waiting.schema.toDDL()}, state string"))
+    if conflict := chunks.where("state = 'conflict'").first():
+        raise ValueError(
+            f"Other chunks of {conflict.file_name} were delivered to {watched} before, and a stream"
+            " would not read the new ones. Deliver new records as an export of their own, or start"
+            " over with a new watched folder and store."
+        )
+    due = chunks.where("state = 'due'").repartition(task_slots(spark), "path")
     if limit is not None:
         due = due.orderBy("file_name", "chunk_no").limit(limit)
     delivered = due.mapInArrow(move, chunks.schema).count()
+    release(chunks)
     log.info("delivered %d chunks to %s", delivered, watched)
     return delivered
 
@@ -142,17 +193,86 @@ def require_apart(spark: SparkSession, staging: str, watched: str) -> None:
         raise ValueError(f"The staging folder {staging} lies in the watched folder {watched}.")
 
 
-def _assign_chunks(records: DataFrame, chunk_size: int) -> DataFrame:
+def _still_staged(spark: SparkSession, staging: str) -> DataFrame:
+    """The chunks of the manifest whose files have not left the staging folder."""
+    staging_uri = _arrow_uri(spark, staging)
+
+    def present(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = FileSystem.from_uri(staging_uri)
+        for batch in batches:
+            found = system.get_file_info([f"{root}/{path}" for path in batch["path"].to_pylist()])
+            yield batch.filter(pa.array([info.type == FileType.File for info in found], pa.bool_()))
+
+    is_last = F.col("chunk_no") == F.max("chunk_no").over(Window.partitionBy("file_name"))
+    chunks = staged_chunks(spark, staging).select("file_name", "chunk_no", "path")
+    chunks = chunks.withColumn("is_last", is_last).repartition(task_slots(spark), "path")
+    return chunks.mapInArrow(present, chunks.schema)
+
+
+def _require_nothing_left_over(bands: DataFrame, staging: str) -> None:
+    spark = bands.sparkSession
+    if "chunks" not in _manifests(spark, staging):
+        return
+    planned = bands.groupBy("file_name").agg(F.expr("max(chunks_before + size(openers)) AS chunks"))
+    earlier = _still_staged(spark, staging).join(planned, "file_name", "left")
+    if stale := earlier.where("chunk_no > ifnull(chunks, 0)").first():
+        raise ValueError(
+            f"{staging} still holds {stale.path}, which this split would not replace."
+            " Deliver it first, or use another staging folder."
+        )
+
+
+def _band(chunk_size: int) -> Column:
+    """Ranges of record ids that hold a few chunks at most."""
+    return F.shiftright("record_id", min(chunk_size.bit_length() + 3, 16)).alias("band")
+
+
+def _bands(records: DataFrame, chunk_size: int) -> DataFrame:
+    """Per file and band: the chunks begun before it, and the ids in it that open a chunk.
+
+    This needs the order of the records but not their text, apart from each file's header.
+    """
+    bands = materialize(
+        records.groupBy("file_name", _band(chunk_size)).agg(
+            F.sort_array(F.collect_list("record_id")).alias("ids"),
+            F.min(F.struct("record_id", "record_text")).alias("first"),
+        )
+    )
+    headers = bands.groupBy("file_name").agg(
+        F.min("first")["record_id"].alias("header_id"),
+        header_line(F.min("first")["record_text"]).alias("header"),
+    )
+    levels = ("shiftright(band, 40) AS top", "shiftright(band, 20) AS middle", "band")
+    sizes = bands.selectExpr("file_name", *levels, "size(ids) AS size")
+    placed = materialize(
+        bands.join(rows_before(sizes, sizes.columns[:-1], len(levels)), ["file_name", "band"])
+        .join(headers, "file_name")
+        .selectExpr(
+            *headers.columns,
+            "band",
+            # The header is record 0, so records 1, 1 + chunk_size and so on open chunks.
+            f"if(rows_before = 0, 0, (rows_before + {chunk_size - 2}) DIV {chunk_size})"
+            " AS chunks_before",
+            "filter(ids, (id, at) -> id != header_id"
+            f" AND (rows_before + at - 1) % {chunk_size} = 0) AS openers",
+        )
+    )
+    release(bands)
+    return placed
+
+
+def _assign_chunks(records: DataFrame, bands: DataFrame, chunk_size: int) -> DataFrame:
     """Data records with their ``chunk_no``; the first of each chunk also carries the header."""
-    ranked = banded_rank(records, "rank", F.col("record_id"), id_bands("record_id"), ["file_name"])
-    # The header has rank 1, so the first data record has rank 2.
-    opens_chunk = F.expr(f"(rank - 2) % {chunk_size} = 0")
-    return data_records(ranked, writable_headers(records)).select(
+    banded = lookup(
+        records.select("*", _band(chunk_size)), bands, ["file_name", "band"], "record_id"
+    )
+    return banded.where("record_id != header_id").select(
         "file_name",
-        F.expr(f"(rank - 2) DIV {chunk_size} + 1").alias("chunk_no"),
+        F.expr("chunks_before + size(filter(openers, id -> id <= record_id)) AS chunk_no"),
         "record_id",
         self_contained(F.col("record_text")).alias("record_text"),
-        F.when(opens_chunk, F.col("header")).alias("header"),
+        needs_repair(F.col("record_text")).alias("is_repaired"),
+        F.expr("if(array_contains(openers, record_id), header, NULL) AS header"),
     )
 
 

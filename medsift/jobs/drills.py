@@ -79,6 +79,9 @@ def stream_restart_drill(feed: DataFrame) -> DataFrame:
         if _OUTAGE not in str(failure):
             raise
         log.warning("the stream stopped at the failed save; restarting it")
+    else:
+        if not feed.where(~first_half).isEmpty():
+            raise RuntimeError("The stream ended well although its store was offline.")
     replay.catch_up(job)
 
     final = read_indicator(replay.store, risk)

@@ -1,32 +1,20 @@
 """Everything in order: batch indicators, splitting, delivery and the running indicators."""
 
-import math
-
-from pyspark.sql import DataFrame
-
 from medsift.jobs.batch import run_batch
-from medsift.jobs.chunks import CHUNK_SIZE, deliver_chunks, require_apart, write_chunks
+from medsift.jobs.chunks import CHUNK_SIZE, deliver_chunks, require_apart, split_exports
 from medsift.jobs.published import Publication
-from medsift.sources.csv_records import read_records
 from medsift.sources.store import Store
 from medsift.streaming.indicators import watch_folder
 from medsift.streaming.runner import CATCH_UP
 
-CATCH_UP_BATCHES = 2
-
 
 def run_everything(
-    input_folder: str,
-    staging: str,
-    watched: str,
-    store: Store,
-    chunk_size: int = CHUNK_SIZE,
-    records: DataFrame | None = None,
+    input_folder: str, staging: str, watched: str, store: Store, chunk_size: int = CHUNK_SIZE
 ) -> Publication:
     """Fill a store with all fifteen collections from a folder of CSV exports, then return.
 
-    The stream starts only after every batch collection is saved. If the exports are also at hand
-    as a table of ``records``, the chunks are cut from that instead of reading the folder again.
+    The stream starts only after every batch collection is saved. A second run takes in new export
+    files, and raises a ValueError if one that was delivered before has changed.
     """
     spark = store.spark
     require_apart(spark, staging, watched)
@@ -34,14 +22,7 @@ def run_everything(
     if run.failed:
         raise RuntimeError(f"The stream was not started; not saved: {', '.join(run.failed)}")
     if run.rows_loaded:
-        if records is None:
-            records = read_records(spark, input_folder)
-        write_chunks(records, staging, chunk_size)
-        delivered = deliver_chunks(spark, staging, watched)
-        watch_folder(watched, store, CATCH_UP, catch_up_pace(delivered))
+        split_exports(spark, input_folder, staging, chunk_size)
+        deliver_chunks(spark, staging, watched)
+        watch_folder(watched, store, CATCH_UP, files_per_batch=None)
     return run
-
-
-def catch_up_pace(num_files: int) -> int:
-    """Files per micro-batch that work off a backlog in ``CATCH_UP_BATCHES`` steps."""
-    return max(1, math.ceil(num_files / CATCH_UP_BATCHES))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from medsift.jobs import drills, published
 from medsift.jobs.batch import run_batch
 from medsift.jobs.chunks import write_chunks
-from medsift.jobs.full_run import catch_up_pace, run_everything
+from medsift.jobs.full_run import run_everything
 from medsift.jobs.ingest import REPORTS, load_by_header, load_tolerantly
 from medsift.operators.frame import to_frame
 from medsift.operators.indicators import BATCH_INDICATORS
@@ -13,7 +13,7 @@ from medsift.operators.skew import spread_out
 from medsift.operators.tallies import tally
 from medsift.sources.csv_records import restore_files
 from medsift.sources.csv_reports import export_chunks, export_reports, read_reports
-from medsift.sources.store import temporary_store
+from medsift.sources.store import ConnectorStore, Store, temporary_store
 from medsift.sources.tables import export_records, feed, history
 from medsift.streaming.indicators import watch_folder
 from medsift.streaming.runner import CATCH_UP
@@ -30,24 +30,27 @@ def batch_indicators_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def streaming_indicators_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four collections that the streaming job keeps from the feed's CSV chunks."""
     store, watched = temporary_store(spark), work_folder(spark, "watched")
-    delivered = feed(spark, data_dir)
-    export_chunks(delivered, watched)
-    pace = catch_up_pace(delivered.select("chunk_id").distinct().count())
-    watch_folder(watched, store, CATCH_UP, files_per_batch=pace)
+    export_chunks(feed(spark, data_dir), watched)
+    watch_folder(watched, store, CATCH_UP, files_per_batch=None)
     return published.stacked_running_indicators(store)
 
 
 def chunk_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chunk files of 5,000 records that each CSV export is cut into."""
-    return write_chunks(export_records(spark, data_dir), work_folder(spark, "staging")).drop("path")
+    manifest = write_chunks(export_records(spark, data_dir), work_folder(spark, "staging"))
+    return manifest.drop("num_repaired", "path")
 
 
 def batch_then_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifteen collections in the store after the batch job, splitting and the stream."""
-    store, records = temporary_store(spark), export_records(spark, data_dir)
-    staging, watched = work_folder(spark, "staging"), work_folder(spark, "watched")
-    run_everything(_export_folder(spark, data_dir), staging, watched, store, records=records)
-    return published.indicator_listing(store)
+    return published.indicator_listing(_filled(temporary_store(spark), data_dir))
+
+
+def outside_store_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the fifteen collections after the whole run into a store behind a connector."""
+    options = {"path": f"{work_folder(spark, 'outside')}/{{name}}"}
+    store = ConnectorStore(spark, "orc", options, work_folder(spark, "checkpoints"))
+    return published.stacked_indicators(_filled(store, data_dir))
 
 
 def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,5 +92,11 @@ def streaming_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return drills.stream_restart_drill(feed(spark, data_dir))
 
 
+def _filled(store: Store, data_dir: str) -> Store:
+    staging, watched = work_folder(store.spark, "staging"), work_folder(store.spark, "watched")
+    run_everything(_export_folder(store.spark, data_dir), staging, watched, store)
+    return store
+
+
 def _export_folder(spark: SparkSession, data_dir: str) -> str:
     return restore_files(export_records(spark, data_dir), f"{work_folder(spark, 'exports')}/csv")
