@@ -14,6 +14,7 @@ from medsift.operators.indicators import BATCH_INDICATORS, RUNNING_INDICATORS
 from medsift.schema import ARRIVAL_COLUMNS
 from medsift.sources.tables import feed, feed_stream, history
 from medsift.streaming import alerts, archive, intake
+from medsift.streaming.audit_trail import audit_trail, start_audit_trail
 from medsift.streaming.current_cases import current_risk, start_current_risk
 from medsift.streaming.frequent_pairs import FREQUENT_PAIRS, start_frequent_pairs
 from medsift.streaming.indicators import start_indicators
@@ -63,6 +64,11 @@ def stream_current_version_risk(spark: SparkSession, data_dir: str) -> DataFrame
     return current_risk(replay(_recorded(spark, data_dir), start_current_risk))
 
 
+def stream_case_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each streamed case, with when it was current and what it changed."""
+    return audit_trail(replay(feed(spark, data_dir), start_audit_trail, order_by="arrival_id"))
+
+
 def stream_manufacturer_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each manufacturer's intake over sliding seven-day windows."""
     store = catch_up(feed_stream(spark, data_dir), intake.start_daily_intake)

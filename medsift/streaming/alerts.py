@@ -18,6 +18,7 @@ from medsift.streaming.runner import (
     StreamSettings,
     append_once,
     is_applied,
+    last_arrival,
     start,
     with_stored,
 )
@@ -48,10 +49,11 @@ def start_new_pair_alerts(
         )
         firsts = {"first_arrival_id": frame.arrival_id, "first_report_id": frame.report_id}
         arrived = frame.withColumns(firsts).groupBy(*PAIR).agg(*earliest, *counted(*counts))
-        unseen = arrived.join(_for_pairs_of(frame, store.load(_KNOWN_PAIRS)), list(PAIR), "anti")
-        alerts = with_stored(store, NEW_PAIR_ALERTS, unseen)
-        alerts = alerts.groupBy(*PAIR).agg(*earliest, *summed(*counts))
-        store.save(NEW_PAIR_ALERTS, alerts, {"batch_id": batch_id})
+        with cached(arrived):
+            known = _for_pairs_of(arrived, store.load(_KNOWN_PAIRS))
+            alerts = with_stored(store, NEW_PAIR_ALERTS, arrived.join(known, list(PAIR), "anti"))
+            alerts = alerts.groupBy(*PAIR).agg(*earliest, *summed(*counts))
+            store.save(NEW_PAIR_ALERTS, alerts, {"batch_id": batch_id})
 
     frame = to_frame(arrivals, "arrival_id").where(all_present(*PAIR))
     frame = frame.select(*PAIR, "arrival_id", "report_id", "severity")
@@ -63,8 +65,9 @@ def start_support_alerts(
 ) -> StreamingQuery:
     """Append to ``SUPPORT_ALERTS`` the report that lifts a pair above ``MIN_REPORTS`` reports.
 
-    Micro-batches must come in ``arrival_id`` order. What the job remembers is an append-only list
-    of the reports that counted towards the threshold, so a pair stops adding to it once it alerts.
+    Micro-batches must come in ``arrival_id`` order; otherwise the stream stops, since alerts on
+    record might name the wrong report. What the job remembers is an append-only list of the reports
+    that counted towards the threshold, so a pair stops adding to it once it alerts.
     """
     usable = all_present("report_id", *PAIR)
     if _PAIR_SUPPORT not in store:
@@ -76,7 +79,8 @@ def start_support_alerts(
     def update(frame: DataFrame, batch_id: int) -> None:
         if is_applied(store, _PAIR_SUPPORT, batch_id):
             return
-        with cached(_up_to_threshold(frame, store.load(_PAIR_SUPPORT))) as counting:
+        with cached(frame), cached(_up_to_threshold(frame, store.load(_PAIR_SUPPORT))) as counting:
+            newest = last_arrival(store, _PAIR_SUPPORT, frame)
             alerts = (
                 counting.where(F.col("num_reports") > MIN_REPORTS)
                 .withColumn("num_rows", F.col("num_reports"))
@@ -96,7 +100,7 @@ def start_support_alerts(
             )
             # Alerts go first: if the job dies between the two, the repeated batch finds the same.
             append_once(store, SUPPORT_ALERTS, alerts, batch_id)
-            append_once(store, _PAIR_SUPPORT, added, batch_id, squeeze=_per_pair)
+            append_once(store, _PAIR_SUPPORT, added, batch_id, squeeze=_per_pair, arrival_id=newest)
 
     frame = to_frame(arrivals, "arrival_id").where(usable)
     frame = frame.select(*PAIR, "arrival_id", "report_id", "seriousness_score")

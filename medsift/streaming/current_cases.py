@@ -1,49 +1,31 @@
 """Manufacturer risk over the current version of each case, where a follow-up replaces a report.
 
-Spark's state store remembers every case. A newer version takes the older one out of its
-manufacturer's totals and adds itself, so the work of a micro-batch follows its own size and not
-the number of cases on record.
-
-Cases are kept in pages of ids that differ only in their last four characters. A page cannot
-outgrow that (10,000 numeric ids), and consecutive ids share one state access and one Python call.
+A micro-batch is reduced to its newest version per case and joined to the stored versions of those
+cases. Each version that wins is appended together with the one that it replaces, which is all that
+is needed to move the case from one manufacturer's totals to another's.
 """
 
-from collections.abc import Iterator
-
-import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from medsift.operators.frame import to_frame
 from medsift.operators.tallies import measures, summed
+from medsift.operators.versions import latest_versions
 from medsift.sources.store import FolderStore
 from medsift.streaming.runner import (
     LIVE,
     StreamSettings,
-    advance_state,
+    append_once,
     is_applied,
     start,
     with_stored,
 )
+from medsift.workspace import cached
 
 CURRENT_RISK = "current_risk_by_manufacturer"
 
-PAGE_SUFFIX_LENGTH = 4
-
-# A page is stored as an Arrow table of these columns.
-_VERSION = pa.schema(
-    {
-        "report_id": pa.string(),
-        "arrival_id": pa.int64(),
-        "manufacturer": pa.string(),
-        "seriousness_score": pa.float64(),
-    }
-)
-_CHANGE_SCHEMA = "manufacturer string, num_reports bigint, score_sum double"
+_COUNTED_VERSIONS = "counted_case_versions"
 
 
 def start_current_risk(
@@ -51,10 +33,20 @@ def start_current_risk(
 ) -> StreamingQuery:
     """Keep ``CURRENT_RISK`` up to date, counting each case once by its highest ``arrival_id``."""
 
-    def apply(changes: DataFrame, batch_id: int) -> None:
+    def apply(versions: DataFrame, batch_id: int) -> None:
         if is_applied(store, CURRENT_RISK, batch_id):
-            advance_state(changes)
             return
+        with cached(_newest(versions)) as arrived:
+            winners = _winners(arrived, store).withColumn("batch_id", F.lit(batch_id).cast("long"))
+            append_once(store, _COUNTED_VERSIONS, winners, batch_id, squeeze=_newest)
+        # The totals follow from what is stored, so a crash between the two saves loses nothing.
+        changes = (
+            store.load(_COUNTED_VERSIONS, last_parts=1)
+            .where(F.col("batch_id") == batch_id)
+            .selectExpr("stack(2, version, 1L, replaced, -1L) AS (each, num_reports)")
+            .where("each IS NOT NULL")
+            .selectExpr("each.manufacturer", "num_reports", "num_reports * each.score AS score_sum")
+        )
         totals = (
             with_stored(store, CURRENT_RISK, changes)
             .groupBy("manufacturer")
@@ -65,10 +57,10 @@ def start_current_risk(
         )
         store.save(CURRENT_RISK, totals, {"batch_id": batch_id})
 
-    frame = to_frame(arrivals, "arrival_id")
-    versions = frame.where("report_id IS NOT NULL").select(*_VERSION.names)
-    writer = _changes_to_totals(versions).writeStream.outputMode("append").foreachBatch(apply)
-    return start(writer, store, CURRENT_RISK, settings)
+    versions = to_frame(arrivals, "arrival_id").selectExpr(
+        "report_id", "struct(arrival_id, manufacturer, seriousness_score AS score) AS version"
+    )
+    return start(versions.writeStream.foreachBatch(apply), store, CURRENT_RISK, settings)
 
 
 def current_risk(store: FolderStore) -> DataFrame:
@@ -76,56 +68,14 @@ def current_risk(store: FolderStore) -> DataFrame:
     return store.load(CURRENT_RISK).drop("score_sum")
 
 
-def _changes_to_totals(versions: DataFrame) -> DataFrame:
-    """What a stream of case versions adds to, and takes from, each manufacturer's totals.
-
-    The functions that tasks run are nested, which ships them with the task.
-    """
+def _newest(versions: DataFrame) -> DataFrame:
+    return latest_versions(versions, ["version.arrival_id"])
 
-    def newest(versions: pa.Table) -> pa.Table:
-        in_order = versions.sort_by([("arrival_id", "descending")])
-        ids = in_order["report_id"]
-        return in_order.take(pc.index_in(ids.unique(), ids))
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Drop outdated versions before the shuffle, so that a much-repeated id floods no task."""
-        for batch in batches:
-            yield from newest(pa.Table.from_batches([batch])).to_batches()
-
-    def totals(cases: pa.Table, sign: int) -> pa.Table:
-        sums = cases.group_by("manufacturer").aggregate(
-            [("report_id", "count"), ("seriousness_score", "sum")]
-        )
-        return pa.table(
-            {
-                "manufacturer": sums["manufacturer"],
-                "num_reports": pc.multiply(sums["report_id_count"], sign),
-                "score_sum": pc.multiply(sums["seriousness_score_sum"], sign),
-            }
-        )
-
-    def revise(
-        _: tuple, batches: Iterator[pd.DataFrame], page: GroupState
-    ) -> Iterator[pd.DataFrame]:
-        before = _VERSION.empty_table()
-        if page.exists:
-            before = pa.ipc.open_stream(bytes(page.get[0])).read_all()
-        after = before
-        for batch in batches:
-            arrived = pa.Table.from_pydict({name: batch[name] for name in _VERSION.names}, _VERSION)
-            after = newest(pa.concat_tables([after, arrived]))
-        stored = pa.BufferOutputStream()
-        with pa.ipc.new_stream(stored, _VERSION) as writer:
-            writer.write_table(after)
-        page.update((stored.getvalue().to_pybytes(),))
-        yield pa.concat_tables([totals(before, -1), totals(after, +1)]).to_pandas()
-
-    page = F.expr(f"left(report_id, length(report_id) - {PAGE_SUFFIX_LENGTH})")
-    return (
-        versions.mapInArrow(thin_out, versions.schema)
-        .withColumn("page", page)
-        .groupBy("page")
-        .applyInPandasWithState(
-            revise, _CHANGE_SCHEMA, "cases binary", "append", GroupStateTimeout.NoTimeout
-        )
+def _winners(arrived: DataFrame, store: FolderStore) -> DataFrame:
+    """The arrived versions that are newer than the stored one, with that as ``replaced``."""
+    stored = with_stored(store, _COUNTED_VERSIONS, arrived.limit(0))
+    standing = _newest(stored.join(arrived.select("report_id"), "report_id", "semi"))
+    return arrived.join(standing.toDF("report_id", "replaced"), "report_id", "left").where(
+        "replaced IS NULL OR version.arrival_id > replaced.arrival_id"
     )

@@ -16,6 +16,7 @@ from medsift.operators.frame import to_frame
 from medsift.operators.tallies import PAIR
 from medsift.sources.store import FolderStore
 from medsift.streaming.runner import LIVE, StreamSettings, is_applied, start, with_stored
+from medsift.workspace import cached
 
 FREQUENT_PAIRS = "frequent_pairs"
 PAIR_COUNTERS = "frequent_pair_counters"
@@ -37,10 +38,11 @@ def start_frequent_pairs(
 
     def update(pairs: DataFrame, batch_id: int) -> None:
         if not is_applied(store, PAIR_COUNTERS, batch_id):
-            total = store.note(PAIR_COUNTERS).get("total_reports", 0) + pairs.count()
-            arrived = pairs.groupBy(*PAIR).agg(F.count("*").alias("approx_reports"))
-            counters = _shrink(with_stored(store, PAIR_COUNTERS, arrived), capacity)
-            store.save(PAIR_COUNTERS, counters, {"batch_id": batch_id, "total_reports": total})
+            with cached(pairs.groupBy(*PAIR).agg(F.count("*").alias("approx_reports"))) as arrived:
+                (added,) = arrived.selectExpr("ifnull(sum(approx_reports), 0)").first()
+                total = store.note(PAIR_COUNTERS).get("total_reports", 0) + added
+                counters = _shrink(with_stored(store, PAIR_COUNTERS, arrived), capacity)
+                store.save(PAIR_COUNTERS, counters, {"batch_id": batch_id, "total_reports": total})
         total = store.note(PAIR_COUNTERS)["total_reports"]
         frequent = store.load(PAIR_COUNTERS).where(F.col("approx_reports") >= tolerance * total)
         store.save(FREQUENT_PAIRS, frequent.selectExpr("*", f"{total}L AS total_reports"))

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from medsift.jobs.published import stacked_batch_indicators, stacked_running_indicators
 from medsift.operators.indicators import BATCH_INDICATORS
 from medsift.sources.store import FolderStore
-from medsift.streaming import alerts, archive, current_cases, frequent_pairs, intake
+from medsift.streaming import alerts, archive, audit_trail, current_cases, frequent_pairs, intake
 from medsift.streaming.indicators import start_indicators
 from medsift.streaming.runner import StreamSettings
 
@@ -44,6 +44,7 @@ MONITORS = {
     "report_archive": Monitor(archive.start_report_archive, _collection(archive.REPORT_ARCHIVE)),
     "age_group_history": Monitor(archive.start_age_group_history, archive.age_group_history),
     "current_risk": Monitor(current_cases.start_current_risk, current_cases.current_risk),
+    "case_audit_trail": Monitor(audit_trail.start_audit_trail, audit_trail.audit_trail),
     "manufacturer_windows": Monitor(intake.start_daily_intake, intake.manufacturer_windows),
     "weekly_drug_counts": Monitor(intake.start_weekly_counts, intake.weekly_counts),
     "frequent_pairs": Monitor(

@@ -3,7 +3,7 @@
 import logging
 import random
 from collections import Counter
-from datetime import date
+from datetime import date, datetime
 from functools import partial
 from pathlib import Path
 
@@ -17,14 +17,14 @@ from medsift.plans.streams.queries import approx_frequent_pairs
 from medsift.sources.csv_reports import stream_reports
 from medsift.sources.store import FolderStore
 from medsift.sources.tables import feed, feed_stream, history
-from medsift.streaming import archive, intake, runner
+from medsift.streaming import alerts, archive, audit_trail, intake, runner
 from medsift.streaming.current_cases import CURRENT_RISK, start_current_risk
 from medsift.streaming.frequent_pairs import FREQUENT_PAIRS, PAIR_COUNTERS, start_frequent_pairs
 from medsift.streaming.indicators import start_indicators, watch_folder
 from medsift.streaming.monitors import MONITORS
 from medsift.streaming.replay import Replay, catch_up, replay
 from medsift.streaming.runner import CATCH_UP, StreamSettings
-from tests.support import assert_rows, feed_of, report, run_sql, tuples, write_csv
+from tests.support import assert_rows, feed_of, report, reports, run_sql, tuples, write_csv
 
 # The SQL statement of each monitor's result.
 STATEMENTS = {
@@ -33,6 +33,7 @@ STATEMENTS = {
     "report_archive": "stream_report_archive",
     "age_group_history": "stream_age_group_history",
     "current_risk": "stream_current_version_risk",
+    "case_audit_trail": "stream_case_audit_trail",
     "manufacturer_windows": "stream_manufacturer_windows",
     "weekly_drug_counts": "stream_weekly_drug_counts",
     "new_pair_alerts": "stream_new_pair_alerts",
@@ -70,7 +71,7 @@ def test_a_crash_between_saving_and_committing_loses_and_doubles_nothing(spark,
     folder, monitor = data_dirs["odd"], MONITORS[name]
     job = partial(monitor.start, history(spark, folder))
     crash = lose_the_commit if name == "report_archive" else crash_before_commit
-    by_arrival = name == "support_alerts"
+    by_arrival = name in ("support_alerts", "case_audit_trail")
     position = F.col("arrival_id" if by_arrival else "chunk_id")
     early, late = (3 * 10**11, 7 * 10**11) if by_arrival else (0, 9)
     run = Replay(feed(spark, folder))
@@ -144,6 +145,51 @@ def test_a_follow_up_moves_its_case_and_a_stale_version_does_not(spark):
     assert_rows(risk, [(None, 1, 0.0), ("West", 1, 0.0)])
 
 
+def test_a_case_is_remembered_through_every_merge_of_its_stored_parts(spark, monkeypatch):
+    monkeypatch.setattr(runner, "COMPACT_EVERY", 2)
+    chunks = [[report("moving", manufacturer=name), report(name)] for name in "ABCD"]
+    chunks.append([report("A", manufacturer="D")])
+    store = replay(feed_of(spark, *chunks), start_current_risk, deliveries=9)
+    assert_rows(
+        store.load(CURRENT_RISK).select("manufacturer", "num_reports"), [("D", 2), (None, 3)]
+    )
+    assert len(store.locations("counted_case_versions")) == 2
+
+
+def test_an_alert_names_the_eleventh_report_and_an_older_arrival_stops_the_stream(spark):
+    on_record = reports(spark, [report(0, is_fatal=True)] * 8 + [report(0, event="y")] * 11)
+    late = [report("no id", event=None), report("ninth"), report("tenth"), report("eleventh")]
+    run = Replay(
+        feed_of(spark, [report("early")], [*late, report("twelfth"), report(0, event="y")])
+    )
+    job = partial(alerts.start_support_alerts, on_record)
+    run.deliver(F.col("chunk_id") == 2)
+    run.catch_up(job)
+    alert = ("A", "x", 8, 5, "eleventh", 32 / 11, 3.3 + 0.7 * 32 / 11)
+    assert_rows(run.store.load(alerts.SUPPORT_ALERTS), [alert])
+    run.deliver(F.col("chunk_id") == 1)
+    with pytest.raises(StreamingQueryException, match="Arrival 1 came after arrival 7"):
+        run.catch_up(job)
+
+
+def test_repeats_extend_a_version_and_a_return_to_earlier_content_opens_one(spark):
+    first, changed = report(patient_age_years=0.0), report(event="y", is_fatal=True)
+    same = first | {"patient_age_years": -0.0}
+    recorded = feed_of(spark, [first, same], [first, changed, report(None)], [changed, first])
+    recorded = recorded.withColumn("arrived_at", F.col("arrived_at").cast("timestamp_ntz"))
+    store = replay(recorded, audit_trail.start_audit_trail, deliveries=7)
+    days = [datetime(2026, 1, day) for day in (1, 2, 3)]
+    columns = "is_fatal,primary_reaction,patient_age_years"
+    assert_rows(
+        audit_trail.audit_trail(store),
+        [
+            ("1", 1, 1, days[0], days[1], "A", "x", 3, None),
+            ("1", 2, 4, days[1], days[2], "A", "y", 2, columns),
+            ("1", 3, 7, days[2], None, "A", "x", 1, columns),
+        ],
+    )
+
+
 def test_the_audit_history_refuses_a_chunk_out_of_order(spark):
     run = Replay(feed_of(spark, [report()], [report()]))
     run.deliver(F.col("chunk_id") == 2)
