@@ -6,8 +6,9 @@ without labels. A pair's match weight is the sum of log2(m/u), in which a missin
 """
 
 import logging
-import re
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import combinations
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
@@ -22,9 +23,9 @@ from medsift.functions.reports import (
     seriousness_score,
     valid_date,
 )
-from medsift.operators.blocking import block_rules, candidate_pairs
+from medsift.operators.blocking import Route, candidate_pairs
 from medsift.operators.skew import lookup
-from medsift.workspace import materialize, materialize_with
+from medsift.workspace import materialize, materialize_with, release
 
 log = logging.getLogger(__name__)
 
@@ -69,17 +70,27 @@ COMPARISONS = (
 )
 FIELDS = tuple(comparison.field for comparison in COMPARISONS)
 
-# Two staggered calendars: reports up to 16 days apart share a period in at least one.
-_PERIODS = ("floor(day / 32)", "floor((day + 16) / 32)")
-# Where the age is missing, the weight tells patients apart instead.
-_BODY = "ifnull(age, -weight)"
+# The fields that slip when a case is told again, and how far the numbers among them may be off.
+_TOLERANCES = {"day": 14, "age": 1, "weight": 3}
+_MAY_SLIP = ("drug", "event", *_TOLERANCES)
+_PATIENT = ("sex", "country")
+
+
+def _route(agreeing: Sequence[str], alike: Sequence[str] = ()) -> Route:
+    near = {name: _TOLERANCES[name] for name in agreeing if name in _TOLERANCES}
+    return Route([name for name in agreeing if name not in near], near, alike)
+
 
-# Each route finds the duplicates that agree on its keys, whatever happened to the other fields.
 ROUTES = (
-    (("drug", "event", _PERIODS[0]), ("sex", "country"), ("num_drugs", "seriousness"), ("age",)),
-    (("drug", "event", _PERIODS[1]), ("num_drugs", "seriousness"), ("sex", "country"), ("weight",)),
-    (("drug", _BODY, "country"), ("sex", "num_drugs"), ("weight", _PERIODS[1]), ("seriousness",)),
-    (("event", "age", "sex"), ("country", "num_drugs"), ("weight", _PERIODS[0]), ("drug",)),
+    # Any two of the five fields may be missing or wrong.
+    *(_route(three, _PATIENT) for three in combinations(_MAY_SLIP, 3)),
+    # So may a third where age and weight are, if all the minor fields agree.
+    *(
+        _route(two, (*_PATIENT, "num_drugs", "seriousness"))
+        for two in combinations(_MAY_SLIP[:3], 2)
+    ),
+    # Or everything about the patient.
+    _route(("drug", "event", "day")),
 )
 
 MIN_PROBABILITY = 0.5
@@ -98,6 +109,7 @@ def match_cases(
     sightings = materialize(_sightings(history, feed))
     profiles, found = materialize_with(_profiles(sightings), profiles=F.count("*"))
     compared = materialize(_compare(profiles))
+    release(profiles)
     weighted = compared.withColumn("match_weight", F.expr(_learn_weight(compared)))
     prior_bits = _learn_prior_bits(weighted, found["profiles"])
     matches = weighted.withColumn(
@@ -153,7 +165,7 @@ def _compare(profiles: DataFrame) -> DataFrame:
     candidates = (
         candidate_pairs(profiles, "profile", ROUTES)
         .groupBy("left", "right")
-        .agg(F.expr("bit_or(shiftleft(1L, rule)) AS rules"))
+        .agg(F.expr("bit_or(shiftleft(1L, route)) AS routes"))
         .union(profiles.where("is_shared").selectExpr("profile", "profile", "0L"))
     )
     return (
@@ -164,7 +176,7 @@ def _compare(profiles: DataFrame) -> DataFrame:
             "l.profile",
             "l.lowest_id AS left_id",
             "r.lowest_id AS right_id",
-            "rules",
+            "routes",
             *(f"{each.level()} AS {each.field}" for each in COMPARISONS),
             *(f"least(l.{c.share}, r.{c.share}) AS {c.share}" for c in COMPARISONS if c.share),
         )
@@ -174,28 +186,27 @@ def _compare(profiles: DataFrame) -> DataFrame:
 def _learn_weight(compared: DataFrame) -> str:
     """Learn m and u, and return SQL for a pair's match weight.
 
-    Spark counts the pairs per rule and pattern of levels; the number of patterns is fixed by
-    ``COMPARISONS``. Fields in a rule's key agree by construction, so there they count as unknown.
+    Spark counts the pairs per route and pattern of levels; the number of patterns is fixed by
+    ``COMPARISONS``. Fields in a route's key agree by construction, so there they count as unknown.
     """
-    rules = block_rules(ROUTES)
     patterns = (
-        compared.groupBy("rules", *FIELDS)
+        compared.groupBy("routes", *FIELDS)
         .count()
-        .withColumn("rule", F.explode(F.sequence(F.lit(0), F.lit(len(rules) - 1))))
-        .where("getbit(rules, rule) = 1")
-        .groupBy("rule", *FIELDS)
+        .withColumn("route", F.explode(F.sequence(F.lit(0), F.lit(len(ROUTES) - 1))))
+        .where("getbit(routes, route) = 1")
+        .groupBy("route", *FIELDS)
         .agg(F.sum("count").alias("count"))
         .toArrow()
-        .sort_by([(name, "ascending") for name in ("rule", *FIELDS)])
+        .sort_by([(name, "ascending") for name in ("route", *FIELDS)])
     )
-    rule, count = patterns["rule"].to_numpy(), patterns["count"].to_numpy()
-    keyed = [re.findall(r"\w+", " ".join(key)) for key in rules]
+    route, count = patterns["route"].to_numpy(), patterns["count"].to_numpy()
+    keyed = [each.columns for each in ROUTES]
     levels = [
-        np.where(np.array([field in key for key in keyed])[rule], -1, patterns[field].to_numpy())
+        np.where(np.array([field in key for key in keyed])[route], -1, patterns[field].to_numpy())
         for field in FIELDS
     ]
     terms = []
-    for each, (m, u) in zip(COMPARISONS, learn_agreement(levels, rule, count)):
+    for each, (m, u) in zip(COMPARISONS, learn_agreement(levels, route, count)):
         log.info("%s: m=%s u=%s", each.field, m.round(4), u.round(4))
         weights = [f"{bits}D" for bits in np.log2(m / u).tolist()]
         if each.share:
@@ -205,9 +216,9 @@ def _learn_weight(compared: DataFrame) -> str:
 
 
 def learn_agreement(
-    levels: list[np.ndarray], rule: np.ndarray, count: np.ndarray
+    levels: list[np.ndarray], route: np.ndarray, count: np.ndarray
 ) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Each field's m and u from counted patterns. Every rule has its own share of duplicates."""
+    """Each field's m and u from counted patterns. Every route has its own share of duplicates."""
 
     def shares(level: np.ndarray, weight: np.ndarray, guess: np.ndarray) -> np.ndarray:
         """The weighted share of each known level; the guess counts as one more pair."""
@@ -215,13 +226,13 @@ def learn_agreement(
         return found / found.sum()
 
     guesses = [comparison.first_guess() for comparison in COMPARISONS]
-    learned, prior = guesses, np.full(len(rule), 0.1)
+    learned, prior = guesses, np.full(len(route), 0.1)
     for _ in range(_EM_ITERATIONS):
         odds = prior / (1 - prior)
         for level, (m, u) in zip(levels, learned):
             odds *= np.append(m / u, 1.0)[level]
         duplicates = count * odds / (1 + odds)
-        prior = ((np.bincount(rule, duplicates) + 0.1) / (np.bincount(rule, count) + 1))[rule]
+        prior = ((np.bincount(route, duplicates) + 0.1) / (np.bincount(route, count) + 1))[route]
         learned = [
             (shares(level, duplicates, m), shares(level, count - duplicates, u))
             for level, (m, u) in zip(levels, guesses)

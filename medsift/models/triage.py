@@ -12,17 +12,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from medsift.functions.reports import folded, plausible_age
-from medsift.workspace import materialize_with
+from medsift.workspace import materialize_with, release
 
 HASHED_FEATURES = 2**16
 # The pull of every coefficient towards zero, against the summed log-loss of all reports.
 RIDGE = 2.0
-# Each iteration is a pass over the examples, and held-out accuracy is flat after about a dozen.
-MAX_ITERATIONS = 15
+TOLERANCE = 1e-4
+# The tolerance ends a fit after a few dozen passes. One that gets this far has gone wrong.
+MAX_ITERATIONS = 500
 
 
-def train_triage(history: DataFrame, model_folder: str) -> None:
-    """Learn from every report marked 'Yes' or 'No' and save the model to a new folder."""
+def train_triage(history: DataFrame, model_folder: str) -> int:
+    """Learn from every report marked 'Yes' or 'No' and save the model to a new folder.
+
+    Returns the number of iterations that it took to converge.
+    """
     inputs = _inputs()
     examples = (
         history.select(*(value.alias(name) for name, value in inputs.items()), _is_serious())
@@ -44,9 +48,15 @@ def train_triage(history: DataFrame, model_folder: str) -> None:
         regParam=RIDGE / found["reports"],
         standardization=False,
         maxIter=MAX_ITERATIONS,
-        tol=1e-4,
+        tol=TOLERANCE,
     )
-    PipelineModel([hasher, regression.fit(hasher.transform(examples))]).save(model_folder)
+    model = regression.fit(hasher.transform(examples))
+    iterations = model.summary.totalIterations
+    release(examples)
+    if iterations >= MAX_ITERATIONS:
+        raise RuntimeError(f"The triage model did not converge in {MAX_ITERATIONS} iterations.")
+    PipelineModel([hasher, model]).save(model_folder)
+    return iterations
 
 
 def score_reports(reports: DataFrame, model_folder: str, *keep: str) -> DataFrame:

@@ -1,76 +1,93 @@
-"""Candidate pairs for record matching, in a number that grows only linearly with the records."""
+"""Candidate pairs for record matching. Whether two records are one depends on those two alone."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import reduce
-from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from medsift.functions.reports import all_present
-from medsift.operators.skew import salted_lookup
-from medsift.workspace import materialize
+from medsift.operators.skew import lookup
 
-BLOCK_SIZE = 12
+TILE_SIZE = 200
 
-# A route is a series of steps, each naming the SQL expressions that it adds to the block key.
-Route = Sequence[tuple[str, ...]]
+# A band is this many tolerances wide, so one value in four lies in two bands.
+_BAND_WIDTH = 4
 
-_BLOCK = ["rule", "block", "parent"]
 
+@dataclass(frozen=True)
+class Route:
+    """Brings together the records that agree in some columns, whatever happened to the others.
 
-def block_rules(routes: Sequence[Route]) -> list[tuple[str, ...]]:
-    """The whole key after each step of each route. A pair's ``rule`` is a position in this list."""
-    return [key for route in routes for key in accumulate(route)]
+    ``equal`` columns must be known and equal, ``near`` ones known and at most their tolerance
+    apart, and ``alike`` ones equal or unknown in both records.
+    """
+
+    equal: Sequence[str] = ()
+    near: Mapping[str, float] = field(default_factory=dict)
+    alike: Sequence[str] = ()
+
+    @property
+    def columns(self) -> tuple[str, ...]:
+        """All columns that the route looks at."""
+        return (*self.equal, *self.near, *self.alike)
 
 
 def candidate_pairs(
-    records: DataFrame, id_column: str, routes: Sequence[Route], block_size: int = BLOCK_SIZE
+    records: DataFrame, id_column: str, routes: Sequence[Route], tile_size: int = TILE_SIZE
 ) -> DataFrame:
-    """Pairs ``left`` < ``right`` of ids that share a block, once for each ``rule`` that joins them.
+    """Pairs ``left`` < ``right`` of ids, with each ``route`` (by position) that they meet.
 
-    This is dynamic blocking (McNeill et al., 2012). On each route a record falls into the block of
-    its first key, if it has all parts of that key. A block of more than ``block_size`` records is
-    neither paired up nor dropped but split by the next key, so a rare drug is searched loosely and
-    a common one precisely. In a block that is still crowded after the last step, every record is
-    paired with the lowest id.
+    Near values meet in overlapping bands: a record enters the band of its value and that of its
+    value plus the tolerance. A crowded block is cut into tiles of about ``tile_size`` records, and
+    each pair of tiles is a group of its own, so crowding costs time but never a pair. A pair that
+    shares several bands comes several times.
     """
-    starts = list(accumulate(map(len, routes), initial=0))
     members = reduce(
         DataFrame.union,
-        (_memberships(records, id_column, route, start) for route, start in zip(routes, starts)),
+        (_memberships(records, id_column, route, number) for number, route in enumerate(routes)),
+    )
+    tiles = F.ceil(F.count("*") / tile_size).alias("tiles")
+    crowded = members.groupBy("block").agg(tiles).where("tiles > 1")
+    tolerances = ", ".join(_doubles(route.near.values()) for route in routes)
+    are_near = " AND ".join(
+        f"ifnull(abs(get(l.near, {at}) - get(r.near, {at})) <= get(tolerances, {at}), true)"
+        for at in range(max(1, *(len(route.near) for route in routes)))
     )
-    blocks = materialize(members.groupBy(*_BLOCK).count().where("count > 1"))
-    is_crowded = F.col("count") > block_size
-    last_rules = [start - 1 for start in starts[1:]]
-    split = blocks.where(is_crowded).selectExpr("block AS parent")
-    final = blocks.where(~is_crowded | F.col("rule").isin(last_rules))
-    outermost = final.where(F.col("rule").isin(starts))
-    chosen = outermost.unionByName(final.join(split, "parent", "semi"))
-    # Nothing follows this join in its stage, which leaves Spark free to split a dominant block.
-    placed = materialize(members.join(materialize(chosen), _BLOCK))
-
-    among_few = (
-        placed.where(~is_crowded)
-        .groupBy("rule", "block")
-        .agg(F.collect_list("id").alias("ids"))
-        .withColumn("left", F.explode("ids"))
-        .select("left", F.explode("ids").alias("right"), "rule")
+    return (
+        lookup(members, crowded, ["block"], spread_by="id")
+        .withColumn("tile", F.expr("pmod(xxhash64(id), ifnull(tiles, 1))"))
+        .withColumn("other", F.expr("explode(sequence(0L, ifnull(tiles, 1) - 1))"))
+        .withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")})
+        .groupBy("route", "block", "low", "high")
+        .agg(F.collect_list(F.struct("id", "tile", "near")).alias("members"))
+        .where("size(members) > 1")
+        .withColumn("tolerances", F.expr(f"array({tolerances})[route]"))
+        .withColumn("l", F.explode("members"))
+        .withColumn("r", F.explode("members"))
+        .where(f"l.id < r.id AND (low = high OR l.tile != r.tile) AND ({are_near})")
+        .selectExpr("l.id AS left", "r.id AS right", "route")
     )
-    crowds = placed.where(is_crowded)
-    lowest = crowds.groupBy("block").agg(F.min("id").alias("left"))
-    with_lowest = salted_lookup(crowds, lowest, ["block"], spread_by="id")
-    pairs = among_few.union(with_lowest.select("left", "id", "rule"))
-    return pairs.where(F.col("left") < F.col("right"))
-
-
-def _memberships(records: DataFrame, id_column: str, route: Route, first_rule: int) -> DataFrame:
-    """Each ``id`` with its ``block`` under every ``rule`` of a route, and the block before that."""
-    steps, parent = [], "0L"
-    for rule, key in enumerate(accumulate(route), first_rule):
-        block = f"xxhash64({rule}, {', '.join(key)})"
-        steps.append(f"{rule}, {block}, {parent}")
-        parent = block
-    return records.where(all_present(*route[0])).selectExpr(
-        f"{id_column} AS id", f"stack({len(steps)}, {', '.join(steps)}) AS (rule, block, parent)"
+
+
+def _memberships(records: DataFrame, id_column: str, route: Route, number: int) -> DataFrame:
+    """Each ``id`` with its ``near`` values, once for every ``block`` that it enters on a route."""
+    rows = records.where(all_present(*route.equal, *route.near))
+    for name, tolerance in route.near.items():
+        low, high = (
+            F.floor((F.col(name) + by) / (_BAND_WIDTH * tolerance)) for by in (0, tolerance)
+        )
+        rows = rows.withColumn(f"{name}_band", F.explode(F.sequence(low, high)))
+    key = [*route.equal, *(f"{name}_band" for name in route.near), *route.alike]
+    key += (f"isnull({name})" for name in route.alike)
+    return rows.selectExpr(
+        f"{id_column} AS id",
+        f"{number} AS route",
+        f"xxhash64({number}, {', '.join(key)}) AS block",
+        f"{_doubles(route.near)} AS near",
     )
+
+
+def _doubles(values: Iterable[str | float]) -> str:
+    return f"cast(array({', '.join(map(str, values))}) AS array<double>)"

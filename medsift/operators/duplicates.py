@@ -45,22 +45,28 @@ def matching_pairs(reports: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
         .where("second.day > first.day OR num_ids > 1")
         .select(*CASE_FIELDS, "first", "second")
     )
-    tile_pair = [*CASE_FIELDS, "first", "second", "first_tile", "second_tile"]
+    tile_pairs = day_pairs.withColumn(
+        "first_tile", F.expr("explode(sequence(0L, first.tiles - 1))")
+    ).withColumn("second_tile", F.expr("explode(sequence(0L, second.tiles - 1))"))
+    tile_pair = tile_pairs.columns
+    # A crowded day is its own partner. Its ids get their tile before they are joined to anything.
+    crowded = day_pairs.where("first = second AND first.tiles > 1").select(*CASE_FIELDS, "first.*")
+    tiled = lookup(sightings, crowded, [*CASE_FIELDS, "day"], spread_by="report_id").withColumn(
+        "tile", F.expr("pmod(xxhash64(report_id), ifnull(tiles, 1))")
+    )
 
-    def ids_of(own: str, other: str) -> DataFrame:
+    def ids_of(own: str) -> DataFrame:
         return (
-            day_pairs.withColumn("day", F.col(f"{own}.day"))
-            .join(sightings, [*CASE_FIELDS, "day"])
-            .withColumn(f"{own}_tile", F.expr(f"pmod(xxhash64(report_id), {own}.tiles)"))
-            .withColumn(f"{other}_tile", F.expr(f"explode(sequence(0L, {other}.tiles - 1))"))
+            tile_pairs.withColumns({"day": F.col(f"{own}.day"), "tile": F.col(f"{own}_tile")})
+            .join(tiled, [*CASE_FIELDS, "day", "tile"])
             .select(*tile_pair, F.col("report_id").alias(f"{own}_id"))
             # A fixed width, because these rows are few and yet their join can be large.
             .repartition(task_slots(reports.sparkSession), *tile_pair)
         )
 
     return (
-        ids_of("first", "second")
-        .join(ids_of("second", "first"), tile_pair)
+        ids_of("first")
+        .join(ids_of("second"), tile_pair)
         .where("if(first.day = second.day, first_id < second_id, first_id != second_id)")
         .groupBy(
             F.least("first_id", "second_id").alias("report_id_a"),

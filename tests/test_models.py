@@ -3,17 +3,19 @@
 import math
 import random
 from datetime import date, timedelta
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from medsift.models.case_matching import match_cases
+from medsift.models import triage
+from medsift.models.case_matching import ROUTES, match_cases
 from medsift.models.drug_clusters import cluster_drugs
 from medsift.models.fatality import fatality_odds
 from medsift.models.forecast import forecast_total, forecast_volume
 from medsift.models.gamma_mixture import GammaMixture, describe, fit_prior, posterior
-from medsift.operators.blocking import candidate_pairs
+from medsift.operators.blocking import Route, candidate_pairs
 from medsift.operators.frame import to_frame
 from medsift.plans.cases.queries import probabilistic_case_matching
 from medsift.plans.learning import queries as learning
@@ -201,22 +203,43 @@ def test_every_pair_is_ranked_against_its_stratified_expectation(spark, data_dir
     assert len(flukes) and (flukes.ebgm < flukes.raw_ratio).all()
 
 
-def test_a_crowded_block_is_split_instead_of_paired_up(spark):
-    records = spark.range(203).selectExpr("id", "id < 200 AS is_common", "id DIV 2 AS twin")
-    found = candidate_pairs(records, "id", [[("is_common",), ("twin",), ("id",)]], block_size=3)
-    twins = [(number, number + 1, 1) for number in range(0, 200, 2)]
-    assert_rows(found, [*twins, (200, 201, 0), (200, 202, 0), (201, 202, 0)])
+@pytest.mark.parametrize("tile_size", [7, 1000])
+def test_candidates_are_exactly_the_pairs_that_meet_a_route(spark, tile_size):
+    chance = random.Random(0)
+    values = (["A"] * 8 + ["B", None], [None, *range(-9, 30)], ["F", None])
+    rows = [(number, *map(chance.choice, values)) for number in range(300)]
+    records = spark.createDataFrame(rows, "id int, drug string, age int, sex string")
+    found = candidate_pairs(records, "id", [Route(["drug"], {"age": 2}, ["sex"])], tile_size)
+    known = [row for row in rows if None not in row[:3]]
+    near = ((a, b) for a, b in combinations(known, 2) if abs(a[2] - b[2]) <= 2)
+    assert_rows(found.distinct(), [(a[0], b[0], 0) for a, b in near if a[1::2] == b[1::2]])
 
 
-def test_a_block_that_no_key_can_split_is_paired_with_its_lowest_id(spark):
-    records = spark.range(5, 105).selectExpr("id", "'same' AS drug", "string(NULL) AS event")
-    found = candidate_pairs(records, "id", [[("drug",), ("event",)]], block_size=3)
-    assert_rows(found, [(5, number, 1) for number in range(6, 105)])
-
-
-def test_a_missing_first_key_brings_no_records_together(spark):
-    records = spark.range(4).selectExpr("id", "if(id < 2, NULL, 'A') AS drug")
-    assert_rows(candidate_pairs(records, "id", [[("drug",)]]), [(2, 3, 0)])
+@pytest.mark.parametrize("strangers", [600, 6000])
+def test_copies_with_two_slips_stay_candidates_however_crowded_their_drug_is(spark, strangers):
+    chance = random.Random(1)
+    spans = {"event": 30, "day": 3000, "age": 80, "weight": 70, "sex": 2, "num_drugs": 4}
+    rows = [
+        {"id": number, "drug": "COMMON", "country": "XA", "seriousness": 0}
+        | {name: chance.randrange(span) for name, span in spans.items()}
+        for number in range(strangers)
+    ]
+    for row in rows[:200]:
+        off = {"event": 1, "day": 3, "age": 1, "weight": 1}
+        slips = {n: chance.choice([None, row[n] + off[n]]) for n in chance.sample(list(off), 2)}
+        rows.append(row | slips | {"id": row["id"] + strangers})
+    found = candidate_pairs(spark.createDataFrame(rows), "id", ROUTES)
+    assert found.where(f"right - left = {strangers}").select("left").distinct().count() == 200
+
+
+def test_the_tolerance_ends_the_triage_fit_and_the_safety_limit_is_an_error(
+    spark, data_dirs, tmp_path, monkeypatch
+):
+    rows = history(spark, data_dirs["sf0.001"])
+    assert 3 < triage.train_triage(rows, str(tmp_path / "model")) < triage.MAX_ITERATIONS
+    monkeypatch.setattr(triage, "MAX_ITERATIONS", 3)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        triage.train_triage(rows, str(tmp_path / "cut short"))
 
 
 def invented_case(chance: random.Random, number: int) -> dict:
