@@ -1,120 +1,152 @@
-"""Drugs with a similar profile of adverse events."""
+"""Drugs with a similar profile of adverse events.
 
-import math
-from collections.abc import Callable
+The nearest neighbours are exact, but few pairs are scored. With profiles scaled to length 1:
+
+1. A drug is scored against the leaders of its heaviest events. The last of the best so found is its
+   *floor*, which every true neighbour reaches.
+2. The floor is shared out over the drug's common events, as a least weight for each. A drug with
+   none of its rare events, and below the least weight in each common one, stays below the floor.
+3. The other drugs are met on those events. What they add up to there, plus a bound on the rest,
+   rules out most of them. Only the remaining pairs are scored.
+"""
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from medsift.functions.statistics import RANKING_DECIMALS, for_ranking
-from medsift.operators.skew import lookup
+from medsift.functions.statistics import for_ranking
+from medsift.operators.skew import lookup, measured
 from medsift.operators.tallies import MIN_REPORTS
 from medsift.session import task_slots
-from medsift.workspace import materialize_with
+from medsift.workspace import materialize, release
+
+# An event is common if more than this share of the drugs have it.
+COMMON_SHARE = 0.2
+DRUGS_PER_TILE = 1024
 
-DRUGS_PER_BLOCK = 1024
-EVENTS_PER_SLAB = 2048
+_HEAVIEST_EVENTS = 3
+_LEVELS = 10
+# Keeps every tie after rounding, and any error of the arithmetic, on the safe side of a bound.
+_SLACK = 1e-6
 
 
 def nearest_drugs(
-    counts: DataFrame, neighbours: int = 5, drugs_per_block: int = DRUGS_PER_BLOCK
+    counts: DataFrame, neighbours: int = 5, drugs_per_tile: int = DRUGS_PER_TILE
 ) -> DataFrame:
-    """Each well-reported drug's exact nearest neighbours by the cosine of their event counts.
-
-    Joining drugs through their events would emit a row for every two drugs of a common event.
-    Instead drugs are hashed into blocks of bounded size, and a count travels only to the blocks
-    that have its event. A task multiplies two blocks as matrices and emits no more than the best
-    ``neighbours`` per drug, among which the overall best must be.
-    """
-    of_drug = Window.partitionBy("drug_name")
-    profiles, found = materialize_with(
-        counts.withColumns(
-            {
-                "total": F.sum("a").over(of_drug),
-                "squared_norm": F.sum(F.pow("a", 2)).over(of_drug),
-            }
-        ).where(F.col("total") > MIN_REPORTS),
-        drugs=F.sum(F.col("a") / F.col("total")),
-    )
-    num_blocks = math.ceil(round(found["drugs"] or 1) / drugs_per_block)
-    profiles = profiles.withColumn("block", F.pmod(F.xxhash64("drug_name"), F.lit(num_blocks)))
-    holders = profiles.groupBy("adverse_event").agg(F.collect_set("block").alias("holders"))
-    num_tasks = min(math.comb(num_blocks + 1, 2), 4 * task_slots(counts.sparkSession))
-    candidates = (
-        lookup(profiles, holders, ["adverse_event"], spread_by="drug_name")
-        .withColumn("other", F.explode("holders"))
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .drop("total", "holders", "other")
-        .repartition(num_tasks, "low", "high")
-        .groupBy("low", "high")
-        .applyInArrow(
-            _best_between_blocks(neighbours),
-            "drug_name string, similar_drug string, similarity double, shared_events bigint",
-        )
+    """Each well-reported drug's exact nearest neighbours by the cosine of their event counts."""
+    closest_first = Window.partitionBy("drug_name").orderBy(
+        for_ranking("similarity").desc(), "similar_drug"
     )
-    closest_first = of_drug.orderBy(for_ranking("similarity").desc(), "similar_drug")
     return (
-        candidates.withColumn("similarity_rank", F.row_number().over(closest_first))
+        contenders(counts, neighbours, drugs_per_tile)
+        .withColumn("similarity_rank", F.row_number().over(closest_first))
         .where(F.col("similarity_rank") <= neighbours)
         .select("drug_name", "similarity_rank", "similar_drug", "similarity", "shared_events")
     )
 
 
-def _best_between_blocks(neighbours: int) -> Callable[[pa.Table], pa.Table]:
-    """The task function. Everything it needs is nested, so that it ships with the task."""
-
-    class Block:
-        """The profiles of one block as a sparse matrix, with its drugs in order of name."""
-
-        def __init__(self, rows: pa.Table, events: pa.Array):
-            self.names = rows["drug_name"].unique().sort()
-            self.drug = pc.index_in(rows["drug_name"], self.names).to_numpy()
-            self.event = pc.index_in(rows["adverse_event"], events).to_numpy()
-            self.count = rows["a"].to_numpy()
-            self.squared_norm = np.zeros(len(self.names))
-            self.squared_norm[self.drug] = rows["squared_norm"].to_numpy()
-
-        def slab(self, start: int) -> np.ndarray:
-            """The dense counts of ``EVENTS_PER_SLAB`` events, from ``start`` on."""
-            inside = (self.event >= start) & (self.event < start + EVENTS_PER_SLAB)
-            matrix = np.zeros((len(self.names), EVENTS_PER_SLAB))
-            matrix[self.drug[inside], self.event[inside] - start] = self.count[inside]
-            return matrix
-
-    def best(ours: Block, theirs: Block, cosine: np.ndarray, shared: np.ndarray) -> pa.Table:
-        # Names are sorted, so a stable sort breaks ties by name.
-        order = np.argsort(-cosine.round(RANKING_DECIMALS), axis=1, kind="stable")[:, :neighbours]
-        row, column = np.repeat(np.arange(len(order)), order.shape[1]), order.ravel()
-        found = {
-            "drug_name": ours.names.take(row),
-            "similar_drug": theirs.names.take(column),
-            "similarity": cosine[row, column],
-            "shared_events": shared[row, column].astype("int64"),
-        }
-        return pa.table(found).filter(found["shared_events"] > 0)
-
-    def compare(rows: pa.Table) -> pa.Table:
-        events = rows["adverse_event"].unique()
-        low, high = (
-            Block(rows.filter(pc.equal(rows["block"], rows[side])), events)
-            for side in ("low", "high")
+def contenders(
+    counts: DataFrame, neighbours: int, drugs_per_tile: int = DRUGS_PER_TILE
+) -> DataFrame:
+    """The scored pairs, among which are every drug's nearest ``neighbours`` and their ties."""
+    profiles, size = measured(
+        counts.groupBy("drug_name")
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct("adverse_event", "a"))).alias("profile"),
+            F.sum(F.pow("a", 2)).alias("squared_norm"),
+            F.sum("a").alias("total"),
         )
-        dot = shared = 0
-        for start in range(0, len(events), EVENTS_PER_SLAB):
-            left, right = low.slab(start), high.slab(start)
-            dot += left @ right.T
-            shared += (left > 0).astype("float32") @ (right > 0).astype("float32").T
-        same_block = rows["low"][0] == rows["high"][0]
-        if same_block:
-            np.fill_diagonal(shared, 0)
-        norms = np.sqrt(np.outer(low.squared_norm, high.squared_norm))
-        cosine = np.where(shared > 0, np.minimum(dot / norms, 1), -1)
-        forward = best(low, high, cosine, shared)
-        if same_block:
-            return forward
-        return pa.concat_tables([forward, best(high, low, cosine.T, shared.T)])
-
-    return compare
+        .where(F.col("total") > MIN_REPORTS)
+        .withColumn("drug", F.monotonically_increasing_id())
+    )
+    entries = materialize(_entries(profiles))
+    best_first = Window.partitionBy("drug").orderBy(F.desc("similarity"))
+    floors = (
+        _scored(_likely_pairs(entries, neighbours + 3), profiles, size)
+        .withColumn("place", F.row_number().over(best_first))
+        .where(F.col("place") == neighbours)
+        .select("drug", (F.col("similarity") - _SLACK).alias("floor"))
+    )
+    pairs = materialize(_possible_pairs(entries, floors, drugs_per_tile))
+    release(entries)
+    return _scored(pairs, profiles, size)
+
+
+def _entries(profiles: DataFrame) -> DataFrame:
+    """Each drug's ``weight`` per event, the event's ``holders``, and the drug's ``common_mass``."""
+    entries = profiles.select("drug", "squared_norm", F.explode("profile").alias("event", "a"))
+    events = entries.groupBy("event").agg(F.count("*").alias("holders"))
+    common_mass = F.sum(
+        F.expr("if(is_common, weight * weight, 0)")
+    ).over(Window.partitionBy("drug"))
+    return (
+        lookup(entries, events, ["event"], spread_by="drug")
+        .withColumn("weight", F.col("a") / F.sqrt("squared_norm"))
+        .withColumn("is_common", F.col("holders") > COMMON_SHARE * profiles.count())
+        .withColumn("common_mass", common_mass)
+    )
+
+
+def _likely_pairs(entries: DataFrame, leaders: int) -> DataFrame:
+    def first(count: int, per: str, by: str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(per).orderBy(F.desc(by), "drug", "event"))
+        return entries.withColumn("place", place).where(f"place <= {count}").select("event", "drug")
+
+    leading = first(leaders, "event", "weight").union(first(leaders, "event", "a"))
+    heaviest = first(_HEAVIEST_EVENTS, "drug", "weight")
+    pairs = heaviest.join(leading.toDF("event", "other"), "event").where("drug != other")
+    return pairs.select("drug", "other").distinct()
+
+
+def _possible_pairs(entries: DataFrame, floors: DataFrame, drugs_per_tile: int) -> DataFrame:
+    """The pairs of ``drug`` and ``other`` whose cosine may reach the floor of ``drug``."""
+    tiles, slots = f"ceil(holders / {drugs_per_tile})", task_slots(entries.sparkSession)
+    cell = ["event", "tile", "level"]
+    indexed = entries.selectExpr(
+        "event",
+        f"pmod(xxhash64(drug), {tiles}) AS tile",
+        f"if(is_common, int(weight * {_LEVELS}), 0) AS level",
+        "drug AS other",
+        "weight AS other_weight",
+        "common_mass AS other_mass",
+    )
+    pull = F.sum(F.expr("if(is_common, weight * holders, 0)")).over(Window.partitionBy("drug"))
+    probing = (
+        entries.join(floors, "drug", "left")
+        .withColumns({"floor": F.greatest("floor", F.lit(0.0)), "pull": pull})
+        .withColumn("least", F.expr("if(is_common, floor * holders / pull, 0)"))
+        .where("least <= 1")
+        .withColumn("tile", F.expr(f"explode(sequence(0L, {tiles} - 1))"))
+        .withColumn("top", F.expr(f"if(is_common, {_LEVELS}, 0)"))
+        .withColumn("level", F.expr(f"explode(sequence(int(least * {_LEVELS}), top))"))
+    )
+    return (
+        probing.repartition(slots, *cell)
+        .join(indexed.repartition(slots, *cell), cell)
+        .where("drug != other AND other_weight >= least")
+        .groupBy("drug", "other")
+        .agg(
+            F.expr("max(floor) - sum(weight * other_weight) AS missing"),
+            F.expr("max(common_mass) - sum(if(is_common, weight * weight, 0)) AS own_rest"),
+            F.expr("max(other_mass) - sum(if(is_common, other_weight * other_weight, 0)) AS rest"),
+        )
+        # By Cauchy-Schwarz, the common events on which they did not meet add no more than this.
+        .where(f"sqrt(greatest(own_rest * rest, 0)) + {_SLACK} >= missing")
+        .select("drug", "other")
+    )
+
+
+def _scored(pairs: DataFrame, profiles: DataFrame, size: int) -> DataFrame:
+    theirs = profiles.selectExpr(
+        "drug AS other", "drug_name AS similar_drug", "profile AS theirs", "squared_norm AS their_norm"
+    )
+    pairs = pairs.repartition(task_slots(pairs.sparkSession), "drug", "other")
+    both = lookup(lookup(pairs, profiles, ["drug"], "other", size), theirs, ["other"], "drug", size)
+    products = "map_values(map_zip_with(profile, theirs, (event, a, b) -> double(a) * b))"
+    dot = "aggregate(products, 0D, (sum, each) -> sum + each)"
+    return both.selectExpr("*", f"array_compact({products}) AS products").selectExpr(
+        "drug",
+        "drug_name",
+        "similar_drug",
+        f"least({dot} / sqrt(squared_norm * their_norm), 1) AS similarity",
+        "bigint(size(products)) AS shared_events",
+    )

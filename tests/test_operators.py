@@ -1,7 +1,8 @@
 """Operators against brute force, with settings that send small inputs down the large-data paths."""
 
+import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import date, timedelta
 from itertools import combinations, product
 
@@ -96,18 +97,31 @@ def test_tiling_crowded_days_changes_no_duplicate_pair(spark):
     assert_rows(found, [pair for pair in gaps if pair[2] <= 7])
 
 
-@pytest.mark.parametrize("tables, drugs_per_block", [("odd", 1), ("odd", 7), ("sf0.01", 50)])
-def test_nearest_drugs_do_not_depend_on_the_blocks(spark, data_dirs, tables, drugs_per_block):
-    counts = pair_counts(to_frame(history(spark, data_dirs[tables])))
-    found = nearest_drugs(counts, drugs_per_block=drugs_per_block)
-    assert_rows(found, expected_by_sql("similar_drugs", data_dirs[tables]))
+@pytest.mark.parametrize("tables, drugs_per_tile", [("odd", 1), ("odd", 7), ("sf0.01", 50)])
+def test_nearest_drugs_equal_comparing_all_pairs(spark, data_dirs, tables, drugs_per_tile):
+    counts, profiles = pair_counts(
+        to_frame(history(spark, data_dirs[tables]))
+    ), defaultdict(Counter)
+    for drug, event, count in tuples(counts):
+        profiles[drug][event] = count
+    norms = {drug: math.hypot(*own.values()) for drug, own in profiles.items() if own.total() > 10}
+    expected = []
+    for drug in norms:
+        scored = []
+        for other in norms.keys() - {drug}:
+            if shared := profiles[drug].keys() & profiles[other].keys():
+                dot = sum(profiles[drug][event] * profiles[other][event] for event in shared)
+                scored.append((other, dot / norms[drug] / norms[other], len(shared)))
+        scored.sort(key=lambda each: (-round(each[1], 8), each[0]))
+        expected += [(drug, rank, *each) for rank, each in enumerate(scored[:5], start=1)]
+    assert_rows(nearest_drugs(counts, drugs_per_tile=drugs_per_tile), expected)
 
 
 def test_equally_near_drugs_are_ordered_by_name_over_any_number_of_events(spark):
     counts = spark.range(20_000).selectExpr(
         "'D' || id % 8 AS drug_name", "string(id DIV 8) AS adverse_event", "1L AS a"
     )
-    found = nearest_drugs(counts, neighbours=2, drugs_per_block=3).where("drug_name = 'D1'")
+    found = nearest_drugs(counts, neighbours=2, drugs_per_tile=3).where("drug_name = 'D1'")
     assert_rows(found, [("D1", 1, "D0", 1.0, 2500), ("D1", 2, "D2", 1.0, 2500)])
 
 
