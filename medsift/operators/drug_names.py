@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from medsift.functions.fingerprints import fingerprint
+from medsift.workspace import materialize
 
 # A name counts as a typo of one that is at least this many times as common.
 DOMINANCE = 5
@@ -30,21 +31,35 @@ def preferred_names(frame: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("num_rows"))
         .withColumn("clean_name", clean_name("drug_name"))
     )
-    names = spellings.groupBy("clean_name").agg(F.sum("num_rows").alias("weight"))
-    heaviest = F.min(F.struct((-F.col("weight")).alias("order"), "clean_name", "weight"))
-    preferred = (
+    names = (
+        spellings.groupBy("clean_name")
+        .agg(F.sum("num_rows").alias("weight"))
+        .withColumn("name", fingerprint(["clean_name"]))
+    )
+    of_cut = Window.partitionBy("cut")
+    # A name has twice as many cuts as characters, so only fingerprints travel with them.
+    cuts = materialize(
         names.withColumn("at", F.explode(F.sequence(F.lit(0), F.length("clean_name"))))
         .withColumn("left_out", F.explode(F.array(F.lit(0), F.lit(1))))
         .where("at + left_out <= length(clean_name)")
         .withColumn("head", F.expr("left(clean_name, at)"))
         .withColumn("tail", F.expr("substring(clean_name, at + left_out + 1)"))
-        # The text around every cut would be quadratic in a name's length, so it is not shuffled.
-        .select("clean_name", "weight", fingerprint(["head", "tail"]).alias("cut"))
-        .withColumn("neighbour", heaviest.over(Window.partitionBy("cut")))
-        .where(f"neighbour.weight >= {DOMINANCE} * weight")
-        .groupBy("clean_name")
-        .agg(F.min("neighbour")["clean_name"].alias("preferred_name"))
+        .select("name", "weight", fingerprint(["head", "tail"]).alias("cut"))
+        .withColumns({"most": F.max("weight").over(of_cut), "least": F.min("weight").over(of_cut)})
+        .where(f"most >= {DOMINANCE} * least")
+    )
+    heaviest = cuts.where("weight = most").select("cut", "name")
+    preferred = (
+        cuts.where(f"most >= {DOMINANCE} * weight")
+        .selectExpr("cut", "name AS variant")
+        .join(heaviest, "cut")
+        .select("variant", "name")
+        .distinct()
+        .join(names, "name")
+        .groupBy("variant")
+        .agg(F.expr("min(struct(-weight AS order, clean_name)).clean_name AS preferred_name"))
     )
-    return spellings.join(preferred, "clean_name", "left").selectExpr(
+    is_variant = fingerprint(["clean_name"]) == F.col("variant")
+    return spellings.join(preferred, is_variant, "left").selectExpr(
         *spellings.columns, "ifnull(preferred_name, clean_name) AS preferred_name"
     )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from medsift.jobs.batch import publish_indicators
-from medsift.operators import skew
+from medsift.operators import drug_names, skew
 from medsift.operators.frame import to_frame
 from medsift.operators.indicators import BATCH_INDICATORS, RUNNING_INDICATORS
 from medsift.plans import all_queries, sql_statements
@@ -63,6 +63,14 @@ def test_rankings_of_reports_drop_losers_before_the_shuffle(spark, data_dirs, pl
     assert re.search(r"row_number\(\), \d+, Partial", plan)
 
 
+def test_the_cuts_of_a_drug_name_are_shuffled_without_it(spark, data_dirs, plan_of, monkeypatch):
+    plans = []
+    monkeypatch.setattr(drug_names, "materialize", lambda rows: plans.append(plan_of(rows)) or rows)
+    QUERIES["drug_name_cleanup"](spark, data_dirs["sf0.001"])
+    (shuffled,) = re.findall(r"Input \[\d+\]: (.*)\nArguments: hashpartitioning\(cut", plans[0])
+    assert "clean_name" not in shuffled
+
+
 def test_small_collections_are_saved_as_one_file_each(spark, data_dirs, store):
     publish_indicators(history(spark, data_dirs["sf0.001"]), store)
     assert {len(store.load(name).inputFiles()) for name in store.names()} == {1}
