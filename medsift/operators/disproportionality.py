@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from medsift.functions.reports import all_present, valid_date
 from medsift.functions.statistics import Z_95, exact_product
-from medsift.operators.skew import lookup
+from medsift.operators.skew import lookup, measured
 from medsift.operators.tallies import PAIR
-from medsift.workspace import materialize, materialize_with
+from medsift.workspace import materialize, materialize_with, release
 
 # The customary screening rule (Evans et al., 2001).
 MIN_PAIR_REPORTS = 3
@@ -38,11 +38,14 @@ def pair_counts(frame: DataFrame, *within: str | Column) -> DataFrame:
     return usable.groupBy(*PAIR, *within).agg(F.count("*").alias("a"))
 
 
-def two_by_two(counts: DataFrame, total: int | None = None) -> DataFrame:
+def two_by_two(
+    counts: DataFrame, total: int | None = None, event_bytes: int | None = None
+) -> DataFrame:
     """Complete one count ``a`` per pair to its table ``a``, ``b``, ``c``, ``d``.
 
     A caller that has materialized the counts passes their ``total``. Drug names are free text, so
-    a common event has too many pairs for one window, and its total is looked up instead.
+    a common event has too many pairs for one window, and its total is looked up instead. A caller
+    that has measured the table of events passes its size.
     """
     a = F.col("a")
     if total is None:
@@ -51,7 +54,7 @@ def two_by_two(counts: DataFrame, total: int | None = None) -> DataFrame:
     events = _total(counts, ["adverse_event"], "of_event")
     of_drug = F.sum(a).over(Window.partitionBy("drug_name"))
     return (
-        lookup(counts, events, ["adverse_event"], spread_by="drug_name")
+        lookup(counts, events, ["adverse_event"], "drug_name", event_bytes)
         .select(*PAIR, a, (of_drug - a).alias("b"), (F.col("of_event") - a).alias("c"))
         .withColumn("d", total - F.expr("a + b + c"))
     )
@@ -107,10 +110,13 @@ def unmask(counts: DataFrame, max_passes: int = MAX_UNMASKING_PASSES) -> DataFra
 
     A strong signal inflates its event's background rate and so hides weaker ones.
     """
-    found, total = [], None
+    opening, outcome = materialize_with(counts, total=F.sum("a"))
+    counts, found, total = opening, [], outcome["total"] or 0
+    # No later pass has more events than the first.
+    events, event_bytes = measured(_total(counts, ["adverse_event"], "of_event"))
     for number in range(1, max_passes + 1):
         screened, outcome = materialize_with(
-            two_by_two(counts, total).select(
+            two_by_two(counts, total, event_bytes).select(
                 *PAIR, "a", reporting_ratio().alias("prr"), is_signal().alias("flagged")
             ),
             flagged=F.count_if("flagged"),
@@ -124,6 +130,7 @@ def unmask(counts: DataFrame, max_passes: int = MAX_UNMASKING_PASSES) -> DataFra
         if not outcome["flagged"]:
             break
         counts, total = screened.where("NOT flagged"), outcome["remaining"]
+    release(opening, events)
     return reduce(DataFrame.union, found)
 
 
@@ -165,9 +172,9 @@ def screen_subgroups(frame: DataFrame, *dimensions: str) -> DataFrame:
     """Pairs that are a signal within one value of a dimension, but not over all reports.
 
     A risk that concerns only children, say, is diluted by the adults who take the drug. Each
-    subgroup is screened against its own background; rows with a null value belong to none.
+    subgroup is screened against its own background; null and "Unknown" are no subgroups.
     """
-    scopes = [f"'{name}', {name}" for name in dimensions] + ["'all', 'all'"]
+    scopes = [f"'{name}', nullif({name}, 'Unknown')" for name in dimensions] + ["'all', 'all'"]
     scope = ["dimension", "subgroup"]
     cells = materialize(
         pair_counts(frame, *dimensions)

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from medsift.models.empirical_bayes import shrunk_ratios
-from medsift.operators import disproportionality, reactions
+from medsift.operators import co_medication, disproportionality, reactions
 from medsift.operators.frame import to_frame
 from medsift.operators.similarity import nearest_drugs
-from medsift.sources.tables import history
+from medsift.sources.tables import all_reports, history, other_drugs
 
 # Who takes a drug shapes what is reported with it, so comparisons are made within these.
 PATIENT_STRATA = ("age_group", "patient_sex")
@@ -49,6 +49,16 @@ def similar_drugs(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_drugs(_pair_counts(spark, data_dir))
 
 
+def drug_interaction_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two drugs taken together, screened for events that neither explains alone."""
+    return co_medication.interactions(_case_counts(spark, data_dir))
+
+
+def bystander_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Signals that another drug of the same patients accounts for, each with that drug."""
+    return co_medication.bystanders(_case_counts(spark, data_dir))
+
+
 def all_reaction_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signal scores over every listed reaction instead of the primary one alone."""
     return reactions.listed_reaction_scores(history(spark, data_dir))
@@ -69,5 +79,9 @@ def reaction_syndromes(spark: SparkSession, data_dir: str) -> DataFrame:
     return reactions.syndromes(history(spark, data_dir))
 
 
+def _case_counts(spark: SparkSession, data_dir: str) -> co_medication.CaseCounts:
+    return co_medication.count_cases(all_reports(spark, data_dir), other_drugs(spark, data_dir))
+
+
 def _pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return disproportionality.pair_counts(to_frame(history(spark, data_dir)))

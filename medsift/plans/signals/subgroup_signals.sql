@@ -5,6 +5,7 @@ WITH usable AS (
 ), counts AS (
     SELECT drug_name, adverse_event, dimension, subgroup, count(*) AS a
     FROM (UNPIVOT usable ON age_group, patient_sex INTO NAME dimension VALUE subgroup)
+    WHERE subgroup != 'Unknown'
     GROUP BY ALL
 ), two_by_two AS (
     SELECT *, sum(a) OVER (PARTITION BY dimension, subgroup, drug_name) - a AS b,
