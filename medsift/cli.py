@@ -4,6 +4,7 @@ import argparse
 import logging
 from argparse import Namespace
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
@@ -11,17 +12,19 @@ from pyspark.sql import SparkSession
 from medsift.jobs import case_table, monthly_archive, signal_refresh
 from medsift.jobs.batch import run_batch
 from medsift.jobs.chunks import CHUNK_SIZE, deliver_chunks, split_exports
+from medsift.jobs.curation import CURATED_CASES, CURATED_SIGNALS, run_curation
 from medsift.jobs.full_run import run_everything
 from medsift.jobs.ingest import QUARANTINE, load_by_header, load_strictly, load_tolerantly
+from medsift.jobs.periodic_summary import run_summary
 from medsift.jobs.published import indicator_listing
 from medsift.operators.csv_checks import check_headers
-from medsift.operators.indicators import BATCH_INDICATORS
+from medsift.operators.indicators import BATCH_INDICATORS, INDICATOR_NAMES
 from medsift.plans import all_queries
 from medsift.session import build_session
 from medsift.sources.csv_records import read_records
 from medsift.sources.csv_reports import export_reports
 from medsift.sources.store import ConnectorStore, FolderStore, Store, UnknownCollection
-from medsift.sources.tables import feed, feed_stream, history
+from medsift.sources.tables import all_reports, feed, feed_stream, history
 from medsift.streaming.indicators import watch_folder
 from medsift.streaming.monitors import MONITORS
 from medsift.streaming.runner import LIVE, StreamSettings, wait_for
@@ -51,6 +54,8 @@ _OPTIONS = {
         "help": "read columns by position, by name, or by position with a quarantine for faults",
     },
     "--load": {"required": True, "help": "a name for this feed, by which a repeat is recognised"},
+    "--first-day": {"required": True, "type": date.fromisoformat, "help": "as YYYY-MM-DD"},
+    "--last-day": {"required": True, "type": date.fromisoformat, "help": "included in the period"},
     "--superseded": {"action": "store_true", "help": "print the folders that are no longer used"},
     "--rows": {"type": int, "default": 20, "help": "how many rows to print"},
     "--data": {"required": True, "help": "the folder with the Parquet tables"},
@@ -111,6 +116,18 @@ def merge(spark: SparkSession, args: Namespace) -> bool:
     return True
 
 
+def curate(spark: SparkSession, args: Namespace) -> bool:
+    """Save one report per real case under unified drug names, and the signals among these."""
+    run_curation(all_reports(spark, args.data), _store(spark, args))
+    return True
+
+
+def summary(spark: SparkSession, args: Namespace) -> bool:
+    """Save the manufacturers' tabulation of cases for a reporting period."""
+    run_summary(all_reports(spark, args.data), _store(spark, args), args.first_day, args.last_day)
+    return True
+
+
 def split(spark: SparkSession, args: Namespace) -> bool:
     """Cut CSV exports into chunk files."""
     chunks = split_exports(spark, args.input, args.staging, args.chunk_size)
@@ -126,7 +143,7 @@ def deliver(spark: SparkSession, args: Namespace) -> bool:
 
 def run_all(spark: SparkSession, args: Namespace) -> bool:
     """Run the batch job, split, deliver and stream, then list the collections."""
-    store = FolderStore(spark, args.store)
+    store = _store(spark, args)
     run_everything(args.input, args.staging, args.watched, store, args.chunk_size)
     indicator_listing(store).show(truncate=False)
     return True
@@ -160,10 +177,15 @@ def headers(spark: SparkSession, args: Namespace) -> bool:
 
 def collections(spark: SparkSession, args: Namespace) -> bool:
     """List the collections in a store."""
-    store = FolderStore(spark, args.store)
-    for name in store.names():
-        for line in store.superseded(name) if args.superseded else [name]:
-            print(line)
+    store = _store(spark, args)
+    if isinstance(store, ConnectorStore):
+        lines = store.names([*INDICATOR_NAMES, *all_queries(), CURATED_CASES, CURATED_SIGNALS])
+    elif args.superseded:
+        lines = [folder for name in store.names() for folder in store.superseded(name)]
+    else:
+        lines = store.names()
+    for line in lines:
+        print(line)
     return True
 
 
@@ -200,13 +222,15 @@ _COMMANDS = {
     stream: ("--watched", *_ANY_STORE, *_PACE),
     monitor: ("monitors", "--data", "--store", "--interval", "--catch-up"),
     merge: ("table", "--data", "--store", "--load"),
+    curate: ("--data", *_ANY_STORE),
+    summary: ("--data", *_ANY_STORE, "--first-day", "--last-day"),
     split: ("--input", "--staging", "--chunk-size"),
     deliver: ("--staging", "--watched", "--chunks"),
-    run_all: ("--input", "--staging", "--watched", "--store", "--chunk-size"),
+    run_all: ("--input", "--staging", "--watched", *_ANY_STORE, "--chunk-size"),
     ingest: ("--input", "--store", "--mode"),
     export: ("--data", "--store"),
     headers: ("--input", "--rows"),
-    collections: ("--store", "--superseded"),
+    collections: (*_ANY_STORE, "--superseded"),
     show: ("collection", *_ANY_STORE, "--rows"),
     queries: (),
     query: ("query", "--data", *_ANY_STORE),

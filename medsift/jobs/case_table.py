@@ -38,7 +38,7 @@ def has_cases(store: FolderStore) -> bool:
 
 def load_cases(history: DataFrame, store: FolderStore) -> None:
     """Start the table from the history. Rows without an id go to ``UNIDENTIFIED``."""
-    versions = _versions(history, F.lit(None).cast("bigint"))
+    versions = as_versions(history, F.lit(None).cast("bigint"))
     cases = latest_versions(versions, PRECEDENCE)
     cases = cases.selectExpr("*", "0 AS merge_no", _REPLACES_NOTHING)
     saves = [
@@ -53,7 +53,7 @@ def merge_cases(feed: DataFrame, store: FolderStore) -> int:
 
     Of the stored rows only the id and the ``PRECEDENCE`` columns are read.
     """
-    versions = _versions(feed, F.col("arrival_id"))
+    versions = as_versions(feed, F.col("arrival_id"))
     already_aside = store.load(UNIDENTIFIED).select("arrival_id")
     unidentified = versions.where("report_id IS NULL").join(already_aside, "arrival_id", "anti")
 
@@ -92,17 +92,18 @@ def compact_cases(store: FolderStore) -> None:
     store.save(CASE_VERSIONS, cases, store.note(CASE_VERSIONS))
 
 
-def _unreplaced(store: FolderStore) -> DataFrame:
-    stored = store.load(CASE_VERSIONS)
-    replaced = stored.where("replaces IS NOT NULL").selectExpr("report_id", "replaces AS merge_no")
-    kept = stored.join(replaced, ["report_id", "merge_no"], "anti")
-    return kept.select(*stored.columns).drop("replaces")
-
-
-def _versions(reports: DataFrame, arrival_id: Column) -> DataFrame:
+def as_versions(reports: DataFrame, arrival_id: Column) -> DataFrame:
+    """The report columns with those that ``PRECEDENCE`` needs."""
     return reports.select(
         *REPORT_COLUMNS,
         valid_date("receive_date").alias("received_on"),
         seriousness_score().alias("seriousness_score"),
         arrival_id.alias("arrival_id"),
     )
+
+
+def _unreplaced(store: FolderStore) -> DataFrame:
+    stored = store.load(CASE_VERSIONS)
+    replaced = stored.where("replaces IS NOT NULL").selectExpr("report_id", "replaces AS merge_no")
+    kept = stored.join(replaced, ["report_id", "merge_no"], "anti")
+    return kept.select(*stored.columns).drop("replaces")

@@ -52,23 +52,26 @@ def timeliness(feed: DataFrame, deadline_days: int = EXPEDITED_DAYS) -> DataFram
 
 
 def escalations(history: DataFrame, feed: DataFrame) -> DataFrame:
-    """Known cases for which the feed flags an outcome that none of their earlier versions had.
+    """Cases for which a follow-up in the feed flags an outcome that no earlier version had.
 
-    There is one row per case and ``new_outcome``, with the first arrival that reported it. Both
-    sides are reduced to one row per case before they meet.
+    Versions of history and feed are ordered by their valid date of receipt and then by arrival,
+    with no date and the history first. A follow-up is a delivered version that comes after the
+    case's first and after all that the history has. There is one row per case and ``new_outcome``,
+    with the arrival of the first version that flags it. Each task reduces its rows per case.
     """
     flags = list(SERIOUSNESS_POINTS)
-    on_record = history.groupBy("report_id").agg(
-        *(F.expr(f"bool_or({flag} <=> true) AS had_{flag}") for flag in flags)
-    )
-    first_flagged = (
-        feed.where(" OR ".join(flags))
-        .groupBy("report_id")
-        .agg(*(F.expr(f"min(arrival_id) FILTER (WHERE {flag}) AS {flag}") for flag in flags))
-    )
+    on_record = history.withColumn("arrival_id", F.lit(None).cast("long"))
+    place = F.struct(valid_date("receive_date").alias("received_on"), "arrival_id")
     return (
-        first_flagged.join(on_record, "report_id")
-        .selectExpr("report_id", *(f"if(had_{flag}, NULL, {flag}) AS {flag}" for flag in flags))
-        .unpivot("report_id", flags, "new_outcome", "arrival_id")
-        .where("arrival_id IS NOT NULL")
+        on_record.unionByName(feed.select(*on_record.columns))
+        .where("report_id IS NOT NULL")
+        .withColumn("place", place)
+        .groupBy("report_id")
+        .agg(
+            F.expr("ifnull(max(place) FILTER (WHERE arrival_id IS NULL), min(place)) AS known"),
+            *(F.expr(f"min(place) FILTER (WHERE {flag}) AS {flag}") for flag in flags),
+        )
+        .unpivot(["report_id", "known"], flags, "new_outcome", "first_flagged")
+        .where("first_flagged > known")
+        .select("report_id", "new_outcome", "first_flagged.arrival_id")
     )

@@ -1,14 +1,21 @@
 """Queries that look through reports at the cases behind them."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from medsift.jobs.curation import CURATED_SIGNALS, run_curation
+from medsift.jobs.periodic_summary import PERIODIC_SUMMARY, run_summary
 from medsift.models.case_matching import match_cases
 from medsift.operators.duplicates import case_clusters, matching_pairs
 from medsift.operators.follow_ups import escalations, timeliness
 from medsift.operators.frame import to_frame
 from medsift.operators.sampling import sample_cases
 from medsift.operators.versions import risk_by_case
-from medsift.sources.tables import feed, history
+from medsift.sources.store import temporary_store
+from medsift.sources.tables import all_reports, feed, history
+
+REPORTING_PERIOD = (date(2026, 1, 1), date(2026, 3, 31))
 
 
 def deduplicated_risk_score(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,5 +49,19 @@ def reporting_timeliness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def case_escalations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Known cases that a follow-up newly marks fatal, life-threatening, in hospital or disabled."""
+    """Cases that a follow-up newly marks fatal, life-threatening, in hospital or disabled."""
     return escalations(history(spark, data_dir), feed(spark, data_dir))
+
+
+def curated_signals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs scored and screened after merging versions, duplicates and drug name variants."""
+    store = temporary_store(spark)
+    run_curation(all_reports(spark, data_dir), store)
+    return store.load(CURATED_SIGNALS)
+
+
+def periodic_safety_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each manufacturer's cases per drug and reaction, in the first quarter of 2026 and in all."""
+    store = temporary_store(spark)
+    run_summary(all_reports(spark, data_dir), store, *REPORTING_PERIOD)
+    return store.load(PERIODIC_SUMMARY)

@@ -18,8 +18,8 @@ def build_session(
 
 
 def is_local(spark: SparkSession) -> bool:
-    """True if the session runs on this machine alone."""
-    return spark.sparkContext.master.startswith("local")
+    """True if the session runs in this one process, with no executors of their own."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def task_slots(spark: SparkSession) -> int:

@@ -1,5 +1,7 @@
 """Delivery delays, escalating cases and subgroup signals, on rows that can be checked by hand."""
 
+import pytest
+
 from medsift.operators.disproportionality import screen_subgroups
 from medsift.operators.follow_ups import escalations, timeliness
 from medsift.operators.frame import to_frame
@@ -28,9 +30,21 @@ def test_only_an_outcome_that_no_earlier_version_had_escalates_a_known_case(spar
     assert_rows(found, [("1", "is_fatal", 2), ("1", "is_disabling", 3)])
 
 
-def test_a_risk_for_children_shows_although_adults_dilute_it(spark):
+def test_a_case_of_the_feed_alone_escalates_and_an_outdated_version_does_not(spark):
+    history = [report(1, receive_date="2025-06-01")]
+    delivered = [
+        report(1, receive_date="2025-05-01", is_fatal=True),
+        report(2, receive_date="2026-01-01", is_disabling=True),
+        report(2, receive_date="2026-01-01", is_disabling=True, is_fatal=True),
+    ]
+    found = escalations(reports(spark, history), feed_of(spark, delivered))
+    assert_rows(found, [("2", "is_fatal", 3)])
+
+
+@pytest.mark.parametrize("young", ["Child", "Unknown"])
+def test_a_risk_for_a_known_age_group_shows_although_adults_dilute_it(spark, young):
     counts = {
-        "Child": {("A", "rash"): 8, ("A", "ache"): 2, ("B", "rash"): 1, ("B", "ache"): 9},
+        young: {("A", "rash"): 8, ("A", "ache"): 2, ("B", "rash"): 1, ("B", "ache"): 9},
         "Adult": {("A", "rash"): 20, ("A", "ache"): 70, ("B", "rash"): 19, ("B", "ache"): 71},
     }
     rows = [
@@ -40,4 +54,4 @@ def test_a_risk_for_children_shows_although_adults_dilute_it(spark):
         for _ in range(count)
     ]
     found = screen_subgroups(to_frame(reports(spark, rows)), "age_group").where("drug_name = 'A'")
-    assert_rows(found, [("A", "rash", "age_group", "Child", 8, 8.0, 1.4)])
+    assert_rows(found, [("A", "rash", "age_group", "Child", 8, 8.0, 1.4)] * (young == "Child"))

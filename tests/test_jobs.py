@@ -129,6 +129,50 @@ def test_the_whole_run_counts_each_report_once_even_when_repeated(store, folders
     assert_rows(store.load("number_of_reports"), [('say "hi",\nok', 7)])
 
 
+def test_a_changed_export_is_refused_and_a_new_one_is_taken_in(store, folders):
+    source, staging, watched = folders
+    run_everything(*folders, store, chunk_size=5)
+    delivered = chunk_files(watched)
+    for attempt, changed in enumerate([ROWS + ROWS[:5], ROWS[:5]]):
+        write_csv(Path(source, "a.csv"), changed)
+        split_exports(store.spark, source, f"{staging}{attempt}", chunk_size=5)
+        with pytest.raises(ValueError, match="a.csv were delivered"):
+            deliver_chunks(store.spark, f"{staging}{attempt}", watched)
+        assert chunk_files(watched) == delivered
+
+    write_csv(Path(source, "a.csv"), ROWS)
+    write_csv(Path(source, "b.csv"), ROWS[:5])
+    run_everything(*folders, store, chunk_size=5)
+    assert_rows(store.load("population_at_risk"), [(None, 12)])
+
+
+def test_a_second_split_may_not_leave_chunks_of_the_first_behind(spark, folders):
+    source, staging, _ = folders
+    split_exports(spark, source, staging, chunk_size=3)
+    staged = chunk_files(staging)
+    with pytest.raises(ValueError, match="would not replace"):
+        split_exports(spark, source, staging, chunk_size=10)
+    assert chunk_files(staging) == staged
+    assert split_exports(spark, source, staging, 1).count() == len(chunk_files(staging)) == 7
+
+
+def test_the_manifest_counts_repaired_records(spark, tmp_path):
+    # Made up for the test: a record whose last quote is never closed.
+    records = records_of(spark, {"a": ["id", '1,"a,b","open', "2"]})
+    assert_rows(write_chunks(records, str(tmp_path)).select("num_repaired"), [(1,)])
+    assert list(chunk_files(str(tmp_path)).values()) == ['id\n1,"a,b","open"\n2\n']
+
+
+def test_the_command_line_runs_everything_into_an_outside_store(folders, tmp_path, capsys):
+    option = f"path={tmp_path}/outside/{{name}}"
+    target = ["--store", str(tmp_path / "state"), "--connector", "orc", "--option", option]
+    paths = [each for pair in zip(["--input", "--staging", "--watched"], folders) for each in pair]
+    assert main(["run-all", *paths, *target]) == 0
+    assert "population_at_risk" in capsys.readouterr().out
+    assert main(["collections", *target]) == 0
+    assert len(capsys.readouterr().out.split()) == 15
+
+
 def test_the_stream_does_not_start_after_a_failed_batch_job(spark, store, folders):
     with pytest.raises(RuntimeError, match="not started"):
         run_everything(*folders, OfflineStore(spark, store.root))
