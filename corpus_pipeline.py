@@ -56,7 +56,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the corpus. Each result is written as Parquet and read by the next stage."""
+    """Apply the stages to the corpus. Each result is written as Parquet and read by the next."""
     docs, spent = tables.documents(spark, sf_dir), []
     for _, stage in STAGES:
         docs = staged(stage(spark, docs, sf_dir))
