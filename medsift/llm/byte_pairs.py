@@ -135,7 +135,12 @@ class PrefixEncoder:
         return list_column(table[is_end], offsets_of(is_end)[offsets])
 
     def edit(
-        self, table: np.ndarray, text: str, start: int | None, end: int | None, replacement: str | None
+        self,
+        table: np.ndarray,
+        text: str,
+        start: int | None,
+        end: int | None,
+        replacement: str | None,
     ) -> tuple[str, np.ndarray]:
         """An edited text and its prefix table, in which only the entries near the edit are new."""
         start = len(text) if start is None else min(max(start, 0), len(text))

@@ -15,7 +15,10 @@ from medsift.workspace import materialize, materialize_with, supply_package
 
 BATCH_BYTES = 2 * 1024 * 1024
 
-_DROP_SPENT_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STAGING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "23m",
+}
 
 
 def texts(docs: DataFrame, *more: Column | str) -> DataFrame:
@@ -31,13 +34,13 @@ def text_hash() -> Column:
 
 def staged(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to shared storage and free the disk that the shuffles before them took."""
-    with overridden(rows.sparkSession, _DROP_SPENT_SHUFFLES):
+    with overridden(rows.sparkSession, _STAGING):
         return materialize(rows)
 
 
 def staged_with(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict]:
     """Like :func:`staged`, also evaluating aggregates over all rows in the same pass."""
-    with overridden(rows.sparkSession, _DROP_SPENT_SHUFFLES):
+    with overridden(rows.sparkSession, _STAGING):
         return materialize_with(rows, **totals)
 
 
@@ -69,6 +72,8 @@ def map_slices(
         for batch in batches:
             for part in slices(batch, by, size):
                 yield pa.record_batch(function(part), schema=layout)
+            # Workers outlive their tasks, and Arrow would hold on to what they have freed.
+            pa.default_memory_pool().release_unused()
 
     apply.__name__ = getattr(function, "func", function).__name__
     return rows.mapInArrow(apply, schema)
