@@ -137,7 +137,10 @@ def _possible_pairs(entries: DataFrame, floors: DataFrame, drugs_per_tile: int)
 
 def _scored(pairs: DataFrame, profiles: DataFrame, size: int) -> DataFrame:
     theirs = profiles.selectExpr(
-        "drug AS other", "drug_name AS similar_drug", "profile AS theirs", "squared_norm AS their_norm"
+        "drug AS other",
+        "drug_name AS similar_drug",
+        "profile AS theirs",
+        "squared_norm AS their_norm",
     )
     pairs = pairs.repartition(task_slots(pairs.sparkSession), "drug", "other")
     both = lookup(lookup(pairs, profiles, ["drug"], "other", size), theirs, ["other"], "drug", size)
