@@ -17,7 +17,7 @@ from medsift.functions.statistics import for_ranking
 from medsift.operators.skew import lookup, measured
 from medsift.operators.tallies import MIN_REPORTS
 from medsift.session import task_slots
-from medsift.workspace import materialize, release
+from medsift.workspace import materialize
 
 # An event is common if more than this share of the drugs have it.
 COMMON_SHARE = 0.2
@@ -48,32 +48,30 @@ def contenders(
     counts: DataFrame, neighbours: int, drugs_per_tile: int = DRUGS_PER_TILE
 ) -> DataFrame:
     """The scored pairs, among which are every drug's nearest ``neighbours`` and their ties."""
-    profiles, size = measured(
+    drugs = materialize(
         counts.groupBy("drug_name")
-        .agg(
-            F.map_from_entries(F.collect_list(F.struct("adverse_event", "a"))).alias("profile"),
-            F.sum(F.pow("a", 2)).alias("squared_norm"),
-            F.sum("a").alias("total"),
-        )
+        .agg(F.sum(F.pow("a", 2)).alias("squared_norm"), F.sum("a").alias("total"))
         .where(F.col("total") > MIN_REPORTS)
         .withColumn("drug", F.monotonically_increasing_id())
     )
-    entries = materialize(_entries(profiles))
+    entries, size = measured(_entries(counts, drugs))
     best_first = Window.partitionBy("drug").orderBy(F.desc("similarity"))
     floors = (
-        _scored(_likely_pairs(entries, neighbours + 3), profiles, size)
+        _scored(_likely_pairs(entries, neighbours + 3), entries, size)
         .withColumn("place", F.row_number().over(best_first))
         .where(F.col("place") == neighbours)
         .select("drug", (F.col("similarity") - _SLACK).alias("floor"))
     )
-    pairs = materialize(_possible_pairs(entries, floors, drugs_per_tile))
-    release(entries)
-    return _scored(pairs, profiles, size)
+    return (
+        _scored(_possible_pairs(entries, floors, drugs_per_tile), entries, size)
+        .join(drugs.select("drug", "drug_name"), "drug")
+        .join(drugs.selectExpr("drug AS other", "drug_name AS similar_drug"), "other")
+    )
 
 
-def _entries(profiles: DataFrame) -> DataFrame:
-    """Each drug's ``weight`` per event, the event's ``holders``, and the drug's ``common_mass``."""
-    entries = profiles.select("drug", "squared_norm", F.explode("profile").alias("event", "a"))
+def _entries(counts: DataFrame, drugs: DataFrame) -> DataFrame:
+    """Each drug's ``weight`` per event, the event's ``holders``, and the drug's common ``mass``."""
+    entries = counts.join(drugs, "drug_name").withColumnRenamed("adverse_event", "event")
     events = entries.groupBy("event").agg(F.count("*").alias("holders"))
     common_mass = F.sum(
         F.expr("if(is_common, weight * weight, 0)")
@@ -81,8 +79,8 @@ def _entries(profiles: DataFrame) -> DataFrame:
     return (
         lookup(entries, events, ["event"], spread_by="drug")
         .withColumn("weight", F.col("a") / F.sqrt("squared_norm"))
-        .withColumn("is_common", F.col("holders") > COMMON_SHARE * profiles.count())
-        .withColumn("common_mass", common_mass)
+        .withColumn("is_common", F.col("holders") > COMMON_SHARE * drugs.count())
+        .select("drug", "event", "a", "weight", "holders", "is_common", common_mass.alias("mass"))
     )
 
 
@@ -107,7 +105,7 @@ def _possible_pairs(entries: DataFrame, floors: DataFrame, drugs_per_tile: int)
         f"if(is_common, int(weight * {_LEVELS}), 0) AS level",
         "drug AS other",
         "weight AS other_weight",
-        "common_mass AS other_mass",
+        "mass AS other_mass",
     )
     pull = F.sum(F.expr("if(is_common, weight * holders, 0)")).over(Window.partitionBy("drug"))
     probing = (
@@ -126,7 +124,7 @@ def _possible_pairs(entries: DataFrame, floors: DataFrame, drugs_per_tile: int)
         .groupBy("drug", "other")
         .agg(
             F.expr("max(floor) - sum(weight * other_weight) AS missing"),
-            F.expr("max(common_mass) - sum(if(is_common, weight * weight, 0)) AS own_rest"),
+            F.expr("max(mass) - sum(if(is_common, weight * weight, 0)) AS own_rest"),
             F.expr("max(other_mass) - sum(if(is_common, other_weight * other_weight, 0)) AS rest"),
         )
         # By Cauchy-Schwarz, the common events on which they did not meet add no more than this.
@@ -135,21 +133,17 @@ def _possible_pairs(entries: DataFrame, floors: DataFrame, drugs_per_tile: int)
     )
 
 
-def _scored(pairs: DataFrame, profiles: DataFrame, size: int) -> DataFrame:
-    theirs = profiles.selectExpr(
-        "drug AS other",
-        "drug_name AS similar_drug",
-        "profile AS theirs",
-        "squared_norm AS their_norm",
-    )
-    pairs = pairs.repartition(task_slots(pairs.sparkSession), "drug", "other")
-    both = lookup(lookup(pairs, profiles, ["drug"], "other", size), theirs, ["other"], "drug", size)
-    products = "map_values(map_zip_with(profile, theirs, (event, a, b) -> double(a) * b))"
-    dot = "aggregate(products, 0D, (sum, each) -> sum + each)"
-    return both.selectExpr("*", f"array_compact({products}) AS products").selectExpr(
-        "drug",
-        "drug_name",
-        "similar_drug",
-        f"least({dot} / sqrt(squared_norm * their_norm), 1) AS similarity",
-        "bigint(size(products)) AS shared_events",
+def _scored(pairs: DataFrame, entries: DataFrame, size: int) -> DataFrame:
+    own = entries.select("drug", "event", "weight")
+    theirs = own.toDF("other", "event", "other_weight")
+    spread = pairs.repartition(task_slots(pairs.sparkSession), "drug", "other")
+    with_own = lookup(spread, own, ["drug"], "other", size)
+    return (
+        lookup(with_own, theirs, ["other", "event"], "drug", size)
+        .where("other_weight IS NOT NULL")
+        .groupBy("drug", "other")
+        .agg(
+            F.expr("least(sum(weight * other_weight), 1) AS similarity"),
+            F.count("*").alias("shared_events"),
+        )
     )
