@@ -5,7 +5,6 @@ file systems. The functions they run are nested, which ships them with the task.
 """
 
 import logging
-import re
 from collections.abc import Iterator
 from hashlib import sha256
 from urllib.parse import quote
@@ -281,5 +280,4 @@ def _manifests(spark: SparkSession, staging: str) -> FolderStore:
 
 
 def _arrow_uri(spark: SparkSession, folder: str) -> str:
-    """A folder's address as Arrow spells it."""
-    return re.sub(r"^s3a:", "s3:", quote(Files(spark, folder).uri(folder), safe="%/:@"))
+    return Files(spark, folder).arrow_uri(folder)

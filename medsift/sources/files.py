@@ -1,5 +1,7 @@
 """The few file operations that DataFrame readers and writers lack."""
 
+import re
+from urllib.parse import quote
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -20,6 +22,10 @@ class Files:
         """The absolute, percent-encoded address of a path."""
         return self._system.makeQualified(self._path(path)).toUri().toString()
 
+    def arrow_uri(self, path: str) -> str:
+        """The same address as Arrow's file systems spell it, for use inside tasks."""
+        return re.sub(r"^s3a:", "s3:", quote(self.uri(path), safe="%/:@"))
+
     def is_folder(self, path: str) -> bool:
         """True if the path exists and is a folder."""
         return self._system.isDirectory(self._path(path))
