@@ -85,7 +85,7 @@ def write_token_store(
     )
     files.make_folder(f"{folder}/frames")
     files.write_bytes(f"{folder}/dictionary.zdict", dictionary)
-    frames_uri, layout = files.uri(f"{folder}/frames"), arrow_schema(spark, _PLACED)
+    frames_uri, layout = files.arrow_uri(f"{folder}/frames"), arrow_schema(spark, _PLACED)
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (part for batch in batches for part in slices(batch, "text", _BATCH_BYTES))
@@ -140,7 +140,7 @@ def read_token_store(spark: SparkSession, folder: str, where: Column | str = "tr
     if hashlib.sha256(dictionary).hexdigest() != manifest["dictionary_sha256"]:
         raise ValueError(f"The dictionary in {folder} is not the one that its frames need.")
     schema = "doc_id long, start long, ids binary"
-    frames_uri, layout = files.uri(f"{folder}/frames"), arrow_schema(spark, schema)
+    frames_uri, layout = files.arrow_uri(f"{folder}/frames"), arrow_schema(spark, schema)
 
     def read_frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, path = FileSystem.from_uri(frames_uri)
