@@ -33,7 +33,7 @@ def measured(table: DataFrame) -> tuple[DataFrame, int]:
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, size: int | None = None
 ) -> DataFrame:
-    """Left-join a table that has one row per key to rows among which one key may dominate.
+    """Left-join a table of one or a few rows per key to rows among which one key may dominate.
 
     The table is :func:`measured` first, unless the caller knows its ``size`` in bytes. Up to
     ``MAX_BROADCAST_BYTES`` it is broadcast, so that ``rows`` stay where they are; a larger one is
@@ -49,7 +49,7 @@ def lookup(
 def salted_lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str
 ) -> DataFrame:
-    """Left-join a table that has one row per key, splitting each key of ``rows`` ``SALTS`` ways.
+    """Left-join such a table, splitting each key of ``rows`` ``SALTS`` ways.
 
     A table row is copied only for the salts that its key really has, so rare keys cost nothing
     extra. The salt is a hash of ``spread_by``, so a retried task sends rows where it did before.
