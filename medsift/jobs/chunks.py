@@ -29,6 +29,8 @@ CHUNK_SIZE = 5000
 
 # A longer source name is cut and given a hash, to fit the 255 bytes that file systems allow.
 _MAX_NAME_LENGTH = 180
+# Where a watched folder keeps the hash of a chunk. A stream skips names with a leading underscore.
+_RECEIPT = "{watched}/_receipts/{path}.sha256"
 
 
 def split_exports(
@@ -66,12 +68,14 @@ def write_chunks(records: DataFrame, staging: str, chunk_size: int = CHUNK_SIZE)
         system.create_dir(f"{root}/{source}")
         # A retried task writes the same bytes, and only a finished file gets the chunk's name.
         draft = f"{root}/{source}/.draft-{uuid4().hex}"
+        content = "\n".join([rows["header"][0].as_py(), *texts, ""]).encode()
         with system.open_output_stream(draft) as stream:
-            stream.write("\n".join([rows["header"][0].as_py(), *texts, ""]).encode())
+            stream.write(content)
         system.move(draft, f"{root}/{source}/{chunk_name}")
         chunk.update(chunk_name=chunk_name, num_records=len(texts), first=texts[0], last=texts[-1])
         chunk.update(num_repaired=sum(rows["is_repaired"].to_pylist()))
-        return pa.Table.from_pylist([{**chunk, "path": f"{source}/{chunk_name}"}])
+        chunk.update(path=f"{source}/{chunk_name}", content_sha256=sha256(content).hexdigest())
+        return pa.Table.from_pylist([chunk])
 
     bands = _bands(records, chunk_size)
     _require_nothing_left_over(bands, staging)
@@ -81,7 +85,7 @@ def write_chunks(records: DataFrame, staging: str, chunk_size: int = CHUNK_SIZE)
         .applyInArrow(
             write_chunk,
             "file_name string, chunk_no bigint, chunk_name string, num_records bigint,"
-            " first string, last string, num_repaired bigint, path string",
+            " first string, last string, num_repaired bigint, path string, content_sha256 string",
         )
         .select(
             "file_name",
@@ -92,6 +96,7 @@ def write_chunks(records: DataFrame, staging: str, chunk_size: int = CHUNK_SIZE)
             first_field(F.col("last")).alias("last_report_id"),
             "num_repaired",
             "path",
+            "content_sha256",
         )
     )
     _manifests(spark, staging).save("chunks", written)
@@ -129,16 +134,16 @@ def deliver_chunks(
 ) -> int:
     """Move all staged chunks, or the next ``limit``, to the watched folder; return how many.
 
-    A move shows the stream a whole file or none. A stream reads each path once, so a chunk that is
-    there already is passed over, and nothing is moved if the watched folder holds a different cut
-    of the same export. Both folders must be on one file system.
+    A move shows the stream a whole file or none. A stream reads each path once, so a chunk that was
+    delivered before is passed over, and nothing is moved if a different cut of the same export was.
+    Each delivery leaves a receipt with the chunk's hash, so this also holds after the chunks that
+    the stream has read were archived. Both folders must be on one file system.
     """
     staging_uri, watched_uri = _arrow_uri(spark, staging), _arrow_uri(spark, watched)
     require_apart(spark, staging, watched)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, origin = FileSystem.from_uri(staging_uri)
-        target = FileSystem.from_uri(watched_uri)[1]
+        system, target = FileSystem.from_uri(watched_uri)
 
         def content(path: str) -> bytes | None:
             if system.get_file_info(path).type != FileType.File:
@@ -146,27 +151,38 @@ def deliver_chunks(
             with system.open_input_stream(path) as stream:
                 return stream.readall()
 
-        def state(path: str, chunk_no: int, is_last: bool) -> str:
-            following = f"{target}/{path.rpartition('/')[0]}/chunk_{chunk_no + 1:04d}.csv"
-            if is_last and content(following) is not None:
+        def delivered_hash(path: str) -> str | None:
+            if receipt := content(_RECEIPT.format(watched=target, path=path)):
+                return receipt.decode()
+            # A delivery may have stopped between moving a chunk and writing its receipt.
+            chunk = content(f"{target}/{path}")
+            return None if chunk is None else sha256(chunk).hexdigest()
+
+        def state(path: str, chunk_no: int, is_last: bool, content_sha256: str) -> str:
+            following = f"{path.rpartition('/')[0]}/chunk_{chunk_no + 1:04d}.csv"
+            if is_last and delivered_hash(following):
                 return "conflict"
-            if (delivered := content(f"{target}/{path}")) is None:
+            if (delivered := delivered_hash(path)) is None:
                 return "due"
-            return "delivered" if delivered == content(f"{origin}/{path}") else "conflict"
+            return "delivered" if delivered == content_sha256 else "conflict"
 
         for batch in batches:
-            chunks = batch.select(["path", "chunk_no", "is_last"]).to_pylist()
+            chunks = batch.select(["path", "chunk_no", "is_last", "content_sha256"]).to_pylist()
             yield batch.append_column("state", pa.array([state(**c) for c in chunks], pa.string()))
 
     def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, origin = FileSystem.from_uri(staging_uri)
         target = FileSystem.from_uri(watched_uri)[1]
         for batch in batches:
-            for path in batch["path"].to_pylist():
+            for path, digest in zip(batch["path"].to_pylist(), batch["content_sha256"].to_pylist()):
                 # An earlier attempt at this task may have moved the file already.
                 if system.get_file_info(f"{origin}/{path}").type == FileType.File:
                     system.create_dir(f"{target}/{path}".rpartition("/")[0])
                     system.move(f"{origin}/{path}", f"{target}/{path}")
+                receipt = _RECEIPT.format(watched=target, path=path)
+                system.create_dir(receipt.rpartition("/")[0])
+                with system.open_output_stream(receipt) as stream:
+                    stream.write(digest.encode())
             yield batch
 
     waiting = _still_staged(spark, staging)
@@ -203,7 +219,7 @@ def _still_staged(spark: SparkSession, staging: str) -> DataFrame:
             yield batch.filter(pa.array([info.type == FileType.File for info in found], pa.bool_()))
 
     is_last = F.col("chunk_no") == F.max("chunk_no").over(Window.partitionBy("file_name"))
-    chunks = staged_chunks(spark, staging).select("file_name", "chunk_no", "path")
+    chunks = staged_chunks(spark, staging).select("file_name", "chunk_no", "path", "content_sha256")
     chunks = chunks.withColumn("is_last", is_last).repartition(task_slots(spark), "path")
     return chunks.mapInArrow(present, chunks.schema)
 

@@ -38,7 +38,7 @@ def streaming_indicators_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def chunk_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chunk files of 5,000 records that each CSV export is cut into."""
     manifest = write_chunks(export_records(spark, data_dir), work_folder(spark, "staging"))
-    return manifest.drop("num_repaired", "path")
+    return manifest.drop("num_repaired", "path", "content_sha256")
 
 
 def batch_then_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:

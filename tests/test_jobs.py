@@ -146,6 +146,30 @@ def test_a_changed_export_is_refused_and_a_new_one_is_taken_in(store, folders):
     assert_rows(store.load("population_at_risk"), [(None, 12)])
 
 
+def test_delivered_chunks_are_still_known_after_they_were_archived(spark, folders, tmp_path):
+    source, staging, watched = folders
+    split_exports(spark, source, staging, chunk_size=5)
+    assert deliver_chunks(spark, staging, watched) == 2
+    Path(watched, "source=a.csv").rename(tmp_path / "archive")
+
+    split_exports(spark, source, staging, chunk_size=5)
+    assert deliver_chunks(spark, staging, watched) == 0
+    write_csv(Path(source, "a.csv"), ROWS + ROWS[:2])
+    split_exports(spark, source, staging, chunk_size=5)
+    with pytest.raises(ValueError, match="a.csv were delivered"):
+        deliver_chunks(spark, staging, watched)
+    assert chunk_files(watched) == {}
+
+
+def test_a_chunk_that_arrived_without_its_receipt_is_known_by_its_content(spark, folders):
+    source, staging, watched = folders
+    split_exports(spark, source, staging, chunk_size=5)
+    path, content = next(iter(chunk_files(staging).items()))
+    Path(watched, path).parent.mkdir(parents=True)
+    Path(watched, path).write_bytes(content.encode())
+    assert deliver_chunks(spark, staging, watched) == 1
+
+
 def test_a_second_split_may_not_leave_chunks_of_the_first_behind(spark, folders):
     source, staging, _ = folders
     split_exports(spark, source, staging, chunk_size=3)
