@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from medsift.functions.reports import all_present, list_items, reaction_terms
 from medsift.operators.frame import to_frame
 from medsift.operators.tallies import MIN_REPORTS, PAIR, SCORE_TALLIES, counted, measures
-from medsift.workspace import materialize, materialize_with
+from medsift.workspace import materialize, materialize_with, release
 
 MIN_TOGETHER = 3
 LONG_LIST = 24
@@ -118,18 +118,22 @@ def syndromes(reports: DataFrame, max_size: int = MAX_SYNDROME_SIZE) -> DataFram
     frequent = F.expr(
         f"num_cases > {MIN_REPORTS} AND num_cases * {SYNDROME_ONE_CASE_IN} >= {num_cases}"
     )
-    terms = case_terms.groupBy("term").agg(F.count("*").alias("num_cases")).where(frequent)
+    terms = materialize(
+        case_terms.groupBy("term").agg(F.count("*").alias("num_cases")).where(frequent)
+    )
     # The support threshold bounds how many terms are frequent, and with it the size of these lists.
     baskets = (
-        case_terms.join(materialize(terms), "term", "semi")
+        case_terms.join(terms, "term", "semi")
         .groupBy("report_id")
         .agg(F.sort_array(F.collect_list("term")).alias("terms"))
         .selectExpr("string(NULL) AS stem", "terms", "1L AS weight")
     )
-    found = []
+    found, spent = [], [case_terms, terms]
     for size in range(2, max_size + 1):
         merged = baskets.where("size(terms) > 1").groupBy("stem", "terms")
-        extensions = _extensions(materialize(merged.agg(F.sum("weight").alias("weight"))))
+        weighted = materialize(merged.agg(F.sum("weight").alias("weight")))
+        release(*spent)
+        extensions, spent = _extensions(weighted), [weighted]
         sets = extensions.groupBy("stem", "term").agg(F.sum("weight").alias("num_cases"))
         sets, outcome = materialize_with(sets.where(frequent), count=F.count("*"))
         found.append(
@@ -148,6 +152,7 @@ def syndromes(reports: DataFrame, max_size: int = MAX_SYNDROME_SIZE) -> DataFram
             .groupBy("stem", "basket", "weight")
             .agg(F.sort_array(F.collect_list("term")).alias("terms"))
         )
+    release(*spent)
     return reduce(DataFrame.union, found)
 
 
