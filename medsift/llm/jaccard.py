@@ -9,10 +9,12 @@
    on their prefix shingles. Two kinds meet in exactly one pair of tiles, where the length,
    positional and suffix filters run and what passes them is verified.
 4. A pair of tiles returns each kind's number of links and a spanning forest, never the pairs.
+5. Where only the groups are wanted, the tiles of a crowded family are first compared along a tree.
+   Kinds that this connects in large numbers form a *cluster*, whose tiles need not meet each other.
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +29,7 @@ from medsift.llm.set_filters import OrderedSets, prefix_length
 from medsift.llm.shards import Answers, store_blocks, with_repeat_counts
 from medsift.llm.tasks import map_slices, staged, text_hash, texts
 from medsift.operators.components import connected_components
-from medsift.operators.skew import lookup, salted_lookup
+from medsift.operators.skew import lookup, measured, salted_lookup
 from medsift.session import task_slots
 from medsift.workspace import release
 
@@ -40,7 +42,9 @@ _BYTES_PER_WORD = 6
 _NODE = "struct<without_id: boolean, doc_id: long, kind: binary>"
 
 
-def jaccard_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+def jaccard_groups(
+    docs: DataFrame, width: int = 5, percent: int = 80, count_links: bool = True
+) -> DataFrame:
     """Link documents whose shingle sets have a Jaccard similarity of ``percent`` or more.
 
     Words are runs of anything but ASCII white space, with A-Z lower-cased. A document's set holds
@@ -49,7 +53,9 @@ def jaccard_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
 
     Returns per row ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that links lead
     to, its own included), ``n_links`` (the other rows it links with), ``group_key`` (names the
-    component even where ids are null or tie; null without links) and ``text_hash``.
+    component even where ids are null or tie; null without links) and ``text_hash``. Without
+    ``count_links`` the groups are the same and ``n_links`` is left out, which spares a large group
+    of near copies the comparison of each with each.
 
     A null, empty or blank text has no shingles and no links. A repeated row is a copy like any
     other. A row without an id links as usual, but never names a component. No rows give no rows.
@@ -68,7 +74,8 @@ def jaccard_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
         .selectExpr("struct(id IS NULL AS without_id, id AS doc_id, kind) AS node", "*")
         .withColumn("n_shared", F.size("shared").cast("long"))
     )
-    forest = _linked_kinds(kinds, percent)
+    forests = _linked_kinds(kinds, percent, count_links)
+    forest = reduce(DataFrame.union, forests)
 
     copies_link = f"100 * n_shared >= {percent} * (2 * n_shingles - n_shared)"
     by_kind = staged(
@@ -82,13 +89,13 @@ def jaccard_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
         )
         .where("n_links > 0")
     )
-    release(kinds, forest)
+    release(kinds, *forests)
     linkable = salted_lookup(sets.where("kind IS NOT NULL"), by_kind, ["kind"], "doc_id")
     return linkable.unionByName(sets.where("kind IS NULL"), allowMissingColumns=True).selectExpr(
         "doc_id",
         "n_shingles",
         "ifnull(component_id, doc_id) AS component_id",
-        "ifnull(n_links, 0) AS n_links",
+        *(["ifnull(n_links, 0) AS n_links"] if count_links else []),
         "group_key",
         "text_hash",
     )
@@ -146,48 +153,100 @@ def _ordered_sets(rows: DataFrame, width: int, percent: int) -> DataFrame:
     return sets
 
 
-def _linked_kinds(kinds: DataFrame, percent: int) -> DataFrame:
-    """Rows of ``node``, a ``root`` that it is connected with, and a share of its ``links``."""
-    needed = f"ceil(greatest(count(*) / {TILE_KINDS}, sum(n_shared) / {TILE_SHINGLES})) AS tiles"
-    crowded = kinds.groupBy("family").agg(F.expr(needed)).where("tiles > 1")
-    tiled = lookup(kinds, crowded, ["family"], spread_by="kind").withColumn(
-        "tile", F.expr("xxhash64(family, pmod(xxhash64(kind), ifnull(tiles, 1)))")
+def _linked_kinds(kinds: DataFrame, percent: int, count_links: bool) -> list[DataFrame]:
+    """Tables of ``node``, a ``root`` that it is connected with, and a share of its ``links``."""
+    tiled, any_crowded = _tiled(kinds.withColumn("cluster", F.lit(None).cast("binary")))
+    if count_links or not any_crowded:
+        return [_compared(tiled, _meeting_tiles(tiled, percent), percent)]
+    crowded = tiled.where("tiles IS NOT NULL")
+    scouted = _compared(crowded, _tile_trees(crowded, percent), percent)
+    clusters, size = measured(
+        connected_components(scouted.select("node", "root"))
+        .where(F.col("size") > TILE_KINDS)
+        .selectExpr("node.kind", "smallest.kind AS cluster")
     )
-    member = F.struct("node", "copies", "n_shingles", "shared")
-    tiles = staged(tiled.groupBy("tile").agg(F.collect_list(member).alias("members")))
-    across = (
-        _meeting_tiles(tiled, percent)
-        .join(tiles.toDF("one", "probing").hint("merge"), "one")
-        .join(tiles.toDF("two", "indexed").hint("merge"), "two")
-        .repartition(task_slots(kinds.sparkSession), "one", "two")
-        .selectExpr("concat(probing, indexed) AS members", "size(probing) AS first_indexed")
+    family = F.expr("if(cluster IS NULL, family, xxhash64(cluster))")
+    tiled, _ = _tiled(lookup(kinds, clusters, ["kind"], "id", size).withColumn("family", family))
+    rest = _compared(tiled, _meeting_tiles(tiled, percent), percent)
+    release(clusters)
+    return [scouted, rest]
+
+
+def _tiled(kinds: DataFrame) -> tuple[DataFrame, bool]:
+    """Each kind with its ``tile``, and whether any family is crowded and needs several.
+
+    The kinds of a crowded family also get its number of ``tiles`` and their ``place`` among these.
+    """
+    needed = f"ceil(greatest(count(*) / {TILE_KINDS}, sum(n_shared) / {TILE_SHINGLES})) AS tiles"
+    crowded, size = measured(kinds.groupBy("family").agg(F.expr(needed)).where("tiles > 1"))
+    tiled = (
+        lookup(kinds, crowded, ["family"], "kind", size)
+        .withColumn("place", F.expr("pmod(xxhash64(kind), ifnull(tiles, 1))"))
+        .withColumn("tile", F.xxhash64("family", "place"))
     )
-    within = tiles.where("size(members) > 1").selectExpr("members", "0 AS first_indexed")
-    schema = f"node {_NODE}, root {_NODE}, links long"
-    compare = partial(_compare_tiles, percent=percent)
-    forest = staged(map_slices(across.union(within), compare, schema, "members", 8 * TILE_KINDS))
-    release(tiles)
-    return forest
+    return tiled, size > 0
+
+
+def _tile_trees(crowded: DataFrame, percent: int) -> DataFrame:
+    """Pairs that join the tiles of each family as a binary tree, and those roots that meet."""
+    to_parent = ("tile AS one", "xxhash64(family, (place - 1) DIV 2) AS two")
+    branches = crowded.where("place > 0").selectExpr(*to_parent).distinct()
+    return branches.union(_meeting_tiles(crowded.where("place = 0"), percent))
 
 
 def _meeting_tiles(tiled: DataFrame, percent: int) -> DataFrame:
-    """Pairs of different tiles with a prefix shingle in common, in sets of compatible sizes."""
+    """Pairs of different tiles with a prefix shingle in common, in sets of compatible sizes.
+
+    Two tiles of one cluster are no pair, and no join brings them together.
+    """
     prefix = f"slice(shared, 1, int(n_shared - (n_shingles * {percent} + 99) DIV 100 + 1))"
     postings = (
-        tiled.selectExpr("tile", "n_shingles", f"explode({prefix}) AS shingle")
-        .groupBy("shingle", "tile")
+        tiled.selectExpr("tile", "cluster", "n_shingles", f"explode({prefix}) AS shingle")
+        .groupBy("shingle", "tile", "cluster")
         .agg(F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"))
     )
+
+    def meeting(probing: DataFrame, indexed: DataFrame, *keys: str) -> DataFrame:
+        return (
+            probing.alias("a")
+            .join(indexed.alias("b"), list(keys))
+            .where(f"100 * a.most >= {percent} * b.least AND 100 * b.most >= {percent} * a.least")
+        )
+
+    clustered = postings.where("cluster IS NOT NULL")
+    to_later_clusters = (
+        clustered.withColumnRenamed("cluster", "own")
+        .join(clustered.select("shingle", "cluster").distinct(), "shingle")
+        .where("own < cluster")
+    )
+    pair = ("a.tile AS one", "b.tile AS two")
     return (
-        postings.alias("a")
-        .join(postings.alias("b"), "shingle")
-        .where("a.tile < b.tile")
-        .where(f"100 * a.most >= {percent} * b.least AND 100 * b.most >= {percent} * a.least")
-        .selectExpr("a.tile AS one", "b.tile AS two")
+        meeting(postings.where("cluster IS NULL"), postings, "shingle")
+        .where("a.tile < b.tile OR b.cluster IS NOT NULL")
+        .selectExpr(*pair)
+        .union(meeting(to_later_clusters, clustered, "shingle", "cluster").selectExpr(*pair))
         .distinct()
     )
 
 
+def _compared(tiled: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """The stored links across these ``pairs`` of tiles, and within every tile outside a cluster."""
+    member = F.struct("node", "copies", "n_shingles", "shared")
+    tiles = staged(tiled.groupBy("tile", "cluster").agg(F.collect_list(member).alias("members")))
+    across = (
+        pairs.join(tiles.selectExpr("tile AS one", "members AS probing").hint("merge"), "one")
+        .join(tiles.selectExpr("tile AS two", "members AS indexed").hint("merge"), "two")
+        .repartition(task_slots(tiled.sparkSession), "one", "two")
+        .selectExpr("concat(probing, indexed) AS members", "size(probing) AS first_indexed")
+    )
+    within = tiles.where("size(members) > 1 AND cluster IS NULL").selectExpr("members", "0")
+    schema = f"node {_NODE}, root {_NODE}, links long"
+    compare = partial(_compare_tiles, percent=percent)
+    forest = staged(map_slices(across.union(within), compare, schema, "members", 8 * TILE_KINDS))
+    release(tiles)
+    return forest
+
+
 def _compare_tiles(batch: pa.RecordBatch, percent: int) -> list:
     members = batch["members"].flatten()
     copies = members.field("copies").to_numpy()

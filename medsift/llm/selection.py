@@ -22,7 +22,8 @@ def one_per_group(docs: DataFrame, groups: DataFrame) -> DataFrame:
     Rows without links all stay. Where several rows of a group have that id, the lowest
     ``text_hash`` wins, and a row that is repeated stays once.
     """
-    members = groups.where("n_links > 0").groupBy("group_key", "doc_id", "text_hash").count()
+    linked = groups.where("group_key IS NOT NULL")
+    members = linked.groupBy("group_key", "doc_id", "text_hash").count()
     first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_hash", "count")).alias("first")
     winners, found = materialize_with(
         members.groupBy("group_key").agg(first).select("first.*"),

@@ -71,6 +71,48 @@ def test_groups_and_link_counts_equal_all_pairs_across_blocks_shards_and_tiles(s
     assert bag(kept.select("doc_id")) == bag([*unlinked, *leaders])
 
 
+def crowd(size, seed):
+    """Copies of one text, each with three words of its own in other places."""
+    chance, base = random.Random(seed), words(300, seed)
+    for copy in range(size):
+        places = chance.sample(range(300), 3)
+        yield " ".join(f"own{copy}" if at in places else word for at, word in enumerate(base))
+
+
+def test_groups_without_link_counts_equal_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "TILE_KINDS", 3)
+    rows = with_odd_rows([*AWKWARD_TEXTS, *crowd(60, seed=7), *near_copies()])
+    groups = jaccard.jaccard_groups(frame(spark, rows, "cluster", "place"), count_links=False)
+    expected = [(*row, links > 0) for *row, links in compare_all_pairs(rows)]
+    found = groups.selectExpr("* EXCEPT (group_key, text_hash)", "group_key IS NOT NULL")
+    assert bag(found) == bag(expected)
+
+
+def test_the_tiles_of_a_crowd_are_not_all_compared_when_only_groups_are_wanted(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "TILE_KINDS", 16)
+    compared, tile_pairs = jaccard._compared, []
+
+    def counting(tiled, pairs, percent):
+        tile_pairs.append(pairs.count())
+        return compared(tiled, pairs, percent)
+
+    monkeypatch.setattr(jaccard, "_compared", counting)
+    docs = frame(spark, list(enumerate(crowd(3200, seed=8))))
+    groups = jaccard.jaccard_groups(docs, count_links=False)
+    assert bag(groups.select("component_id")) == {(0,): 3200}
+    # The 200 tiles make 19,900 pairs.
+    assert sum(tile_pairs) < 1000
+
+
+def test_tiles_of_different_clusters_meet_and_those_of_one_do_not(spark):
+    tiles = [(1, "a"), (2, "a"), (3, None), (4, "b"), (5, None)]
+    tiled = spark.createDataFrame(tiles, "tile long, cluster string").selectExpr(
+        "*", "1L AS n_shingles", "1L AS n_shared", "array(7L) AS shared"
+    )
+    met = map(sorted, jaccard._meeting_tiles(tiled, 80).collect())
+    assert bag(met) == bag((one, two) for two in range(3, 6) for one in range(1, two))
+
+
 def test_the_query_equals_all_pairs(spark, corpus_dir):
     rows = table_rows(corpus_dir, "documents", "doc_id", "text")
     assert bag(queries.near_duplicate_groups(spark, corpus_dir)) == bag(compare_all_pairs(rows))
