@@ -27,7 +27,7 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document, that with the smallest id, of each group of exact and near copies."""
-    return one_per_group(docs, jaccard_groups(spread_out(docs)))
+    return one_per_group(docs, jaccard_groups(spread_out(docs), count_links=False))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
