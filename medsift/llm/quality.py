@@ -11,6 +11,9 @@ from medsift.workspace import release
 # Models come in pairs: one for null, one per language, and an untrained one for all others.
 MAX_LANGUAGES = MAX_MODELS // 2 - 2
 
+# A text is rejected only if, as a whole, it is this many times less likely than the quantile allows.
+LEAST_ODDS = 1e6
+
 # Quantiles are read off a histogram of all log-perplexities, in steps of half a percent.
 _STEPS_PER_NAT = 200
 
@@ -22,8 +25,9 @@ def judge_quality(
 
     Texts fall into two folds by their hash. Each language gets a Kneser-Ney model per fold from all
     of its trusted text, and every document is scored by the model of the other fold, so no text is
-    judged by a model that has seen it. A language's ``threshold`` is that ``quantile`` of its
-    trusted documents' perplexities, times a ``margin`` that allows for having few of them.
+    judged by a model that has seen it. The ``threshold`` is that ``quantile`` of the perplexities
+    of the language's trusted documents, times a ``margin`` that allows for having few of them. In
+    a short text one rare word lifts the mean, so there the margin widens to meet ``LEAST_ODDS``.
 
     Returns per row ``doc_id``, ``lang``, ``n_words``, ``perplexity``, ``threshold``, ``keep`` and
     ``text_hash``.
@@ -48,8 +52,10 @@ def judge_quality(
     scored = perplexities(models, rows.withColumn("model", 2 * language + 1 - fold))
     release(models.counts)
 
-    limits = F.broadcast(_thresholds(scored.where("trusted"), quantile, margin))
-    return scored.join(limits, F.col("lang").eqNullSafe(F.col("of_lang")), "left").selectExpr(
+    limits = F.broadcast(_quantiles(scored.where("trusted"), quantile))
+    widened = F.greatest(F.lit(margin), F.pow(F.lit(LEAST_ODDS), 1 / (F.col("n_words") + 1)))
+    judged = scored.join(limits, F.col("lang").eqNullSafe(F.col("of_lang")), "left")
+    return judged.withColumn("threshold", F.col("quantile") * widened).selectExpr(
         "doc_id",
         "lang",
         "n_words",
@@ -60,7 +66,7 @@ def judge_quality(
     )
 
 
-def _thresholds(trusted: DataFrame, quantile: float, margin: float) -> DataFrame:
+def _quantiles(trusted: DataFrame, quantile: float) -> DataFrame:
     """A row for each of at most ``MAX_LANGUAGES`` languages."""
     step = F.ceil(F.ln("perplexity") * _STEPS_PER_NAT).alias("step")
     scored = trusted.where("perplexity IS NOT NULL")
@@ -71,5 +77,5 @@ def _thresholds(trusted: DataFrame, quantile: float, margin: float) -> DataFrame
         histogram.withColumn("share", share)
         .where(F.col("share") >= quantile)
         .groupBy("of_lang")
-        .agg((F.exp(F.min("step") / _STEPS_PER_NAT) * margin).alias("threshold"))
+        .agg(F.exp(F.min("step") / _STEPS_PER_NAT).alias("quantile"))
     )

@@ -122,3 +122,15 @@ def test_the_query_separates_documents_labelled_good_and_bad(spark, corpus_dir):
 def test_without_trusted_text_nothing_can_be_judged(spark):
     judged = judge_quality(frame(spark, [(1, "text", "xx")], columns=COLUMNS), frame(spark, []))
     assert bag(judged.select("doc_id", "perplexity", "keep")) == bag([(1, None, True)])
+
+
+def test_a_few_rare_words_do_not_condemn_a_short_text(spark):
+    trusted = [(number, " ".join(prose(120, number)), "xx") for number in range(90)]
+    rare = " ".join(WORDS[100:103])
+    # Made up for the test: three rare words, a long text of them alone, and four words of junk.
+    cases = [(100, rare), (101, f"{rare} " * 30), (102, "A!! B$$ | ###")]
+    docs = frame(spark, trusted + [(*case, "xx") for case in cases], columns=COLUMNS)
+    judged = judge_quality(docs, spark.range(90).toDF("doc_id")).where("doc_id >= 100")
+    short, long, junk = judged.orderBy("doc_id").collect()
+    assert long.threshold < short.perplexity < short.threshold
+    assert (short.keep, long.keep, junk.keep) == (True, False, False)
