@@ -38,7 +38,6 @@ from medsift.llm.tasks import (
     map_slices,
     slices,
     staged,
-    staged_with,
     text_hash,
     texts,
 )
@@ -53,6 +52,8 @@ SEED_BITS = 24
 LEAST_SEEDS = 8
 # An alignment worth fewer words than this counts only if it is the whole item.
 LEAST_WORDS = 8
+# An alignment worth this many words counts however small a part of its item it is.
+ENOUGH_WORDS = 25
 
 _WORD_BUCKET_BITS = 20
 _FILTER_BITS = 27
@@ -63,8 +64,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = 0.4) ->
 
     Words are lower-cased runs of letters and digits. ``score`` is the best local alignment as a
     share of a perfect one: 1 for a copy, 0.5 for half the item, about 0.55 with three words in ten
-    replaced. Returns ``doc_id``, ``text_hash``, ``item_id``, ``score``, and the aligned words of
-    the document from ``first_word`` (counted from 0) up to ``end_word``.
+    replaced. A leak reaches ``min_score`` or, as an excerpt of a long item, is worth
+    ``ENOUGH_WORDS``. Returns ``doc_id``, ``text_hash``, ``item_id``, ``score``, and the aligned
+    words of the document from ``first_word`` (counted from 0) up to ``end_word``.
 
     Null and empty texts, and items of fewer than ``SEED_WORDS`` words, match nothing. Repeated
     documents and repeated items give one row. Ids may be null. Either table may be empty.
@@ -72,12 +74,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = 0.4) ->
     if not 0 < min_score <= 1:
         raise ValueError("min_score must be above 0 and at most 1.")
     rows = texts(docs, text_hash())
-    items, found = staged_with(
-        _seeded_items(benchmark, _word_information(rows)), longest=F.max(F.size("item_words"))
-    )
+    items = staged(_seeded_items(benchmark, _word_information(rows)))
     seeds = items.select(F.explode("seeds").alias("seed"), "item").distinct()
-    # A gap costs half of what a match earns, so no alignment spans three times its item.
-    passages = staged(_passages(rows, _seed_filter(seeds), 3 * (found["longest"] or 0)))
+    passages = staged(_passages(rows, _seed_filter(items)))
 
     hits = passages.select("passage", F.explode("seeds").alias("seed"))
     met = lookup(hits, seeds, ["seed"], "passage").dropna().select("passage", "item").distinct()
@@ -183,25 +182,34 @@ def _seeded_items(benchmark: DataFrame, information: Broadcast) -> DataFrame:
     return seeded.withColumn("item", F.monotonically_increasing_id())
 
 
-def _seed_filter(seeds: DataFrame) -> Broadcast:
-    """A bit set of fixed size that has the bit of every seed. The join weeds out its false hits."""
-    bit = F.shiftrightunsigned("seed", 64 - _FILTER_BITS).alias("bit")
-    united = F.expr("bit_or(1L << int(bit & 63))")
-    cells = seeds.select(bit).groupBy(F.shiftright("bit", 6)).agg(united)
-    cell, value = (column.to_numpy() for column in cells.toArrow().columns)
-    bits = np.zeros(1 << _FILTER_BITS - 6, np.int64)
-    bits[cell] = value
-    return seeds.sparkSession.sparkContext.broadcast(bits)
+def _seed_filter(items: DataFrame) -> Broadcast:
+    """A bit set of fixed size that has the bit of every seed. The join weeds out its false hits.
+
+    With each cell of 64 bits goes the length of the longest item that has a seed there.
+    """
+    seeds = items.select(F.explode("seeds").alias("seed"), F.size("item_words").alias("length"))
+    cells = (
+        seeds.withColumn("bit", F.shiftrightunsigned("seed", 64 - _FILTER_BITS))
+        .groupBy(F.shiftright("bit", 6))
+        .agg(F.expr("bit_or(1L << int(bit & 63))"), F.max("length"))
+    )
+    cell, value, length = (column.to_numpy() for column in cells.toArrow().columns)
+    bits, longest = (np.zeros(1 << _FILTER_BITS - 6, kind) for kind in (np.int64, np.int32))
+    bits[cell], longest[cell] = value, length
+    return items.sparkSession.sparkContext.broadcast((bits, longest))
 
 
-def _passages(rows: DataFrame, seed_filter: Broadcast, reach: int) -> DataFrame:
-    """The words within ``reach`` of likely seeds, with those seeds. Overlaps are united."""
+def _passages(rows: DataFrame, seed_filter: Broadcast) -> DataFrame:
+    """The words that an alignment through a likely seed can reach. Overlaps are united."""
 
     def cut_passages(batch: pa.RecordBatch) -> list:
         words = _words(batch["text"])
         grams, complete = ngram_hashes(words, SEED_WORDS)
         bit = (grams >> 64 - _FILTER_BITS).view(np.int64)
-        hits = np.flatnonzero(seed_filter.value[bit >> 6] >> (bit & 63) & complete)
+        bits, longest = seed_filter.value
+        hits = np.flatnonzero(bits[bit >> 6] >> (bit & 63) & complete)
+        # A gap costs half of what a match earns, so no alignment spans three times its item.
+        reach = 3 * longest[bit[hits] >> 6].astype(np.int64)
         row = np.searchsorted(words.offsets, hits, "right") - 1
         row, low, high = merged_ranges(
             row,
@@ -230,7 +238,7 @@ def _alignments(batch: pa.RecordBatch, min_score: float) -> Iterator[tuple[int,
     for row, start in enumerate(batch["start"].to_pylist()):
         item = items[item_bounds[row] : item_bounds[row + 1]]
         passage = words[bounds[row] : bounds[row + 1]]
-        needed = MATCH * max(min_score * len(item), min(LEAST_WORDS, len(item)))
+        needed = MATCH * max(min(min_score * len(item), ENOUGH_WORDS), min(LEAST_WORDS, len(item)))
         present = set(passage.tolist())
         if MATCH * sum(word in present for word in item.tolist()) >= needed:
             score, first, end = align(item, passage)

@@ -90,3 +90,12 @@ def test_the_query_flags_copies_and_no_document_without_a_run_of_an_item(spark,
 def test_either_table_may_be_empty(spark, rows, items):
     flags = flag_contaminated(frame(spark, rows), frame(spark, items, columns=ITEM_COLUMNS))
     assert bag(flags.select("doc_id", "contaminated")) == bag((n, False) for n, _ in rows)
+
+
+def test_an_excerpt_of_a_long_item_is_a_leak_and_a_phrase_of_it_is_not(spark):
+    long, short = words(600, seed=1), words(20, seed=2)
+    quoted = [long[300:330], long[300:312], long, short]
+    rows = [(n, " ".join(words(500, 3) + part + words(500, 4))) for n, part in enumerate(quoted)]
+    items = frame(spark, [(1, " ".join(long)), (2, " ".join(short))], columns=ITEM_COLUMNS)
+    found = find_leaks(frame(spark, rows), items).drop("text_hash")
+    assert bag(found) == bag([(0, 1, 0.05, 500, 530), (2, 1, 1, 500, 1100), (3, 2, 1, 500, 520)])
