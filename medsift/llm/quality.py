@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from medsift.llm.kneser_ney import MAX_MODELS, fit_ngram_models, perplexities
+from medsift.llm.selection import IdSet
 from medsift.llm.tasks import text_hash, texts
-from medsift.operators.skew import lookup
 from medsift.workspace import release
 
 # Models come in pairs: one for null, one per language, and an untrained one for all others.
 MAX_LANGUAGES = MAX_MODELS // 2 - 2
 
-# A text is rejected only if, as a whole, it is this many times less likely than the quantile allows.
+# To be rejected, a whole text must be this many times less likely than the quantile allows.
 LEAST_ODDS = 1e6
 
 # Quantiles are read off a histogram of all log-perplexities, in steps of half a percent.
@@ -37,9 +37,9 @@ def judge_quality(
     documents count again in training; repeated trusted ids do not, and a null id is never trusted.
     No rows give no rows.
     """
-    trusted = trusted_ids.select(F.col("doc_id").cast("long"), F.lit(True).alias("trusted"))
-    rows = lookup(texts(docs, "lang", text_hash()), trusted.distinct(), ["doc_id"], "text_hash")
-    found = rows.where("trusted").select("lang").distinct().limit(MAX_LANGUAGES + 1).collect()
+    rows, trusted = texts(docs, "lang", text_hash()), IdSet(trusted_ids)
+    trusted_rows = trusted.members(rows)
+    found = trusted_rows.select("lang").distinct().limit(MAX_LANGUAGES + 1).collect()
     if len(found) > MAX_LANGUAGES:
         raise ValueError(f"The trusted documents have more than {MAX_LANGUAGES} languages.")
     named = F.array(*map(F.lit, sorted(row.lang for row in found if row.lang is not None)))
@@ -47,12 +47,12 @@ def judge_quality(
     language = F.when(F.isnull("lang"), 0).otherwise(F.coalesce(place, F.lit(MAX_LANGUAGES + 1)))
     fold = F.pmod("text_hash", F.lit(2))
 
-    training = rows.where("trusted").select("text", (2 * language + fold).alias("model"))
+    training = trusted_rows.select("text", (2 * language + fold).alias("model"))
     models = fit_ngram_models(training.where(F.col("text").rlike(r"\S")))
     scored = perplexities(models, rows.withColumn("model", 2 * language + 1 - fold))
     release(models.counts)
 
-    limits = F.broadcast(_quantiles(scored.where("trusted"), quantile))
+    limits = F.broadcast(_quantiles(trusted.members(scored), quantile))
     widened = F.greatest(F.lit(margin), F.pow(F.lit(LEAST_ODDS), 1 / (F.col("n_words") + 1)))
     judged = scored.join(limits, F.col("lang").eqNullSafe(F.col("of_lang")), "left")
     return judged.withColumn("threshold", F.col("quantile") * widened).selectExpr(

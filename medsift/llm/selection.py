@@ -3,11 +3,35 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from medsift.llm.tasks import text_hash
-from medsift.operators.skew import MAX_BROADCAST_BYTES, measured
+from medsift.llm.tasks import staged, text_hash
+from medsift.operators.skew import MAX_BROADCAST_BYTES, lookup, measured
 from medsift.workspace import materialize_with
 
 
+class IdSet:
+    """The non-null values of a ``doc_id`` column, as a table of bit masks of 64 neighbouring ids.
+
+    That is exact, and where ids lie close together it is far smaller than a row per id.
+    """
+
+    def __init__(self, ids: DataFrame):
+        self._masks, self._size = measured(
+            ids.select(F.col("doc_id").cast("long"))
+            .groupBy(F.shiftright("doc_id", 6).alias("id_range"))
+            .agg(F.expr("bit_or(1L << int(doc_id & 63)) AS id_mask"))
+        )
+
+    def members(self, rows: DataFrame) -> DataFrame:
+        """The rows (``doc_id``, ``text_hash`` and more) whose id is in the set.
+
+        Where finding them takes a shuffle they are stored, so that using them again takes none.
+        """
+        ranged = rows.withColumn("id_range", F.shiftright("doc_id", 6))
+        masked = lookup(ranged, self._masks, ["id_range"], "text_hash", self._size)
+        found = masked.where("getbit(id_mask, int(doc_id & 63)) = 1").select(*rows.columns)
+        return found if self._size <= MAX_BROADCAST_BYTES else staged(found)
+
+
 def without(docs: DataFrame, rejected: DataFrame, *also_by: str) -> DataFrame:
     """The rows that ``rejected`` does not name by ``doc_id``, ``text_hash`` and ``also_by``.
 
