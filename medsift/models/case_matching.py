@@ -23,6 +23,7 @@ from medsift.functions.reports import (
     seriousness_score,
     valid_date,
 )
+from medsift.models.convergence import fixed_point
 from medsift.operators.blocking import Route, candidate_pairs
 from medsift.operators.skew import lookup
 from medsift.workspace import materialize, materialize_with, release
@@ -94,7 +95,9 @@ ROUTES = (
 )
 
 MIN_PROBABILITY = 0.5
-_EM_ITERATIONS = 60
+
+# Learning ends when a step moves no probability, or the prior's bits, by more than this.
+_TOLERANCE = 1e-4
 
 
 def match_cases(
@@ -225,19 +228,27 @@ def learn_agreement(
         found = np.bincount(level + 1, weight, len(guess) + 1)[1:] + guess
         return found / found.sum()
 
-    guesses = [comparison.first_guess() for comparison in COMPARISONS]
-    learned, prior = guesses, np.full(len(route), 0.1)
-    for _ in range(_EM_ITERATIONS):
+    def agreement(chance: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        """The m and u that follow from each pattern's ``chance`` of being a duplicate."""
+        duplicates, strangers = count * chance, count * (1 - chance)
+        return [
+            (shares(level, duplicates, m), shares(level, strangers, u))
+            for level, (m, u) in zip(levels, guesses)
+        ]
+
+    def chances(prior: np.ndarray, learned: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
         odds = prior / (1 - prior)
         for level, (m, u) in zip(levels, learned):
             odds *= np.append(m / u, 1.0)[level]
-        duplicates = count * odds / (1 + odds)
-        prior = ((np.bincount(route, duplicates) + 0.1) / (np.bincount(route, count) + 1))[route]
-        learned = [
-            (shares(level, duplicates, m), shares(level, count - duplicates, u))
-            for level, (m, u) in zip(levels, guesses)
-        ]
-    return learned
+        return odds / (1 + odds)
+
+    def improve(chance: np.ndarray) -> np.ndarray:
+        prior = (np.bincount(route, count * chance) + 0.1) / (np.bincount(route, count) + 1)
+        return chances(prior[route], agreement(chance))
+
+    guesses = [comparison.first_guess() for comparison in COMPARISONS]
+    start = chances(np.full(len(route), 0.1), guesses)
+    return agreement(fixed_point(improve, start, _TOLERANCE, "The match weights"))
 
 
 def _learn_prior_bits(weighted: DataFrame, num_profiles: int) -> float:
@@ -245,11 +256,14 @@ def _learn_prior_bits(weighted: DataFrame, num_profiles: int) -> float:
     histogram = weighted.groupBy(F.round("match_weight", 1)).count().collect()
     bits, count = np.array(sorted(histogram)).reshape(-1, 2).T
     all_pairs = num_profiles * (num_profiles + 1) / 2
-    matches = count.sum() / 2
-    for _ in range(_EM_ITERATIONS):
-        prior_odds = (matches + 1) / (all_pairs - matches + 1)
-        matches = count @ (1 - 1 / (1 + prior_odds * 2**bits))
-    return float(np.log2(prior_odds))
+
+    def as_bits(matches: np.ndarray) -> np.ndarray:
+        return np.log2((matches + 1) / (all_pairs - matches + 1))
+
+    def improve(prior_bits: np.ndarray) -> np.ndarray:
+        return as_bits(count @ (1 - 1 / (1 + 2 ** (prior_bits + bits))))
+
+    return float(fixed_point(improve, as_bits(count.sum() / 2), _TOLERANCE, "The match prior"))
 
 
 def _links_between_ids(matches: DataFrame, sightings: DataFrame) -> DataFrame:

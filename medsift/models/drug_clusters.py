@@ -19,6 +19,7 @@ PROFILE = (
     "patient_recovered",
 )
 MAX_STARTS = 10
+MAX_ITERATIONS = 1000
 
 
 def cluster_drugs(reports: DataFrame, num_clusters: int = 5) -> DataFrame:
@@ -49,10 +50,10 @@ def _assign(drugs: DataFrame, num_clusters: int) -> DataFrame:
         number = F.row_number().over(Window.orderBy("profile")).alias("cluster_no")
         return drugs.join(F.broadcast(profiles.select("profile", number)), "profile")
     features = array_to_vector("profile")
+    k_means = KMeans(k=num_clusters, weightCol="num_drugs", maxIter=MAX_ITERATIONS, tol=1e-3)
     for seed in range(MAX_STARTS):
-        k_means = KMeans(k=num_clusters, seed=seed, weightCol="num_drugs", maxIter=100, tol=1e-3)
-        model = k_means.fit(profiles.withColumn("features", features))
-        if all(model.summary.clusterSizes):
+        model = k_means.setSeed(seed).fit(profiles.withColumn("features", features))
+        if model.summary.numIter < MAX_ITERATIONS and all(model.summary.clusterSizes):
             predicted = model.transform(drugs.withColumn("features", features))
             return predicted.withColumn("cluster_no", F.col("prediction") + 1)
-    raise RuntimeError(f"K-means left a cluster empty in each of {MAX_STARTS} starts.")
+    raise RuntimeError(f"K-means did not converge to non-empty clusters in {MAX_STARTS} starts.")

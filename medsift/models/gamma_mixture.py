@@ -6,6 +6,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+from medsift.models.convergence import steps
+
 
 class GammaMixture(NamedTuple):
     """Shapes, rates and weights. The last axis is the component; any before it is the pair."""
@@ -99,7 +101,7 @@ def _minimize(loss: Callable[[np.ndarray], float], point: np.ndarray) -> np.ndar
         return np.array([loss(at + nudge) - loss(at - nudge) for nudge in identity * 1e-5]) / 2e-5
 
     inverse, slope, value = identity, gradient(point), loss(point)
-    for _ in range(500):
+    for _ in steps("The gamma mixture"):
         step = -inverse @ slope
         step /= max(1, np.abs(step).max())
         while np.abs(step).max() > 1e-5 and not loss(point + step) < value:

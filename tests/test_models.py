@@ -3,14 +3,14 @@
 import math
 import random
 from datetime import date, timedelta
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from medsift.models import triage
-from medsift.models.case_matching import ROUTES, match_cases
+from medsift.models import convergence, drug_clusters, triage
+from medsift.models.case_matching import COMPARISONS, ROUTES, learn_agreement, match_cases
 from medsift.models.drug_clusters import cluster_drugs
 from medsift.models.fatality import fatality_odds
 from medsift.models.forecast import forecast_total, forecast_volume
@@ -124,6 +124,13 @@ def test_drug_clusters_are_tight_and_settled(spark, data_dirs, tables, most_left
     assert (own**2).sum() <= most_left * ((profiles - profiles.mean()) ** 2).to_numpy().sum()
 
 
+def test_unsettled_drug_clusters_are_an_error(spark, data_dirs, monkeypatch):
+    monkeypatch.setattr(drug_clusters, "MAX_ITERATIONS", 1)
+    monkeypatch.setattr(drug_clusters, "MAX_STARTS", 1)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        cluster_drugs(history(spark, data_dirs["sf0.001"]))
+
+
 def test_fewer_profiles_than_clusters_get_one_cluster_each(spark):
     rows = [report(1, drug, is_fatal=drug == "C") for drug in "ABC" * 11]
     expected = [("A", 11, 1, 0.0), ("B", 11, 1, 0.0), ("C", 11, 2, 0.0)]
@@ -175,6 +182,12 @@ def test_the_prior_is_recovered_from_counts_drawn_under_it():
     np.testing.assert_allclose(fit_prior(*seen, count), PRIOR, rtol=0.08)
 
 
+def test_an_unfinished_fit_of_the_prior_is_an_error(monkeypatch):
+    monkeypatch.setattr(convergence, "MAX_STEPS", 1)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        fit_prior(np.array([1, 40]), np.array([1.0, 0.5]), np.array([900, 100]))
+
+
 def test_posterior_summaries_agree_with_simulation():
     chance = np.random.default_rng(0)
     mixtures = posterior(PRIOR, np.array([1, 1, 4, 40, 10**9]), np.array([1e-4, 30, 0.3, 2, 4e8]))
@@ -276,6 +289,19 @@ def retold(chance: random.Random, case: dict) -> dict:
     return case | renumbered | chance.choice(slips)
 
 
+def test_faint_agreement_is_learned_to_the_end_and_a_cut_is_an_error(monkeypatch):
+    # Exact counts of a mixture in which a field agrees for 60% of duplicates and 40% of others.
+    agrees = np.array(list(product([True, False], repeat=len(COMPARISONS))))
+    duplicates, strangers = (np.where(agrees, p, 1 - p).prod(axis=1) for p in (0.6, 0.4))
+    count, route = 1e9 * (0.3 * duplicates + 0.7 * strangers), np.zeros(len(agrees), int)
+    levels = [np.where(own, 0, len(each.near) + 1) for own, each in zip(agrees.T, COMPARISONS)]
+    for m, u in learn_agreement(levels, route, count):
+        assert (m[0], u[0]) == pytest.approx((0.6, 0.4), abs=0.01)
+    monkeypatch.setattr(convergence, "MAX_STEPS", 1)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        learn_agreement(levels, route, count)
+
+
 def test_planted_duplicates_are_found_without_labels(spark):
     chance = random.Random(4)
     cases = [invented_case(chance, number) for number in range(4000)]
