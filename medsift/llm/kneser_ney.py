@@ -6,8 +6,13 @@ table that no machine holds. Documents get their perplexity from a sharded join
 
 A token is a run of anything but white space, with its case and punctuation. A word that repeats the
 one before it is a token of its own for each place in the run, so stuttering is surprising and not
-predictable. A token outside a model's vocabulary stands for its *shape*, the kinds of characters in
-it: an unknown plain word is then cheap and an unknown ``WORD!!`` is dear.
+predictable. Every token of the training text is in the model, however rare. All unseen tokens
+together get one token's share of the mass that the discounts leave over. They divide it by *shape*,
+the kinds of characters in them, so an unseen word is dearer than any seen one, and an unseen
+``WORD!!`` is dearer still unless the training text has many like it.
+
+A token is 64 bits: its shape, then its hash. N-grams are the columns of an array whose first row is
+the model and whose other rows are the tokens; the table knows them by a 63-bit hash of all these.
 """
 
 from dataclasses import dataclass
@@ -16,79 +21,77 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from medsift.llm.arrays import changes, flat_bytes, flat_list, list_column, offsets_of, owners, sums
+from medsift.llm.arrays import changes, flat_bytes, list_column, offsets_of, owners, sums
 from medsift.llm.hashing import ODD_MULTIPLIER, find_words, mix, not_space
-from medsift.llm.shards import Answers, store_blocks, with_table_values
-from medsift.llm.tasks import BATCH_BYTES, map_slices, slices, staged, staged_with
+from medsift.llm.shards import (
+    Answers,
+    ShardedTable,
+    deal,
+    opened,
+    shard_count,
+    store_blocks,
+    sum_parts,
+    table_parts,
+    with_table_values,
+)
+from medsift.llm.tasks import BATCH_BYTES, arrow_schema, map_slices, slices, staged
 from medsift.workspace import release
 
 ORDER = 3
 MAX_MODELS = 1024
-# A vocabulary holds the tokens that occur twice and make up one in this many, so at most this many.
-VOCABULARY_RARITY = 20_000
 BLOCK_BYTES = 12 * 1024 * 1024
 
-# An n-gram is one number: its model, then 16 bits per token, with zeros in place of missing ones.
-_TOKEN_BITS = 16
-_MODEL_SHIFT = ORDER * _TOKEN_BITS
-_BEGIN, _END, _FIRST_SHAPE, _FIRST_WORD = 1, 2, 3, 259
-# Repeats are dealt by hash over as many shapes again, which keeps them hard to predict.
-_PLAIN_SHAPES = 128
+_BEGIN, _END, _OF_SHAPE = 1, 2, 3
+_HASH_BITS = 56
+# A shape has a bit for each kind of character, and the highest for a repeat.
+_SHAPES, _REPEAT = 256, 128
 # Where too few counts leave a discount undefined, those for 1, 2 and more occurrences are these.
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
+# About how much training text gives rise to one key of the table.
+_BYTES_PER_KEY = 4
 # About how much text of a large corpus gives rise to one requested key per wave.
 _BYTES_PER_REQUEST = 32
 _STATISTICS = ("count", "total", "once", "twice", "more")
+_PART = ("shard", "keys", *_STATISTICS)
+# By model, order and count up to 4, how many n-grams have that count.
+_SPECTRUM = (MAX_MODELS, ORDER + 1, 5)
 
 
 @dataclass(frozen=True)
 class NgramModels:
     """Fitted models.
 
-    ``counts`` has a row per n-gram ``key``: its ``count`` (below the highest order, the number of
+    ``counts`` has for each n-gram's key its ``count`` (below the highest order, the number of
     different tokens before it) and, as a context, the ``total`` of the counts after it and how many
-    of these are 1 (``once``), 2 (``twice``) or ``more``.
+    of these are 1 (``once``), 2 (``twice``) or ``more``. The ``count`` of a shape's key is the
+    number of different tokens that have it.
     """
 
-    counts: DataFrame
-    n_ngrams: int
-    vocabulary: Broadcast
-    vocabulary_sizes: np.ndarray
+    counts: ShardedTable
     discounts: np.ndarray
 
 
 def fit_ngram_models(rows: DataFrame) -> NgramModels:
     """Fit a model on all of the ``text`` of each ``model``, a number below ``MAX_MODELS``."""
-    vocabulary, sizes = _vocabulary(rows)
+    text_bytes = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    shards = shard_count(text_bytes // _BYTES_PER_KEY)
 
     def count_trigrams(batch: pa.RecordBatch) -> list:
-        return list(np.unique(_trigrams(_encoded(batch, vocabulary.value))[0], return_counts=True))
-
-    counted = map_slices(rows, count_trigrams, "key long, count long", size=BLOCK_BYTES)
-    orders = {ORDER: staged(counted.groupBy("key").agg(F.sum("count").alias("count")))}
-    for order in range(ORDER - 1, 0, -1):
-        suffix = F.col("key").bitwiseAND(_suffix(-1, order)).alias("key")
-        orders[order] = staged(orders[order + 1].groupBy(suffix).count())
-
-    tables = [orders[ORDER].selectExpr("*", *(f"0L AS {name}" for name in _STATISTICS[1:]))]
-    for order, ngrams in orders.items():
-        as_context = ngrams.groupBy(
-            F.expr(f"key & {_suffix(-1, 0)} | (key & {~_suffix(-1, 0)}) >> {_TOKEN_BITS} AS key")
-        ).agg(
-            F.sum("count").alias("total"),
-            F.expr("count_if(count = 1) AS once"),
-            F.expr("count_if(count = 2) AS twice"),
-            F.expr("count_if(count > 2) AS more"),
-        )
-        shorter = orders.get(order - 1, ngrams.limit(0))
-        tables.append(shorter.join(as_context, "key", "full").fillna(0))
-    counts, found = staged_with(reduce(DataFrame.unionByName, tables), n_ngrams=F.count("*"))
-    release(*orders.values())
-    return NgramModels(counts, found["n_ngrams"], vocabulary, sizes, _discounts(counts))
+        return _dealt(_trigrams(_encoded(batch))[0], shards)
+
+    dealt = map_slices(rows, count_trigrams, "shard long, ngrams binary", size=BLOCK_BYTES)
+    orders = []
+    for order in range(ORDER, 0, -1):
+        orders.append(staged(_count_order(dealt, order, shards)))
+        dealt = orders[-1].where("ngrams IS NOT NULL").select("shard", "ngrams")
+    found = reduce(DataFrame.union, orders)
+    counts = sum_parts(found.where("keys IS NOT NULL").select(*_PART), shards)
+    discounts = _discounts(found.where("cell IS NOT NULL"))
+    release(*orders)
+    return NgramModels(counts, discounts)
 
 
 def perplexities(models: NgramModels, rows: DataFrame) -> DataFrame:
@@ -97,58 +100,97 @@ def perplexities(models: NgramModels, rows: DataFrame) -> DataFrame:
     The end of the text counts as a token. The perplexity is null for a text without words and for a
     model that had no training text. Other columns pass through.
     """
-    vocabulary, sizes, discounts = models.vocabulary, models.vocabulary_sizes, models.discounts
-    passed = rows.drop("text", "model").schema
+    discounts, passed = models.discounts, rows.drop("text", "model").schema
 
     def needed_keys(batch: pa.RecordBatch) -> np.ndarray:
-        trigrams = pd.unique(_trigrams(batch)[0])
-        ngrams = [pd.unique(_suffix(trigrams, order)) for order in range(1, ORDER)] + [trigrams]
-        return np.concatenate([*ngrams, *(pd.unique(_context(each)) for each in ngrams)])
+        ngrams, needed = _trigrams(batch)[0], []
+        for order in range(ORDER, 0, -1):
+            ngrams, keys, _ = _distinct(ngrams if order == ORDER else _suffix(ngrams))
+            needed += [keys, _keys(ngrams[:-1])]
+        return np.concatenate([*needed, _shape_keys(ngrams)])
 
     def score_block(batch: pa.RecordBatch, answers: Answers) -> list:
         trigrams, offsets = _trigrams(batch)
-        which, distinct = pd.factorize(trigrams)
-        surprise = -np.log(_probabilities(distinct, ORDER, answers, sizes, discounts))
+        surprise = -np.log(_probabilities(trigrams, answers, discounts))
         n_words = np.diff(offsets) - 1
-        perplexity = np.exp(sums(surprise[which], offsets, np.float64) / (n_words + 1))
-        (seen,) = answers.values(_suffix(trigrams[offsets[:-1]], 0), "total")
+        perplexity = np.exp(sums(surprise, offsets, np.float64) / (n_words + 1))
+        (seen,) = answers.values(_keys(trigrams[:1, offsets[:-1]]), "total")
         known = pa.array(perplexity, mask=(n_words == 0) | (seen == 0))
         return [*(batch[name] for name in passed.names), n_words, known]
 
-    blocks = store_blocks(rows, lambda batch: _encoded(batch, vocabulary.value), BLOCK_BYTES)
-    expected = models.n_ngrams + blocks.text_bytes // _BYTES_PER_REQUEST
+    blocks = store_blocks(rows, _encoded, BLOCK_BYTES)
+    expected = blocks.text_bytes // _BYTES_PER_REQUEST
     schema = ", ".join(filter(None, [passed.toDDL(), "n_words long, perplexity double"]))
     scored = with_table_values(blocks, models.counts, expected, needed_keys, score_block, schema)
     release(blocks.table)
     return scored
 
 
-def _probabilities(ngrams, order: int, answers: Answers, sizes, discounts) -> np.ndarray:
+def _probabilities(ngrams: np.ndarray, answers: Answers, discounts: np.ndarray) -> np.ndarray:
     """Each n-gram's discounted count, plus its context's discounts spread by the order below."""
-    model = ngrams >> _MODEL_SHIFT
-    if order == 0:
-        return 1 / sizes[model]
-    which, shorter = pd.factorize(_suffix(ngrams, order - 1))
-    lower = _probabilities(shorter, order - 1, answers, sizes, discounts)[which]
-    which, contexts = pd.factorize(_context(ngrams))
-    total, *followers = answers.values(contexts, *_STATISTICS[1:])
-    spare = (discounts[contexts >> _MODEL_SHIFT, order, 1:] * np.transpose(followers)).sum(axis=1)
-    (count,) = answers.values(ngrams, "count")
+    ngrams, keys, which = _distinct(ngrams)
+    model, order = ngrams[0].view(np.int64), len(ngrams) - 1
+    (count,) = answers.values(keys, "count")
+    total, *followers = answers.values(_keys(ngrams[:-1]), *_STATISTICS[1:])
+    if order > 1:
+        lower = _probabilities(_suffix(ngrams), answers, discounts)
+    else:
+        # The end of a text is among the seen tokens, but has no shape.
+        seen, (alike,) = sum(followers), answers.values(_shape_keys(ngrams), "count")
+        lower = np.where(count > 0, 1, (alike + 1) / (seen - 1 + _SHAPES)) / (seen + 1)
+    spare = sum(discounts[model, order, times] * n for times, n in enumerate(followers, start=1))
     kept = count - discounts[model, order, np.minimum(count, 3)]
-    return np.divide(kept + spare[which] * lower, total[which], out=lower, where=total[which] > 0)
+    return np.divide(kept + spare * lower, total, out=lower, where=total > 0)[which]
+
 
+def _count_order(dealt: DataFrame, order: int, shards: int) -> DataFrame:
+    """Add up the counts of one order's n-grams, each in its shard.
 
-def _discounts(counts: DataFrame) -> np.ndarray:
+    A row of the result is a part of the table (``keys``), the ``ngrams`` of the order below for a
+    shard, or the number of n-grams in a ``cell`` of the spectrum.
+    """
+    packed = map("{} binary".format, [*_PART[1:], "ngrams"])
+    schema = ", ".join(["shard long", *packed, "cell long, n_ngrams long"])
+    layout = arrow_schema(dealt.sparkSession, schema)
+
+    def count_shard(messages: pa.Table) -> pa.Table:
+        received = pa.Table.from_batches([opened(content) for content in messages["ngrams"]])
+        *rows, times = (column.to_numpy() for column in received.columns)
+        ngrams, keys, which = _distinct(np.stack(rows))
+        count = np.bincount(which, times).astype(np.int64)
+        zero, few = np.zeros_like(count), count < _SPECTRUM[-1]
+        as_context, no_context = [zero, count, count == 1, count == 2, count > 2], [zero] * 4
+        cells = np.ravel_multi_index((ngrams[0, few].view(np.int64), order, count[few]), _SPECTRUM)
+        kinds = [
+            (_PART, table_parts(keys, [count, *no_context], shards)),
+            (_PART, table_parts(_keys(ngrams[:-1]), as_context, shards)),
+            (("cell", "n_ngrams"), list(np.unique(cells, return_counts=True))),
+        ]
+        if order > 1:
+            kinds.append((("shard", "ngrams"), _dealt(_suffix(ngrams), shards)))
+        else:
+            kinds.append((_PART, table_parts(_shape_keys(ngrams), [zero + 1, *no_context], shards)))
+        tables = [
+            pa.table(data, schema=pa.schema(map(layout.field, names))) for names, data in kinds
+        ]
+        return pa.concat_tables([layout.empty_table(), *tables], promote_options="default")
+
+    return dealt.groupBy("shard").applyInArrow(count_shard, schema)
+
+
+def _dealt(ngrams: np.ndarray, shards: int) -> list:
+    """A row per shard of its different n-grams and how often each occurs."""
+    ngrams, keys, which = _distinct(ngrams)
+    names = [*map(str, range(len(ngrams))), "count"]
+    return deal(pa.record_batch([*ngrams, np.bincount(which)], names), keys, shards)
+
+
+def _discounts(cells: DataFrame) -> np.ndarray:
     """By model and order, what is taken off a count of 0, 1, 2, and 3 or more."""
-    slots = (f"int(((key >> {place * _TOKEN_BITS}) & 65535) != 0)" for place in range(ORDER))
-    spectrum = (
-        counts.where("count BETWEEN 1 AND 4")
-        .groupBy(F.expr(f"key >> {_MODEL_SHIFT}"), F.expr(" + ".join(slots)), "count")
-        .agg(F.count("*"))
-    )
-    model, order, count, ngrams = (column.to_numpy() for column in spectrum.toArrow().columns)
-    having = np.zeros((MAX_MODELS, ORDER + 1, 5))
-    having[model, order, count] = ngrams
+    spectrum = cells.groupBy("cell").agg(F.sum("n_ngrams"))
+    cell, ngrams = (column.to_numpy() for column in spectrum.toArrow().columns)
+    having = np.zeros(_SPECTRUM)
+    having.flat[cell] = ngrams
     times = np.arange(1, 4)
     with np.errstate(divide="ignore", invalid="ignore"):
         scale = having[..., 1:2] / (having[..., 1:2] + 2 * having[..., 2:3])
@@ -157,76 +199,62 @@ def _discounts(counts: DataFrame) -> np.ndarray:
     return np.insert(np.where(usable, estimates, _FALLBACK_DISCOUNTS), 0, 0, axis=-1)
 
 
-def _vocabulary(rows: DataFrame) -> tuple[Broadcast, np.ndarray]:
-    """The id of each model's common tokens by hash, and how many tokens each model can predict."""
-
-    def count_words(batch: pa.RecordBatch) -> list:
-        parts = [_tokens(part) for part in slices(batch, "text", BATCH_BYTES)]
-        words, counts = np.unique(np.concatenate([part[0] for part in parts]), return_counts=True)
-        return [words, counts]
-
-    counted = map_slices(rows, count_words, "word long, count long", size=BLOCK_BYTES)
-    words = staged(
-        counted.groupBy("word").agg(F.sum("count").alias("count"))
-        .withColumn("model", F.col("word") % MAX_MODELS)
-    )
-    totals = words.groupBy("model").agg(F.sum("count").alias("total"))
-    common = words.join(F.broadcast(totals), "model").where(
-        f"count >= 2 AND count * {VOCABULARY_RARITY} >= total"
-    )
-    hashes = np.sort(common.select("word").toArrow()["word"].to_numpy())
-    release(words)
-    model = pd.Series(hashes % MAX_MODELS, hashes)
-    ids = (model.groupby(model).cumcount() + _FIRST_WORD).astype(np.uint16)
-    sizes = np.bincount(hashes % MAX_MODELS, minlength=MAX_MODELS) + _FIRST_WORD - _END
-    return rows.sparkSession.sparkContext.broadcast(ids), sizes
-
-
-def _tokens(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each token's hash, which ends in its model, its shape, and the offsets between the texts."""
+def _tokens(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """All tokens, and how many each text has."""
     data, offsets = flat_bytes(batch["text"])
     words = find_words(data, offsets, not_space(data))
     row, place = owners(words.offsets), np.arange(len(words.hashes))
     repeats = place - np.maximum.accumulate(place * changes(words.hashes, row))
-    hashes = (mix(words.hashes + repeats.view(np.uint64) * ODD_MULTIPLIER) >> 1).view(np.int64)
-    hashes = hashes & -MAX_MODELS | batch["model"].to_numpy()[row]
+    hashes = mix(words.hashes + repeats.view(np.uint64) * ODD_MULTIPLIER) >> 64 - _HASH_BITS
     shapes = np.bitwise_or.reduceat(_CHARACTER_KINDS[data], words.starts)
-    shapes[repeats > 0] = _PLAIN_SHAPES + hashes[repeats > 0] // MAX_MODELS % _PLAIN_SHAPES
-    return hashes, shapes, words.offsets
+    shapes[repeats > 0] |= _REPEAT
+    return shapes.astype(np.uint64) << _HASH_BITS | hashes, np.diff(words.offsets)
 
 
-def _encoded(batch: pa.RecordBatch, vocabulary: pd.Series) -> pa.RecordBatch:
-    """The batch with its ``text`` replaced by ``tokens``, the ids in each row's model."""
-    ids, encoded = np.append(vocabulary.to_numpy(), np.uint16(0)), []
-    for part in slices(batch, "text", BATCH_BYTES):
-        hashes, shapes, offsets = _tokens(part)
-        known = ids[vocabulary.index.get_indexer(hashes)]
-        encoded.append(list_column(np.maximum(known, shapes + np.uint16(_FIRST_SHAPE)), offsets))
-    return batch.drop_columns("text").append_column("tokens", pa.concat_arrays(encoded))
+def _encoded(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """The batch with its ``text`` replaced by ``tokens``, which holds each different one once."""
+    hashes, lengths = map(np.concatenate, zip(*map(_tokens, slices(batch, "text", BATCH_BYTES))))
+    tokens = list_column(pa.array(hashes).dictionary_encode(), offsets_of(lengths))
+    return batch.drop_columns("text").append_column("tokens", tokens)
 
 
 def _trigrams(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """The trigram that ends at each token and at each text's end, and the offsets between texts."""
-    ids, offsets = flat_list(batch["tokens"])
-    column, lengths = np.insert(ids, offsets[1:], _END), np.diff(offsets) + 1
-    offsets = offsets_of(lengths)
-    keys = np.repeat(batch["model"].to_numpy().astype(np.int64) << _MODEL_SHIFT, lengths)
-    for place in range(ORDER):
-        keys |= column.astype(np.int64) << place * _TOKEN_BITS
-        column = np.roll(column, 1)
-        column[offsets[:-1]] = _BEGIN
-    return keys, offsets
-
-
-def _suffix(keys, order: int):
-    """The last ``order`` tokens of n-grams, in the same model."""
-    return keys & (-1 << _MODEL_SHIFT | (1 << order * _TOKEN_BITS) - 1)
-
-
-def _context(keys: np.ndarray) -> np.ndarray:
-    """N-grams without their last token."""
-    model = _suffix(keys, 0)
-    return model | (keys - model) >> _TOKEN_BITS
+    hashes = batch["tokens"].flatten().dictionary_decode().to_numpy()
+    lengths = batch["tokens"].value_lengths().to_numpy()
+    offsets = offsets_of(lengths + 1)
+    trigrams = np.empty((ORDER + 1, offsets[-1]), np.uint64)
+    trigrams[0] = np.repeat(batch["model"].to_numpy(), lengths + 1)
+    trigrams[ORDER] = np.insert(hashes, offsets_of(lengths)[1:], _END)
+    for place in range(ORDER - 1, 0, -1):
+        trigrams[place, 1:] = trigrams[place + 1, :-1]
+        trigrams[place, offsets[:-1]] = _BEGIN
+    return trigrams, offsets
+
+
+def _keys(ngrams: np.ndarray) -> np.ndarray:
+    """A non-negative hash of each n-gram's model and tokens."""
+    hashes = reduce(lambda before, row: mix(before + row), ngrams, ODD_MULTIPLIER)
+    return (hashes >> 1).view(np.int64)
+
+
+def _shape_keys(unigrams: np.ndarray) -> np.ndarray:
+    """The key of each token's shape in its model."""
+    model, tokens = unigrams
+    return _keys(np.stack([model, np.full_like(model, _OF_SHAPE), tokens >> _HASH_BITS]))
+
+
+def _distinct(ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different n-grams, their keys, and which of them each given n-gram is."""
+    which, keys = pd.factorize(_keys(ngrams))
+    places = np.empty(len(keys), np.int64)
+    places[which] = np.arange(len(which))
+    return ngrams.take(places, axis=1), keys, which
+
+
+def _suffix(ngrams: np.ndarray) -> np.ndarray:
+    """N-grams without their first token."""
+    return np.delete(ngrams, 1, axis=0)
 
 
 def _character_kinds() -> np.ndarray:

@@ -47,10 +47,16 @@ def judge_quality(
     language = F.when(F.isnull("lang"), 0).otherwise(F.coalesce(place, F.lit(MAX_LANGUAGES + 1)))
     fold = F.pmod("text_hash", F.lit(2))
 
-    training = trusted_rows.select("text", (2 * language + fold).alias("model"))
-    models = fit_ngram_models(training.where(F.col("text").rlike(r"\S")))
-    scored = perplexities(models, rows.withColumn("model", 2 * language + 1 - fold))
-    release(models.counts)
+    def scored_by(trained: int) -> DataFrame:
+        model = (2 * language + trained).alias("model")
+        training = trusted_rows.where(fold == trained).select("text", model)
+        models = fit_ngram_models(training.where(F.col("text").rlike(r"\S")))
+        held_out = perplexities(models, rows.where(fold != trained).select("*", model))
+        release(models.counts.rows)
+        return held_out
+
+    # One fold after the other, so that only one fold's counts are on disk at a time.
+    scored = scored_by(0).union(scored_by(1))
 
     limits = F.broadcast(_quantiles(trusted.members(scored), quantile))
     widened = F.greatest(F.lit(margin), F.pow(F.lit(LEAST_ODDS), 1 / (F.col("n_words") + 1)))

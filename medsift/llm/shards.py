@@ -7,7 +7,7 @@ needs, and the answers are grouped with their block again. However common a key
 it once per block. Keys are non-negative 64-bit integers.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import reduce
 from typing import NamedTuple
 
@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from medsift.llm.arrays import binary_column, flat_bytes, offsets_of, owners, run_offsets
+from medsift.llm.arrays import binary_column, flat_bytes, offsets_of, owners, run_offsets, sums
 from medsift.llm.tasks import arrow_schema, map_slices, staged, staged_with
 from medsift.workspace import release
 
@@ -39,6 +39,13 @@ class Blocks(NamedTuple):
     text_bytes: int
 
 
+class ShardedTable(NamedTuple):
+    """Stored ``rows``, one per ``shard``, of packed ``keys`` and non-negative integer columns."""
+
+    rows: DataFrame
+    shards: int
+
+
 class Answers:
     """What the shards told one block."""
 
@@ -64,11 +71,8 @@ def store_blocks(
     """
 
     def pack_block(batch: pa.RecordBatch) -> list:
-        content, sink = prepare(batch) if prepare else batch, pa.BufferOutputStream()
-        options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
-        with pa.ipc.new_stream(sink, content.schema, options=options) as stream:
-            stream.write_batch(content)
-        return [[sink.getvalue().to_pybytes()], [len(flat_bytes(batch["text"])[0])]]
+        content = compressed(prepare(batch) if prepare else batch)
+        return [[content], [len(flat_bytes(batch["text"])[0])]]
 
     schema = "content binary, text_bytes long"
     packed = map_slices(rows, pack_block, schema, size=block_bytes or BLOCK_BYTES)
@@ -84,7 +88,7 @@ def with_repeat_counts(
 
     The answers give the corpus-wide ``count`` of every key that occurs more than once.
     """
-    shards, layout = _shard_count(expected_keys), arrow_schema(blocks.table.sparkSession, _REQUEST)
+    shards, layout = shard_count(expected_keys), arrow_schema(blocks.table.sparkSession, _REQUEST)
 
     def count_shard(requests: pa.Table) -> pa.Table:
         keys, message = _unpack_sorted(requests["keys"])
@@ -99,30 +103,48 @@ def with_repeat_counts(
     )
 
 
+def table_parts(keys: np.ndarray, columns: Iterable[np.ndarray], shards: int) -> list:
+    """A row per ``shard`` of its packed ``keys`` and of each column's sums for these keys."""
+    quotients, shard = np.divmod(keys, shards)
+    order = np.argsort(keys)
+    order = order[_shard_order(shard[order], shards)]
+    runs = run_offsets(keys[order])
+    firsts = order[runs[:-1]]
+    bounds = run_offsets(shard[firsts])
+    values = (_pack(sums(column[order], runs), bounds) for column in columns)
+    return [shard[firsts[bounds[:-1]]], _pack_sorted(quotients[firsts], bounds), *values]
+
+
+def sum_parts(parts: DataFrame, shards: int) -> ShardedTable:
+    """Add up rows from :func:`table_parts` by key."""
+    layout = arrow_schema(parts.sparkSession, parts.schema)
+
+    def sum_shard(rows: pa.Table) -> pa.Table:
+        keys = _unpack_sorted(rows["keys"])[0] * shards + rows["shard"][0].as_py()
+        columns = (_unpack(column)[0] for column in rows.columns[2:])
+        return pa.table(table_parts(keys, columns, shards), schema=layout)
+
+    summed = parts.groupBy("shard").applyInArrow(sum_shard, parts.schema)
+    return ShardedTable(staged(summed), shards)
+
+
 def with_table_values(
     blocks: Blocks,
-    table: DataFrame,
-    expected_keys: int,
+    table: ShardedTable,
+    expected_requests: int,
     keys_of: KeysOf,
     function: WithAnswers,
     schema: str,
 ) -> DataFrame:
-    """The same with answers from a table of a unique ``key`` and non-negative integer columns.
+    """Like :func:`with_repeat_counts`, with answers from the columns of a table.
 
-    The table is packed by shard once. A large corpus then asks in up to ``MAX_WAVES`` waves, so
-    that only that share of its requests and answers is on disk at a time.
+    A large corpus asks in up to ``MAX_WAVES`` waves, so that only that share of its requests and
+    answers is on disk at a time. Where a wave asks for more keys than the table's shards are sized
+    for, several copies of each shard divide the blocks between them.
     """
-    spark, shards = table.sparkSession, _shard_count(expected_keys)
-    columns = [name for name in table.columns if name != "key"]
-    packed_schema = ", ".join(["shard long, keys binary", *map("{} binary".format, columns)])
-    answer_schema = f"block long, {packed_schema}"
-    packed_layout, layout = arrow_schema(spark, packed_schema), arrow_schema(spark, answer_schema)
-
-    def pack_shard(entries: pa.Table) -> pa.Table:
-        entries, whole = entries.sort_by("key"), np.array([0, len(entries)])
-        keys = _pack_sorted(entries["key"].to_numpy() // shards, whole)
-        values = (_pack(entries[name].to_numpy(), whole) for name in columns)
-        return pa.table([entries["shard"][:1], keys, *values], schema=packed_layout)
+    shards, columns = table.shards, table.rows.columns[2:]
+    answer_schema = f"block long, {table.rows.schema.toDDL()}"
+    layout = arrow_schema(table.rows.sparkSession, answer_schema)
 
     def join_shard(requests: pa.Table, entries: pa.Table) -> pa.Table:
         keys, message = _unpack_sorted(requests["keys"])
@@ -131,15 +153,16 @@ def with_table_values(
         values = (_unpack(entries[name])[0][found[wanted]] for name in columns)
         return _answers(requests, layout, message[wanted], keys[wanted], values)
 
-    by_shard = table.withColumn("shard", F.col("key") % shards).groupBy("shard")
-    packed, results = staged(by_shard.applyInArrow(pack_shard, packed_schema)), []
-    waves = min(blocks.text_bytes // WAVE_BYTES + 1, MAX_WAVES)
+    copies = expected_requests // (shards * KEYS_PER_SHARD) + 1
+    copy = F.pmod(F.hash("block"), F.lit(copies))
+    packed = table.rows.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+    waves, results = min(blocks.text_bytes // WAVE_BYTES + 1, MAX_WAVES), []
     for wave in range(waves):
         asking = blocks.table.where(F.pmod(F.xxhash64("block"), F.lit(waves)) == wave)
-        requests = _requests(asking, keys_of, shards).drop("count").groupBy("shard")
-        answers = requests.cogroup(packed.groupBy("shard")).applyInArrow(join_shard, answer_schema)
+        requests = _requests(asking, keys_of, shards).drop("count").withColumn("copy", copy)
+        paired = requests.groupBy("shard", "copy").cogroup(packed.groupBy("shard", "copy"))
+        answers = paired.applyInArrow(join_shard, answer_schema)
         results.append(_apply(asking, answers, shards, function, schema))
-    release(packed)
     return reduce(DataFrame.union, results)
 
 
@@ -153,23 +176,52 @@ def map_blocks(
     layout = arrow_schema(blocks.sparkSession, schema)
 
     def with_notes(block: pa.Table, its_notes: pa.Table) -> pa.Table:
-        columns = function(block["block"][0].as_py(), _opened(block["content"][0]), its_notes)
+        columns = function(block["block"][0].as_py(), opened(block["content"][0]), its_notes)
         return pa.table(columns, schema=layout)
 
     return blocks.groupBy("block").cogroup(notes.groupBy("block")).applyInArrow(with_notes, schema)
 
 
-def _shard_count(expected_keys: int) -> int:
+def shard_count(expected_keys: int) -> int:
+    """How many shards hold so many keys."""
     # With an odd number of shards, every bit of a key has a say in its shard.
     return (expected_keys // KEYS_PER_SHARD + 1) | 1
 
 
+def deal(batch: pa.RecordBatch, keys: np.ndarray, shards: int) -> list:
+    """The shards that own the keys of a batch's rows, and each one's rows, compressed."""
+    shard = keys % shards
+    order = _shard_order(shard, shards)
+    bounds = run_offsets(shard[order])
+    parts = [compressed(batch.take(order[start:end])) for start, end in zip(bounds, bounds[1:])]
+    return [shard[order[bounds[:-1]]], parts]
+
+
+def compressed(batch: pa.RecordBatch) -> bytes:
+    """A batch as one binary value."""
+    sink = pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, batch.schema, options=options) as stream:
+        stream.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
+def opened(content: pa.Scalar) -> pa.RecordBatch:
+    """The inverse of :func:`compressed`."""
+    options = pa.ipc.IpcReadOptions(use_threads=False)
+    return pa.ipc.open_stream(content.as_py(), options=options).read_next_batch()
+
+
+def _shard_order(shard: np.ndarray, shards: int) -> np.ndarray:
+    return np.argsort(shard.astype(np.min_scalar_type(shards)), kind="stable")
+
+
 def _requests(blocks: DataFrame, keys_of: KeysOf, shards: int) -> DataFrame:
     def name_keys(block: pa.RecordBatch) -> list:
-        keys = np.sort(keys_of(_opened(block["content"][0])))
+        keys = np.sort(keys_of(opened(block["content"][0])))
         runs = run_offsets(keys)
         quotients, shard = np.divmod(keys[runs[:-1]], shards)
-        order = np.argsort(shard.astype(np.min_scalar_type(shards)), kind="stable")
+        order = _shard_order(shard, shards)
         bounds = run_offsets(shard[order])
         return [
             np.repeat(block["block"][0].as_py(), len(bounds) - 1),
@@ -193,11 +245,6 @@ def _apply(
     return result
 
 
-def _opened(content: pa.Scalar) -> pa.RecordBatch:
-    options = pa.ipc.IpcReadOptions(use_threads=False)
-    return pa.ipc.open_stream(content.as_py(), options=options).read_next_batch()
-
-
 def _answers(requests: pa.Table, layout: pa.Schema, message, keys, values) -> pa.Table:
     bounds = run_offsets(message)
     asked = requests.select(["block", "shard"]).take(message[bounds[:-1]])

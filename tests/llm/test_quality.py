@@ -18,11 +18,21 @@ def prose(length, seed):
     return [word for word, before in zip(drawn, [None, *drawn]) if word != before]
 
 
+def wide_prose(length, seed):
+    """The same with a tail of 30,000 rare words, which make up a quarter of the text."""
+    draw = random.Random(seed)
+    drawn = [
+        draw.choice(WORDS) + draw.choice(WORDS) if draw.random() < 0.25 else word
+        for word in prose(length, seed + 0.5)
+    ]
+    return [word for word, before in zip(drawn, [None, *drawn]) if word != before]
+
+
 class TextbookModel:
     """Interpolated modified Kneser-Ney on dictionaries."""
 
     def __init__(self, texts):
-        self.known = {word for word, n in Counter(sum(texts, [])).items() if n >= 2}
+        self.known = {word for text in texts for word in text}
         self.followers, self.discounts = defaultdict(dict), {}
         counts = Counter(gram for text in texts for gram in self.trigrams(text))
         for order in (3, 2, 1):
@@ -37,15 +47,20 @@ class TextbookModel:
             counts = Counter(gram[1:] for gram in counts)
 
     def trigrams(self, text):
-        tokens = [
-            "<s>", "<s>", *(word if word in self.known else "<plain>" for word in text), "</s>"
-        ]
+        tokens = ["<s>", "<s>", *text, "</s>"]
         return list(zip(tokens, tokens[1:], tokens[2:]))
 
+    def share(self, token):
+        """Of the leftover mass. All words have one shape; numbers stand for the other 255."""
+        even = 1 / (len(self.known) + 2)
+        if token in self.known or token == "</s>":
+            return even
+        alike = len(self.known) if isinstance(token, str) else 0
+        return even * (alike + 1) / (len(self.known) + 256)
+
     def probability(self, gram):
-        if not gram:
-            return 1 / (len(self.known) + 256 + 1)
-        lower, after = self.probability(gram[1:]), self.followers[gram[:-1]]
+        lower = self.probability(gram[1:]) if gram[1:] else self.share(*gram)
+        after = self.followers[gram[:-1]]
         if not after:
             return lower
         cut = {word: self.discounts[len(gram)][min(count, 3)] for word, count in after.items()}
@@ -80,6 +95,48 @@ def test_perplexities_equal_the_textbook_model_across_blocks_and_shards(spark, m
             assert row.perplexity is None
 
 
+def test_rare_words_keep_their_identity_in_a_large_model(spark):
+    texts = [wide_prose(1000, seed) for seed in range(120)]
+    assert sum(map(len, texts)) > 100_000
+    textbook, columns = TextbookModel(texts), ("model", "text")
+    training = frame(spark, [(0, " ".join(text)) for text in texts], columns=columns)
+    asked = [(0, " ".join(text)) for text in (texts[0], wide_prose(500, 999), ["unseen", "wörds"])]
+    scored = kneser_ney.perplexities(
+        kneser_ney.fit_ngram_models(training),
+        frame(spark, asked, columns=columns).selectExpr("*", "text t"),
+    )
+    assert {row.t: row.perplexity for row in scored.collect()} == pytest.approx(
+        {text: textbook.perplexity(text.split()) for _, text in asked}
+    )
+
+
+def test_copies_of_a_small_models_shard_answer_a_large_corpus(spark, monkeypatch):
+    monkeypatch.setattr(kneser_ney, "BLOCK_BYTES", 2000)
+    monkeypatch.setattr(shards, "KEYS_PER_SHARD", 100)
+    known, columns = prose(60, 0), ("model", "text")
+    textbook, texts = TextbookModel([known]), [prose(300, seed) for seed in range(20)]
+    models = kneser_ney.fit_ngram_models(frame(spark, [(0, " ".join(known))], columns=columns))
+    asked = frame(spark, [(0, " ".join(text)) for text in texts], columns=columns)
+    found = sorted(row.perplexity for row in kneser_ney.perplexities(models, asked).collect())
+    assert found == pytest.approx(sorted(map(textbook.perplexity, texts)))
+
+
+def test_plain_gibberish_and_another_language_are_rejected_by_large_models(spark):
+    trusted = [(number, " ".join(wide_prose(600, number)), "xx") for number in range(400)]
+    assert sum(len(text.split()) for _, text, _ in trusted) > 200_000
+    draw, clean = random.Random(0), " ".join(wide_prose(300, 999))
+    # Made up for the test: clean text, random letters, and two languages made by swapping letters.
+    cases = [
+        clean,
+        " ".join("".join(draw.choices("qwxzjvhy", k=7)) for _ in range(300)),
+        clean.translate(str.maketrans("bdfgk", "chjvw")),
+        clean.translate(str.maketrans("bdfgkaeioulmnprst", "бдфгкаеиоулмнпрст")),
+    ]
+    rows = trusted + [(number, text, "xx") for number, text in enumerate(cases, start=1000)]
+    judged = judge_quality(frame(spark, rows, columns=COLUMNS), spark.range(400).toDF("doc_id"))
+    assert bag(judged.where("NOT keep").select("doc_id")) == bag([(1001,), (1002,), (1003,)])
+
+
 def test_junk_goes_and_odd_rows_get_their_stated_verdict(spark):
     trusted = [
         (number, " ".join(prose(120, number)), "xx" if number % 3 else None) for number in range(90)
