@@ -1,32 +1,30 @@
 """Drugs with a similar profile of adverse events.
 
-The nearest neighbours are exact, but few pairs are scored. With profiles scaled to length 1:
-
-1. A drug is scored against the leaders of its heaviest events. The last of the best so found is its
-   *floor*, which every true neighbour reaches.
-2. The floor is shared out over the drug's common events, as a least weight for each. A drug with
-   none of its rare events, and below the least weight in each common one, stays below the floor.
-3. The other drugs are met on those events. What they add up to there, plus a bound on the rest,
-   rules out most of them. Only the remaining pairs are scored.
+The nearest neighbours are exact. Profiles are dealt into tiles, and each two tiles meet in a group
+of their own. There an index by event finds the drugs that share an event, and only each drug's
+best few leave the group. So profiles are shuffled, but the pairs of drugs never are.
 """
 
+from collections.abc import Iterator
+from math import ceil, sqrt
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from medsift.functions.statistics import for_ranking
-from medsift.operators.skew import lookup, measured
+from medsift.operators.skew import lookup, numbered
 from medsift.operators.tallies import MIN_REPORTS
 from medsift.session import task_slots
-from medsift.workspace import materialize
+from medsift.workspace import materialize, materialize_with, release, supply_package
 
-# An event is common if more than this share of the drugs have it.
-COMMON_SHARE = 0.2
-DRUGS_PER_TILE = 1024
+DRUGS_PER_TILE = 4096
 
-_HEAVIEST_EVENTS = 3
-_LEVELS = 10
-# Keeps every tie after rounding, and any error of the arithmetic, on the safe side of a bound.
-_SLACK = 1e-6
+# Similarities that are further apart than this cannot tie after rounding.
+_SLACK = 2e-8
+_SCORED = "drug_name string, similar_drug string, similarity double, shared_events long"
 
 
 def nearest_drugs(
@@ -47,103 +45,90 @@ def nearest_drugs(
 def contenders(
     counts: DataFrame, neighbours: int, drugs_per_tile: int = DRUGS_PER_TILE
 ) -> DataFrame:
-    """The scored pairs, among which are every drug's nearest ``neighbours`` and their ties."""
-    drugs = materialize(
-        counts.groupBy("drug_name")
-        .agg(F.sum(F.pow("a", 2)).alias("squared_norm"), F.sum("a").alias("total"))
-        .where(F.col("total") > MIN_REPORTS)
-        .withColumn("drug", F.monotonically_increasing_id())
-    )
-    entries, size = measured(_entries(counts, drugs))
-    best_first = Window.partitionBy("drug").orderBy(F.desc("similarity"))
-    floors = (
-        _scored(_likely_pairs(entries, neighbours + 3), entries, size)
-        .withColumn("place", F.row_number().over(best_first))
-        .where(F.col("place") == neighbours)
-        .select("drug", (F.col("similarity") - _SLACK).alias("floor"))
-    )
-    return (
-        _scored(_possible_pairs(entries, floors, drugs_per_tile), entries, size)
-        .join(drugs.select("drug", "drug_name"), "drug")
-        .join(drugs.selectExpr("drug AS other", "drug_name AS similar_drug"), "other")
-    )
-
-
-def _entries(counts: DataFrame, drugs: DataFrame) -> DataFrame:
-    """Each drug's ``weight`` per event, the event's ``holders``, and the drug's common ``mass``."""
-    entries = counts.join(drugs, "drug_name").withColumnRenamed("adverse_event", "event")
-    events = entries.groupBy("event").agg(F.count("*").alias("holders"))
-    common_mass = F.sum(
-        F.expr("if(is_common, weight * weight, 0)")
-    ).over(Window.partitionBy("drug"))
-    return (
-        lookup(entries, events, ["event"], spread_by="drug")
-        .withColumn("weight", F.col("a") / F.sqrt("squared_norm"))
-        .withColumn("is_common", F.col("holders") > COMMON_SHARE * drugs.count())
-        .select("drug", "event", "a", "weight", "holders", "is_common", common_mass.alias("mass"))
-    )
-
+    """The scored pairs, among which are every drug's nearest ``neighbours``."""
+
+    def best_of_tile(group: pa.Table) -> pa.Table:
+        asking = group["asks"].to_numpy()
+        own, others = group.filter(asking), group.filter(~asking).sort_by("drug_name")
+        found = [(np.zeros(0, int), np.zeros(0, int), np.zeros(0), np.zeros(0, np.int64))]
+        for drug, (other, similarity, shared) in enumerate(_cosines(own, others)):
+            best = _best(similarity, neighbours)
+            found.append((np.full(len(best), drug), other[best], similarity[best], shared[best]))
+        drug, other, *scores = map(np.concatenate, zip(*found))
+        return pa.table(
+            [own["drug_name"].take(drug), others["drug_name"].take(other), *scores],
+            ["drug_name", "similar_drug", "similarity", "shared_events"],
+        )
 
-def _likely_pairs(entries: DataFrame, leaders: int) -> DataFrame:
-    def first(count: int, per: str, by: str) -> DataFrame:
-        place = F.row_number().over(Window.partitionBy(per).orderBy(F.desc(by), "drug", "event"))
-        return entries.withColumn("place", place).where(f"place <= {count}").select("event", "drug")
-
-    leading = first(leaders, "event", "weight").union(first(leaders, "event", "a"))
-    heaviest = first(_HEAVIEST_EVENTS, "drug", "weight")
-    pairs = heaviest.join(leading.toDF("event", "other"), "event").where("drug != other")
-    return pairs.select("drug", "other").distinct()
-
-
-def _possible_pairs(entries: DataFrame, floors: DataFrame, drugs_per_tile: int) -> DataFrame:
-    """The pairs of ``drug`` and ``other`` whose cosine may reach the floor of ``drug``."""
-    tiles, slots = f"ceil(holders / {drugs_per_tile})", task_slots(entries.sparkSession)
-    cell = ["event", "tile", "level"]
-    indexed = entries.selectExpr(
-        "event",
-        f"pmod(xxhash64(drug), {tiles}) AS tile",
-        f"if(is_common, int(weight * {_LEVELS}), 0) AS level",
-        "drug AS other",
-        "weight AS other_weight",
-        "mass AS other_mass",
-    )
-    pull = F.sum(F.expr("if(is_common, weight * holders, 0)")).over(Window.partitionBy("drug"))
-    probing = (
-        entries.join(floors, "drug", "left")
-        .withColumns({"floor": F.greatest("floor", F.lit(0.0)), "pull": pull})
-        .withColumn("least", F.expr("if(is_common, floor * holders / pull, 0)"))
-        .where("least <= 1")
-        .withColumn("tile", F.expr(f"explode(sequence(0L, {tiles} - 1))"))
-        .withColumn("top", F.expr(f"if(is_common, {_LEVELS}, 0)"))
-        .withColumn("level", F.expr(f"explode(sequence(int(least * {_LEVELS}), top))"))
-    )
+    supply_package(counts.sparkSession)
+    profiles, num_drugs = _profiles(counts)
+    slots = task_slots(counts.sparkSession)
+    tiles = max(ceil(num_drugs / drugs_per_tile), ceil(sqrt(slots)))
     return (
-        probing.repartition(slots, *cell)
-        .join(indexed.repartition(slots, *cell), cell)
-        .where("drug != other AND other_weight >= least")
-        .groupBy("drug", "other")
-        .agg(
-            F.expr("max(floor) - sum(weight * other_weight) AS missing"),
-            F.expr("max(mass) - sum(if(is_common, weight * weight, 0)) AS own_rest"),
-            F.expr("max(other_mass) - sum(if(is_common, other_weight * other_weight, 0)) AS rest"),
-        )
-        # By Cauchy-Schwarz, the common events on which they did not meet add no more than this.
-        .where(f"sqrt(greatest(own_rest * rest, 0)) + {_SLACK} >= missing")
-        .select("drug", "other")
+        profiles.withColumn("tile", F.pmod(F.xxhash64("drug_name"), F.lit(tiles)))
+        .withColumn("other", F.expr(f"explode(sequence(0L, {tiles - 1}))"))
+        .withColumn("asks", F.expr("explode(array(true, false))"))
+        .withColumn("group", F.expr(f"if(asks, tile * {tiles} + other, other * {tiles} + tile)"))
+        .drop("tile", "other")
+        .repartition(max(slots, tiles * tiles), "group")
+        .groupBy("group")
+        .applyInArrow(best_of_tile, _SCORED)
     )
 
 
-def _scored(pairs: DataFrame, entries: DataFrame, size: int) -> DataFrame:
-    own = entries.select("drug", "event", "weight")
-    theirs = own.toDF("other", "event", "other_weight")
-    spread = pairs.repartition(task_slots(pairs.sparkSession), "drug", "other")
-    with_own = lookup(spread, own, ["drug"], "other", size)
-    return (
-        lookup(with_own, theirs, ["other", "event"], "drug", size)
-        .where("other_weight IS NOT NULL")
-        .groupBy("drug", "other")
+def _profiles(counts: DataFrame) -> tuple[DataFrame, int]:
+    """A row per well-reported drug with its ``entries`` by numbered event, and how many rows."""
+    counts = materialize(counts)
+    events, size = numbered(counts, "adverse_event", "event")
+    profiles, found = materialize_with(
+        lookup(counts, events, ["adverse_event"], "drug_name", size)
+        .groupBy("drug_name")
         .agg(
-            F.expr("least(sum(weight * other_weight), 1) AS similarity"),
-            F.count("*").alias("shared_events"),
+            F.expr("collect_list(struct(event, a)) FILTER (WHERE event IS NOT NULL) AS entries"),
+            F.sqrt(F.sum(F.pow("a", 2))).alias("norm"),
+            F.sum("a").alias("total"),
         )
+        .where(f"drug_name IS NOT NULL AND total > {MIN_REPORTS}")
+        .drop("total"),
+        drugs=F.count("*"),
     )
+    release(counts, events)
+    return profiles, found["drugs"]
+
+
+def _cosines(own: pa.Table, others: pa.Table) -> Iterator[tuple[np.ndarray, ...]]:
+    """Per drug of ``own``: the others that share an event, their cosines, and how many events."""
+    events, counts, bounds = _entries(others)
+    by_event = np.argsort(events, kind="stable")
+    holders = np.repeat(np.arange(len(others)), np.diff(bounds))[by_event]
+    events, counts, norms = events[by_event], counts[by_event], others["norm"].to_numpy()
+
+    own_events, own_counts, bounds = _entries(own)
+    starts, ends = (np.searchsorted(events, own_events, side) for side in ("left", "right"))
+    selves = pc.index_in(own["drug_name"], others["drug_name"]).fill_null(-1).to_numpy()
+    for span, norm, itself in zip(map(slice, bounds, bounds[1:]), own["norm"].to_numpy(), selves):
+        sizes = ends[span] - starts[span]
+        met = np.repeat(ends[span] - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
+        holder = holders[met]
+        shared = np.bincount(holder)
+        products = np.bincount(holder, counts[met] * np.repeat(own_counts[span], sizes))
+        other = np.flatnonzero(shared)
+        other = other[other != itself]
+        yield other, np.minimum(products[other] / (norm * norms[other]), 1), shared[other]
+
+
+def _entries(profiles: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The events and counts of all profiles, and the bounds between the profiles."""
+    entries = profiles["entries"].combine_chunks()
+    events, counts = (column.to_numpy() for column in entries.flatten().flatten())
+    return events, counts.astype(float), np.append(0, np.cumsum(entries.value_lengths().to_numpy()))
+
+
+def _best(similarity: np.ndarray, count: int) -> np.ndarray:
+    """The places that may be among the first ``count`` after rounding. Earlier ones win ties."""
+    if len(similarity) <= count:
+        return np.arange(len(similarity))
+    near = np.flatnonzero(similarity >= np.partition(similarity, -count)[-count] - _SLACK)
+    near = near[np.argsort(similarity[near], kind="stable")]
+    values = similarity[near]
+    return near[np.arange(len(near)) - np.searchsorted(values, values) < count]

@@ -30,6 +30,12 @@ def measured(table: DataFrame) -> tuple[DataFrame, int]:
     return table, found["size"]
 
 
+def numbered(rows: DataFrame, column: str, number: str) -> tuple[DataFrame, int]:
+    """A :func:`measured` table that gives each non-null value of a column its own ``number``."""
+    values = rows.select(column).dropna().distinct()
+    return measured(values.withColumn(number, F.monotonically_increasing_id()))
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, size: int | None = None
 ) -> DataFrame:

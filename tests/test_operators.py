@@ -18,7 +18,7 @@ from medsift.operators.duplicates import case_clusters, matching_pairs
 from medsift.operators.frame import to_frame
 from medsift.operators.rankings import rank_by_score
 from medsift.operators.reactions import cooccurrence, syndromes
-from medsift.operators.similarity import nearest_drugs
+from medsift.operators.similarity import contenders, nearest_drugs
 from medsift.operators.skew import banded_rank, id_bands, salted_lookup
 from medsift.operators.trends import spikes
 from medsift.plans import sql_statements
@@ -125,6 +125,13 @@ def test_equally_near_drugs_are_ordered_by_name_over_any_number_of_events(spark)
     assert_rows(found, [("D1", 1, "D0", 1.0, 2500), ("D1", 2, "D2", 1.0, 2500)])
 
 
+def test_a_crowd_of_equal_profiles_leaves_few_pairs_to_rank(spark):
+    counts = spark.range(100, 400).selectExpr("'D' || id drug_name", "'x' adverse_event", "id a")
+    assert contenders(counts, neighbours=2, drugs_per_tile=100).count() <= 300 * 2 * 3
+    found = nearest_drugs(counts, neighbours=2, drugs_per_tile=100).where("drug_name = 'D101'")
+    assert_rows(found, [("D101", 1, "D100", 1.0, 1), ("D101", 2, "D102", 1.0, 1)])
+
+
 def test_names_that_differ_only_after_a_nul_character_stay_apart(spark):
     rows = [("A\x00a", "x\x00a", 11), ("A\x00b", "x\x00b", 11), ("B", "x\x00b", 11)]
     counts = spark.createDataFrame(rows, "drug_name string, adverse_event string, a bigint")
