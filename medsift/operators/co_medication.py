@@ -3,6 +3,9 @@
 A case is a report id, with every event and every drug that any of its rows or its list of other
 drugs names. Both screens follow from how many cases have each drug, each event, each two of them,
 and two drugs with an event.
+
+Each case is gathered once into one row, with numbers in place of names. Its drugs are paired where
+that row lies, so only counts are shuffled from then on.
 """
 
 from dataclasses import dataclass
@@ -12,50 +15,60 @@ from pyspark.sql import functions as F
 
 from medsift.functions.statistics import Z_95, exact_product
 from medsift.operators.disproportionality import MIN_PAIR_REPORTS, is_signal, reporting_ratio
-from medsift.operators.skew import lookup, measured
+from medsift.operators.sieve import Sieve
+from medsift.operators.skew import lookup, numbered
 from medsift.operators.tallies import PAIR
-from medsift.session import task_slots
-from medsift.workspace import materialize
+from medsift.session import sized_for, task_slots
+from medsift.workspace import materialize, materialize_with
 
 TILE_SIZE = 500
 
 
 @dataclass(frozen=True)
 class CaseCounts:
-    """The cases that have both a drug and an event, and counts over them.
+    """The ``cases`` that have both ``drugs`` and ``events``, and counts over them.
 
-    ``exposures`` has a row per case, drug and event, but only for the ``pairs`` of drug and event
-    with enough cases to matter to either screen. ``size`` bounds the bytes of each table of counts.
+    ``pairs`` holds each ``drug`` and ``event`` with enough cases to matter to either screen. Both
+    are numbers, which the two measured tables of names explain. ``entries`` counts the rows read.
     """
 
     total: int
-    case_drugs: DataFrame
-    exposures: DataFrame
+    entries: int
+    cases: DataFrame
     pairs: DataFrame
-    size: int
+    drug_names: tuple[DataFrame, int]
+    event_names: tuple[DataFrame, int]
 
 
 def count_cases(reports: DataFrame, other_drugs: DataFrame) -> CaseCounts:
     """Reduce reports and drug lists to cases. Nulls and repeats count for nothing."""
-    named = reports.selectExpr("report_id", "suspect_drug AS drug_name")
-    drugs = named.union(other_drugs.select("report_id", "drug_name")).dropna().distinct()
-    events = reports.selectExpr("report_id", "primary_reaction AS adverse_event")
-    events = events.dropna().distinct()
-    tiles = drugs.groupBy("report_id").agg(F.ceil(F.count("*") / TILE_SIZE).alias("tiles"))
-    cases = materialize(tiles.join(events, "report_id", "semi"))
-    case_drugs = materialize(drugs.join(cases, "report_id"))
-    case_events = materialize(events.join(cases, "report_id", "semi"))
-
-    exposures = case_drugs.join(case_events, "report_id")
-    pairs, size = measured(
-        _cases(exposures, "of_pair", *PAIR)
-        .where(F.col("of_pair") >= MIN_PAIR_REPORTS)
-        .join(_cases(case_drugs, "of_drug", "drug_name"), "drug_name")
-        .join(_cases(case_events, "of_event", "adverse_event"), "adverse_event")
+    rows = (
+        reports.selectExpr("report_id", "suspect_drug drug_name", "primary_reaction adverse_event")
+        .unionByName(other_drugs.select("report_id", "drug_name"), allowMissingColumns=True)
+        .where("report_id IS NOT NULL")
     )
-    frequent = lookup(exposures, pairs, PAIR, "report_id", size).where("of_pair IS NOT NULL")
-    exposures = materialize(frequent.select(*exposures.columns))
-    return CaseCounts(cases.count(), case_drugs, exposures, pairs, size)
+    entries = rows.count()
+    names = numbered(rows, "drug_name", "drug"), numbered(rows, "adverse_event", "event")
+    for table, size in names:
+        rows = lookup(rows, table, table.columns[:1], "report_id", size)
+    with sized_for(reports.sparkSession, entries):
+        # Shuffled first, since gathering lists ahead of the shuffle would sort whole input splits.
+        cases, found = materialize_with(
+            rows.repartition("report_id")
+            .groupBy("report_id")
+            .agg(F.collect_set("drug").alias("drugs"), F.collect_set("event").alias("events"))
+            .where("size(drugs) > 0 AND size(events) > 0")
+            .drop("report_id"),
+            total=F.count("*"),
+        )
+        drugs = cases.withColumn("drug", F.explode("drugs"))
+        pairs = materialize(
+            _cases(_by_event(drugs), "of_pair", "drug", "event")
+            .where(F.col("of_pair") >= MIN_PAIR_REPORTS)
+            .join(_cases(drugs, "of_drug", "drug"), "drug")
+            .join(_cases(_by_event(cases), "of_event", "event"), "event")
+        )
+    return CaseCounts(found["total"], entries, cases, pairs, *names)
 
 
 def interactions(counts: CaseCounts) -> DataFrame:
@@ -64,8 +77,9 @@ def interactions(counts: CaseCounts) -> DataFrame:
     The expectation adds each drug's excess odds to those of cases with neither (Norén et al.,
     2008).
     """
-    together = _together(counts.exposures, counts.exposures, "adverse_event")
-    triples = _cases(together.where("drug_name < partner"), "of_all", *PAIR, "partner")
+    together = _with_event(counts, counts.pairs, counts.pairs).where("drug < partner")
+    triples = _cases(together, "of_all", "drug", "event", "partner")
+    triples = _with_pairs(triples.where(F.col("of_all") >= MIN_PAIR_REPORTS), counts)
     groups = {
         "first": ("of_pair - of_all", "of_drug - of_both"),
         "second": ("partner_pair - of_all", "of_partner - of_both"),
@@ -78,12 +92,12 @@ def interactions(counts: CaseCounts) -> DataFrame:
     }
     summed = "greatest(first, neither) + greatest(second, neither) - neither"
     return (
-        _with_margins(triples.where(F.col("of_all") >= MIN_PAIR_REPORTS), counts)
+        _named(_with_margins(triples, counts), counts)
         .withColumns(odds)
         .withColumn("odds", F.expr(f"if(first + second + neither IS NULL, NULL, {summed})"))
         .selectExpr(
-            "drug_name AS drug_a",
-            "partner AS drug_b",
+            "least(drug_name, partner_name) AS drug_a",
+            "greatest(drug_name, partner_name) AS drug_b",
             "adverse_event",
             "of_all AS num_cases",
             "of_both AS num_exposed",
@@ -102,65 +116,98 @@ def bystanders(counts: CaseCounts) -> DataFrame:
     signal can only lower the ratio if the two drugs share a case with the event, so no other drug
     is tried.
     """
-    signals = (
-        _as_table(
-            counts.pairs, "of_pair", "of_drug", "of_event - of_pair", f"{counts.total} - of_drug"
-        )
-        .where(is_signal())
-        .select(*PAIR, reporting_ratio().alias("prr"))
-    )
-    flagged = lookup(counts.exposures, signals, PAIR, "report_id", counts.size).dropna()
-    together = _together(flagged, counts.exposures, "adverse_event").where("drug_name != partner")
-    triples = _with_margins(_cases(together, "of_all", *PAIR, "prr", "partner"), counts)
-
+    overall = ("of_pair", "of_drug", "of_event - of_pair", f"{counts.total} - of_drug")
     rest = ("rest_with_event", "rest")
+    without_partner = ("of_pair - of_all", "of_drug - of_both", *rest)
     fades = f"{exact_product('2 * a', 'c + d')} < {exact_product('3 * c', 'a + b')}"
+
+    signals = _as_table(counts.pairs, *overall).where(is_signal())
+    together = _with_event(counts, signals, counts.pairs).where("drug != partner")
+    triples = _with_pairs(_cases(together, "of_all", "drug", "event", "partner"), counts)
+
+    flagged = (
+        _as_table(_with_margins(triples, counts), *overall)
+        .where(is_signal())
+        .withColumn("prr", reporting_ratio())
+        .drop(*"abcd")
+    )
     faded = (
-        _as_table(triples, "of_pair - of_all", "of_drug - of_both", *rest)
+        _as_table(flagged, *without_partner)
         .where(fades)
         .withColumns({"cases_without": F.col("a"), "prr_without": reporting_ratio()})
         .drop(*"abcd")
     )
+    without_first = _as_table(faded, "partner_pair - of_all", "of_partner - of_both", *rest)
     return (
-        _as_table(faded, "partner_pair - of_all", "of_partner - of_both", *rest)
-        .where(is_signal())
-        .withColumnsRenamed({"partner": "explaining_drug", "of_pair": "num_cases"})
+        _named(without_first.where(is_signal()), counts)
+        .withColumnsRenamed({"partner_name": "explaining_drug", "of_pair": "num_cases"})
         .select(*PAIR, "explaining_drug", "num_cases", "prr", "cases_without", "prr_without")
     )
 
 
-def _together(rows: DataFrame, partners: DataFrame, *shared: str) -> DataFrame:
-    """Each row with every ``partner`` drug of its case. A very long list is joined tile by tile."""
-    keys = ["report_id", *shared, "tile"]
-    tiled = partners.selectExpr(
-        *keys[:-1], "pmod(xxhash64(drug_name), tiles) tile", "drug_name partner"
+def _by_event(cases: DataFrame) -> DataFrame:
+    return cases.withColumn("event", F.explode("events"))
+
+
+def _by_drug(cases: DataFrame) -> DataFrame:
+    """Each ``drug`` of a case with its ``partners``. A very long list is dealt out tile by tile."""
+    short = cases.where(f"size(drugs) BETWEEN 2 AND {TILE_SIZE}").selectExpr("*", "drugs partners")
+    tiled = (
+        cases.where(f"size(drugs) > {TILE_SIZE}")
+        .withColumn("start", F.expr(f"explode(sequence(1, size(drugs), {TILE_SIZE}))"))
+        .selectExpr(*cases.columns, f"slice(drugs, start, {TILE_SIZE}) AS partners")
+        .repartition(task_slots(cases.sparkSession))
     )
-    spread = rows.withColumn("tile", F.expr("explode(sequence(0L, tiles - 1))"))
-    return spread.repartition(task_slots(rows.sparkSession), *keys).join(tiled, keys)
+    return short.union(tiled).select("events", "partners", F.explode("drugs").alias("drug"))
 
 
-def _with_margins(triples: DataFrame, counts: CaseCounts) -> DataFrame:
-    """Add the counts of each part of a triple, and of the ``rest`` that has neither drug."""
-    triples = materialize(triples)
+def _with_event(counts: CaseCounts, own: DataFrame, partners: DataFrame) -> DataFrame:
+    """A row per case, ``drug``, ``event`` and ``partner``, if both drugs' pairs may be listed.
+
+    The rows of a triple stay or go together, so its count is exact.
+    """
+    pair = ("drug", "event")
+    exposures = Sieve.of(own, *pair).caught(_by_event(_by_drug(counts.cases)), *pair)
+    together = exposures.select(*pair, F.explode("partners").alias("partner"))
+    return Sieve.of(partners, *pair).caught(together, "partner", "event")
 
-    def cases_of(column: str) -> DataFrame:
-        wanted = triples.selectExpr(f"{column} AS drug_name", "true AS wanted").distinct()
-        return lookup(counts.case_drugs, wanted, ["drug_name"], "report_id", counts.size).dropna()
 
-    drugs = ["drug_name", "partner"]
-    both = _cases(_together(*map(cases_of, drugs)), "of_both", *drugs)
+def _with_pairs(triples: DataFrame, counts: CaseCounts) -> DataFrame:
+    """Add the counts of the event, and of each drug alone and with the event."""
     partners = counts.pairs.selectExpr(
-        "drug_name AS partner", "adverse_event", "of_pair AS partner_pair", "of_drug AS of_partner"
+        "drug AS partner", "event", "of_pair AS partner_pair", "of_drug AS of_partner"
     )
-    return (
-        triples.join(both, drugs)
-        .join(counts.pairs, list(PAIR))
-        .join(partners, ["partner", "adverse_event"])
-        .withColumn("rest", F.expr(f"{counts.total} - of_drug - of_partner + of_both"))
-        .withColumn("rest_with_event", F.expr("of_event - of_pair - partner_pair + of_all"))
+    return triples.join(partners, ["partner", "event"]).join(counts.pairs, ["drug", "event"])
+
+
+def _with_margins(triples: DataFrame, counts: CaseCounts) -> DataFrame:
+    """Add the counts of the cases that have both drugs, and of the ``rest`` that has neither."""
+    drugs = {"low": F.least("drug", "partner"), "high": F.greatest("drug", "partner")}
+    together = _by_drug(counts.cases).selectExpr("drug AS low", "explode(partners) AS high")
+    with sized_for(triples.sparkSession, counts.entries):
+        triples = materialize(triples).withColumns(drugs)
+        wanted = Sieve.of(triples, *drugs).caught(together.where("low < high"), *drugs)
+        both = materialize(_cases(wanted, "of_both", *drugs))
+    return _with_rest(triples.join(both, list(drugs)), counts)
+
+
+def _with_rest(triples: DataFrame, counts: CaseCounts) -> DataFrame:
+    return triples.selectExpr(
+        "*",
+        f"{counts.total} - of_drug - of_partner + of_both AS rest",
+        "of_event - of_pair - partner_pair + of_all AS rest_with_event",
     )
 
 
+def _named(triples: DataFrame, counts: CaseCounts) -> DataFrame:
+    """Add ``drug_name``, ``partner_name`` and ``adverse_event``."""
+    (drugs, drug_bytes), (events, event_bytes) = counts.drug_names, counts.event_names
+    triples = lookup(triples, drugs, ["drug"], "partner", drug_bytes)
+    partners = drugs.toDF("partner_name", "partner")
+    triples = lookup(triples, partners, ["partner"], "drug", drug_bytes)
+    return lookup(triples, events, ["event"], "drug", event_bytes)
+
+
 def _as_table(rows: DataFrame, a: str, exposed: str, c: str, unexposed: str) -> DataFrame:
     cells = {"a": a, "b": f"{exposed} - ({a})", "c": c, "d": f"{unexposed} - ({c})"}
     return rows.withColumns({name: F.expr(sql) for name, sql in cells.items()})

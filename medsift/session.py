@@ -2,11 +2,13 @@
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+ROWS_PER_TASK = 1_000_000
+
 
 def build_session(
     app_name: str = "medsift", settings: Mapping[str, str] | None = None
@@ -49,6 +51,16 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(key, value)
 
 
+def sized_for(spark: SparkSession, rows: int) -> AbstractContextManager[None]:
+    """Inside the block, scans and shuffles get enough tasks to hold so many rows in memory."""
+    tasks = rows // ROWS_PER_TASK + 1
+    least = {
+        "spark.sql.files.minPartitionNum": spark.sparkContext.defaultParallelism,
+        "spark.sql.shuffle.partitions": int(spark.conf.get("spark.sql.shuffle.partitions")),
+    }
+    return overridden(spark, {key: str(max(tasks, value)) for key, value in least.items()})
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> list:
     """Run independent actions at once, in the caller's job group, and return their results."""
     with ThreadPoolExecutor() as pool:

@@ -1,6 +1,7 @@
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from medsift.session import build_session
 from medsift.sources.store import FolderStore
@@ -30,6 +31,19 @@ def store(spark, tmp_path):
     return FolderStore(spark, str(tmp_path / "store"))
 
 
+@pytest.fixture
+def stored_rows(spark, monkeypatch):
+    """The number of rows of each intermediate table that is written during the test."""
+    sizes, write = [], DataFrameWriter.parquet
+
+    def counted(writer, path, *args, **kwargs):
+        write(writer, path, *args, **kwargs)
+        sizes.append(spark.read.parquet(path).count())
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", counted)
+    return sizes
+
+
 class DataFolders(dict):
     """The folders that the tests build, and any other name under ``TEST_DATA_DIR``."""
 
