@@ -122,8 +122,13 @@ def bystanders(counts: CaseCounts) -> DataFrame:
     fades = f"{exact_product('2 * a', 'c + d')} < {exact_product('3 * c', 'a + b')}"
 
     signals = _as_table(counts.pairs, *overall).where(is_signal())
-    together = _with_event(counts, signals, counts.pairs).where("drug != partner")
+    # A partner needs enough cases for a signal besides the one that it shares.
+    partners = counts.pairs.where(F.col("of_pair") > MIN_PAIR_REPORTS)
+    together = _with_event(counts, signals, partners).where("drug != partner")
     triples = _with_pairs(_cases(together, "of_all", "drug", "event", "partner"), counts)
+    # The ratio is lowest if the two drugs share no case without the event. Few fade even then.
+    at_best = _with_rest(triples.withColumn("of_both", F.col("of_all")), counts)
+    triples = _as_table(at_best, *without_partner).where(fades).select(*triples.columns)
 
     flagged = (
         _as_table(_with_margins(triples, counts), *overall)

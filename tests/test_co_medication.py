@@ -25,3 +25,9 @@ def test_a_case_is_stored_once_however_many_drugs_it_has(
     expected = [(*drugs, "x", 40, 40) for drugs in combinations("ABCDEF", 2)]
     assert_rows(found.select(*found.columns[:5]), expected)
     assert max(stored_rows) == 40
+
+
+def test_companions_that_cannot_explain_a_signal_are_not_stored(spark, stored_rows):
+    cases = [("ABCDEFGHIJKLMNOP", "x")] * 5 + [("Z", "y")] * 40 + [("Z", "x")]
+    assert co_medication.bystanders(counts_of(spark, cases)).isEmpty()
+    assert max(stored_rows) == len(cases)
