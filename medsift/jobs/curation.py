@@ -14,10 +14,12 @@ from medsift.operators.disproportionality import (
 from medsift.operators.drug_names import preferred_names
 from medsift.operators.duplicates import case_clusters
 from medsift.operators.frame import to_frame
+from medsift.operators.sieve import Sieve
 from medsift.operators.skew import lookup
 from medsift.operators.tallies import PAIR, SCORE_TALLIES, counted, measures
 from medsift.operators.versions import latest_versions
 from medsift.sources.store import Store
+from medsift.workspace import materialize
 
 CURATED_CASES = "curated_cases"
 CURATED_SIGNALS = "curated_signals"
@@ -32,23 +34,31 @@ def run_curation(reports: DataFrame, store: Store) -> None:
 def curated_cases(reports: DataFrame) -> DataFrame:
     """One report per cluster of duplicate ids, with ``num_ids`` and its unified ``drug_name``.
 
-    Of the ids' current versions the latest speaks for the case, then the most serious one.
+    Of the ids' current versions the latest speaks for the case, then the most serious one. A report
+    that has neither another version nor a duplicate is a case as it stands, and is not shuffled.
     """
     identified = reports.where("report_id IS NOT NULL")
-    current = latest_versions(as_versions(identified, F.col("arrival_id")), PRECEDENCE)
+    versions = as_versions(identified, F.col("arrival_id"))
+    clusters = materialize(case_clusters(identified).where("cluster_size > 1"))
+    contested = Sieve.of_repeated(identified, "report_id") | Sieve.of(clusters, "report_id")
+    on_its_own = {"cluster_id": F.col("report_id"), "cluster_size": F.lit(1)}
     best_first = Window.partitionBy("cluster_id").orderBy(
         F.desc("received_on"), F.desc("seriousness_score"), "report_id"
     )
-    cases = (
-        current.join(case_clusters(identified), "report_id")
+    winners = (
+        latest_versions(contested.caught(versions, "report_id"), PRECEDENCE)
+        .join(clusters, "report_id", "left")
+        .withColumns({name: F.coalesce(name, own) for name, own in on_its_own.items()})
         .withColumn("place", F.row_number().over(best_first))
         .where("place = 1")
+        .drop("place")
     )
+    cases = contested.passed(versions, "report_id").withColumns(on_its_own).unionByName(winners)
     names = preferred_names(to_frame(identified)).selectExpr(
         "drug_name AS suspect_drug", "preferred_name AS drug_name"
     )
     return lookup(cases, names, ["suspect_drug"], spread_by="report_id").selectExpr(
-        *current.columns, "cluster_id", "cluster_size AS num_ids", "drug_name"
+        *versions.columns, "cluster_id", "cluster_size AS num_ids", "drug_name"
     )
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from medsift.functions.reports import all_present, valid_date
 from medsift.operators.components import connected_components
+from medsift.operators.sieve import Sieve
 from medsift.operators.skew import lookup
 from medsift.session import task_slots
 from medsift.workspace import materialize
@@ -104,11 +105,14 @@ def case_clusters(reports: DataFrame) -> DataFrame:
 
 
 def _sightings(reports: DataFrame) -> DataFrame:
-    """The distinct combinations of complete case fields, numbered ``day`` and report id."""
-    return (
+    """The distinct combinations of complete case fields, numbered ``day`` and report id.
+
+    A row whose case fields no other row has matches nothing, so most of those are left out.
+    """
+    complete = (
         reports.where(all_present("report_id", *CASE_FIELDS))
         .where("NOT isnan(patient_age_years) AND NOT isnan(patient_weight_kg)")
         .select(*CASE_FIELDS, F.unix_date(valid_date("receive_date")).alias("day"), "report_id")
         .where(all_present("day"))
-        .distinct()
     )
+    return Sieve.of_repeated(complete, *CASE_FIELDS).caught(complete, *CASE_FIELDS).distinct()
