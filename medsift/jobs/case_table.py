@@ -3,6 +3,9 @@
 A merge appends only the versions that win, each naming the merge whose version it replaces, and
 :func:`current_cases` leaves the replaced ones out. A small feed therefore never rewrites a large
 table; that happens only once replaced versions make up ``MAX_REPLACED_SHARE`` of it.
+
+Most cases have one version. A sieve lets their rows go straight to the table, so whole reports are
+sorted and shuffled only where versions compete. The inputs are read several times for that.
 """
 
 import logging
@@ -12,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from medsift.functions.reports import seriousness_score, valid_date
+from medsift.operators.sieve import Sieve
 from medsift.operators.versions import latest_versions
 from medsift.schema import REPORT_COLUMNS
 from medsift.session import run_together
@@ -39,7 +43,10 @@ def has_cases(store: FolderStore) -> bool:
 def load_cases(history: DataFrame, store: FolderStore) -> None:
     """Start the table from the history. Rows without an id go to ``UNIDENTIFIED``."""
     versions = as_versions(history, F.lit(None).cast("bigint"))
-    cases = latest_versions(versions, PRECEDENCE)
+    identified = versions.where("report_id IS NOT NULL")
+    contested = Sieve.of_repeated(identified, "report_id")
+    winners = latest_versions(contested.caught(identified, "report_id"), PRECEDENCE)
+    cases = contested.passed(identified, "report_id").union(winners)
     cases = cases.selectExpr("*", "0 AS merge_no", _REPLACES_NOTHING)
     saves = [
         partial(store.save, CASE_VERSIONS, cases, {"merge_no": 0}),
@@ -58,14 +65,19 @@ def merge_cases(feed: DataFrame, store: FolderStore) -> int:
     unidentified = versions.where("report_id IS NULL").join(already_aside, "arrival_id", "anti")
 
     merge_no = store.note(CASE_VERSIONS)["merge_no"] + 1
-    standing = _unreplaced(store).select(
+    identified, table = versions.where("report_id IS NOT NULL"), store.load(CASE_VERSIONS)
+    ids = identified.select("report_id").union(table.select("report_id"))
+    contested = Sieve.of_repeated(ids, "report_id")
+    new = contested.passed(identified, "report_id")
+    standing = _without_replaced(contested.caught(table, "report_id"), table).select(
         "report_id", F.struct(*PRECEDENCE).alias("standing"), F.col("merge_no").alias("replaces")
     )
     winners = (
-        latest_versions(versions, PRECEDENCE)
+        latest_versions(contested.caught(identified, "report_id"), PRECEDENCE)
         .join(standing, "report_id", "left")
         .where(F.col("standing").isNull() | (F.struct(*PRECEDENCE) > F.col("standing")))
         .select(*versions.columns, F.lit(merge_no).alias("merge_no"), "replaces")
+        .union(new.selectExpr("*", f"{merge_no} AS merge_no", _REPLACES_NOTHING))
     )
     appends = [
         partial(store.append, CASE_VERSIONS, winners, {"merge_no": merge_no}),
@@ -104,6 +116,11 @@ def as_versions(reports: DataFrame, arrival_id: Column) -> DataFrame:
 
 def _unreplaced(store: FolderStore) -> DataFrame:
     stored = store.load(CASE_VERSIONS)
+    changed = Sieve.of(stored.where("replaces IS NOT NULL"), "report_id")
+    kept = _without_replaced(changed.caught(stored, "report_id"), stored)
+    return changed.passed(stored, "report_id").unionByName(kept).drop("replaces")
+
+
+def _without_replaced(versions: DataFrame, stored: DataFrame) -> DataFrame:
     replaced = stored.where("replaces IS NOT NULL").selectExpr("report_id", "replaces AS merge_no")
-    kept = stored.join(replaced, ["report_id", "merge_no"], "anti")
-    return kept.select(*stored.columns).drop("replaces")
+    return versions.join(replaced, ["report_id", "merge_no"], "anti")

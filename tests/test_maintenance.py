@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 
+from medsift.jobs import case_table
 from medsift.jobs.case_table import (
     CASE_VERSIONS,
     UNIDENTIFIED,
@@ -13,6 +14,7 @@ from medsift.jobs.case_table import (
 )
 from medsift.jobs.monthly_archive import archive_summary, backfill, create_archive
 from medsift.jobs.signal_refresh import PAIR_SCORES, merge_load, start_scores
+from medsift.operators.versions import latest_versions
 from medsift.schema import REPORT_COLUMNS
 from tests.support import assert_rows, feed_of, report, reports
 
@@ -30,6 +32,22 @@ def test_only_a_newer_version_replaces_a_case_and_a_second_merge_changes_nothing
     assert_rows(store.load(UNIDENTIFIED).select("suspect_drug"), [("old",), ("new",)])
 
 
+def test_only_reports_with_another_version_are_ranked(spark, store, monkeypatch):
+    ranked = []
+
+    def counted(versions, precedence):
+        ranked.append(versions.count())
+        return latest_versions(versions, precedence)
+
+    monkeypatch.setattr(case_table, "latest_versions", counted)
+    load_cases(reports(spark, [report(0, "B"), *map(report, range(500))]), store)
+    delivered = feed_of(spark, [report(number, "C") for number in range(497, 700)])
+    assert merge_cases(delivered, store) == 203
+    assert ranked == [2, 3]
+    found = current_cases(store).groupBy("suspect_drug").count()
+    assert_rows(found, [("A", 496), ("B", 1), ("C", 203)])
+
+
 def test_a_feed_of_new_cases_leaves_the_stored_files_alone(spark, store):
     load_cases(reports(spark, [report(1)]), store)
     before = store.locations(CASE_VERSIONS)
