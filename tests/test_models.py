@@ -15,7 +15,7 @@ from medsift.models.drug_clusters import cluster_drugs
 from medsift.models.fatality import fatality_odds
 from medsift.models.forecast import forecast_total, forecast_volume
 from medsift.models.gamma_mixture import GammaMixture, describe, fit_prior, posterior
-from medsift.operators.blocking import Route, candidate_pairs
+from medsift.operators.blocking import Route, candidate_pairs, once_each
 from medsift.operators.frame import to_frame
 from medsift.plans.cases.queries import probabilistic_case_matching
 from medsift.plans.learning import queries as learning
@@ -317,6 +317,36 @@ def test_planted_duplicates_are_found_without_labels(spark):
     assert len(found & planted) >= 0.95 * len(found - copies)
 
 
+def test_the_pairs_of_a_crowd_of_strangers_are_not_stored(spark, stored_rows):
+    chance = random.Random(5)
+    cases = [invented_case(chance, number) for number in range(2000)]
+    alike = ("suspect_drug", "primary_reaction", "patient_sex", "country", "num_drugs")
+    crowd = [case | {name: cases[0][name] for name in alike} for case in cases[:300]]
+    again = [retold(chance, case) for case in cases[-200:]]
+    assert match_cases(reports(spark, crowd + cases[300:]), feed_of(spark, again)).count() >= 190
+    assert max(stored_rows) < 10_000
+
+
+@pytest.mark.parametrize("tile_size", [7, 1000])
+def test_a_pair_that_shares_several_bands_and_routes_is_compared_once(spark, tile_size):
+    chance = random.Random(2)
+    values = (["A", "B", None], [None, *range(-5, 12)], [None, *range(9)])
+    rows = [(number, *map(chance.choice, values)) for number in range(150)]
+    records = spark.createDataFrame(rows, "id int, drug string, age int, day int")
+    routes = [Route(["drug"], {"age": 2}), Route([], {"age": 2, "day": 1}, ["drug"])]
+    pairs = candidate_pairs(records, "id", routes, tile_size, with_records=True)
+
+    def near(one, other, most):
+        return None not in (one, other) and abs(one - other) <= most
+
+    expected = [
+        (a[0], b[0], 0 if a[1] else 1)
+        for a, b in combinations(rows, 2)
+        if a[1] == b[1] and near(a[2], b[2], 2) and (a[1] or near(a[3], b[3], 1))
+    ]
+    assert_rows(once_each(pairs, routes).select("left", "right", "route"), expected)
+
+
 def test_links_on_odd_rows_are_ordered_unique_and_probable(spark, data_dirs):
     links = as_pandas(probabilistic_case_matching(spark, data_dirs["odd"]))
     assert (links.report_id_a < links.report_id_b).all()
