@@ -15,6 +15,7 @@ A token is 64 bits: its shape, then its hash. N-grams are the columns of an arra
 the model and whose other rows are the tokens; the table knows them by a 63-bit hash of all these.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -35,10 +36,12 @@ from medsift.llm.shards import (
     store_blocks,
     sum_parts,
     table_parts,
+    wave_count,
     with_table_values,
 )
 from medsift.llm.tasks import BATCH_BYTES, arrow_schema, map_slices, slices, staged
-from medsift.workspace import release
+from medsift.session import overridden
+from medsift.workspace import read_together, release
 
 ORDER = 3
 MAX_MODELS = 1024
@@ -52,8 +55,11 @@ _SHAPES, _REPEAT = 256, 128
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 # About how much training text gives rise to one key of the table.
 _BYTES_PER_KEY = 4
-# About how much text of a large corpus gives rise to one requested key per wave.
-_BYTES_PER_REQUEST = 32
+# A shard answers for about this much text per key that it is sized for.
+_BYTES_PER_REQUEST = 12
+_TOKENS_PER_SLICE = 50_000
+# Packed counts are mostly small numbers, which an entropy coder shrinks far more than Snappy does.
+_COMPACT = {"spark.sql.parquet.compression.codec": "zstd"}
 _STATISTICS = ("count", "total", "once", "twice", "more")
 _PART = ("shard", "keys", *_STATISTICS)
 # By model, order and count up to 4, how many n-grams have that count.
@@ -75,22 +81,36 @@ class NgramModels:
 
 
 def fit_ngram_models(rows: DataFrame) -> NgramModels:
-    """Fit a model on all of the ``text`` of each ``model``, a number below ``MAX_MODELS``."""
-    text_bytes = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = shard_count(text_bytes // _BYTES_PER_KEY)
-
-    def count_trigrams(batch: pa.RecordBatch) -> list:
-        return _dealt(_trigrams(_encoded(batch))[0], shards)
-
-    dealt = map_slices(rows, count_trigrams, "shard long, ngrams binary", size=BLOCK_BYTES)
-    orders = []
-    for order in range(ORDER, 0, -1):
-        orders.append(staged(_count_order(dealt, order, shards)))
-        dealt = orders[-1].where("ngrams IS NOT NULL").select("shard", "ngrams")
-    found = reduce(DataFrame.union, orders)
-    counts = sum_parts(found.where("keys IS NOT NULL").select(*_PART), shards)
+    """Fit a model on all of the ``text`` of each ``model``, a number below ``MAX_MODELS``.
+
+    Much text is counted in waves, by an n-gram's last token, which all of its suffixes share. Only
+    one wave's n-grams are on disk in full at a time.
+    """
+    blocks = store_blocks(rows.select("model", "text"), _encoded, BLOCK_BYTES)
+    shards, waves = shard_count(blocks.text_bytes // _BYTES_PER_KEY), wave_count(blocks.text_bytes)
+
+    def count_wave(wave: int) -> DataFrame:
+        def count_trigrams(block: pa.RecordBatch) -> list:
+            found = map(_trigrams, _token_slices(opened(block["content"][0])))
+            due = [trigrams.compress(trigrams[-1] % waves == wave, axis=1) for trigrams in found]
+            return _dealt(np.concatenate(due, axis=1), shards)
+
+        dealt = map_slices(blocks.table, count_trigrams, "shard long, ngrams binary", "content", 1)
+        orders = []
+        for order in range(ORDER, 0, -1):
+            orders.append(staged(_count_order(dealt, order, shards)))
+            dealt = orders[-1].where("ngrams IS NOT NULL").select("shard", "ngrams")
+        kept = staged(read_together(*orders).where("ngrams IS NULL").drop("ngrams"))
+        release(*orders)
+        return kept
+
+    with overridden(rows.sparkSession, _COMPACT):
+        counted = [count_wave(wave) for wave in range(waves)]
+        release(blocks.table)
+        found = read_together(*counted)
+        counts = sum_parts(found.where("keys IS NOT NULL").select(*_PART), shards, waves)
     discounts = _discounts(found.where("cell IS NOT NULL"))
-    release(*orders)
+    release(*counted)
     return NgramModels(counts, discounts)
 
 
@@ -103,44 +123,80 @@ def perplexities(models: NgramModels, rows: DataFrame) -> DataFrame:
     discounts, passed = models.discounts, rows.drop("text", "model").schema
 
     def needed_keys(batch: pa.RecordBatch) -> np.ndarray:
-        ngrams, needed = _trigrams(batch)[0], []
-        for order in range(ORDER, 0, -1):
-            ngrams, keys, _ = _distinct(ngrams if order == ORDER else _suffix(ngrams))
-            needed += [keys, _keys(ngrams[:-1])]
-        return np.concatenate([*needed, _shape_keys(ngrams)])
+        empty, shapes = _model_keys(np.unique(batch["model"]))
+        needed = [empty, shapes.ravel()]
+        for part in _token_slices(batch):
+            unigrams, *longer = _running_keys(part)[0]
+            needed += [pd.unique(unigrams), *longer]
+        return np.concatenate(needed)
 
     def score_block(batch: pa.RecordBatch, answers: Answers) -> list:
-        trigrams, offsets = _trigrams(batch)
-        surprise = -np.log(_probabilities(trigrams, answers, discounts))
-        n_words = np.diff(offsets) - 1
-        perplexity = np.exp(sums(surprise, offsets, np.float64) / (n_words + 1))
-        (seen,) = answers.values(_keys(trigrams[:1, offsets[:-1]]), "total")
-        known = pa.array(perplexity, mask=(n_words == 0) | (seen == 0))
-        return [*(batch[name] for name in passed.names), n_words, known]
+        found = [_perplexities(part, answers, discounts) for part in _token_slices(batch)]
+        n_words = batch["tokens"].value_lengths().cast(pa.int64())
+        return [*(batch[name] for name in passed.names), n_words, pa.concat_arrays(found)]
 
     blocks = store_blocks(rows, _encoded, BLOCK_BYTES)
     expected = blocks.text_bytes // _BYTES_PER_REQUEST
     schema = ", ".join(filter(None, [passed.toDDL(), "n_words long, perplexity double"]))
-    scored = with_table_values(blocks, models.counts, expected, needed_keys, score_block, schema)
+    with overridden(rows.sparkSession, _COMPACT):
+        scored = with_table_values(
+            blocks, models.counts, expected, needed_keys, score_block, schema
+        )
     release(blocks.table)
     return scored
 
 
-def _probabilities(ngrams: np.ndarray, answers: Answers, discounts: np.ndarray) -> np.ndarray:
-    """Each n-gram's discounted count, plus its context's discounts spread by the order below."""
-    ngrams, keys, which = _distinct(ngrams)
-    model, order = ngrams[0].view(np.int64), len(ngrams) - 1
-    (count,) = answers.values(keys, "count")
-    total, *followers = answers.values(_keys(ngrams[:-1]), *_STATISTICS[1:])
-    if order > 1:
-        lower = _probabilities(_suffix(ngrams), answers, discounts)
-    else:
-        # The end of a text is among the seen tokens, but has no shape.
-        seen, (alike,) = sum(followers), answers.values(_shape_keys(ngrams), "count")
-        lower = np.where(count > 0, 1, (alike + 1) / (seen - 1 + _SHAPES)) / (seen + 1)
-    spare = sum(discounts[model, order, times] * n for times, n in enumerate(followers, start=1))
-    kept = count - discounts[model, order, np.minimum(count, 3)]
-    return np.divide(kept + spare * lower, total, out=lower, where=total > 0)[which]
+def _perplexities(batch: pa.RecordBatch, answers: Answers, discounts: np.ndarray) -> pa.Array:
+    """Each text's perplexity, or null.
+
+    An n-gram has its discounted count, plus its context's discounts spread by the order below.
+    """
+    keys, tokens, scored = _running_keys(batch)
+    lengths = batch["tokens"].value_lengths().to_numpy() + 1
+    models, of_text = np.unique(batch["model"], return_inverse=True)
+    model, (empty, shapes) = np.repeat(of_text, lengths), _model_keys(models)
+    of_model = answers.values(empty, *_STATISTICS[1:])
+    # The end of a text is among the seen tokens, but has no shape.
+    seen, (alike,) = sum(of_model[1:]), answers.values(shapes.ravel(), "count")
+    shape_shares = (alike + 1) / np.repeat(seen - 1 + _SHAPES, _SHAPES)
+    context = [column[model] for column in of_model]
+    for order, of_order in enumerate(keys, start=1):
+        count, *as_context = answers.values(of_order, *_STATISTICS[: 1 if order == ORDER else None])
+        count, cuts, (total, *followers) = count[scored], discounts[models, order], context
+        if order == 1:
+            shape = model * _SHAPES + (tokens >> _HASH_BITS).view(np.int64)
+            chance = np.where(count > 0, 1, shape_shares[shape]) / (seen + 1)[model]
+        spare = sum(cuts[:, times][model] * n for times, n in enumerate(followers, start=1))
+        kept = count - cuts.take(model * cuts.shape[1] + np.minimum(count, 3))
+        chance = np.where(total > 0, (kept + spare * chance) / np.maximum(total, 1), chance)
+        context = [column[scored - 1] for column in as_context]
+    perplexity = np.exp(sums(-np.log(chance), offsets_of(lengths), np.float64) / lengths)
+    return pa.array(perplexity, mask=(lengths == 1) | (seen[of_text] == 0))
+
+
+def _model_keys(models: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each model, the key of its empty context and a row with the keys of all shapes."""
+    models = models.astype(np.uint64)
+    tokens, model = np.meshgrid(np.arange(_SHAPES, dtype=np.uint64) << _HASH_BITS, models)
+    return _keys(models[None]), _shape_keys(np.stack([model, tokens]))
+
+
+def _running_keys(batch: pa.RecordBatch) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """Keys for each place of the texts, laid end to end with their marks of begin and end.
+
+    Returns the keys of the n-grams that end there by rising order, the tokens that are scored, and
+    their places. The context of an n-gram ends one place before it.
+    """
+    tokens, offsets = _with_ends(batch)
+    scored = np.arange(len(tokens)) + (ORDER - 1) * (owners(offsets) + 1)
+    empty = mix(batch["model"].to_numpy().astype(np.uint64) + ODD_MULTIPLIER)
+    empty = np.repeat(empty, np.diff(offsets) + ORDER - 1)
+    padded = np.full(len(empty), _BEGIN, np.uint64)
+    padded[scored] = tokens
+    running = [mix(empty + padded)]
+    for _ in range(ORDER - 1):
+        running.append(mix(np.roll(running[-1], 1) + padded))
+    return [(each >> 1).view(np.int64) for each in running], tokens, scored
 
 
 def _count_order(dealt: DataFrame, order: int, shards: int) -> DataFrame:
@@ -218,18 +274,26 @@ def _encoded(batch: pa.RecordBatch) -> pa.RecordBatch:
     return batch.drop_columns("text").append_column("tokens", tokens)
 
 
-def _trigrams(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The trigram that ends at each token and at each text's end, and the offsets between texts."""
+def _token_slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    return slices(batch, "tokens", _TOKENS_PER_SLICE)
+
+
+def _with_ends(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's tokens followed by its end, and the offsets between texts."""
     hashes = batch["tokens"].flatten().dictionary_decode().to_numpy()
     lengths = batch["tokens"].value_lengths().to_numpy()
-    offsets = offsets_of(lengths + 1)
-    trigrams = np.empty((ORDER + 1, offsets[-1]), np.uint64)
-    trigrams[0] = np.repeat(batch["model"].to_numpy(), lengths + 1)
-    trigrams[ORDER] = np.insert(hashes, offsets_of(lengths)[1:], _END)
+    return np.insert(hashes, offsets_of(lengths)[1:], _END), offsets_of(lengths + 1)
+
+
+def _trigrams(batch: pa.RecordBatch) -> np.ndarray:
+    """The trigram that ends at each token and at each text's end."""
+    hashes, offsets = _with_ends(batch)
+    trigrams = np.empty((ORDER + 1, len(hashes)), np.uint64)
+    trigrams[0], trigrams[ORDER] = np.repeat(batch["model"].to_numpy(), np.diff(offsets)), hashes
     for place in range(ORDER - 1, 0, -1):
         trigrams[place, 1:] = trigrams[place + 1, :-1]
         trigrams[place, offsets[:-1]] = _BEGIN
-    return trigrams, offsets
+    return trigrams
 
 
 def _keys(ngrams: np.ndarray) -> np.ndarray:

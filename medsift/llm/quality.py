@@ -52,7 +52,7 @@ def judge_quality(
         training = trusted_rows.where(fold == trained).select("text", model)
         models = fit_ngram_models(training.where(F.col("text").rlike(r"\S")))
         held_out = perplexities(models, rows.where(fold != trained).select("*", model))
-        release(models.counts.rows)
+        release(*models.counts.pieces)
         return held_out
 
     # One fold after the other, so that only one fold's counts are on disk at a time.

@@ -8,7 +8,6 @@ it once per block. Keys are non-negative 64-bit integers.
 """
 
 from collections.abc import Callable, Iterable
-from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -17,18 +16,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from medsift.llm.arrays import binary_column, flat_bytes, offsets_of, owners, run_offsets, sums
+from medsift.llm.arrays import binary_column, flat_bytes, offsets_of, owners, run_offsets
 from medsift.llm.tasks import arrow_schema, map_slices, staged, staged_with
-from medsift.workspace import release
+from medsift.workspace import read_together, release
 
 BLOCK_BYTES = 4 * 1024 * 1024
 KEYS_PER_SHARD = 1_000_000
-WAVE_BYTES = 256 * 1024 * 1024
-MAX_WAVES = 4
+WAVE_BYTES = 48 * 1024 * 1024
+MAX_WAVES = 6
 
 KeysOf = Callable[[pa.RecordBatch], np.ndarray]
 WithAnswers = Callable[[pa.RecordBatch, "Answers"], list]
 
+_KEYS_IN_CACHE = 50_000
 _REQUEST = "block long, shard long, keys binary, count binary"
 
 
@@ -40,24 +40,35 @@ class Blocks(NamedTuple):
 
 
 class ShardedTable(NamedTuple):
-    """Stored ``rows``, one per ``shard``, of packed ``keys`` and non-negative integer columns."""
+    """Stored ``pieces`` with a row per ``shard`` of packed ``keys`` and non-negative integers."""
 
-    rows: DataFrame
+    pieces: list[DataFrame]
     shards: int
 
 
 class Answers:
-    """What the shards told one block."""
+    """What the shards told one block.
 
-    def __init__(self, block: int, messages: pa.Table, shards: int):
-        self.block, self._messages = block, messages
-        quotients, message = _unpack_sorted(messages["keys"])
-        self._keys = pd.Index(quotients * shards + messages["shard"].to_numpy()[message])
+    Given the keys that the block ``asked`` for, the messages name keys by their place in a request.
+    """
+
+    def __init__(
+        self, block: int, messages: pa.Table, shards: int, asked: np.ndarray | None = None
+    ):
+        self.block, self._messages, self._columns = block, messages, {}
+        named, message = _unpack_sorted(messages["keys"])
+        shard = messages["shard"].to_numpy()
+        if asked is not None:
+            quotients, _, asked_shards, bounds = _by_shard(asked, shards)
+            named = quotients[bounds[np.searchsorted(asked_shards, shard)][message] + named]
+        self._keys = pd.Index(named * shards + shard[message])
 
     def values(self, keys: np.ndarray, *columns: str) -> list[np.ndarray]:
         """Each named column's value for every key, 0 where there was no answer."""
         found = self._keys.get_indexer(keys)
-        return [np.append(_unpack(self._messages[name])[0], 0)[found] for name in columns]
+        for name in set(columns) - self._columns.keys():
+            self._columns[name] = np.append(_unpack(self._messages[name])[0], 0)
+        return [self._columns[name][found] for name in columns]
 
 
 def store_blocks(
@@ -97,35 +108,48 @@ def with_repeat_counts(
         wanted = counts > 1
         return _answers(requests, layout, message[wanted], keys[wanted], [counts[wanted]])
 
+    def with_answers(block: int, batch: pa.RecordBatch, messages: pa.Table) -> list:
+        return function(batch, Answers(block, messages, shards))
+
     requests = _requests(blocks.table, keys_of, shards).groupBy("shard")
-    return _apply(
-        blocks.table, requests.applyInArrow(count_shard, _REQUEST), shards, function, schema
-    )
+    answers = staged(requests.applyInArrow(count_shard, _REQUEST))
+    result = staged(map_blocks(blocks.table, answers, with_answers, schema))
+    release(answers)
+    return result
 
 
 def table_parts(keys: np.ndarray, columns: Iterable[np.ndarray], shards: int) -> list:
     """A row per ``shard`` of its packed ``keys`` and of each column's sums for these keys."""
-    quotients, shard = np.divmod(keys, shards)
+    quotients, shard = _divided(keys, shards)
     order = np.argsort(keys)
     order = order[_shard_order(shard[order], shards)]
     runs = run_offsets(keys[order])
     firsts = order[runs[:-1]]
     bounds = run_offsets(shard[firsts])
-    values = (_pack(sums(column[order], runs), bounds) for column in columns)
+    running = (offsets_of(column[order] if column.any() else column) for column in columns)
+    values = (_pack(np.diff(totals[runs]), bounds) for totals in running)
     return [shard[firsts[bounds[:-1]]], _pack_sorted(quotients[firsts], bounds), *values]
 
 
-def sum_parts(parts: DataFrame, shards: int) -> ShardedTable:
-    """Add up rows from :func:`table_parts` by key."""
+def sum_parts(parts: DataFrame, shards: int, waves: int) -> ShardedTable:
+    """Add up stored rows from :func:`table_parts` by key, a share of the shards in each wave."""
     layout = arrow_schema(parts.sparkSession, parts.schema)
 
     def sum_shard(rows: pa.Table) -> pa.Table:
-        keys = _unpack_sorted(rows["keys"])[0] * shards + rows["shard"][0].as_py()
-        columns = (_unpack(column)[0] for column in rows.columns[2:])
-        return pa.table(table_parts(keys, columns, shards), schema=layout)
+        keys = _unpack_sorted(rows["keys"])[0]
+        # A stable sort only merges the parts, which are sorted already.
+        order = np.argsort(keys, kind="stable")
+        keys = keys[order]
+        runs = run_offsets(keys)
+        whole = np.array([0, len(runs) - 1])
+        running = (offsets_of(_unpack(column)[0][order]) for column in rows.columns[2:])
+        values = (_pack(np.diff(totals[runs]), whole) for totals in running)
+        packed = [_pack_sorted(keys[runs[:-1]], whole), *values]
+        return pa.table([rows["shard"][:1], *packed], schema=layout)
 
-    summed = parts.groupBy("shard").applyInArrow(sum_shard, parts.schema)
-    return ShardedTable(staged(summed), shards)
+    shares = (parts.where(F.col("shard") % waves == wave).groupBy("shard") for wave in range(waves))
+    pieces = [staged(share.applyInArrow(sum_shard, parts.schema)) for share in shares]
+    return ShardedTable(pieces, shards)
 
 
 def with_table_values(
@@ -138,32 +162,41 @@ def with_table_values(
 ) -> DataFrame:
     """Like :func:`with_repeat_counts`, with answers from the columns of a table.
 
-    A large corpus asks in up to ``MAX_WAVES`` waves, so that only that share of its requests and
-    answers is on disk at a time. Where a wave asks for more keys than the table's shards are sized
-    for, several copies of each shard divide the blocks between them.
+    A large corpus asks a share of the shards in each wave, so that only that share of the requests
+    and of the table is shuffled at a time. Where it asks for more keys than the table's shards are
+    sized for, several copies of each shard divide the blocks between them.
     """
-    shards, columns = table.shards, table.rows.columns[2:]
-    answer_schema = f"block long, {table.rows.schema.toDDL()}"
-    layout = arrow_schema(table.rows.sparkSession, answer_schema)
+    rows, shards, waves = read_together(*table.pieces), table.shards, wave_count(blocks.text_bytes)
+    columns, answer_schema = rows.columns[2:], f"block long, {rows.schema.toDDL()}"
+    layout = arrow_schema(rows.sparkSession, answer_schema)
 
     def join_shard(requests: pa.Table, entries: pa.Table) -> pa.Table:
         keys, message = _unpack_sorted(requests["keys"])
         found = pd.Index(_unpack_sorted(entries["keys"])[0]).get_indexer(keys)
-        wanted = found >= 0
+        wanted = np.flatnonzero(found >= 0)
+        places = wanted - offsets_of(np.bincount(message))[message[wanted]]
         values = (_unpack(entries[name])[0][found[wanted]] for name in columns)
-        return _answers(requests, layout, message[wanted], keys[wanted], values)
+        return _answers(requests, layout, message[wanted], places, values)
+
+    def with_answers(block: int, batch: pa.RecordBatch, messages: pa.Table) -> list:
+        return function(batch, Answers(block, messages, shards, keys_of(batch)))
 
     copies = expected_requests // (shards * KEYS_PER_SHARD) + 1
     copy = F.pmod(F.hash("block"), F.lit(copies))
-    packed = table.rows.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
-    waves, results = min(blocks.text_bytes // WAVE_BYTES + 1, MAX_WAVES), []
+    packed = rows.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+    answered, results = [], []
+    for wave in range(waves):
+        asking = blocks.table.withColumn("turn", (copy + wave) % waves)
+        requests = _requests(asking, keys_of, shards, waves).drop("count").withColumn("copy", copy)
+        entries = packed.where(f"shard % {waves} = (copy + {wave}) % {waves}")
+        paired = requests.groupBy("shard", "copy").cogroup(entries.groupBy("shard", "copy"))
+        answered.append(staged(paired.applyInArrow(join_shard, answer_schema)))
     for wave in range(waves):
-        asking = blocks.table.where(F.pmod(F.xxhash64("block"), F.lit(waves)) == wave)
-        requests = _requests(asking, keys_of, shards).drop("count").withColumn("copy", copy)
-        paired = requests.groupBy("shard", "copy").cogroup(packed.groupBy("shard", "copy"))
-        answers = paired.applyInArrow(join_shard, answer_schema)
-        results.append(_apply(asking, answers, shards, function, schema))
-    return reduce(DataFrame.union, results)
+        is_due = F.pmod(F.xxhash64("block"), F.lit(waves)) == wave
+        due, answers = blocks.table.where(is_due), read_together(*answered).where(is_due)
+        results.append(staged(map_blocks(due, answers, with_answers, schema)))
+    release(*answered)
+    return read_together(*results)
 
 
 def map_blocks(
@@ -188,6 +221,11 @@ def shard_count(expected_keys: int) -> int:
     return (expected_keys // KEYS_PER_SHARD + 1) | 1
 
 
+def wave_count(text_bytes: int) -> int:
+    """In how many waves the n-grams of so much text are shuffled."""
+    return min(text_bytes // WAVE_BYTES + 1, MAX_WAVES)
+
+
 def deal(batch: pa.RecordBatch, keys: np.ndarray, shards: int) -> list:
     """The shards that own the keys of a batch's rows, and each one's rows, compressed."""
     shard = keys % shards
@@ -212,37 +250,41 @@ def opened(content: pa.Scalar) -> pa.RecordBatch:
     return pa.ipc.open_stream(content.as_py(), options=options).read_next_batch()
 
 
+def _divided(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each key's quotient and shard. NumPy divides much faster than it takes remainders."""
+    quotients = keys // shards
+    return quotients, keys - quotients * shards
+
+
 def _shard_order(shard: np.ndarray, shards: int) -> np.ndarray:
     return np.argsort(shard.astype(np.min_scalar_type(shards)), kind="stable")
 
 
-def _requests(blocks: DataFrame, keys_of: KeysOf, shards: int) -> DataFrame:
-    def name_keys(block: pa.RecordBatch) -> list:
-        keys = np.sort(keys_of(opened(block["content"][0])))
-        runs = run_offsets(keys)
-        quotients, shard = np.divmod(keys[runs[:-1]], shards)
-        order = _shard_order(shard, shards)
-        bounds = run_offsets(shard[order])
-        return [
-            np.repeat(block["block"][0].as_py(), len(bounds) - 1),
-            shard[order[bounds[:-1]]],
-            _pack_sorted(quotients[order], bounds),
-            _pack(np.diff(runs)[order], bounds),
-        ]
+def _by_shard(keys: np.ndarray, shards: int) -> tuple[np.ndarray, ...]:
+    """The different keys' quotients and counts by shard, those shards, and the offsets between."""
+    keys = np.sort(keys)
+    runs = run_offsets(keys)
+    keys, shard = _divided(keys[runs[:-1]], shards)
+    order = _shard_order(shard, shards)
+    shard = shard[order]
+    bounds = run_offsets(shard)
+    return keys[order], np.diff(runs)[order], shard[bounds[:-1]], bounds
 
-    return map_slices(blocks, name_keys, _REQUEST, by="content", size=1)
 
+def _requests(blocks: DataFrame, keys_of: KeysOf, shards: int, waves: int = 1) -> DataFrame:
+    """Each block's keys by shard. With several waves, only for the shards of its ``turn``."""
 
-def _apply(
-    blocks: DataFrame, answers: DataFrame, shards: int, function: WithAnswers, schema: str
-) -> DataFrame:
-    def with_answers(block: int, batch: pa.RecordBatch, messages: pa.Table) -> list:
-        return function(batch, Answers(block, messages, shards))
+    def name_keys(block: pa.RecordBatch) -> list:
+        keys = keys_of(opened(block["content"][0]))
+        if waves > 1:
+            is_due = np.arange(shards) % waves == block["turn"][0].as_py()
+            runs = np.array_split(keys, len(keys) // _KEYS_IN_CACHE + 1)
+            keys = np.concatenate([run.compress(is_due[_divided(run, shards)[1]]) for run in runs])
+        quotients, counts, shard, bounds = _by_shard(keys, shards)
+        number = np.repeat(block["block"][0].as_py(), len(shard))
+        return [number, shard, _pack_sorted(quotients, bounds), _pack(counts, bounds)]
 
-    answers = staged(answers)
-    result = staged(map_blocks(blocks, answers, with_answers, schema))
-    release(answers)
-    return result
+    return map_slices(blocks, name_keys, _REQUEST, by="content", size=1)
 
 
 def _answers(requests: pa.Table, layout: pa.Schema, message, keys, values) -> pa.Table:
@@ -254,6 +296,8 @@ def _answers(requests: pa.Table, layout: pa.Schema, message, keys, values) -> pa
 
 def _pack(numbers: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """Rows of non-negative numbers as LEB128: seven bits a byte, the eighth for "more follow"."""
+    if numbers.max(initial=0) < 128:
+        return binary_column(numbers.astype(np.uint8), offsets)
     widths = np.ones(len(numbers), np.uint8)
     for bits in range(7, int(numbers.max(initial=0)).bit_length(), 7):
         widths += numbers >= 1 << bits
@@ -262,7 +306,8 @@ def _pack(numbers: np.ndarray, offsets: np.ndarray) -> pa.Array:
     while len(numbers):
         more = numbers > 127
         data[place] = numbers.astype(np.uint8) | (more.view(np.uint8) << 7)
-        numbers, place = numbers[more] >> 7, place[more] + 1
+        longer = _where(more)
+        numbers, place = numbers[longer] >> 7, place[longer] + 1
     return binary_column(data, bounds[offsets])
 
 
@@ -271,11 +316,16 @@ def _unpack(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     ends = np.flatnonzero(data < 128)
     numbers, widths = data[ends].astype(np.int64), np.diff(ends, prepend=-1).astype(np.uint8)
     for back in range(1, widths.max(initial=0)):
-        longer = np.flatnonzero(widths > back)
+        longer = _where(widths > back)
         numbers[longer] = numbers[longer] << 7 | data[ends[longer] - back] & 127
     return numbers, np.searchsorted(ends, offsets)
 
 
+def _where(chosen: np.ndarray) -> np.ndarray | slice:
+    """An index of the chosen elements that copies nothing if all of them are."""
+    return slice(None) if chosen.all() else np.flatnonzero(chosen)
+
+
 def _pack_sorted(numbers: np.ndarray, offsets: np.ndarray) -> pa.Array:
     gaps = np.diff(numbers, prepend=0)
     gaps[offsets[:-1]] = numbers[offsets[:-1]]

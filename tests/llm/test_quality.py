@@ -121,6 +121,25 @@ def test_copies_of_a_small_models_shard_answer_a_large_corpus(spark, monkeypatch
     assert found == pytest.approx(sorted(map(textbook.perplexity, texts)))
 
 
+def test_a_large_text_is_counted_and_asked_for_a_share_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(shards, "KEYS_PER_SHARD", 500)
+    monkeypatch.setattr(shards, "WAVE_BYTES", 10_000)
+    dealt_bytes, count_order = [], kneser_ney._count_order
+
+    def measured(dealt, order, num_shards):
+        if order == kneser_ney.ORDER:
+            dealt_bytes.append(dealt.selectExpr("sum(length(ngrams))").first()[0])
+        return count_order(dealt, order, num_shards)
+
+    monkeypatch.setattr(kneser_ney, "_count_order", measured)
+    texts = [wide_prose(1000, seed) for seed in range(4)]
+    rows = frame(spark, [(0, " ".join(text)) for text in texts], columns=("model", "text"))
+    scored = kneser_ney.perplexities(kneser_ney.fit_ngram_models(rows), rows)
+    assert max(dealt_bytes) < 0.7 * sum(dealt_bytes)
+    expected = sorted(map(TextbookModel(texts).perplexity, texts))
+    assert sorted(row.perplexity for row in scored.collect()) == pytest.approx(expected)
+
+
 def test_plain_gibberish_and_another_language_are_rejected_by_large_models(spark):
     trusted = [(number, " ".join(wide_prose(600, number)), "xx") for number in range(400)]
     assert sum(len(text.split()) for _, text, _ in trusted) > 200_000
