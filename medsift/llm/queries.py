@@ -16,6 +16,7 @@ from medsift.operators.skew import spread_out
 from medsift.workspace import work_folder
 
 CONTEXT_TOKENS = 2048
+PASSAGE_WORDS = 51
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
@@ -27,13 +28,18 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses, and a digest of what it keeps, without its 400-byte repeats."""
-    return remove_repeats(_documents(spark, data_dir)).selectExpr(
+    """What each document loses, and a digest of what it keeps, without its 400-byte repeats.
+
+    Also how much of it lies in passages of over 50 words that another document holds too.
+    """
+    return remove_repeats(_documents(spark, data_dir), passage_words=PASSAGE_WORDS).selectExpr(
         "doc_id",
         "n_bytes",
         "n_bytes - length(kept) AS n_removed",
         "bigint(size(spans)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
+        "aggregate(shared_spans, 0L, (total, s) -> total + s.end - s.start) AS n_shared_bytes",
+        "bigint(size(shared_spans)) AS n_shared_spans",
     )
 
 

@@ -13,6 +13,9 @@ the minimum length) together:
    with longer substrings, until at last the key is the hash of the window itself.
 
 Hashes only route and rule out. What is removed has been compared byte for byte.
+
+A passage of many short words can be too short to be removed. Where documents share such passages,
+they can be reported as well, by counting the documents that hold the hash of each run of words.
 """
 
 from functools import partial, reduce
@@ -29,11 +32,12 @@ from medsift.llm.arrays import (
     list_column,
     merged_ranges,
     offsets_of,
+    owners,
     ranges,
     run_offsets,
     sums,
 )
-from medsift.llm.hashing import ODD_MULTIPLIER, eight_bytes, mix
+from medsift.llm.hashing import ODD_MULTIPLIER, Words, eight_bytes, find_words, mix, not_space
 from medsift.llm.run_index import RunLengthIndex
 from medsift.llm.shards import Answers, Blocks, map_blocks, store_blocks, with_repeat_counts
 from medsift.llm.tasks import arrow_schema, map_slices, staged, staged_with, texts
@@ -48,10 +52,14 @@ SHARD_BYTES = 4 * 1024 * 1024
 _PROBE_BYTES = 32
 _PROBE_SPACING = 32
 _NARROWING = 20
+_BYTES_PER_WORD = 6
 _PLACE = "block long, start long"
+_SPANS = "array<struct<start: long, end: long>>"
 
 
-def remove_repeats(docs: DataFrame, min_length: int = 400) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_length: int = 400, passage_words: int | None = None
+) -> DataFrame:
     """Remove each UTF-8 byte that lies in a string of ``min_length`` bytes that starts twice.
 
     Every occurrence goes, the first one too. Matches may overlap and may lie in one document, but
@@ -59,11 +67,17 @@ def remove_repeats(docs: DataFrame, min_length: int = 400) -> DataFrame:
     maximal removed runs as byte offsets, end exclusive) and ``kept`` (the other bytes; a span may
     end inside a character, so this is binary).
 
+    With ``passage_words``, ``shared_spans`` follows: the maximal runs of bytes in passages of so
+    many words that another row holds too, removed or not. Words are parted by any ASCII white space
+    and keep their case. This changes nothing about what is removed.
+
     A null text is empty. A repeated row repeats its text and so loses it. Ids are only passed
     through and may be null or tie. No rows give no rows.
     """
     if not _PROBE_BYTES <= min_length <= 100_000:
         raise ValueError(f"min_length must be between {_PROBE_BYTES} and 100,000 bytes.")
+    if passage_words is not None and passage_words < 1:
+        raise ValueError("passage_words must be positive.")
     blocks = store_blocks(texts(docs))
     stretches = _possible_repeats(blocks, min_length)
     marks, choices = [], min_length - _PROBE_BYTES + 1
@@ -71,8 +85,13 @@ def remove_repeats(docs: DataFrame, min_length: int = 400) -> DataFrame:
         marked, stretches = _mark(stretches, min_length, choices)
         marks.append(marked)
         choices = -(-choices // _NARROWING)
-    schema = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
-    return map_blocks(blocks.table, reduce(DataFrame.union, marks), _cut_out, schema)
+    removed = reduce(DataFrame.union, marks)
+    schema = f"doc_id long, n_bytes long, spans {_SPANS}, kept binary"
+    if passage_words is None:
+        return map_blocks(blocks.table, removed, _cut_out, schema)
+    shared = _shared_passages(blocks, passage_words)
+    notes = removed.withColumn("cut", F.lit(True)).union(shared.withColumn("cut", F.lit(False)))
+    return map_blocks(blocks.table, notes, _cut_out_and_report, f"{schema}, shared_spans {_SPANS}")
 
 
 def _possible_repeats(blocks: Blocks, length: int) -> DataFrame:
@@ -204,16 +223,62 @@ def _long_matches(segments: DataFrame, shards: int, length: int) -> DataFrame:
     )
 
 
-def _cut_out(block: int, batch: pa.RecordBatch, marks: pa.Table) -> list:
-    data, offsets = flat_bytes(batch["text"])
+def _shared_passages(blocks: Blocks, width: int) -> DataFrame:
+    """The ranges from ``low`` to ``high`` of the runs of ``width`` words that several rows hold."""
+
+    def keys_once_per_row(batch: pa.RecordBatch) -> np.ndarray:
+        data, offsets = flat_bytes(batch["text"])
+        _, keys, bounds = _passages(find_words(data, offsets, not_space(data)), width)
+        for start, end in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+            keys[start:end].sort()
+        return keys[changes(keys, owners(bounds))]
+
+    def shared_ranges(batch: pa.RecordBatch, answers: Answers) -> list:
+        data, offsets = flat_bytes(batch["text"])
+        in_word = not_space(data)
+        words = find_words(data, offsets, in_word)
+        first, keys, bounds = _passages(words, width)
+        shared = answers.values(keys, "count")[0] > 0
+        row, first = owners(bounds)[shared], first[shared]
+        spaces = np.append(np.flatnonzero(~in_word), len(data))
+        next_space = spaces[np.searchsorted(spaces, words.starts[first + width - 1])]
+        ends = np.minimum(next_space, offsets[row + 1])
+        _, low, high = merged_ranges(row, words.starts[first], ends)
+        return [np.repeat(answers.block, len(low)), low, high]
+
+    expected, schema = blocks.text_bytes // _BYTES_PER_WORD, "block long, low long, high long"
+    return with_repeat_counts(blocks, expected, keys_once_per_row, shared_ranges, schema)
+
+
+def _passages(words: Words, width: int) -> tuple[np.ndarray, ...]:
+    """The first word and key of each run of ``width`` words, and the offsets between the texts."""
+    counts = np.maximum(np.diff(words.offsets) - width + 1, 0)
+    first = ranges(words.offsets[:-1], counts)
+    hashes = _sliding(words.hashes, 1, width, _chained)[first]
+    return first, (hashes >> 1).view(np.int64), offsets_of(counts)
+
+
+def _spans(marks: pa.Table, offsets: np.ndarray) -> tuple:
+    """The united marks as a column of spans, their starts and ends, and the rows' offsets."""
     low, high = marks["low"].to_numpy(), marks["high"].to_numpy()
     row, low, high = merged_ranges(np.searchsorted(offsets, low, "right") - 1, low, high)
     bounds = np.searchsorted(row, np.arange(len(offsets)))
     spans = pa.StructArray.from_arrays([low - offsets[row], high - offsets[row]], ["start", "end"])
+    return list_column(spans, bounds), low, high, bounds
+
+
+def _cut_out(block: int, batch: pa.RecordBatch, marks: pa.Table) -> list:
+    data, offsets = flat_bytes(batch["text"])
+    spans, low, high, bounds = _spans(marks, offsets)
     kept, _ = flat_bytes(_excerpts(data, np.append(0, high), np.append(low, len(data))))
     kept_offsets = offsets - offsets_of(sums(high - low, bounds))
-    sizes = np.diff(offsets)
-    return [batch["doc_id"], sizes, list_column(spans, bounds), binary_column(kept, kept_offsets)]
+    return [batch["doc_id"], np.diff(offsets), spans, binary_column(kept, kept_offsets)]
+
+
+def _cut_out_and_report(block: int, batch: pa.RecordBatch, notes: pa.Table) -> list:
+    cut = notes["cut"].to_numpy()
+    shared_spans, *_ = _spans(notes.filter(~cut), flat_bytes(batch["text"])[1])
+    return [*_cut_out(block, batch, notes.filter(cut)), shared_spans]
 
 
 def _excerpts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:

@@ -25,6 +25,25 @@ def count_every_window(rows, length):
         yield doc_id, len(content), spans, bytes(b for b, gone in zip(content, removed) if not gone)
 
 
+def compare_every_passage(rows, width):
+    def passages(content):
+        found = list(re.finditer(rb"[^\x20\x09-\x0D]+", content))
+        spelled = [word[0] for word in found]
+        return [
+            (tuple(spelled[at : at + width]), found[at].start(), found[at + width - 1].end())
+            for at in range(len(found) - width + 1)
+        ]
+
+    contents = [(text or "").encode() for _, text in rows]
+    holders = Counter(each for c in contents for each in {passage[0] for passage in passages(c)})
+    for content in contents:
+        shared = bytearray(len(content))
+        for passage, start, end in passages(content):
+            if holders[passage] > 1:
+                shared[start:end] = b"\1" * (end - start)
+        yield [found.span() for found in re.finditer(b"\1+", shared)]
+
+
 def repeating_texts(length):
     def prose(size, seed):
         return " ".join(words(size, seed))[:size]
@@ -56,10 +75,42 @@ def test_the_query_equals_counting_every_window(spark):
     rows = table_rows(data_dir, "documents", "doc_id", "text")
     assert bag(queries.repeated_passages(spark, data_dir)) == bag(
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, size, spans, kept in count_every_window(rows, 400)
+        + (sum(end - start for start, end in shared), len(shared))
+        for (doc_id, size, spans, kept), shared in zip(
+            count_every_window(rows, 400), compare_every_passage(rows, 51)
+        )
     )
 
 
+def test_the_query_reports_shared_passages_that_are_too_short_to_remove(spark, tmp_path):
+    long, short, own = (" ".join(words(size, seed=size)) for size in (51, 50, 52))
+    strings = [f"a {long} b", f"c {long}", f"d {short} e", f"f {short} g", f"{own} h {own}"]
+    frame(spark, list(enumerate(strings))).write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.repeated_passages(spark, str(tmp_path))
+    assert bag(found.select("doc_id", "n_removed", "n_shared_bytes", "n_shared_spans")) == bag(
+        [(0, 0, len(long), 1), (1, 0, len(long), 1), (2, 0, 0, 0), (3, 0, 0, 0), (4, 0, 0, 0)]
+    )
+
+
+@pytest.mark.parametrize("width", [1, 3, 51])
+def test_shared_spans_equal_comparing_every_passage(spark, monkeypatch, width):
+    monkeypatch.setattr(shards, "BLOCK_BYTES", 5000)
+    monkeypatch.setattr(shards, "KEYS_PER_SHARD", 1000)
+    passage, split = [*words(59, seed=900), "été"], words(60, seed=901)
+    spaced = [" ".join(passage), "à\t" + " \n".join(passage) + "\r\n", "x " * 200]
+    halves = [" ".join(part) for part in (split[:30], split[30:], split)]
+    rows = with_odd_rows(AWKWARD_TEXTS + spaced + halves + repeating_texts(400))
+    found = repeats.remove_repeats(frame(spark, rows, "cut", "shared_spans"), passage_words=width)
+    expected = zip(count_every_window(rows, 400), compare_every_passage(rows, width))
+    assert bag(found) == bag((*removal, shared) for removal, shared in expected)
+
+
+@pytest.mark.parametrize("strings", [[], [None, "", " ", "two words", "two words"]])
+def test_texts_without_a_whole_passage_share_nothing(spark, strings):
+    found = repeats.remove_repeats(frame(spark, list(enumerate(strings))), passage_words=3)
+    assert [row.shared_spans for row in found.collect()] == [[]] * len(strings)
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_matching_statistics_equal_comparing_all_suffixes(seed):
     strings = noise(20, seed, ["a", "b", "ab", "\0", "abba"], longest=12)
