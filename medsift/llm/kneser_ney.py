@@ -17,16 +17,23 @@ the model and whose other rows are the tokens; the table knows them by a 63-bit
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from medsift.llm.arrays import changes, flat_bytes, list_column, offsets_of, owners, sums
+from medsift.llm.arrays import (
+    changes,
+    flat_bytes,
+    list_column,
+    offsets_of,
+    owners,
+    run_offsets,
+    sums,
+)
 from medsift.llm.hashing import ODD_MULTIPLIER, find_words, mix, not_space
+from medsift.llm.keys import ranked
 from medsift.llm.shards import (
     Answers,
     ShardedTable,
@@ -39,7 +46,7 @@ from medsift.llm.shards import (
     wave_count,
     with_table_values,
 )
-from medsift.llm.tasks import BATCH_BYTES, arrow_schema, map_slices, slices, staged
+from medsift.llm.tasks import arrow_schema, map_slices, slices, staged
 from medsift.session import overridden
 from medsift.workspace import read_together, release
 
@@ -48,6 +55,7 @@ MAX_MODELS = 1024
 BLOCK_BYTES = 12 * 1024 * 1024
 
 _BEGIN, _END, _OF_SHAPE = 1, 2, 3
+_MARKS = np.array([_BEGIN, _END], np.uint64)
 _HASH_BITS = 56
 # A shape has a bit for each kind of character, and the highest for a repeat.
 _SHAPES, _REPEAT = 256, 128
@@ -58,8 +66,13 @@ _BYTES_PER_KEY = 4
 # A shard answers for about this much text per key that it is sized for.
 _BYTES_PER_REQUEST = 12
 _TOKENS_PER_SLICE = 50_000
+_BYTES_PER_SLICE = 256 * 1024
 # Packed counts are mostly small numbers, which an entropy coder shrinks far more than Snappy does.
-_COMPACT = {"spark.sql.parquet.compression.codec": "zstd"}
+# The higher levels only search harder for repeats, of which hashes have few.
+_COMPACT = {
+    "spark.sql.parquet.compression.codec": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+}
 _STATISTICS = ("count", "total", "once", "twice", "more")
 _PART = ("shard", "keys", *_STATISTICS)
 # By model, order and count up to 4, how many n-grams have that count.
@@ -91,8 +104,8 @@ def fit_ngram_models(rows: DataFrame) -> NgramModels:
 
     def count_wave(wave: int) -> DataFrame:
         def count_trigrams(block: pa.RecordBatch) -> list:
-            found = map(_trigrams, _token_slices(opened(block["content"][0])))
-            due = [trigrams.compress(trigrams[-1] % waves == wave, axis=1) for trigrams in found]
+            parts = _token_slices(opened(block["content"][0]))
+            due = [_trigrams(part, wave, waves) for part in parts]
             return _dealt(np.concatenate(due, axis=1), shards)
 
         dealt = map_slices(blocks.table, count_trigrams, "shard long, ngrams binary", "content", 1)
@@ -122,14 +135,6 @@ def perplexities(models: NgramModels, rows: DataFrame) -> DataFrame:
     """
     discounts, passed = models.discounts, rows.drop("text", "model").schema
 
-    def needed_keys(batch: pa.RecordBatch) -> np.ndarray:
-        empty, shapes = _model_keys(np.unique(batch["model"]))
-        needed = [empty, shapes.ravel()]
-        for part in _token_slices(batch):
-            unigrams, *longer = _running_keys(part)[0]
-            needed += [pd.unique(unigrams), *longer]
-        return np.concatenate(needed)
-
     def score_block(batch: pa.RecordBatch, answers: Answers) -> list:
         found = [_perplexities(part, answers, discounts) for part in _token_slices(batch)]
         n_words = batch["tokens"].value_lengths().cast(pa.int64())
@@ -140,36 +145,51 @@ def perplexities(models: NgramModels, rows: DataFrame) -> DataFrame:
     schema = ", ".join(filter(None, [passed.toDDL(), "n_words long, perplexity double"]))
     with overridden(rows.sparkSession, _COMPACT):
         scored = with_table_values(
-            blocks, models.counts, expected, needed_keys, score_block, schema
+            blocks, models.counts, expected, _needed_keys, score_block, schema
         )
     release(blocks.table)
     return scored
 
 
+def _needed_keys(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+    """The keys that scoring a block looks up, in runs that fit the processor's cache."""
+    empty, shapes = _model_keys(np.unique(batch["model"]))
+    yield from (empty, shapes.ravel())
+    for rows in _model_runs(batch):
+        tokens = rows["tokens"].flatten()
+        used = tokens.indices.to_numpy()
+        own = tokens.dictionary[used.min() : used.max() + 1] if len(used) else _MARKS[:0]
+        different = np.append(own, _MARKS)
+        yield _keys(np.stack([np.full_like(different, rows["model"][0].as_py()), different]))
+    for part in _token_slices(batch):
+        yield from _running_keys(part)[0][1:]
+
+
 def _perplexities(batch: pa.RecordBatch, answers: Answers, discounts: np.ndarray) -> pa.Array:
     """Each text's perplexity, or null.
 
     An n-gram has its discounted count, plus its context's discounts spread by the order below.
     """
-    keys, tokens, scored = _running_keys(batch)
-    lengths = batch["tokens"].value_lengths().to_numpy() + 1
+    keys, tokens, offsets = _running_keys(batch)
+    places, lengths = np.diff(offsets), np.diff(offsets) - (ORDER - 1)
     models, of_text = np.unique(batch["model"], return_inverse=True)
-    model, (empty, shapes) = np.repeat(of_text, lengths), _model_keys(models)
+    model, (empty, shapes) = of_text.repeat(places), _model_keys(models)
     of_model = answers.values(empty, *_STATISTICS[1:])
     # The end of a text is among the seen tokens, but has no shape.
     seen, (alike,) = sum(of_model[1:]), answers.values(shapes.ravel(), "count")
     shape_shares = (alike + 1) / np.repeat(seen - 1 + _SHAPES, _SHAPES)
-    context = [column[model] for column in of_model]
+    context = [column[of_text].repeat(places) for column in of_model]
     for order, of_order in enumerate(keys, start=1):
         count, *as_context = answers.values(of_order, *_STATISTICS[: 1 if order == ORDER else None])
-        count, cuts, (total, *followers) = count[scored], discounts[models, order], context
+        cuts, (total, *followers) = discounts[models, order], context
         if order == 1:
             shape = model * _SHAPES + (tokens >> _HASH_BITS).view(np.int64)
             chance = np.where(count > 0, 1, shape_shares[shape]) / (seen + 1)[model]
-        spare = sum(cuts[:, times][model] * n for times, n in enumerate(followers, start=1))
+        spare = sum(cuts[of_text, times].repeat(places) * n for times, n in enumerate(followers, 1))
         kept = count - cuts.take(model * cuts.shape[1] + np.minimum(count, 3))
         chance = np.where(total > 0, (kept + spare * chance) / np.maximum(total, 1), chance)
-        context = [column[scored - 1] for column in as_context]
+        context = [np.roll(column, 1) for column in as_context]
+    chance = np.delete(chance, offsets[:-1, None] + np.arange(ORDER - 1))
     perplexity = np.exp(sums(-np.log(chance), offsets_of(lengths), np.float64) / lengths)
     return pa.array(perplexity, mask=(lengths == 1) | (seen[of_text] == 0))
 
@@ -184,19 +204,19 @@ def _model_keys(models: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _running_keys(batch: pa.RecordBatch) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
     """Keys for each place of the texts, laid end to end with their marks of begin and end.
 
-    Returns the keys of the n-grams that end there by rising order, the tokens that are scored, and
-    their places. The context of an n-gram ends one place before it.
+    Returns the keys of the n-grams that end there by rising order, the tokens, and the offsets
+    between texts. The context of an n-gram ends one place before it.
     """
-    tokens, offsets = _with_ends(batch)
-    scored = np.arange(len(tokens)) + (ORDER - 1) * (owners(offsets) + 1)
+    tokens, offsets = _with_marks(batch)
     empty = mix(batch["model"].to_numpy().astype(np.uint64) + ODD_MULTIPLIER)
-    empty = np.repeat(empty, np.diff(offsets) + ORDER - 1)
-    padded = np.full(len(empty), _BEGIN, np.uint64)
-    padded[scored] = tokens
-    running = [mix(empty + padded)]
+    mixed = mix(tokens)
+    running = [(empty * ODD_MULTIPLIER).repeat(np.diff(offsets)) + mixed]
     for _ in range(ORDER - 1):
-        running.append(mix(np.roll(running[-1], 1) + padded))
-    return [(each >> 1).view(np.int64) for each in running], tokens, scored
+        longer = np.roll(running[-1], 1)
+        longer *= ODD_MULTIPLIER
+        longer += mixed
+        running.append(longer)
+    return [np.right_shift(each, 1, out=each).view(np.int64) for each in running], tokens, offsets
 
 
 def _count_order(dealt: DataFrame, order: int, shards: int) -> DataFrame:
@@ -238,7 +258,8 @@ def _dealt(ngrams: np.ndarray, shards: int) -> list:
     """A row per shard of its different n-grams and how often each occurs."""
     ngrams, keys, which = _distinct(ngrams)
     names = [*map(str, range(len(ngrams))), "count"]
-    return deal(pa.record_batch([*ngrams, np.bincount(which)], names), keys, shards)
+    model, count = pa.array(ngrams[0], pa.uint16()), pa.array(np.bincount(which), pa.uint32())
+    return deal(pa.record_batch([model, *ngrams[1:], count], names), keys, shards)
 
 
 def _discounts(cells: DataFrame) -> np.ndarray:
@@ -268,37 +289,57 @@ def _tokens(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _encoded(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """The batch with its ``text`` replaced by ``tokens``, which holds each different one once."""
-    hashes, lengths = map(np.concatenate, zip(*map(_tokens, slices(batch, "text", BATCH_BYTES))))
-    tokens = list_column(pa.array(hashes).dictionary_encode(), offsets_of(lengths))
+    """The batch in order of ``model``, with its ``text`` replaced by ``tokens``.
+
+    Their dictionary holds each model's different tokens once, one model after the other.
+    """
+    batch, indices, different, lengths = batch.sort_by("model"), [], [], []
+    for rows in _model_runs(batch):
+        found = map(_tokens, slices(rows, "text", _BYTES_PER_SLICE))
+        hashes, counts = map(np.concatenate, zip(*found))
+        coded = pa.array(hashes).dictionary_encode()
+        indices.append(coded.indices.to_numpy() + sum(map(len, different)))
+        different.append(coded.dictionary)
+        lengths.append(counts)
+    coded = pa.DictionaryArray.from_arrays(np.concatenate(indices), pa.concat_arrays(different))
+    tokens = list_column(coded, offsets_of(np.concatenate(lengths)))
     return batch.drop_columns("text").append_column("tokens", tokens)
 
 
+def _model_runs(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    bounds = run_offsets(batch["model"].to_numpy())
+    return (batch[start:end] for start, end in zip(bounds, bounds[1:]))
+
+
 def _token_slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     return slices(batch, "tokens", _TOKENS_PER_SLICE)
 
 
-def _with_ends(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's tokens followed by its end, and the offsets between texts."""
-    hashes = batch["tokens"].flatten().dictionary_decode().to_numpy()
-    lengths = batch["tokens"].value_lengths().to_numpy()
-    return np.insert(hashes, offsets_of(lengths)[1:], _END), offsets_of(lengths + 1)
+def _with_marks(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's tokens between its marks of begin and end, and the offsets between texts."""
+    tokens, bounds = batch["tokens"].flatten(), offsets_of(batch["tokens"].value_lengths())
+    offsets = bounds + ORDER * np.arange(len(bounds))
+    begins, ends = offsets[:-1, None] + np.arange(ORDER - 1), offsets[1:] - 1
+    marked, is_word = np.empty(offsets[-1], np.uint64), np.ones(offsets[-1], bool)
+    marked[begins], marked[ends], is_word[begins], is_word[ends] = _BEGIN, _END, False, False
+    marked[is_word] = tokens.dictionary.to_numpy().take(tokens.indices.to_numpy())
+    return marked, offsets
 
 
-def _trigrams(batch: pa.RecordBatch) -> np.ndarray:
-    """The trigram that ends at each token and at each text's end."""
-    hashes, offsets = _with_ends(batch)
-    trigrams = np.empty((ORDER + 1, len(hashes)), np.uint64)
-    trigrams[0], trigrams[ORDER] = np.repeat(batch["model"].to_numpy(), np.diff(offsets)), hashes
-    for place in range(ORDER - 1, 0, -1):
-        trigrams[place, 1:] = trigrams[place + 1, :-1]
-        trigrams[place, offsets[:-1]] = _BEGIN
-    return trigrams
+def _trigrams(batch: pa.RecordBatch, wave: int, waves: int) -> np.ndarray:
+    """The trigram that ends at each token and at each text's end, if that belongs to the wave."""
+    tokens, offsets = _with_marks(batch)
+    ends = np.flatnonzero((tokens // waves * waves + wave == tokens) & (tokens != _BEGIN))
+    model = batch["model"].to_numpy().astype(np.uint64).repeat(np.diff(ends.searchsorted(offsets)))
+    return np.stack([model, *(tokens[ends - back] for back in reversed(range(ORDER)))])
 
 
 def _keys(ngrams: np.ndarray) -> np.ndarray:
-    """A non-negative hash of each n-gram's model and tokens."""
-    hashes = reduce(lambda before, row: mix(before + row), ngrams, ODD_MULTIPLIER)
+    """A non-negative hash of each n-gram: a polynomial in its scrambled model and tokens."""
+    hashes = mix(ngrams[0] + ODD_MULTIPLIER)
+    for tokens in ngrams[1:]:
+        hashes *= ODD_MULTIPLIER
+        hashes += mix(tokens)
     return (hashes >> 1).view(np.int64)
 
 
@@ -309,8 +350,8 @@ def _shape_keys(unigrams: np.ndarray) -> np.ndarray:
 
 
 def _distinct(ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The different n-grams, their keys, and which of them each given n-gram is."""
-    which, keys = pd.factorize(_keys(ngrams))
+    """The different n-grams, their rising keys, and which of them each given n-gram is."""
+    keys, which = ranked(_keys(ngrams))
     places = np.empty(len(keys), np.int64)
     places[which] = np.arange(len(which))
     return ngrams.take(places, axis=1), keys, which

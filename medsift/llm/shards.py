@@ -5,6 +5,9 @@ occurrence of a common n-gram to one task. Here a *block* of documents names eac
 in one packed row per *shard* of the key space. A shard answers each block with the counts that it
 needs, and the answers are grouped with their block again. However common a key is, its shard sees
 it once per block. Keys are non-negative 64-bit integers.
+
+Repeats are sharded by a key's remainder, which suits hashes of any width. A stored table has 63-bit
+hashes as keys and a range of them in each shard, so that sorting keys also groups them by shard.
 """
 
 from collections.abc import Callable, Iterable
@@ -16,8 +19,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from medsift.llm.arrays import binary_column, flat_bytes, offsets_of, owners, run_offsets
-from medsift.llm.tasks import arrow_schema, map_slices, staged, staged_with
+from medsift.llm.arrays import changes, flat_bytes, owners, run_offsets
+from medsift.llm.keys import KeyIndex, ranked
+from medsift.llm.packing import pack, pack_sorted, unpack, unpack_sorted
+from medsift.llm.tasks import arrow_schema, map_slices, slices, staged, staged_with
 from medsift.workspace import read_together, release
 
 BLOCK_BYTES = 4 * 1024 * 1024
@@ -26,10 +31,12 @@ WAVE_BYTES = 48 * 1024 * 1024
 MAX_WAVES = 6
 
 KeysOf = Callable[[pa.RecordBatch], np.ndarray]
+KeyRunsOf = Callable[[pa.RecordBatch], Iterable[np.ndarray]]
 WithAnswers = Callable[[pa.RecordBatch, "Answers"], list]
 
-_KEYS_IN_CACHE = 50_000
-_REQUEST = "block long, shard long, keys binary, count binary"
+_BYTES_IN_CACHE = 512 * 1024
+_LOOKUP = "block long, shard long, keys binary"
+_REQUEST = f"{_LOOKUP}, count binary"
 
 
 class Blocks(NamedTuple):
@@ -47,28 +54,18 @@ class ShardedTable(NamedTuple):
 
 
 class Answers:
-    """What the shards told one block.
-
-    Given the keys that the block ``asked`` for, the messages name keys by their place in a request.
-    """
+    """What the shards told one block. ``find`` gives a key's place in the messages, or -1."""
 
-    def __init__(
-        self, block: int, messages: pa.Table, shards: int, asked: np.ndarray | None = None
-    ):
-        self.block, self._messages, self._columns = block, messages, {}
-        named, message = _unpack_sorted(messages["keys"])
-        shard = messages["shard"].to_numpy()
-        if asked is not None:
-            quotients, _, asked_shards, bounds = _by_shard(asked, shards)
-            named = quotients[bounds[np.searchsorted(asked_shards, shard)][message] + named]
-        self._keys = pd.Index(named * shards + shard[message])
+    def __init__(self, block: int, messages: pa.Table, find: Callable[[np.ndarray], np.ndarray]):
+        self.block, self._messages, self._find, self._columns = block, messages, find, {}
 
     def values(self, keys: np.ndarray, *columns: str) -> list[np.ndarray]:
         """Each named column's value for every key, 0 where there was no answer."""
-        found = self._keys.get_indexer(keys)
+        found = self._find(keys)
         for name in set(columns) - self._columns.keys():
-            self._columns[name] = np.append(_unpack(self._messages[name])[0], 0)
-        return [self._columns[name][found] for name in columns]
+            column = np.append(unpack(self._messages[name]), 0)
+            self._columns[name] = column.astype(np.min_scalar_type(column.max()))
+        return [self._columns[name].take(found).astype(np.int64) for name in columns]
 
 
 def store_blocks(
@@ -102,14 +99,16 @@ def with_repeat_counts(
     shards, layout = shard_count(expected_keys), arrow_schema(blocks.table.sparkSession, _REQUEST)
 
     def count_shard(requests: pa.Table) -> pa.Table:
-        keys, message = _unpack_sorted(requests["keys"])
+        keys, offsets = unpack_sorted(requests["keys"])
         codes, _ = pd.factorize(keys)
-        counts = np.bincount(codes, _unpack(requests["count"])[0]).astype(np.int64)[codes]
-        wanted = counts > 1
+        counts = np.bincount(codes, unpack(requests["count"])).astype(np.int64)[codes]
+        wanted, message = counts > 1, owners(offsets)
         return _answers(requests, layout, message[wanted], keys[wanted], [counts[wanted]])
 
     def with_answers(block: int, batch: pa.RecordBatch, messages: pa.Table) -> list:
-        return function(batch, Answers(block, messages, shards))
+        quotients, offsets = unpack_sorted(messages["keys"])
+        keys = quotients * shards + messages["shard"].to_numpy().repeat(np.diff(offsets))
+        return function(batch, Answers(block, messages, pd.Index(keys).get_indexer))
 
     requests = _requests(blocks.table, keys_of, shards).groupBy("shard")
     answers = staged(requests.applyInArrow(count_shard, _REQUEST))
@@ -120,15 +119,10 @@ def with_repeat_counts(
 
 def table_parts(keys: np.ndarray, columns: Iterable[np.ndarray], shards: int) -> list:
     """A row per ``shard`` of its packed ``keys`` and of each column's sums for these keys."""
-    quotients, shard = _divided(keys, shards)
-    order = np.argsort(keys)
-    order = order[_shard_order(shard[order], shards)]
-    runs = run_offsets(keys[order])
-    firsts = order[runs[:-1]]
-    bounds = run_offsets(shard[firsts])
-    running = (offsets_of(column[order] if column.any() else column) for column in columns)
-    values = (_pack(np.diff(totals[runs]), bounds) for totals in running)
-    return [shard[firsts[bounds[:-1]]], _pack_sorted(quotients[firsts], bounds), *values]
+    keys, ranks = ranked(keys)
+    shard, within, bounds = _by_range(keys, shards)
+    values = (pack(_totals(column, ranks, len(keys)), bounds) for column in columns)
+    return [shard, pack_sorted(within, bounds), *values]
 
 
 def sum_parts(parts: DataFrame, shards: int, waves: int) -> ShardedTable:
@@ -136,16 +130,10 @@ def sum_parts(parts: DataFrame, shards: int, waves: int) -> ShardedTable:
     layout = arrow_schema(parts.sparkSession, parts.schema)
 
     def sum_shard(rows: pa.Table) -> pa.Table:
-        keys = _unpack_sorted(rows["keys"])[0]
-        # A stable sort only merges the parts, which are sorted already.
-        order = np.argsort(keys, kind="stable")
-        keys = keys[order]
-        runs = run_offsets(keys)
-        whole = np.array([0, len(runs) - 1])
-        running = (offsets_of(_unpack(column)[0][order]) for column in rows.columns[2:])
-        values = (_pack(np.diff(totals[runs]), whole) for totals in running)
-        packed = [_pack_sorted(keys[runs[:-1]], whole), *values]
-        return pa.table([rows["shard"][:1], *packed], schema=layout)
+        keys, ranks = ranked(unpack_sorted(rows["keys"])[0])
+        whole = np.array([0, len(keys)])
+        values = (pack(_totals(unpack(each), ranks, len(keys)), whole) for each in rows.columns[2:])
+        return pa.table([rows["shard"][:1], pack_sorted(keys, whole), *values], schema=layout)
 
     shares = (parts.where(F.col("shard") % waves == wave).groupBy("shard") for wave in range(waves))
     pieces = [staged(share.applyInArrow(sum_shard, parts.schema)) for share in shares]
@@ -156,7 +144,7 @@ def with_table_values(
     blocks: Blocks,
     table: ShardedTable,
     expected_requests: int,
-    keys_of: KeysOf,
+    keys_of: KeyRunsOf,
     function: WithAnswers,
     schema: str,
 ) -> DataFrame:
@@ -170,16 +158,33 @@ def with_table_values(
     columns, answer_schema = rows.columns[2:], f"block long, {rows.schema.toDDL()}"
     layout = arrow_schema(rows.sparkSession, answer_schema)
 
+    def name_keys(block: pa.RecordBatch) -> list:
+        turn, runs = block["turn"][0].as_py(), keys_of(opened(block["content"][0]))
+        low, high = (-(-share * shards // waves) * _span(shards) for share in (turn, turn + 1))
+        keys = _different(run.compress((run >= low) & (run < high)) for run in runs)
+        shard, within, bounds = _by_range(keys, shards)
+        number = np.repeat(block["block"][0].as_py(), len(shard))
+        return [number, shard, pack_sorted(within, bounds)]
+
     def join_shard(requests: pa.Table, entries: pa.Table) -> pa.Table:
-        keys, message = _unpack_sorted(requests["keys"])
-        found = pd.Index(_unpack_sorted(entries["keys"])[0]).get_indexer(keys)
-        wanted = np.flatnonzero(found >= 0)
-        places = wanted - offsets_of(np.bincount(message))[message[wanted]]
-        values = (_unpack(entries[name])[0][found[wanted]] for name in columns)
-        return _answers(requests, layout, message[wanted], places, values)
+        index, answers = KeyIndex(unpack_sorted(entries["keys"])[0]), [layout.empty_table()]
+        stored = [unpack(entries[name]) for name in columns]
+        for batch in requests.to_batches():
+            for part in slices(batch, "keys", _BYTES_IN_CACHE):
+                keys, offsets = unpack_sorted(part["keys"])
+                found = index.places(keys)
+                wanted = np.flatnonzero(found >= 0)
+                message, entry = owners(np.searchsorted(wanted, offsets)), found[wanted]
+                values = (column[entry] for column in stored)
+                answers.append(_answers(part, layout, message, wanted - offsets[message], values))
+        return pa.concat_tables(answers).combine_chunks()
 
     def with_answers(block: int, batch: pa.RecordBatch, messages: pa.Table) -> list:
-        return function(batch, Answers(block, messages, shards, keys_of(batch)))
+        # An answer names a key by its place in the request.
+        asked, messages = _different(keys_of(batch)), messages.sort_by("shard")
+        places, offsets = unpack_sorted(messages["keys"])
+        places += _range_offsets(asked, shards)[messages["shard"].to_numpy()][owners(offsets)]
+        return function(batch, Answers(block, messages, KeyIndex(asked[places]).places))
 
     copies = expected_requests // (shards * KEYS_PER_SHARD) + 1
     copy = F.pmod(F.hash("block"), F.lit(copies))
@@ -187,8 +192,8 @@ def with_table_values(
     answered, results = [], []
     for wave in range(waves):
         asking = blocks.table.withColumn("turn", (copy + wave) % waves)
-        requests = _requests(asking, keys_of, shards, waves).drop("count").withColumn("copy", copy)
-        entries = packed.where(f"shard % {waves} = (copy + {wave}) % {waves}")
+        requests = map_slices(asking, name_keys, _LOOKUP, "content", 1).withColumn("copy", copy)
+        entries = packed.where(f"shard * {waves} div {shards} = (copy + {wave}) % {waves}")
         paired = requests.groupBy("shard", "copy").cogroup(entries.groupBy("shard", "copy"))
         answered.append(staged(paired.applyInArrow(join_shard, answer_schema)))
     for wave in range(waves):
@@ -227,12 +232,9 @@ def wave_count(text_bytes: int) -> int:
 
 
 def deal(batch: pa.RecordBatch, keys: np.ndarray, shards: int) -> list:
-    """The shards that own the keys of a batch's rows, and each one's rows, compressed."""
-    shard = keys % shards
-    order = _shard_order(shard, shards)
-    bounds = run_offsets(shard[order])
-    parts = [compressed(batch.take(order[start:end])) for start, end in zip(bounds, bounds[1:])]
-    return [shard[order[bounds[:-1]]], parts]
+    """The shards that own the rising keys of a batch's rows, and each one's rows, compressed."""
+    shard, _, bounds = _by_range(keys, shards)
+    return [shard, [compressed(batch[start:end]) for start, end in zip(bounds, bounds[1:])]]
 
 
 def compressed(batch: pa.RecordBatch) -> bytes:
@@ -250,6 +252,39 @@ def opened(content: pa.Scalar) -> pa.RecordBatch:
     return pa.ipc.open_stream(content.as_py(), options=options).read_next_batch()
 
 
+def _span(shards: int) -> int:
+    """How many possible keys each shard of a table has."""
+    return -(-(1 << 63) // shards)
+
+
+def _range_offsets(keys: np.ndarray, shards: int) -> np.ndarray:
+    """The offsets between all shards of a table in rising keys."""
+    least = np.arange(shards, dtype=np.uint64) * _span(shards)
+    return np.append(np.searchsorted(keys, least.view(np.int64)), len(keys))
+
+
+def _by_range(keys: np.ndarray, shards: int) -> tuple[np.ndarray, ...]:
+    """The shards that own rising keys, each key's place in its range, and the offsets between."""
+    offsets = _range_offsets(keys, shards)
+    shard, bounds = np.flatnonzero(np.diff(offsets)), offsets[changes(offsets)]
+    least = (shard.view(np.uint64) * _span(shards)).view(np.int64)
+    return shard, keys - least.repeat(np.diff(bounds)), bounds
+
+
+def _different(runs: Iterable[np.ndarray]) -> np.ndarray:
+    """The different keys of all runs, rising."""
+    keys = np.concatenate([*runs])
+    keys.sort()
+    return keys[changes(keys)]
+
+
+def _totals(column: np.ndarray, ranks: np.ndarray, length: int) -> np.ndarray:
+    totals = np.zeros(length, np.int64)
+    if column.any():
+        np.add.at(totals, ranks, column.astype(np.int64, copy=False))
+    return totals
+
+
 def _divided(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
     """Each key's quotient and shard. NumPy divides much faster than it takes remainders."""
     quotients = keys // shards
@@ -271,68 +306,22 @@ def _by_shard(keys: np.ndarray, shards: int) -> tuple[np.ndarray, ...]:
     return keys[order], np.diff(runs)[order], shard[bounds[:-1]], bounds
 
 
-def _requests(blocks: DataFrame, keys_of: KeysOf, shards: int, waves: int = 1) -> DataFrame:
-    """Each block's keys by shard. With several waves, only for the shards of its ``turn``."""
+def _requests(blocks: DataFrame, keys_of: KeysOf, shards: int) -> DataFrame:
+    """Each block's keys and their counts by shard."""
 
     def name_keys(block: pa.RecordBatch) -> list:
         keys = keys_of(opened(block["content"][0]))
-        if waves > 1:
-            is_due = np.arange(shards) % waves == block["turn"][0].as_py()
-            runs = np.array_split(keys, len(keys) // _KEYS_IN_CACHE + 1)
-            keys = np.concatenate([run.compress(is_due[_divided(run, shards)[1]]) for run in runs])
         quotients, counts, shard, bounds = _by_shard(keys, shards)
         number = np.repeat(block["block"][0].as_py(), len(shard))
-        return [number, shard, _pack_sorted(quotients, bounds), _pack(counts, bounds)]
+        return [number, shard, pack_sorted(quotients, bounds), pack(counts, bounds)]
 
     return map_slices(blocks, name_keys, _REQUEST, by="content", size=1)
 
 
-def _answers(requests: pa.Table, layout: pa.Schema, message, keys, values) -> pa.Table:
+def _answers(
+    requests: pa.Table | pa.RecordBatch, layout: pa.Schema, message, keys, values
+) -> pa.Table:
     bounds = run_offsets(message)
     asked = requests.select(["block", "shard"]).take(message[bounds[:-1]])
-    packed = [_pack_sorted(keys, bounds), *(_pack(column, bounds) for column in values)]
+    packed = [pack_sorted(keys, bounds), *(pack(column, bounds) for column in values)]
     return pa.table([*asked.columns, *packed], schema=layout)
-
-
-def _pack(numbers: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    """Rows of non-negative numbers as LEB128: seven bits a byte, the eighth for "more follow"."""
-    if numbers.max(initial=0) < 128:
-        return binary_column(numbers.astype(np.uint8), offsets)
-    widths = np.ones(len(numbers), np.uint8)
-    for bits in range(7, int(numbers.max(initial=0)).bit_length(), 7):
-        widths += numbers >= 1 << bits
-    bounds = offsets_of(widths)
-    data, place = np.empty(bounds[-1], np.uint8), bounds[:-1]
-    while len(numbers):
-        more = numbers > 127
-        data[place] = numbers.astype(np.uint8) | (more.view(np.uint8) << 7)
-        longer = _where(more)
-        numbers, place = numbers[longer] >> 7, place[longer] + 1
-    return binary_column(data, bounds[offsets])
-
-
-def _unpack(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    data, offsets = flat_bytes(column)
-    ends = np.flatnonzero(data < 128)
-    numbers, widths = data[ends].astype(np.int64), np.diff(ends, prepend=-1).astype(np.uint8)
-    for back in range(1, widths.max(initial=0)):
-        longer = _where(widths > back)
-        numbers[longer] = numbers[longer] << 7 | data[ends[longer] - back] & 127
-    return numbers, np.searchsorted(ends, offsets)
-
-
-def _where(chosen: np.ndarray) -> np.ndarray | slice:
-    """An index of the chosen elements that copies nothing if all of them are."""
-    return slice(None) if chosen.all() else np.flatnonzero(chosen)
-
-
-def _pack_sorted(numbers: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    gaps = np.diff(numbers, prepend=0)
-    gaps[offsets[:-1]] = numbers[offsets[:-1]]
-    return _pack(gaps, offsets)
-
-
-def _unpack_sorted(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    gaps, offsets = _unpack(column)
-    running, row = offsets_of(gaps), owners(offsets)
-    return running[1:] - running[offsets[:-1]][row], row

@@ -2,6 +2,7 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from medsift.llm import kneser_ney, queries, shards
@@ -140,6 +141,20 @@ def test_a_large_text_is_counted_and_asked_for_a_share_at_a_time(spark, monkeypa
     assert sorted(row.perplexity for row in scored.collect()) == pytest.approx(expected)
 
 
+def test_a_token_is_scrambled_once_for_the_keys_of_all_orders(monkeypatch):
+    words, scrambled, mix = wide_prose(5000, 0), [], kneser_ney.mix
+    block = kneser_ney._encoded(pa.record_batch({"model": [3], "text": [" ".join(words)]}))
+
+    def counted(values):
+        scrambled.append(values.size)
+        return mix(values)
+
+    monkeypatch.setattr(kneser_ney, "mix", counted)
+    trigram_keys = kneser_ney._running_keys(block)[0][-1][kneser_ney.ORDER - 1 :]
+    assert len(set(trigram_keys)) == len(set(TextbookModel([]).trigrams(words)))
+    assert sum(scrambled) < 1.01 * len(words)
+
+
 def test_plain_gibberish_and_another_language_are_rejected_by_large_models(spark):
     trusted = [(number, " ".join(wide_prose(600, number)), "xx") for number in range(400)]
     assert sum(len(text.split()) for _, text, _ in trusted) > 200_000
